@@ -39,7 +39,7 @@ def single_spaced(text: Column) -> Column:
 
 def utf8_text(content: Column) -> Column:
     """Bytes as text without a leading byte-order mark; null unless they are valid UTF-8."""
-    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"^﻿", "")
+    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"^\x{FEFF}", "")
 
 
 def _referenced_character(reference: Column) -> Column:

@@ -30,6 +30,8 @@ def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str], label
         rows = materialize(rows)
         seen = shared_keys(within_range_of(table.read(), rows, key[0]), rows, key)
         rows = lookup_join(rows, seen, key, "left_anti")
+        if not label and (rows := materialize(rows)).isEmpty():
+            return table.read([])
     return table.append(rows, label)
 
 

@@ -88,7 +88,8 @@ class KeywordIndex:
             return entries
         documents = _of_kind(entries, _DOCUMENT)
         replaced = documents.join(latest_revision_ids(documents), "revision_id", "left_anti")
-        return entries.join(materialize(replaced.select("revision_id")), "revision_id", "left_anti")
+        current = entries.join(materialize(replaced.select("revision_id")), "revision_id", "left_anti")
+        return current.select(*entries.columns)
 
     def _store_statistics(self) -> None:
         commits = self.entries.live_commits()

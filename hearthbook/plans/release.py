@@ -14,12 +14,11 @@ from hearthbook.operators.loan_book import LoanBook
 from hearthbook.operators.quality import APPLICANTS, LOANS, violation_counts
 from hearthbook.operators.reporting import risk_report
 from hearthbook.plans.inputs import check_schemas, loans_and_applicants, read_table
+from hearthbook.sources import catalog
 from hearthbook.sources.literals import literal_table
 from hearthbook.sources.store import Store
 from hearthbook.streaming import lending
 
-_REPORT_COLUMNS = "stage_no int, stage string, total bigint, error string"
-
 
 class StageFailed(RuntimeError):
     """A stage of the release failed, and the later ones did not run."""
@@ -27,10 +26,10 @@ class StageFailed(RuntimeError):
 
 def _run_stages(store: Store, stages: dict[str, Callable[[], int]]) -> DataFrame:
     """Run the stages in order up to the first failure, and store how far they got."""
-    outcomes = []
+    report, outcomes = store.table(catalog.RELEASE_REPORT), []
 
     def save_report() -> DataFrame:
-        return store.save_result("release_report", literal_table(store.spark, outcomes, _REPORT_COLUMNS))
+        return report.replace(literal_table(store.spark, outcomes, report.schema))
 
     for number, (name, stage) in enumerate(stages.items(), start=1):
         try:

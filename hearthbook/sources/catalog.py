@@ -39,6 +39,7 @@ DAILY_QUALITY = TableSpec(
     """insert_date date, inserts bigint, null_application_id bigint, reused_application_id bigint,
     negative_loan_amount bigint, ltv_out_of_range bigint, invalid_status bigint, orphan_applicant bigint""",
 )
+RELEASE_REPORT = TableSpec("release_report", "stage_no int, stage string, total bigint, error string")
 # Each consumer of the change feed remembers for itself which inserts it has handled.
 DELIVERED_INSERTS = TableSpec("delivered_inserts", _INSERT_FIELDS)
 SCANNED_INSERTS = TableSpec("scanned_inserts", _INSERT_FIELDS)

@@ -48,6 +48,14 @@ class Commit:
     label: str
 
 
+def _commits_in(spark: SparkSession, folder: str) -> list[Commit]:
+    markers = Location(spark, f"{folder}/commit=*/{_MARKER}").matches()
+    parts = (_COMMIT_FOLDER.search(marker).groups() for marker in markers)
+    return sorted(
+        Commit(int(number), f"{folder}/{name}", kind == "snapshot", label) for name, number, kind, label in parts
+    )
+
+
 def _from_last_snapshot(commits: list[Commit]) -> list[Commit]:
     return commits[max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
 
@@ -63,22 +71,12 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        markers = Location(self.spark, f"{self.folder}/commit=*/{_MARKER}").matches()
-        parts = (_COMMIT_FOLDER.search(marker).groups() for marker in markers)
-        return sorted(
-            Commit(int(number), f"{self.folder}/{name}", kind == "snapshot", label)
-            for name, number, kind, label in parts
-        )
+        return _commits_in(self.spark, self.folder)
 
     def live_commits(self) -> list[Commit]:
         """The latest snapshot and the appends after it."""
         return _from_last_snapshot(self.commits())
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs and that a retention job may remove."""
-        commits = self.commits()
-        return [commit.folder for commit in commits[: len(commits) - len(_from_last_snapshot(commits))]]
-
     def exists(self) -> bool:
         return bool(self.commits())
 
@@ -153,3 +151,11 @@ class Store:
 
     def checkpoint_folder(self, stream_name: str) -> str:
         return f"{self.folder}/checkpoints/{stream_name}"
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that precede their table's latest snapshot, which no new reader needs."""
+        superseded = []
+        for table_folder in Location(self.spark, f"{self.folder}/*").matches():
+            commits = _commits_in(self.spark, table_folder)
+            superseded += sorted(set(commits) - set(_from_last_snapshot(commits)))
+        return [commit.folder for commit in superseded]

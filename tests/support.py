@@ -2,11 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+import traceback
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hearthbook.jobs import JOBS
+from hearthbook.sources.filesystem import Location
 from hearthbook.sources.literals import as_struct, literal_table
 from hearthbook.sources.schemas import INPUT_SCHEMAS
 
@@ -115,3 +119,40 @@ def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that it ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def side_by_side_runs(run: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run several small jobs at once; each mostly waits for Spark to plan. Errors surface in ``result``."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+_STOP = "stopped on purpose before a commit"
+
+
+@contextmanager
+def stopping_before_every_commit() -> Iterator[None]:
+    """Make every write to a stored table fail once, after its files are written."""
+    attempted, touch = set(), Location.touch
+
+    def touch_on_second_attempt(marker: Location) -> None:
+        table_folder, commit_name = marker.absolute_path().split("/commit=")
+        write = table_folder, commit_name.split("-")[0]
+        if write not in attempted:
+            attempted.add(write)
+            raise RuntimeError(_STOP)
+        touch(marker)
+
+    with mock.patch.object(Location, "touch", touch_on_second_attempt):
+        yield
+
+
+def restarted_until_done(job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job again after each deliberate stop."""
+    for _ in range(50):
+        try:
+            return job()
+        except Exception as error:
+            if _STOP not in "".join(traceback.format_exception(error)):
+                raise
+    raise AssertionError("the job makes no progress between stops")

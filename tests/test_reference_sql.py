@@ -1,0 +1,60 @@
+"""Every job against the SQL that stands beside it: on sample data, on awkward rows and on no rows."""
+
+import pytest
+
+from hearthbook.jobs import JOBS
+from tests.odd_tables import odd_tables
+from tests.support import (
+    assert_same_table,
+    reference_sql,
+    run_sql,
+    sample_dir,
+    settings,
+    side_by_side_runs,
+    without_broadcasts,
+    write_tables,
+)
+
+JOBS_WITH_SQL = [name for name in JOBS if reference_sql(name)]
+
+
+def run_all(spark, data_dir, names):
+    return data_dir, side_by_side_runs(lambda name: JOBS[name](spark, data_dir).toArrow(), names)
+
+
+def check(name, data_dir, runs):
+    result = runs[name].result()
+    if name in JOBS_WITH_SQL:
+        assert_same_table(result, run_sql(reference_sql(name), data_dir))
+
+
+@pytest.fixture(scope="module")
+def sample_runs(spark):
+    return run_all(spark, sample_dir("sf0.01"), JOBS_WITH_SQL)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+    with without_broadcasts(spark), settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        return run_all(spark, data_dir, JOBS)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(spark, tmp_path_factory):
+    return run_all(spark, write_tables(tmp_path_factory.mktemp("empty")), JOBS)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_on_sample_data(sample_runs, name):
+    check(name, *sample_runs)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_odd_rows_without_broadcasts_in_another_time_zone(odd_runs, name):
+    check(name, *odd_runs)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(empty_runs, name):
+    check(name, *empty_runs)
