@@ -18,9 +18,11 @@ from hearthbook.operators.rules import Rule
 from hearthbook.operators.semantic import Filter, RequestError
 from hearthbook.plans.inputs import SchemaError
 from hearthbook.plans.maintenance import compact_store, generate_demo_data
+from hearthbook.plans.views import run_statement
 from hearthbook.session import build_session
+from hearthbook.sources.scratch import temporary_steps
 
-COMMANDS = {**JOBS, "generate_demo_data": generate_demo_data, "compact_store": compact_store}
+COMMANDS = {**JOBS, "sql": run_statement, "generate_demo_data": generate_demo_data, "compact_store": compact_store}
 
 
 def utc_time(text: str) -> datetime:
@@ -107,6 +109,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.show, truncate=80)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
@@ -116,10 +125,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = COMMANDS[options.job]
     keywords = {keyword.name: _value(options, keyword.name, keyword.default) for keyword in _keyword_parameters(job)}
     try:
-        result: DataFrame = job(build_session(), options.folder, **keywords)
+        with temporary_steps():
+            _deliver(job(build_session(), options.folder, **keywords), options)
     except (PermissionError, RequestError, SchemaError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.show, truncate=80)

@@ -11,7 +11,6 @@ OPEN_STATUSES = (PENDING, APPROVED)
 
 OWNER_OCCUPIER = "Owner-Occupier"
 INVESTMENT = "Investment"
-LOAN_PURPOSES = (OWNER_OCCUPIER, INVESTMENT)
 
 PAYG = "PAYG"
 SELF_EMPLOYED = "Self-Employed"

@@ -46,10 +46,9 @@ def rule_topics(applications: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def cite_documents(topics: DataFrame, corpus: keyword_search.Corpus) -> DataFrame:
-    """Each topic with the best document of its rule's category; nulls where there is none."""
-    hits = keyword_search.search(corpus, topics, k=1).drop("doc_category")
-    return topics.join(hits, "query_id", "left").select(
+def cite_documents(topics: DataFrame, best_hits: DataFrame) -> DataFrame:
+    """Each topic with the document that its search found; nulls where it found none."""
+    return topics.join(best_hits.drop("doc_category"), "query_id", "left").select(
         *SEGMENT, "rule_name", "failed_count", "doc_category", "doc_filename", "doc_title", "score"
     )
 

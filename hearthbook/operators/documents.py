@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook import domain
+from hearthbook.functions.pdf import pdf_text
 from hearthbook.functions.text import html_text, single_spaced, utf8_text, words
 from hearthbook.operators.batches import derive_columns
 from hearthbook.operators.scaling import spread
 
+PDF_FILES = "*.pdf"
 LABELS = ("doc_title", "doc_category")
+DOCUMENT_KEY = ("doc_filename",)
 PASSAGE_KEY = ("doc_filename", "chunk_no")
 PASSAGE_WORDS = 200
 PASSAGE_OVERLAP = 40
@@ -78,6 +81,11 @@ def extracted_texts(files: DataFrame, extractor: Extractor) -> DataFrame:
     return derive_columns(named, "file_bytes", "doc_content string", extract)
 
 
+def labelled_texts(files: DataFrame, pattern: str = PDF_FILES, extractor: Extractor = pdf_text) -> DataFrame:
+    """The matching files as documents: name, text, title and category."""
+    return with_labels(extracted_texts(files.where(path_matches(pattern)), extractor))
+
+
 def library_version(revisions: DataFrame) -> str:
     """A label that changes whenever a revision is added or taken away. It reads one narrow column."""
     count, digest = revisions.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("revision_id")))).first()

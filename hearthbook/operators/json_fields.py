@@ -1,5 +1,6 @@
 """Strict, single-pass reading of flat fields from JSON objects held as text."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,17 @@ def _parse_objects(text: Column, keys: list[str]) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), schema, _STRICT_JSON)
 
 
+def _read_objects(text: Column, keys: list[str]) -> Column:
+    """``_parse_objects``, except that a lone key with a plain string is not worth starting the parser for."""
+    parsed = _parse_objects(text, keys)
+    if len(keys) > 1:
+        return parsed
+    opening = f'{{{json.dumps(keys[0])}:"'
+    value = F.substring(text, len(opening) + 1, F.length(text) - len(opening) - 2)
+    is_plain = text.rlike(rf'^\Q{opening}\E[^"\\\x00-\x1f]*+"\}}\z')
+    return F.when(is_plain, F.array(F.struct(value.alias(keys[0])), F.lit(None))).otherwise(parsed)
+
+
 def _may_be_reformatted_number(value: Column) -> Column:
     """Spark prints fractions and exponents as doubles: a digit or a sign first, a point later."""
     return value.between("-", ":") & value.contains(".")
@@ -43,9 +55,9 @@ def with_json_fields(
     has_fraction = any_of(_may_be_reformatted_number(record[key]) for key in keys)
     exact = F.when(F.size(parsed) == 2, F.when(has_fraction, with_quoted_numbers).otherwise(record))
 
+    read = rows.withColumn("_parsed", _read_objects(F.col(column), keys)).withColumn("_parsed", exact)
     # Filters can't move below a generator. Without it, each filter on a field would parse again.
-    once = rows.withColumn("_parsed", _parse_objects(F.col(column), keys))
-    once = once.withColumn("_record", F.explode(F.array(exact)))
+    once = read.withColumn("_record", F.explode(F.array("_parsed")))
     added = {name: F.col("_record")[key] for name, key in fields.items()}
     if validity:
         added[validity] = F.col("_record").isNotNull()

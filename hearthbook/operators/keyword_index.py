@@ -4,41 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.documents import latest_revision_ids
-from hearthbook.operators.keyword_search import Corpus, corpus_statistics, with_term_counts
+from hearthbook.operators.keyword_search import Corpus, corpus_statistics, is_header, searched_text, with_term_counts
 from hearthbook.operators.scaling import latest_per_key, rows_for_keys, spread
 from hearthbook.sources import catalog
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Commit, Store
 
-_DOCUMENT, _POSTING = "document", "posting"
-
 
 def _entries(revisions: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The index entries of the ``wanted`` revision ids, sorted so that searches can skip by term."""
+    """The index entries of the ``wanted`` revision ids, sorted so that readers can skip by term."""
     chosen = revisions.drop("embedding").join(wanted.select("revision_id"), "revision_id", "left_semi")
-    text = F.when(~F.col("is_removed"), F.concat_ws(" ", "doc_title", "doc_content"))
-    return (
-        with_term_counts(spread(chosen), text)
-        .withColumn("entry", F.when(F.col("term").isNull(), _DOCUMENT).otherwise(_POSTING))
-        .sortWithinPartitions("entry", "term")
-    )
-
-
-def _of_kind(entries: DataFrame, kind: str) -> DataFrame:
-    return entries.where(F.col("entry") == kind)
-
-
-def _statistics(entries: DataFrame) -> DataFrame:
-    return corpus_statistics(_of_kind(entries, _DOCUMENT).where(~F.col("is_removed")))
+    text = F.when(~F.col("is_removed"), searched_text())
+    return with_term_counts(spread(chosen), text).sortWithinPartitions("term")
 
 
 class KeywordIndex:
-    """One *document* entry per indexed revision, with its length, and one *posting* per term in it.
+    """One *header* per indexed revision, with its length, and one *posting* per term in it.
 
     A refresh appends the entries of changed documents in a single write, so the index is whole and
     searchable at every moment and the cost follows the change, not the library. Readers leave out
-    revisions that a later one has replaced. A removal keeps its document entry, which stops an
-    older revision that arrives late from bringing the document back.
+    revisions that a later one has replaced. A removal keeps its header, which stops an older
+    revision that arrives late from bringing the document back.
     """
 
     def __init__(self, store: Store):
@@ -55,7 +41,7 @@ class KeywordIndex:
         if not self.entries.exists():
             self.rebuild(revisions, label)
             return
-        indexed = rows_for_keys(_of_kind(self.entries.read(), _DOCUMENT), revisions, "doc_filename")
+        indexed = rows_for_keys(self.entries.read().where(is_header()), revisions, "doc_filename")
         held = latest_revision_ids(indexed).withColumnRenamed("revision_id", "held_id")
         offered = latest_revision_ids(revisions).join(held, "doc_filename", "left")
         newer = materialize(offered.where(F.col("held_id").isNull() | (F.col("revision_id") > F.col("held_id"))))
@@ -67,36 +53,38 @@ class KeywordIndex:
         """Rewrite the index without replaced revisions. No text is read again."""
         commits = self.entries.live_commits()
         if len(commits) > 1:
-            self.entries.replace(self._current(commits).sortWithinPartitions("entry", "term"))
+            self.entries.replace(self._current(commits).sortWithinPartitions("term"))
             self._store_statistics()
 
     def postings(self) -> DataFrame:
         """One row per current document and distinct term."""
-        return _of_kind(self._current(self.entries.live_commits()), _POSTING)
+        return self._current(self.entries.live_commits()).where(~is_header())
 
     def corpus(self) -> Corpus:
         """The index as it stands, ready to be searched."""
         commits = self.entries.live_commits()
-        current = self._current(commits)
         stored = self.statistics.read_labelled(self._version(commits))
-        statistics = _statistics(current) if stored is None else stored
-        return Corpus(_of_kind(current, _POSTING), *statistics.first())
+        statistics = self._measure(commits) if stored is None else stored
+        return Corpus(self._current(commits), *statistics.first())
 
     def _current(self, commits: list[Commit]) -> DataFrame:
         entries = self.entries.read(commits)
         if len(commits) <= 1:
             return entries
-        documents = _of_kind(entries, _DOCUMENT)
-        replaced = documents.join(latest_revision_ids(documents), "revision_id", "left_anti")
+        headers = entries.where(is_header())
+        replaced = headers.join(latest_revision_ids(headers), "revision_id", "left_anti")
         current = entries.join(materialize(replaced.select("revision_id")), "revision_id", "left_anti")
         return current.select(*entries.columns)
 
+    def _measure(self, commits: list[Commit]) -> DataFrame:
+        headers = self.entries.read(commits).where(is_header())
+        if len(commits) > 1:
+            headers = latest_per_key(headers, "doc_filename", "revision_id")
+        return corpus_statistics(headers.where(~F.col("is_removed")))
+
     def _store_statistics(self) -> None:
         commits = self.entries.live_commits()
-        documents = _of_kind(self.entries.read(commits), _DOCUMENT)
-        if len(commits) > 1:
-            documents = latest_per_key(documents, "doc_filename", "revision_id")
-        self.statistics.replace(_statistics(documents), self._version(commits))
+        self.statistics.replace(self._measure(commits), self._version(commits))
 
     @staticmethod
     def _version(commits: list[Commit]) -> str:

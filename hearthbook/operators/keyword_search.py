@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.labels import all_of
 from hearthbook.functions.text import tokens
-from hearthbook.operators.documents import LABELS, PASSAGE_KEY
-from hearthbook.operators.scaling import lookup_join, rows_for_keys, top_per_group
+from hearthbook.operators.documents import DOCUMENT_KEY, LABELS, PASSAGE_KEY
+from hearthbook.operators.scaling import lookup_join, rows_for_keys, spread, top_per_group
 from hearthbook.sources.scratch import materialize
 
 K1 = 1.2
@@ -26,19 +26,33 @@ MAX_PUSHED_TERMS = 2000
 
 @dataclass(frozen=True)
 class Corpus:
-    """Postings of some ``unit`` of text, with the number of units and of tokens in all of them."""
+    """Index entries of some ``unit`` of text, with the number of units and of tokens in all of them.
 
-    postings: DataFrame
+    A narrowed corpus holds the postings of one set of queries only.
+    """
+
+    entries: DataFrame
     size: int
     total_length: int
-    unit: tuple[str, ...] = ("doc_filename",)
+    unit: tuple[str, ...] = DOCUMENT_KEY
+    is_narrowed: bool = False
+
+
+def searched_text() -> Column:
+    """A document is found by its title as well as its content."""
+    return F.concat_ws(" ", "doc_title", "doc_content")
+
+
+def is_header() -> Column:
+    """Whether a row of ``with_term_counts`` stands for the text itself rather than for a term."""
+    return F.col("term").isNull()
 
 
 def with_term_counts(texts: DataFrame, text: Column | str) -> DataFrame:
     """Each row once for every distinct ``term``, with its ``term_count`` and the ``doc_length``.
 
-    A further row with a null term stands for the text itself, even if it has no tokens. Terms are
-    counted as runs in the row's sorted tokens, which needs no shuffle.
+    Every text, even one without tokens, also gets a header row with a null term. Terms are counted
+    as runs in the row's sorted tokens, which needs no shuffle.
     """
     terms, ends = F.col("_terms"), F.col("_ends")
 
@@ -69,11 +83,32 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", *filters, F.explode(F.array_distinct(tokens("query_text"))).alias("term"))
 
 
-def _postings_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
+def _is_among(terms: DataFrame) -> Column | None:
+    """A filter for the terms that can be pushed into a scan; ``None`` if there are too many."""
     listed = terms.select("term").distinct().limit(MAX_PUSHED_TERMS + 1).collect()
-    if len(listed) > MAX_PUSHED_TERMS:
-        return rows_for_keys(postings, terms, "term")
-    return postings.where(F.col("term").isin([row.term for row in listed]))
+    return F.col("term").isin([row.term for row in listed]) if len(listed) <= MAX_PUSHED_TERMS else None
+
+
+def one_off_corpus(entries: DataFrame, queries: DataFrame, unit: tuple[str, ...] = DOCUMENT_KEY) -> Corpus:
+    """Just as much of the ``entries`` from ``with_term_counts`` as these queries need, in scratch space."""
+    is_asked_for = _is_among(_query_terms(queries))
+    needed = materialize(entries if is_asked_for is None else entries.where(is_header() | is_asked_for))
+    size, total_length = corpus_statistics(needed.where(is_header())).first()
+    return Corpus(needed, size, total_length, unit, is_narrowed=is_asked_for is not None)
+
+
+def one_off_library(documents: DataFrame, queries: DataFrame) -> Corpus:
+    """``one_off_corpus`` of whole documents."""
+    texts = spread(documents.select("doc_filename", "doc_content", *LABELS))
+    return one_off_corpus(with_term_counts(texts, searched_text()).drop("doc_content"), queries)
+
+
+def _postings_of(corpus: Corpus, terms: DataFrame) -> DataFrame:
+    postings = corpus.entries.where(~is_header())
+    if corpus.is_narrowed:
+        return postings
+    is_asked_for = _is_among(terms)
+    return rows_for_keys(postings, terms, "term") if is_asked_for is None else postings.where(is_asked_for)
 
 
 def search(corpus: Corpus, queries: DataFrame, k: int) -> DataFrame:
@@ -83,7 +118,7 @@ def search(corpus: Corpus, queries: DataFrame, k: int) -> DataFrame:
     place, so the shuffle neither grows with the number of queries nor piles up on a common term.
     """
     terms = _query_terms(queries)
-    postings = _postings_of(corpus.postings, terms)
+    postings = _postings_of(corpus, terms)
     frequency = F.count("*")
     rarity = postings.groupBy("term").agg(F.log(1 + (corpus.size - frequency + 0.5) / (frequency + 0.5)).alias("idf"))
     weighted_terms = materialize(lookup_join(terms, rarity, "term"))
@@ -119,8 +154,7 @@ def with_passage_text(hits: DataFrame, passages: DataFrame) -> DataFrame:
 
 def search_passages(passages: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``search`` over passages, with the text of each hit."""
-    is_passage = F.col("term").isNull()
     entries = with_term_counts(passages.drop("word_count"), "chunk_text")
-    entries = materialize(entries.withColumn("chunk_text", F.when(is_passage, F.col("chunk_text"))))
-    corpus = Corpus(entries, *corpus_statistics(entries.where(is_passage)).first(), PASSAGE_KEY)
-    return with_passage_text(search(corpus, queries, k), entries.where(is_passage))
+    text_in_header = entries.withColumn("chunk_text", F.when(is_header(), F.col("chunk_text")))
+    corpus = one_off_corpus(text_in_header, queries, PASSAGE_KEY)
+    return with_passage_text(search(corpus, queries, k), corpus.entries.where(is_header()))

@@ -29,6 +29,11 @@ class LoanBook:
         self.audit = store.table(catalog.EXCEPTION_LOGS)
         self._opening_loans = opening_loans
 
+    def open(self) -> None:
+        """Store the opening loans, unless the store has loans already."""
+        if not self.loans.exists():
+            self.settle()
+
     def application_ids(self) -> DataFrame:
         """The id of every loan row."""
         return self._stored_rows().select("application_id")
@@ -47,8 +52,7 @@ class LoanBook:
 
     def add(self, loans: DataFrame, label: str = "") -> None:
         """Append loans. One that reuses an id flagged here earlier joins it in review."""
-        if not self.loans.exists():
-            self.settle()
+        self.open()
         flagged_before = shared_keys(self._own_flags(self.audit.read()), loans, "application_id")
         self.loans.append(put_in_review(loans, flagged_before), label)
 

@@ -5,17 +5,19 @@ Two kinds of question are understood. A *lookup* names an application and some o
 word is accounted for, since an ignored condition would give a wrong answer.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthbook.domain import OPEN_STATUSES, STATUSES
 from hearthbook.functions.text import tokens
 from hearthbook.operators.applications import with_applicants
 from hearthbook.operators.lending_model import APPLICANTS, LENDING_MODEL, LOANS
-from hearthbook.operators.scaling import lookup_join, rows_for_keys, stack
+from hearthbook.operators.scaling import lookup_join, stack
 from hearthbook.operators.semantic import Filter, Metric, answer, spoken
+from hearthbook.sources.literals import empty_table
 
 STATUS_SCOPES = {"open": OPEN_STATUSES, **{spoken(status): (status,) for status in STATUSES}}
 # What a plain noun counts, as in "plot open files by status".
@@ -31,6 +33,9 @@ FILLER_WORDS = (
 _APPLICATION_ID = r"\bAPP-[0-9]+\b"
 _ACTION = r"^(send|flag)\b"
 _REQUEST = ("application_id", "status_scope", "dimension", "measure")
+_ANSWER_COLUMNS = """
+    example_question string, times_asked bigint, application_id string, status_scope string, dimension string,
+    measure string, dimension_value string, answer string"""
 _MEANINGS = {term: meanings[0] for term, meanings in LENDING_MODEL.vocabulary().items() if len(meanings) == 1}
 _METRICS = {term: meaning.name for term, meaning in _MEANINGS.items() if isinstance(meaning, Metric)}
 _FIELDS = {term: meaning.name for term, meaning in _MEANINGS.items() if not isinstance(meaning, Metric)}
@@ -104,36 +109,49 @@ def distinct_requests(translated: DataFrame) -> DataFrame:
     )
 
 
-def _as_text(rows: DataFrame, keys: list[Column | str], measures: Iterable[str]) -> DataFrame:
-    values = [F.struct(F.lit(name).alias("measure"), F.col(name).cast("string").alias("answer")) for name in measures]
-    return rows.select(*keys, F.inline(F.array(*values)))
-
-
 def _answer_lookups(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    applications = with_applicants(rows_for_keys(tables[LOANS], requests, "application_id"), tables[APPLICANTS])
-    figures = _as_text(applications, ["application_id"], dict.fromkeys(_FIELDS.values()))
-    return lookup_join(figures, requests, ["application_id", "measure"]).distinct()
+    """Each application's requests travel as one list, so a loan row meets only the figures asked of it."""
+    asked = requests.groupBy("application_id").agg(
+        F.collect_list(F.struct("measure", "example_question", "times_asked")).alias("asked")
+    )
+    applications = with_applicants(lookup_join(tables[LOANS], asked, "application_id"), tables[APPLICANTS])
+    figures = [F.when(F.col("measure") == name, F.col(name).cast("string")) for name in sorted(set(_FIELDS.values()))]
+    return (
+        applications.select("*", F.inline("asked"))
+        .select("example_question", "times_asked", "application_id", "measure", F.coalesce(*figures).alias("answer"))
+        .distinct()
+    )
 
 
-def _answer_summary(
-    requests: DataFrame, tables: Mapping[str, DataFrame], scope: str | None, dimension: str | None, metrics: list[str]
-) -> DataFrame:
+def _answer_summaries(requests: list[Row], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The answers to requests that share their status and dimension."""
+    scope, dimension = requests[0].status_scope, requests[0].dimension
     filters = [Filter("status", "in", STATUS_SCOPES[scope])] if scope else []
+    metrics = [request.measure for request in requests]
     summary = answer(LENDING_MODEL, tables, metrics, [dimension] if dimension else [], filters)
+
+    def answered(request: Row) -> Column:
+        stated = (F.lit(value).alias(name) for name, value in request.asDict().items())
+        return F.struct(*stated, F.col(request.measure).cast("string").alias("answer"))
+
     group = (F.col(dimension) if dimension else F.lit(None)).cast("string").alias("dimension_value")
-    asking = requests.where(F.col("status_scope").eqNullSafe(scope) & F.col("dimension").eqNullSafe(dimension))
-    return lookup_join(_as_text(summary, [group], metrics), asking, "measure")
+    return summary.select(group, F.inline(F.array(*map(answered, requests))))
 
 
 def answer_requests(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every request with its ``answer`` as text; a summary has one row per ``dimension_value``.
 
-    All lookups share one join. Summaries share one query per status and dimension, and the model,
-    not the number of questions, bounds how many of those there are.
+    All lookups share one join. Summaries share one query per status and dimension. The model, not
+    the number of questions, bounds how many distinct summaries there are to collect.
     """
     is_lookup = F.col("application_id").isNotNull()
-    summaries = requests.where(~is_lookup)
-    shapes = summaries.groupBy("status_scope", "dimension").agg(F.sort_array(F.collect_set("measure"))).collect()
-    lookups = _answer_lookups(requests.where(is_lookup), tables).withColumn("dimension_value", F.lit(None).cast("string"))
-    answers = stack([lookups, *(_answer_summary(summaries, tables, *shape) for shape in shapes)])
-    return answers.select("example_question", "times_asked", *_REQUEST, "dimension_value", "answer")
+    summaries = defaultdict(list)
+    for request in requests.where(~is_lookup).collect():
+        summaries[request.status_scope, request.dimension].append(request)
+    return stack(
+        [
+            empty_table(requests.sparkSession, _ANSWER_COLUMNS),
+            _answer_lookups(requests.where(is_lookup), tables),
+            *(_answer_summaries(alike, tables) for alike in summaries.values()),
+        ]
+    )

@@ -37,7 +37,8 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or _estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes():
         return rows
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    pieces = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows if pieces >= cores else rows.repartition(cores)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -70,6 +71,10 @@ def _pieces_per_hot_key(rows: DataFrame, keys: list[str]) -> list[tuple]:
     ]
 
 
+def _hinted(rows: DataFrame, strategy: str | None) -> DataFrame:
+    return rows.hint(strategy) if strategy else rows
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(lookup, on, how)`` for rows whose keys, null among them, may be very uneven.
 
@@ -80,11 +85,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    keys = _key_list(on)
-    fits_broadcast = _estimated_bytes(lookup) <= _sql_settings(rows).autoBroadcastJoinThreshold()
-    if fits_broadcast or rows.isStreaming or not (hot_keys := _pieces_per_hot_key(rows, keys)):
+    keys, settings, lookup_bytes = _key_list(on), _sql_settings(rows), _estimated_bytes(lookup)
+    if rows.isStreaming or lookup_bytes <= settings.autoBroadcastJoinThreshold():
         return rows.join(lookup, keys, how)
 
+    # Hashing beats sorting but cannot spill, so it is kept for lookups that one task could hold whole.
+    strategy = "shuffle_hash" if lookup_bytes <= settings.filesMaxPartitionBytes() else None
+    if not (hot_keys := _pieces_per_hot_key(rows, keys)):
+        return rows.join(_hinted(lookup, strategy), keys, how)
+
     schema = StructType([rows.schema[key] for key in keys]).add("_pieces", "integer")
     pieces_per_key = F.broadcast(literal_table(rows.sparkSession, hot_keys, schema))
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -94,7 +103,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 
     one_piece = salted(rows, F.spark_partition_id() % pieces)
     every_piece = salted(lookup.dropna(subset=keys), F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return one_piece.join(every_piece, [*keys, "_salt"], how).drop("_salt")
+    return one_piece.join(_hinted(every_piece, strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def rows_for_keys(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -37,7 +37,6 @@ ATTRIBUTE_KEYS = {
     "sql_error_detail": "agent.tool.sql_execution.status.description",
 }
 
-JSON_COLUMNS = ("span_record", "record_attributes", "resource_attributes")
 ALL_FIELDS = ("span_name", *ATTRIBUTE_KEYS, "user_name")
 MEASURE_FIELDS = ("span_name", "duration_ms", "status_desc", "tool_status", "sql_status")
 LATENCY_FIELDS = ("request_id", "duration_ms", "status", "status_code", "status_desc", "question", "user_name")
@@ -69,6 +68,20 @@ class SpanLayout:
     resource_key_prefix: str = ""
     request_span: str = REQUEST_SPAN
 
+    def may_be_request(self) -> Column:
+        """A test on raw spans that every request passes and that needs no parsing."""
+        return may_hold_text("span_record", self.request_span)
+
+
+def may_be_tool_call() -> Column:
+    """A test on raw spans that every tool call passes and that needs no parsing."""
+    return may_hold_text("span_record", TOOL_SPAN_PREFIX)
+
+
+def may_have_error() -> Column:
+    """A test on raw spans that every span with an error passes and that needs no parsing."""
+    return may_hold_text("record_attributes", ERROR)
+
 
 def whole_milliseconds(text: Column) -> Column:
     """A number or numeric string rounded half up; null for anything else."""
@@ -110,8 +123,7 @@ def typed_requests(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """``typed_spans`` for request spans alone. Other spans are dropped before any parsing."""
-    candidates = raw.where(may_hold_text("span_record", layout.request_span))
-    return typed_spans(candidates, agent, ("span_name", *fields), layout).where("is_request")
+    return typed_spans(raw.where(layout.may_be_request()), agent, ("span_name", *fields), layout).where("is_request")
 
 
 def agent_error() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.vectors import is_usable, unit_rows
 from hearthbook.operators import clustering
-from hearthbook.operators.documents import LABELS, current_documents, library_version
+from hearthbook.operators.documents import DOCUMENT_KEY, LABELS, current_documents, library_version
 from hearthbook.operators.keyword_search import ranked
 from hearthbook.operators.scaling import stack
 from hearthbook.operators.vector_search import search_cells
@@ -61,7 +61,7 @@ class VectorIndex:
         first_hits = materialize(self._visit(asking.withColumn("bar", F.lit(None).cast("double")), k, thoroughness))
         bars = first_hits.groupBy("query_id").agg(F.min("score").alias("bar"))
         further_hits = self._visit(asking.join(bars, "query_id"), k, thoroughness)
-        return ranked(stack([first_hits, further_hits]).drop("hit_rank"), ("doc_filename",), k)
+        return ranked(stack([first_hits, further_hits]).drop("hit_rank"), DOCUMENT_KEY, k)
 
     def _visit(self, queries: DataFrame, k: int, thoroughness: float) -> DataFrame:
         visits = materialize(self.visits(queries, k, thoroughness))

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthbook.functions.vectors import is_usable, unit_rows
-from hearthbook.operators.documents import LABELS
+from hearthbook.operators.documents import DOCUMENT_KEY, LABELS
 from hearthbook.operators.keyword_search import FILTERS, SCORE_PLACES, ranked
 from hearthbook.operators.scaling import lookup_join, side_by_side
 from hearthbook.session import ship_code_with_tasks
@@ -41,7 +41,8 @@ def _best_in_cell(queries: pa.Table, documents: pa.Table, k: int) -> Iterator[pa
     """Each query's best ``k`` of ``documents``, which come sorted by key."""
     count = len(documents)
     query_vectors, document_vectors = unit_rows(queries["embedding"]), unit_rows(documents["embedding"])
-    filters = [_label_codes(queries[name], documents[FILTERS[name]]) for name in FILTERS if name in queries.schema.names]
+    filter_names = [name for name in FILTERS if name in queries.column_names]
+    filters = [_label_codes(queries[name], documents[FILTERS[name]]) for name in filter_names]
     described = documents.drop_columns(["cell", "embedding"])
     step = max(_SCORES_AT_ONCE // count, 1)
     for start in range(0, len(queries), step):
@@ -101,9 +102,7 @@ def _tiled(documents: DataFrame, queries: DataFrame, unit: Sequence[str]) -> tup
     )
 
 
-def search_cells(
-    documents: DataFrame, queries: DataFrame, k: int, unit: tuple[str, ...] = ("doc_filename",)
-) -> DataFrame:
+def search_cells(documents: DataFrame, queries: DataFrame, k: int, unit: tuple[str, ...] = DOCUMENT_KEY) -> DataFrame:
     """Each query's best ``k`` documents among those that share a ``cell`` with one of its rows.
 
     Vectors must be usable and, within a cell, of one length. A measured, small set of queries is
@@ -134,7 +133,7 @@ def search_cells(
     return ranked(document_tiles.cogroup(query_tiles).applyInArrow(search_tile, schema), unit, k)
 
 
-def search(documents: DataFrame, queries: DataFrame, k: int, unit: tuple[str, ...] = ("doc_filename",)) -> DataFrame:
+def search(documents: DataFrame, queries: DataFrame, k: int, unit: tuple[str, ...] = DOCUMENT_KEY) -> DataFrame:
     """Each query's best ``k`` of all documents whose embedding is usable and as long as its own."""
     by_length = (side.where(is_usable()).withColumn("cell", F.size("embedding")) for side in (documents, queries))
     return search_cells(*by_length, k, unit)
@@ -146,4 +145,4 @@ def fuse(keyword_hits: DataFrame, vector_hits: DataFrame, k: int) -> DataFrame:
     lists = {"keyword_rank": keyword_hits, "vector_rank": vector_hits}
     ranks = side_by_side([hits.select(*keys, F.col("hit_rank").alias(name)) for name, hits in lists.items()], keys)
     score = sum(F.coalesce(1 / (FUSION_OFFSET + F.col(name)), F.lit(0.0)) for name in lists)
-    return ranked(ranks.select(*keys, F.round(score, 9).alias("score"), *lists), ("doc_filename",), k)
+    return ranked(ranks.select(*keys, F.round(score, 9).alias("score"), *lists), DOCUMENT_KEY, k)

@@ -12,7 +12,7 @@ from hearthbook.operators.documents import passages
 from hearthbook.operators.lending_model import LENDING_MODEL
 from hearthbook.operators.rules import ALL_RULES, Rule
 from hearthbook.operators.telemetry import SpanLayout, typed_requests
-from hearthbook.plans.inputs import current_library, loans_and_applicants, read_table, read_tables, searchable_library
+from hearthbook.plans.inputs import current_library, keyword_hits, loans_and_applicants, read_table, read_tables
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Store
 
@@ -23,7 +23,7 @@ def assessment_citations(
     """Back the failed policy checks with the best document for each rule, employment type and purpose."""
     topics = citations.rule_topics(with_applicants(*loans_and_applicants(spark, data_dir)), rules)
     failed = materialize(topics.where(F.col("failed_count") > 0))
-    return citations.cite_documents(failed, searchable_library(spark, data_dir, store_dir))
+    return citations.cite_documents(failed, keyword_hits(spark, data_dir, store_dir, failed, k=1))
 
 
 def assessment_narratives(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:

@@ -8,31 +8,26 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.pdf import pdf_text
 from hearthbook.operators import documents, rule_extraction
-from hearthbook.plans.inputs import current_library, read_table
+from hearthbook.plans.inputs import current_library, policy_files
 from hearthbook.sources import catalog
-from hearthbook.sources.files import read_file_tree
 from hearthbook.sources.store import Store
 
 
-def _files(spark: SparkSession, data_dir: str, policy_dir: str | None) -> DataFrame:
-    return read_file_tree(spark, policy_dir) if policy_dir else read_table(spark, data_dir, "policy_files")
-
-
 def document_directory_scan(
-    spark: SparkSession, data_dir: str, *, policy_dir: str | None = None, pattern: str = "*.pdf"
+    spark: SparkSession, data_dir: str, *, policy_dir: str | None = None, pattern: str = documents.PDF_FILES
 ) -> DataFrame:
     """List the PDF files of the policy folder, at any depth, with their size and time."""
-    return documents.list_files(_files(spark, data_dir, policy_dir), pattern)
+    return documents.list_files(policy_files(spark, data_dir, policy_dir), pattern)
 
 
 def document_text_extract(spark: SparkSession, data_dir: str, *, policy_dir: str | None = None) -> DataFrame:
     """Extract plain text from the text and HTML files of the policy folder."""
-    return documents.plain_texts(_files(spark, data_dir, policy_dir))
+    return documents.plain_texts(policy_files(spark, data_dir, policy_dir))
 
 
 def document_categorize(spark: SparkSession, data_dir: str, *, policy_dir: str | None = None) -> DataFrame:
     """Give each policy file a title and a category from the patterns in its path."""
-    paths = _files(spark, data_dir, policy_dir).select(F.col("relative_path").alias("doc_filename"))
+    paths = policy_files(spark, data_dir, policy_dir).select(F.col("relative_path").alias("doc_filename"))
     return documents.with_labels(paths)
 
 
@@ -42,12 +37,11 @@ def policy_document_ingest(
     *,
     store_dir: str | None = None,
     policy_dir: str | None = None,
-    pattern: str = "*.pdf",
+    pattern: str = documents.PDF_FILES,
     extractor: documents.Extractor = pdf_text,
 ) -> DataFrame:
     """Turn the policy PDFs into the stored documents table. An unreadable file gets no content."""
-    matching = _files(spark, data_dir, policy_dir).where(documents.path_matches(pattern))
-    labelled = documents.with_labels(documents.extracted_texts(matching, extractor))
+    labelled = documents.labelled_texts(policy_files(spark, data_dir, policy_dir), pattern, extractor)
     return Store(spark, store_dir).table(catalog.INGESTED_DOCUMENTS).replace(labelled)
 
 

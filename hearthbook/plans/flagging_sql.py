@@ -76,6 +76,7 @@ AUDIT_RECONCILIATION = """
             WHEN logs > 0 AND NOT in_review THEN 'not_in_review' END AS finding,
         coalesce(logs, 0) AS exception_count, last_logged_at
     FROM (SELECT application_id, bool_or(status = 'Exception Review') AS in_review FROM loan_applications GROUP BY ALL)
-    FULL JOIN (SELECT application_id, count(*) AS logs, max(logged_at) AS last_logged_at FROM exception_logs GROUP BY ALL)
-        USING (application_id)
+    FULL JOIN (
+        SELECT application_id, count(*) AS logs, max(logged_at) AS last_logged_at FROM exception_logs GROUP BY ALL
+    ) USING (application_id)
     WHERE application_id IS NOT NULL AND finding IS NOT NULL"""

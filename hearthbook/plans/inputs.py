@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators.documents import current_documents
 from hearthbook.operators.keyword_index import KeywordIndex
-from hearthbook.operators.keyword_search import Corpus
+from hearthbook.operators.keyword_search import one_off_library, search
 from hearthbook.operators.loan_book import LoanBook
 from hearthbook.sources import catalog
+from hearthbook.sources.files import read_file_tree
 from hearthbook.sources.filesystem import Location
 from hearthbook.sources.literals import as_struct
 from hearthbook.sources.schemas import INPUT_SCHEMAS
@@ -57,16 +58,23 @@ def loans_and_applicants(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "loan_applications"), read_table(spark, data_dir, "applicant_profiles")
 
 
+def policy_files(spark: SparkSession, data_dir: str, policy_dir: str | None) -> DataFrame:
+    """The uploaded files: the real folder tree at ``policy_dir``, or else the table that stands for it."""
+    return read_file_tree(spark, policy_dir) if policy_dir else read_table(spark, data_dir, "policy_files")
+
+
 def current_library(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current policy documents."""
     return current_documents(read_table(spark, data_dir, "policy_documents"))
 
 
-def searchable_library(spark: SparkSession, data_dir: str, store_dir: str | None) -> Corpus:
-    """The store's keyword index, after taking in any revisions that it lacks."""
+def keyword_hits(spark: SparkSession, data_dir: str, store_dir: str | None, queries: DataFrame, k: int) -> DataFrame:
+    """Search the library: through the store's index, brought up to date first, or else in a single pass."""
+    if store_dir is None:
+        return search(one_off_library(current_library(spark, data_dir), queries), queries, k)
     index = KeywordIndex(Store(spark, store_dir))
     index.refresh(read_table(spark, data_dir, "policy_documents"))
-    return index.corpus()
+    return search(index.corpus(), queries, k)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -88,7 +96,7 @@ def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
             faults += [
                 f"{name}.{column} is {found.get(column, 'missing')}, expected {kind}"
                 for column, kind in declared.items()
-                if found.get(column) != kind
+                if found.get(column) not in (kind, kind.removesuffix("_ntz"))
             ]
     if faults:
         raise SchemaError("; ".join(faults))

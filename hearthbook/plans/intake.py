@@ -9,7 +9,7 @@ from hearthbook.domain import ADMIN_ROLE, DEFAULT_AS_OF
 from hearthbook.operators.flagging import as_audit_history
 from hearthbook.operators.governance import require_write_access
 from hearthbook.operators.incremental import append_unseen
-from hearthbook.operators.intake import conform_lines, declaration
+from hearthbook.operators.intake import conform_lines, conform_table, declaration
 from hearthbook.operators.scaling import spread
 from hearthbook.plans.inputs import read_table
 from hearthbook.sources import catalog
@@ -89,3 +89,10 @@ def load_exception_logs(
     """Load raw audit records, dated ``as_of`` unless they give a time, and quarantine those that don't conform."""
     target = catalog.EXCEPTION_LOGS
     return _load(Store(spark, store_dir), _lines(spark, data_dir, export_dir, target), target, as_of, role)
+
+
+def table_conform(
+    spark: SparkSession, data_dir: str, *, table: str = "loan_applications", as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Hold every row of an existing lending table against its declaration, as loading would. Writes nothing."""
+    return conform_table(read_table(spark, data_dir, table), declaration(table, as_of))

@@ -20,19 +20,39 @@ def _unless_absent(name: str, value: str, default: str) -> str:
     return f"CASE WHEN NOT json_exists(record, '$.{name}') THEN {default} ELSE {value} END"
 
 
-def _loaded(table: str, **fields: str) -> str:
+def _with_verdict(source: str, kept: str, fields: dict[str, str]) -> str:
     return f"""
-    WITH valid AS (
-        SELECT line_id, CASE WHEN json_valid(payload) THEN payload END AS document
-        FROM intake_lines WHERE target_table = '{table}'),
-    objects AS (SELECT line_id, CASE WHEN json_type(document) = 'OBJECT' THEN document END AS record FROM valid),
-    typed AS (SELECT line_id, {", ".join(f"{value} AS {name}" for name, value in fields.items())} FROM objects)
     SELECT *,
         [name FOR name IN [{", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in fields)}]
             IF name IS NOT NULL] AS bad_fields,
         len(bad_fields) = 0 AS accepted
-    FROM typed"""
+    FROM (SELECT {kept} {", ".join(f"{value} AS {name}" for name, value in fields.items())} FROM {source})"""
+
+
+def _loaded(table: str, **fields: str) -> str:
+    objects = f"""(
+        SELECT line_id, CASE WHEN json_valid(payload) THEN payload END AS document,
+            CASE WHEN json_type(document) = 'OBJECT' THEN document END AS record
+        FROM intake_lines WHERE target_table = '{table}')"""
+    return _with_verdict(objects, "line_id,", fields)
+
 
+def _short(name: str) -> str:
+    return f"CASE WHEN length({name}) <= 20 THEN {name} END"
+
+
+TABLE_CONFORM = _with_verdict(
+    "loan_applications",
+    "",
+    {
+        "application_id": _short("application_id"),
+        "applicant_id": _short("applicant_id"),
+        "loan_amount": "loan_amount",
+        "property_value": "property_value",
+        "loan_purpose": _short("loan_purpose"),
+        "status": _short("status"),
+    },
+)
 
 LOAD_APPLICANT_PROFILES = _loaded(
     "applicant_profiles",
@@ -54,7 +74,8 @@ LOAD_LOAN_APPLICATIONS = _loaded(
     status=_unless_absent("status", _text("status", 20), "'Pending'"),
 )
 
-_LOGGED_AT = rf"""CASE WHEN regexp_full_match({_value("logged_at")}, '\d{{4}}-\d\d-\d\d [0-2]\d:\d\d:\d\d(\.\d{{1,6}})?')
+_LOGGED_AT = rf"""
+    CASE WHEN regexp_full_match({_value("logged_at")}, '\d{{4}}-\d\d-\d\d [0-2]\d:\d\d:\d\d(\.\d{{1,6}})?')
     AND {_value("logged_at")}[12:13] < '24' THEN TRY_CAST({_value("logged_at")} AS TIMESTAMP) END"""
 
 LOAD_EXCEPTION_LOGS = _loaded(

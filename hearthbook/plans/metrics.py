@@ -64,6 +64,17 @@ def loan_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.estimated_counts(read_table(spark, data_dir, "loan_applications"))
 
 
+def ltv_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every loan with its loan-to-value, whether or not its applicant is known."""
+    return applications.with_ltv(read_table(spark, data_dir, "loan_applications"))
+
+
+def dti_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every applicant with their debt-to-income, whether or not they have applied yet."""
+    applicants = applications.with_dti(read_table(spark, data_dir, "applicant_profiles"))
+    return applicants.select("applicant_id", "annual_income", "monthly_debt_obligations", "dti_ratio")
+
+
 def application_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every application with both ratios and the amounts they come from."""
     fields = (

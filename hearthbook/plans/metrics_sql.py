@@ -1,6 +1,6 @@
 """Reference SQL for the questions to the semantic model."""
 
-from hearthbook.plans.shared_sql import LTV, OPEN, PAIRS
+from hearthbook.plans.shared_sql import DTI, LTV, OPEN, PAIRS
 
 _APPLICANT_METRICS = """
     count(DISTINCT applicant_id) AS applicant_count,
@@ -49,6 +49,10 @@ LOAN_METRICS = f"""
 STATUS_DISTRIBUTION = """
     SELECT status, count(DISTINCT application_id) AS application_count FROM loan_applications GROUP BY ALL"""
 
+LTV_RATIO = f"SELECT *, {LTV} AS ltv_ratio FROM loan_applications"
+
+DTI_RATIO = f"SELECT applicant_id, annual_income, monthly_debt_obligations, {DTI} AS dti_ratio FROM applicant_profiles"
+
 APPLICATION_RATIOS = f"""
     SELECT application_id, applicant_id, loan_purpose, status, employment_type, loan_amount, property_value,
         annual_income, monthly_debt_obligations, ltv_ratio, dti_ratio

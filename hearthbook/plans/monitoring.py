@@ -37,7 +37,8 @@ def baseline_metrics(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Capture and store the latency, error and cost baseline that the alerts compare against."""
-    spans = telemetry.typed_spans(read_table(spark, data_dir, "agent_spans"), agent, telemetry.MEASURE_FIELDS, layout)
+    raw = read_table(spark, data_dir, "agent_spans").where(layout.may_be_request() | telemetry.may_have_error())
+    spans = telemetry.typed_spans(raw, agent, telemetry.MEASURE_FIELDS, layout)
     cost = costs.cost_baseline(_metering(spark, data_dir, warehouse), as_of, cost_per_day)
     return Monitor(Store(spark, store_dir)).baseline.replace(service_levels.baseline(spans, cost, agent, as_of))
 
@@ -99,7 +100,7 @@ def alert_error_spike(
 ) -> DataFrame:
     """Alert when more than a tenth of the last hour's requests failed, given at least three requests."""
     monitor, requests = Monitor(Store(spark, store_dir)), _requests(spark, data_dir, agent, layout)
-    monitor.send(alerts.evaluate(service_levels.last_hour(requests, as_of), [limits.error_test()]))
+    monitor.send(alerts.evaluate(alerts.last_hour_failures(requests, as_of), [limits.error_test()]))
     return monitor.sent(alerts.ERROR_ALERT, as_of)
 
 

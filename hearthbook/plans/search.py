@@ -1,6 +1,6 @@
 """Indexing and searching the policy library.
 
-Searches use the indexes in the store, and first bring them up to date if the library has changed.
+Given a store, searches use its indexes, and first bring them up to date if the library has changed.
 """
 
 from datetime import datetime
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.times import time_literal
 from hearthbook.operators import keyword_search, vector_search
-from hearthbook.operators.documents import LABELS, passages
+from hearthbook.operators.documents import LABELS, labelled_texts, passages
 from hearthbook.operators.keyword_index import KeywordIndex
 from hearthbook.operators.keyword_search import FILTERS, HITS_PER_QUERY
 from hearthbook.operators.vector_index import VectorIndex
-from hearthbook.plans.inputs import current_library, read_table, searchable_library
+from hearthbook.plans.inputs import current_library, keyword_hits, policy_files, read_table
 from hearthbook.sources.store import Store
 
 _POSTING_COLUMNS = ("term", "doc_filename", "term_count", "doc_length", *LABELS)
@@ -57,15 +57,23 @@ def policy_search(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, k: int = HITS_PER_QUERY
 ) -> DataFrame:
     """Find each question's five most relevant documents by keywords, with title and category to cite."""
-    return keyword_search.search(searchable_library(spark, data_dir, store_dir), _open_questions(spark, data_dir), k)
+    return keyword_hits(spark, data_dir, store_dir, _open_questions(spark, data_dir), k)
 
 
 def policy_search_filtered(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, k: int = HITS_PER_QUERY
 ) -> DataFrame:
     """Search by keywords within the category or title that each question asks for."""
-    corpus = searchable_library(spark, data_dir, store_dir)
-    return keyword_search.search(corpus, _filtered_questions(spark, data_dir), k)
+    return keyword_hits(spark, data_dir, store_dir, _filtered_questions(spark, data_dir), k)
+
+
+def policy_file_search(
+    spark: SparkSession, data_dir: str, *, policy_dir: str | None = None, k: int = HITS_PER_QUERY
+) -> DataFrame:
+    """Search the uploaded PDFs themselves, within each question's filters: from files to citations in one job."""
+    documents = labelled_texts(policy_files(spark, data_dir, policy_dir))
+    questions = _filtered_questions(spark, data_dir)
+    return keyword_search.search(keyword_search.one_off_library(documents, questions), questions, k)
 
 
 def passage_search(spark: SparkSession, data_dir: str, *, k: int = HITS_PER_QUERY) -> DataFrame:
@@ -97,6 +105,6 @@ def policy_search_hybrid(
 ) -> DataFrame:
     """Rank documents by keywords and meaning together, within each question's filters."""
     questions, depth = _filtered_questions(spark, data_dir), vector_search.FUSION_DEPTH
-    by_keywords = keyword_search.search(searchable_library(spark, data_dir, store_dir), questions, depth)
+    by_keywords = keyword_hits(spark, data_dir, store_dir, questions, depth)
     by_meaning = vector_search.search(current_library(spark, data_dir), questions, depth)
     return vector_search.fuse(by_keywords, by_meaning, k)

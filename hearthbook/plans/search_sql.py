@@ -43,7 +43,8 @@ def keyword_hits(
 def _usable_vectors(table: str, name: str) -> str:
     return f"""(
         SELECT *, embedding::DOUBLE[] AS {name} FROM {table}
-        WHERE len([1 FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([1 FOR x IN embedding IF x <> 0]) > 0)"""
+        WHERE len([1 FOR x IN embedding IF isfinite(x)]) = len(embedding)
+            AND len([1 FOR x IN embedding IF x <> 0]) > 0)"""
 
 
 def _vector_hits(condition: str, k: int) -> str:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.domain import AGENT, DEFAULT_AS_OF, WAREHOUSE
 from hearthbook.operators import costs, service_levels, telemetry
-from hearthbook.operators.json_fields import may_hold_text
 from hearthbook.operators.telemetry import MEASURE_FIELDS, SpanLayout, typed_requests, typed_spans
 from hearthbook.plans.inputs import read_table
 
@@ -51,7 +50,7 @@ def agent_errors(
     spark: SparkSession, data_dir: str, *, agent: str = AGENT, layout: SpanLayout = SpanLayout()
 ) -> DataFrame:
     """List the assistant's spans that have a tool, SQL or agent error, with their details."""
-    suspects = _raw_spans(spark, data_dir).where(may_hold_text("record_attributes", telemetry.ERROR))
+    suspects = _raw_spans(spark, data_dir).where(telemetry.may_have_error())
     return telemetry.error_view(typed_spans(suspects, agent, telemetry.ERROR_FIELDS, layout))
 
 
@@ -59,7 +58,7 @@ def agent_tool_usage(
     spark: SparkSession, data_dir: str, *, agent: str = AGENT, layout: SpanLayout = SpanLayout()
 ) -> DataFrame:
     """Count the assistant's tool calls per day and tool."""
-    calls = _raw_spans(spark, data_dir).where(may_hold_text("span_record", telemetry.TOOL_SPAN_PREFIX))
+    calls = _raw_spans(spark, data_dir).where(telemetry.may_be_tool_call())
     return telemetry.tool_usage_view(typed_spans(calls, agent, ["span_name"], layout))
 
 

@@ -105,8 +105,7 @@ INGESTED_DOCUMENTS = TableSpec(
 KEYWORD_INDEX = TableSpec(
     "keyword_index",
     """term string, doc_filename string, term_count bigint, doc_length bigint, doc_title string,
-    doc_category string, revision_id bigint, changed_at timestamp_ntz, is_removed boolean, entry string""",
-    partition_by=("entry",),
+    doc_category string, revision_id bigint, changed_at timestamp_ntz, is_removed boolean""",
 )
 KEYWORD_STATISTICS = TableSpec("keyword_index_statistics", "document_count bigint, total_length bigint")
 CENTRE_COLUMNS = "group_id int, size bigint, centre array<double>"

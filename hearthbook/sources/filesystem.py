@@ -34,3 +34,7 @@ class Location:
     def touch(self) -> None:
         """Create an empty file; fails if there is one already."""
         self._files.create(self._path, False).close()
+
+    def remove(self) -> None:
+        """Delete a scratch folder that this run created."""
+        self._files.delete(self._path, True)

@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthbook.sources.filesystem import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -35,9 +40,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes inside the block, and only those, when it ends.
+
+    Results that rest on them must be used up within the block. Outside one, the folders stay.
+    """
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several writes in a row. Their lineage stays, so lost blocks are recomputed."""

@@ -1,4 +1,8 @@
-"""Streams over new applications and flag requests."""
+"""Streams over new applications and flag requests.
+
+The two that flag end a run by writing the statuses into the stored loan table. Frequent runs on a
+large book should pass ``settle=False`` and leave that to compaction; readers see the flags anyway.
+"""
 
 from collections.abc import Sequence
 
@@ -45,6 +49,7 @@ def auto_flag_stream(
     *,
     store_dir: str | None = None,
     role: str | None = ADMIN_ROLE,
+    settle: bool = True,
     schedule: Schedule = Schedule(every=flagging.SCAN_INTERVAL),
 ) -> DataFrame:
     """Add new applications to the stored book and flag the pending ones above 90% loan-to-value.
@@ -65,7 +70,8 @@ def auto_flag_stream(
         store.table(catalog.SCAN_LOG).append(report, label)
 
     run_stream(_arriving_inserts(spark, data_dir, schedule), scan, store, "auto_flag", schedule)
-    book.settle()
+    if settle:
+        book.settle()
     written = book.audit.read().where(F.col("change_id").isNotNull())
     return written.select("change_id", "log_id", "application_id", "flag_reason", "logged_at")
 
@@ -109,7 +115,12 @@ def dq_monitor_stream(
 
 
 def flag_request_stream(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, schedule: Schedule = Schedule()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    settle: bool = True,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Carry out flag requests as they arrive, and keep a review queue with one entry per application."""
     store = Store(spark, store_dir)
@@ -121,9 +132,10 @@ def flag_request_stream(
         book.flag(flagging.requested_flags(judged), "request_id", label)
         queue.append(flagging.review_queue(rows_for_keys(book.audit.read(), batch, "application_id")), label)
 
-    if schedule.follow:
-        book.settle()
+    if schedule.follow or not settle:
+        book.open()
     requests = stream_table(spark, data_dir, "flag_requests", schedule.files_per_batch)
     run_stream(requests, carry_out, store, "flag_requests", schedule)
-    book.settle()
+    if settle:
+        book.settle()
     return queue.read()

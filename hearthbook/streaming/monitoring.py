@@ -14,7 +14,6 @@ from hearthbook.operators.scaling import stack
 from hearthbook.operators.telemetry import SpanLayout
 from hearthbook.plans.inputs import read_table, stream_table
 from hearthbook.sources import catalog
-from hearthbook.sources.scratch import cached
 from hearthbook.sources.store import Store
 from hearthbook.streaming.runner import Schedule, run_stream
 
@@ -39,13 +38,15 @@ def telemetry_ingest_stream(
 
     def land(batch: DataFrame, label: str) -> None:
         typed = telemetry.typed_spans(batch, None, layout=layout).withColumn("event_date", day_of("event_ts"))
-        raw_if_broken = {name: F.when(~F.col("is_readable"), F.col(name)) for name in telemetry.JSON_COLUMNS}
-        with cached(typed.withColumns(raw_if_broken)) as spans:
-            # Rebalancing gives each day few files, and splits a day that is too large for one task.
-            readable = spans.where("is_readable").hint("rebalance", "event_date")
-            store.table(catalog.TYPED_SPANS).append(readable, label)
-            store.table(catalog.SPAN_QUARANTINE).append(spans.where(~F.col("is_readable")), label)
-            volume.replace(stack([volume.read(), telemetry.daily_volume(spans)]).groupBy(*groups).agg(*totals), label)
+        # Rebalancing gives each day few files, and splits a day that is too large for one task.
+        readable = typed.where("is_readable").hint("rebalance", "event_date")
+        landed = store.table(catalog.TYPED_SPANS).append(readable, label).withColumn("is_readable", F.lit(True))
+
+        broken = telemetry.typed_spans(batch, None, (), layout).where(~F.col("is_readable"))
+        set_aside = store.table(catalog.SPAN_QUARANTINE).append(broken, label)
+
+        stored = stack([landed, telemetry.typed_spans(set_aside, None, ["span_name"], layout)])
+        volume.replace(stack([volume.read(), telemetry.daily_volume(stored)]).groupBy(*groups).agg(*totals), label)
 
     run_stream(_arriving_spans(spark, data_dir, schedule), land, store, "telemetry", schedule)
     return volume.read()

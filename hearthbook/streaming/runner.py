@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hearthbook.sources.scratch import temporary_steps
 from hearthbook.sources.store import Store
 
 BatchStep = Callable[[DataFrame, str], None]
@@ -34,7 +35,8 @@ def start_stream(rows: DataFrame, step: BatchStep, store: Store, name: str, sche
     def run_step(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint; the query id tells the two apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        step(batch, f"{name}.{query_id}.{batch_id}")
+        with temporary_steps():
+            step(batch, f"{name}.{query_id}.{batch_id}")
 
     writer = rows.writeStream.foreachBatch(run_step).option("checkpointLocation", store.checkpoint_folder(name))
     if schedule.follow:

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 AS_OF = datetime(2025, 3, 15)
+EARLIER = datetime(2025, 2, 1)
 REQUEST = "AgentV2RequestResponseInfo"
 
 
@@ -38,7 +39,7 @@ def change(change_id, row, kind="INSERT", at=datetime(2025, 3, 3, 9)):
     return {"change_id": change_id, "changed_at": at, "change_type": kind, **row}
 
 
-def log(log_id, application_id, at=datetime(2025, 2, 1)):
+def log(log_id, application_id, at=EARLIER):
     return {"log_id": log_id, "application_id": application_id, "flag_reason": "earlier flag", "logged_at": at}
 
 
@@ -95,7 +96,7 @@ def tag(resource, value, name="AGENT_COST_CENTER"):
 
 
 def revision(
-    revision_id, filename, content=None, title=None, category=None, embedding=None, at=datetime(2025, 2, 1), removed=False
+    revision_id, filename, content=None, title=None, category=None, embedding=None, at=EARLIER, removed=False
 ):
     return {
         "revision_id": revision_id,

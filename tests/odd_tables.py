@@ -92,10 +92,12 @@ def odd_tables() -> dict[str, list[dict]]:
     def any_metering() -> dict:
         start = pick(datetime(2025, 2, 1), AS_OF - timedelta(days=30), AS_OF - timedelta(days=1), AS_OF, _CLOCK_CHANGE)
         credits = pick(None, -20, "0.000001", "1.5", 10, 25)
-        return make.metering(credits, start + timedelta(hours=pick(0, draw.randrange(99))), pick("LENDING_WH", key("WH", 9)))
+        start += timedelta(hours=pick(0, draw.randrange(99)))
+        return make.metering(credits, start, pick("LENDING_WH", key("WH", 9)))
 
     def any_text() -> str | None:
-        return pick(*[" ".join(draw.choices(_WORDS, k=pick(1, 3, 30, 200, 201, 361)))] * 6, None, " -- ", "ltv\tlimit\n")
+        prose = " ".join(draw.choices(_WORDS, k=pick(1, 3, 30, 200, 201, 361)))
+        return pick(*[prose] * 6, None, " -- ", "ltv\tlimit\n")
 
     def any_vector() -> list[float] | None:
         usable = [draw.uniform(-1, 1) for _ in range(pick(32, 32, 32, 3))]

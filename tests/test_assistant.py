@@ -15,12 +15,13 @@ LTV_TEXT = (
     "Valuations are kept on file. Section 4.2: the LTV must not exceed 80% for investment loans and 90%\n"
     "for owner-occupiers (see clause 7)."
 )
+DTI_TEXT = "DTI may not exceed 40%. Loans are limited to 6 times income."
 LIBRARY = [
     revision(1, "ltv.pdf", LTV_TEXT, "Valuation Guide", "LTV Limits"),
     revision(2, "ltv-summary.pdf", "For investors the maximum loan-to-value ratio is 80 per cent.", None, "LTV Limits"),
     revision(3, "ltv-draft.pdf", "LTV is capped at 85% for investors.", None, "LTV Limits"),
     revision(4, "dti.pdf", "DTI may not exceed 55%.", "Debt Guide", "DTI Thresholds"),
-    revision(5, "dti.pdf", "DTI may not exceed 40%. Loans are limited to 6 times income.", "Debt Guide", "DTI Thresholds"),
+    revision(5, "dti.pdf", DTI_TEXT, "Debt Guide", "DTI Thresholds"),
     revision(
         6,
         "score.pdf",
@@ -50,7 +51,9 @@ def test_the_standing_rules_can_be_read_back_from_policy_prose(spark, tmp_path):
 def test_a_narrative_states_the_figures_and_quotes_the_broken_policy(spark, tmp_path):
     loans = [loan("high", 475_000, 500_000), loan("fine"), loan(None, value=0), loan("done", status="Approved")]
     library = [LIBRARY[0], LIBRARY[4]]
-    data_dir = write_tables(tmp_path, loan_applications=loans, applicant_profiles=[applicant()], policy_documents=library)
+    data_dir = write_tables(
+        tmp_path, loan_applications=loans, applicant_profiles=[applicant()], policy_documents=library
+    )
     written = {row.application_id: row for row in assessment_narratives(spark, data_dir).collect()}
 
     assert {name: row.recommendation for name, row in written.items()} == {
@@ -68,11 +71,11 @@ def test_a_narrative_states_the_figures_and_quotes_the_broken_policy(spark, tmp_
 
 def test_narratives_agree_with_the_compliance_view_on_the_sample(spark):
     data_dir = sample_dir("sf0.001")
-    expected = run_sql(f"SELECT application_id, breach_flags FROM {with_flags(PAIRS)} WHERE status = 'Pending'", data_dir)
+    pending = f"SELECT application_id, breach_flags FROM {with_flags(PAIRS)} WHERE status = 'Pending'"
     written = assessment_narratives(spark, data_dir).selectExpr(
         "application_id", "transform(failed_rules, name -> upper(name) || '_BREACH')"
     )
-    assert rows_of(written) == rows_of(expected)
+    assert rows_of(written) == rows_of(run_sql(pending, data_dir))
 
 
 def test_questions_are_answered_only_when_fully_understood(spark, tmp_path):
@@ -98,7 +101,8 @@ def test_questions_are_answered_only_when_fully_understood(spark, tmp_path):
         loan_applications=[loan("APP-1"), loan("APP-2", purpose="Investment"), loan("APP-3", status="Declined")],
     )
     answers = questions_to_metrics(spark, data_dir)
-    assert set(rows_of(answers, "times_asked", "application_id", "status_scope", "measure", "dimension_value", "answer")) == {
+    columns = "times_asked", "application_id", "status_scope", "measure", "dimension_value", "answer"
+    assert set(rows_of(answers, *columns)) == {
         (2, None, "pending", "pending_count", None, "2"),
         (1, None, None, "avg_credit_score", None, "670.0"),
         (1, None, "open", "application_count", "Investment", "1"),

@@ -36,7 +36,8 @@ def test_actions_follow_the_running_spend_and_are_recorded_once(spark, store, tm
 
 
 def test_a_refund_does_not_restore_access(spark, tmp_path):
-    timeline = budgets.budget_access_state(spark, write_tables(tmp_path, warehouse_metering=METERING, resource_tags=TAGS))
+    data_dir = write_tables(tmp_path, warehouse_metering=METERING, resource_tags=TAGS)
+    timeline = budgets.budget_access_state(spark, data_dir)
     assert rows_of(timeline, "valid_from", "valid_to", "access_state") == [
         (JANUARY, datetime(2025, 1, 5), "granted"),
         (datetime(2025, 1, 5), FEBRUARY, "revoked"),

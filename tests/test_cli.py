@@ -25,7 +25,8 @@ def test_rules_and_time_reach_the_job(spark, tmp_path):
     rules, saved = tmp_path / "rules.json", str(tmp_path / "breaches")
     rules.write_text(json.dumps([{"rule_name": "ltv", "limit": 49.5, "doc_category": "LTV Limits"}]))
     main(["compliance_breaches", data_dir, "--rules", str(rules), "--as-of", "2025-06-01T12:00+02:00", "--save", saved])
-    assert rows_of(spark.read.parquet(saved), "breach_flags", "flagged_at") == [(["LTV_BREACH"], datetime(2025, 6, 1, 10))]
+    breaches = spark.read.parquet(saved)
+    assert rows_of(breaches, "breach_flags", "flagged_at") == [(["LTV_BREACH"], datetime(2025, 6, 1, 10))]
 
 
 def test_demo_data_can_be_queried(spark, tmp_path, capsys):

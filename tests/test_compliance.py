@@ -13,8 +13,8 @@ from tests.support import rows_of, sample_dir, table
 
 
 def flags(spark, loans, applicants=(applicant(),), rules=RATIO_RULES):
-    view = breach_view(table(spark, "loan_applications", loans), table(spark, "applicant_profiles", applicants), AS_OF, rules)
-    return dict(rows_of(view, "application_id", "breach_flags"))
+    tables = table(spark, "loan_applications", loans), table(spark, "applicant_profiles", applicants)
+    return dict(rows_of(breach_view(*tables, AS_OF, rules), "application_id", "breach_flags"))
 
 
 def test_the_rounded_ltv_is_compared_strictly_by_purpose(spark):

@@ -12,7 +12,8 @@ def test_ids_stay_unique_beyond_four_digits_and_all_loans_have_an_applicant(spar
     ]
     assert loans.join(applicants, "applicant_id").select("application_id").distinct().count() == 20_000
     shares = {status: count / 20_000 for status, count in rows_of(loans.groupBy("status").count())}
-    assert shares == pytest.approx({"Approved": 0.3, "Declined": 0.2, "Exception Review": 0.1, "Pending": 0.4}, abs=0.02)
+    expected = {"Approved": 0.3, "Declined": 0.2, "Exception Review": 0.1, "Pending": 0.4}
+    assert shares == pytest.approx(expected, abs=0.02)
 
 
 def test_the_rows_depend_on_the_seed_and_not_on_partitioning(spark):

@@ -41,7 +41,8 @@ def data_dir(tmp_path):
         (b"BT (con\\\ntinued) Tj (!) Tj ET", "continued!"),
         (b"BT [(ker) 20 (n) -30 (ed) -400 (gap)] TJ ET", "kerned gap"),
         (b"BT <48 69> Tj (next) ' 1 2 (last) \" ET", "Hi next last"),
-        (b"% (comment) Tj\n/Span <</Alt (hidden)>> BDC BT (endstream endobj 9 0 obj) Tj ET EMC", "endstream endobj 9 0 obj"),
+        (b"% (comment) Tj\n/Span <</Alt (hidden)>> BDC BT (shown) Tj ET EMC", "shown"),
+        (b"BT (endstream endobj 9 0 obj) Tj ET", "endstream endobj 9 0 obj"),
     ],
 )
 @pytest.mark.parametrize("compress", [False, True])
@@ -68,7 +69,8 @@ def test_a_pdf_that_cannot_be_read_faithfully_is_refused(content):
 
 
 def test_ingest_keeps_unreadable_files_and_labels_all(spark, data_dir):
-    assert rows_of(documents.policy_document_ingest(spark, data_dir), "doc_filename", "doc_content", "doc_category") == [
+    ingested = documents.policy_document_ingest(spark, data_dir)
+    assert rows_of(ingested, "doc_filename", "doc_content", "doc_category") == [
         ("blank.pdf", "", None),
         ("copy.pdf", "Page one two", None),
         ("cut_debt_to_income.pdf", None, "DTI Thresholds"),
@@ -123,7 +125,8 @@ def test_a_real_folder_gives_what_its_table_gives(spark, data_dir, tmp_path, job
 def test_passages_cover_every_word_in_order(spark):
     lengths = {0: 0, 1: 1, 200: 1, 201: 2, 360: 2, 361: 3, 15_000: 94}
     texts = {str(length): [f"w\xa0{place}." for place in range(length)] for length in lengths}
-    library = table(spark, "policy_documents", [revision(0, name, " \n\t".join(words)) for name, words in texts.items()])
+    revisions = [revision(0, name, " \n\t".join(words)) for name, words in texts.items()]
+    library = table(spark, "policy_documents", revisions)
     chunks = sorted(rows_of(passages(library), "doc_filename", "chunk_no", "chunk_text"))
     for name, words in texts.items():
         own = [text.split(" ")[40 if number else 0 :] for owner, number, text in chunks if owner == name]

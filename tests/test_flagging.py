@@ -31,7 +31,8 @@ FLAGGED_STATUSES = [("A", "Exception Review"), ("A", "Exception Review"), ("B",
 
 @pytest.fixture
 def data_dir(tmp_path):
-    return write_tables(tmp_path / "data", loan_applications=LOANS, flag_requests=REQUESTS, exception_logs=[log("1", "B")])
+    history = [log("1", "B")]
+    return write_tables(tmp_path / "data", loan_applications=LOANS, flag_requests=REQUESTS, exception_logs=history)
 
 
 @pytest.fixture

@@ -47,7 +47,8 @@ def test_a_mean_is_rounded_once(spark):
 
 
 def test_a_period_includes_its_start_and_excludes_its_end(spark):
-    rows = [(datetime(2025, 3, 9, 2, 30),), (datetime(2025, 3, 9, 2, 29, 59, 999_999),), (datetime(1969, 12, 31, 23, 45),)]
+    mark = datetime(2025, 3, 9, 2, 30)
+    rows = [(mark,), (mark - timedelta(microseconds=1),), (datetime(1969, 12, 31, 23, 45),)]
     assert values(spark, "t timestamp_ntz", rows, period_end("t", HALF_HOUR)) == [
         datetime(2025, 3, 9, 3),
         datetime(2025, 3, 9, 2, 30),

@@ -2,6 +2,7 @@ import pytest
 
 from hearthbook.operators.governance import govern
 from hearthbook.plans import compliance, governance, reporting
+from hearthbook.plans.views import run_statement
 from tests.builders import applicant, loan
 from tests.support import assert_same_table, final_plan, rows_of, sample_dir, table
 
@@ -10,7 +11,9 @@ def test_scores_are_shown_by_band_and_masking_twice_changes_nothing(spark):
     bands = {579: 450, 580: 625, 669: 625, 670: 700, 739: 700, 740: 770, 800: 825, 850: 825, 851: 450, None: 450}
     profiles = table(spark, "applicant_profiles", [applicant(str(score), score=score) for score in bands])
     masked = govern(profiles, "applicant_profiles", "LENDING_USER")
-    assert set(rows_of(masked)) == {(str(score), "***MASKED***", None, band, "PAYG", None) for score, band in bands.items()}
+    assert set(rows_of(masked)) == {
+        (str(score), "***MASKED***", None, band, "PAYG", None) for score, band in bands.items()
+    }
     assert masked.dtypes == profiles.dtypes
     assert_same_table(govern(masked, "applicant_profiles", "LENDING_USER"), masked)
 
@@ -39,6 +42,15 @@ def test_sql_on_the_governed_views_cannot_probe_hidden_values(spark):
     assert "annual_income" not in final_plan(profiles).split("FileScan")[1]
 
 
+def test_sql_users_get_every_table_and_the_breach_view_as_their_role_sees_them(spark):
+    statement = """SELECT count(annual_income) > 0, (SELECT bool_or(dti_ratio > 40) FROM compliance_breaches)
+        FROM applicant_profiles JOIN loan_applications USING (applicant_id)
+        JOIN exception_logs USING (application_id)"""
+    data_dir = sample_dir("sf0.01")
+    assert rows_of(run_statement(spark, data_dir, statement=statement)) == [(False, None)]
+    assert rows_of(run_statement(spark, data_dir, statement=statement, role="ACCOUNTADMIN")) == [(True, True)]
+
+
 @pytest.mark.parametrize(
     "governed, plain",
     [

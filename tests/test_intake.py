@@ -74,7 +74,8 @@ def test_anything_but_one_object_fails_every_field(spark):
 
 
 def test_a_typed_table_is_conformed_by_the_same_rules(spark):
-    columns = "application_id string, applicant_id string, loan_amount double, property_value string, loan_purpose string"
+    columns = """
+        application_id string, applicant_id string, loan_amount double, property_value string, loan_purpose string"""
     rows = literal_table(spark, [("A", "P", 1.5e7, "20000000", "Investment"), (None, "P", 1e13, "tbc", "")], columns)
     checked = conform_table(rows, declaration("loan_applications", AS_OF))
     assert rows_of(checked, "loan_amount", "status", "bad_fields") == [

@@ -53,7 +53,8 @@ def test_categories_are_learned_and_the_saved_model_serves_later_documents(spark
         revision(4, "wordless", "--"),
     ]
     data_dir = write_tables(tmp_path / "later", policy_documents=later)
-    first, second, unknown = rows_of(learning.document_category_predict(spark, data_dir, store_dir=store.folder, retrain=False))
+    proposed = learning.document_category_predict(spark, data_dir, store_dir=store.folder, retrain=False)
+    first, second, unknown = rows_of(proposed)
     assert first[1:3] == ("Editor's choice", "LTV Limits") and first[2:] == second[2:]
     assert unknown[2] is not None and unknown[3] < 0.5
 
@@ -67,7 +68,8 @@ def test_without_labels_nothing_is_predicted(spark, tmp_path):
 def test_decline_risk_equals_a_local_newton_fit(spark, scale):
     figures = f"""SELECT status, 1, ltv_ratio, dti_ratio, credit_score, employment_type = 'Self-Employed',
             loan_purpose = 'Investment'
-        FROM {PAIRS} WHERE ltv_ratio BETWEEN 0 AND 200 AND dti_ratio BETWEEN 0 AND 200 AND credit_score BETWEEN 300 AND 850"""
+        FROM {PAIRS}
+        WHERE ltv_ratio BETWEEN 0 AND 200 AND dti_ratio BETWEEN 0 AND 200 AND credit_score BETWEEN 300 AND 850"""
     rows = rows_of(run_sql(figures, sample_dir(scale)))
     status, inputs = np.array([row[0] for row in rows]), np.array([row[1:] for row in rows], dtype=float)
     decided = np.isin(status, ["Approved", "Declined"])
@@ -85,7 +87,8 @@ def test_decline_risk_needs_both_outcomes_or_a_saved_model(spark, store, tmp_pat
     def scores(name, statuses, **options):
         loans = [loan(status=status) for status in statuses] + [loan("usable"), loan("unusable", value=0)]
         data_dir = write_tables(tmp_path / name, loan_applications=loans, applicant_profiles=[applicant()])
-        return dict(rows_of(learning.decline_risk_scores(spark, data_dir, **options), "application_id", "decline_probability"))
+        scored = learning.decline_risk_scores(spark, data_dir, **options)
+        return dict(rows_of(scored, "application_id", "decline_probability"))
 
     one_in_four = {"usable": pytest.approx(0.25, rel=1e-3), "unusable": None}
     assert scores("one outcome", ["Approved"]) == {"usable": None, "unusable": None}
@@ -109,7 +112,8 @@ def test_learned_embeddings_find_passages_that_share_no_word_with_the_question(s
         search_requests=[*asked, question(100, None), question(101, "unheard")],
     )
 
-    hits = rows_of(learning.passage_search_semantic(spark, data_dir, store_dir=store.folder, k=1), "query_id", "doc_filename")
+    found = learning.passage_search_semantic(spark, data_dir, store_dir=store.folder, k=1)
+    hits = rows_of(found, "query_id", "doc_filename")
     assert len(hits) == 64 and np.mean([str(query_id) == name for query_id, name in hits]) >= 0.95
 
     embedded = rows_of(learning.passage_embeddings(spark, data_dir, store_dir=store.folder), "embedding")

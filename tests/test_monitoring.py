@@ -9,7 +9,7 @@ import pytest
 
 from hearthbook.operators import alerts
 from hearthbook.operators.monitor import Monitor
-from hearthbook.operators.service_levels import last_hour, service_levels, tally
+from hearthbook.operators.service_levels import service_levels, tally
 from hearthbook.operators.telemetry import SpanLayout, typed_requests, typed_spans
 from hearthbook.plans import monitoring, telemetry
 from tests.builders import AS_OF, metering, request, span
@@ -61,7 +61,8 @@ def test_span_names_are_read_however_the_record_is_written(spark):
 
 
 def test_key_prefixes_and_names_are_parameters(spark):
-    row = {**span('{"x.y.object.name":"A/B","x.y.agent.duration":3}', "Ask"), "resource_attributes": '{"x.user.name":"U"}'}
+    row = span('{"x.y.object.name":"A/B","x.y.agent.duration":3}', "Ask")
+    row["resource_attributes"] = '{"x.user.name":"U"}'
     layout = SpanLayout(key_prefix="x.y.", resource_key_prefix="x.", request_span="Ask")
     requests = typed_requests(table(spark, "agent_spans", [row]), "A/B", ["duration_ms", "user_name"], layout)
     assert rows_of(requests, "duration_ms", "user_name") == [(3, "U")]
@@ -93,7 +94,7 @@ def test_estimated_percentiles_are_within_half_a_percent_of_the_ranks(spark, tmp
 def test_the_error_alert_needs_three_requests_and_more_than_a_tenth(spark, failed, requests, observed):
     raw = [request(tool_error=place < failed, at=AS_OF - HOUR) for place in range(requests)]
     raw += [request(agent_error=True, at=AS_OF), request(tool_error=True, name="ToolCall-x")]
-    hour = last_hour(typed_requests(table(spark, "agent_spans", raw), "LENDING_AGENT"), AS_OF)
+    hour = alerts.last_hour_failures(typed_requests(table(spark, "agent_spans", raw), "LENDING_AGENT"), AS_OF)
     assert rows_of(alerts.fired(alerts.evaluate(hour, [alerts.AlertLimits().error_test()])), "observed") == observed
 
 
@@ -104,7 +105,8 @@ def test_the_latency_alert_uses_the_stored_baseline_and_is_sent_once(spark, stor
 
     monitoring.baseline_metrics(spark, calm, store_dir=store.folder)
     for _ in range(2):
-        assert rows_of(monitoring.alert_latency(spark, slow, store_dir=store.folder), "observed", "threshold") == [(201, 200)]
+        alert = monitoring.alert_latency(spark, slow, store_dir=store.folder)
+        assert rows_of(alert, "observed", "threshold") == [(201, 200)]
     assert monitoring.alert_latency(spark, slow, store_dir=store.folder, as_of=AS_OF + HOUR).isEmpty()
     assert Monitor(store).outbox.read().count() == 1
 

@@ -10,10 +10,11 @@ from hearthbook.sources import catalog
 from tests.builders import applicant, change, loan, log
 from tests.support import deliver, rows_of, write_tables
 
+VIOLATION = change(1, loan("reused", 990_000))
 TABLES = {
     "applicant_profiles": [applicant()],
     "loan_applications": [loan("old", 950_000), loan("reused", 950_000)],
-    "application_changes": [*[change(1, loan("reused", 990_000))] * 2, change(2, loan("new")), change(3, loan(), "DELETE")],
+    "application_changes": [VIOLATION, VIOLATION, change(2, loan("new")), change(3, loan(), "DELETE")],
     "exception_logs": [log("1", "old")],
 }
 
@@ -23,7 +24,8 @@ def test_a_failed_stage_stops_the_release_and_a_rerun_completes_it(spark, store,
     with mock.patch.object(release, "breach_view", side_effect=OSError("disk full")):
         with pytest.raises(release.StageFailed, match="stage 3"):
             release.lending_release_run(spark, data_dir, store_dir=store.folder)
-    assert rows_of(store.table(catalog.RELEASE_REPORT).read(), "stage_no", "error") == [(1, None), (2, None), (3, "disk full")]
+    report = store.table(catalog.RELEASE_REPORT).read()
+    assert rows_of(report, "stage_no", "error") == [(1, None), (2, None), (3, "disk full")]
     assert not Path(store.folder, "portfolio_risk_report").exists()
 
     assert rows_of(release.lending_release_run(spark, data_dir, store_dir=store.folder)) == [

@@ -9,11 +9,13 @@ from hearthbook.operators.documents import current_documents
 from hearthbook.operators.keyword_index import KeywordIndex
 from hearthbook.operators.vector_index import VectorIndex
 from hearthbook.plans import search
+from hearthbook.plans.documents import policy_document_ingest
+from hearthbook.plans.search_sql import POLICY_SEARCH_FILTERED
 from hearthbook.sources import catalog
 from hearthbook.sources.store import Store
 from tests.builders import question, revision
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_table, rows_of, sample_dir, table
+from tests.support import assert_same_table, deliver, rows_of, run_sql, sample_dir, table, write_tables
 
 
 def test_a_score_worked_out_by_hand(spark, store):
@@ -30,7 +32,8 @@ def test_a_score_worked_out_by_hand(spark, store):
 
 def test_a_refresh_indexes_only_what_changed_and_equals_a_rebuild(spark, store):
     first = [revision(1, "kept", "same"), revision(2, "edited", "old"), revision(3, "gone", "old")]
-    second = [revision(5, "edited", "new new"), revision(6, "gone", title="Title", removed=True), revision(7, "added", "x")]
+    removal = revision(6, "gone", title="Title", removed=True)
+    second = [revision(5, "edited", "new new"), removal, revision(7, "added", "x")]
     late = [revision(4, "gone", "revived"), *second]
     index, rebuilt = KeywordIndex(store), KeywordIndex(Store(spark))
     for revisions in (first, second, late):
@@ -55,6 +58,28 @@ def test_an_index_is_usable_before_its_statistics_are_stored(spark, store):
     assert (corpus.size, corpus.total_length) == (2, 3)
 
 
+def test_a_stored_index_and_a_single_pass_with_many_terms_give_the_stated_hits(spark, store, tmp_path):
+    tables = odd_tables()
+    revisions, questions = tables["policy_documents"], tables["search_requests"]
+    data_dir = write_tables(tmp_path / "data", search_requests=questions, policy_documents=revisions[:70])
+    search.search_index_build(spark, data_dir, store_dir=store.folder)
+    deliver(data_dir, "policy_documents", revisions[70:])
+    expected = run_sql(POLICY_SEARCH_FILTERED, data_dir)
+    assert_same_table(search.policy_search_filtered(spark, data_dir, store_dir=store.folder), expected)
+    with mock.patch.object(keyword_search, "MAX_PUSHED_TERMS", 1):
+        assert_same_table(search.policy_search_filtered(spark, data_dir), expected)
+
+
+def test_searching_the_pdfs_equals_searching_their_ingested_texts(spark, tmp_path):
+    data_dir = sample_dir("sf0.01")
+    ingested = [revision(number, *row) for number, row in enumerate(rows_of(policy_document_ingest(spark, data_dir)))]
+    questions = run_sql("SELECT * FROM search_requests", data_dir).to_pylist()
+    as_library = write_tables(tmp_path, policy_documents=ingested, search_requests=questions)
+    expected = run_sql(POLICY_SEARCH_FILTERED, as_library)
+    assert len(expected) > 0
+    assert_same_table(search.policy_file_search(spark, data_dir), expected)
+
+
 def test_vector_search_in_shuffled_tiles_equals_the_broadcast_one(spark):
     tables = odd_tables()
     documents = current_documents(table(spark, "policy_documents", tables["policy_documents"]))
@@ -74,9 +99,9 @@ def recall(found, exact) -> float:
 
 def test_approximate_search_on_the_sample_reuses_its_index(spark, store):
     data_dir = sample_dir("sf0.1")
-    found, again = (search.policy_search_semantic_approx(spark, data_dir, store_dir=store.folder).toArrow() for _ in range(2))
+    found = search.policy_search_semantic_approx(spark, data_dir, store_dir=store.folder).toArrow()
     assert recall(found, search.policy_search_semantic(spark, data_dir).toArrow()) >= 0.95
-    assert_same_table(again, found)
+    assert_same_table(search.policy_search_semantic_approx(spark, data_dir, store_dir=store.folder), found)
     assert len(store.table(catalog.VECTOR_INDEX).commits()) == 1
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.incremental import append_unseen
 from hearthbook.sources.literals import collect_at_most, literal_table
-from hearthbook.sources.scratch import materialize, scratch_folder
+from hearthbook.sources.scratch import materialize, scratch_folder, temporary_steps
 from hearthbook.sources.store import ConcurrentWriteError, TableSpec
 from tests.support import rows_of
 
@@ -90,6 +90,13 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_steps_of_a_block_are_removed_with_it(spark):
+    outside = materialize(spark.range(3))
+    with temporary_steps():
+        [inside, *_] = materialize(outside).inputFiles()
+    assert not Path(inside.removeprefix("file://")).parent.exists() and outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
