@@ -3,7 +3,7 @@
 The library is searched once per rule, employment type and loan purpose, never per application.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from hearthbook.functions.labels import any_of, names_where
 from hearthbook.functions.text import sentences, tokens
 from hearthbook.operators import keyword_search
 from hearthbook.operators.compliance import SEGMENT
+from hearthbook.operators.rule_extraction import MEASURE_WORDS
 from hearthbook.operators.rules import MEASURES, Rule, breach
 from hearthbook.operators.scaling import lookup_join
 
@@ -53,15 +54,23 @@ def cite_documents(topics: DataFrame, best_hits: DataFrame) -> DataFrame:
     )
 
 
+def _per_rule(texts: Mapping[str, str]) -> Column:
+    return F.coalesce(*(F.when(F.col("rule_name") == name, text) for name, text in texts.items()))
+
+
 def quote_passages(topics: DataFrame, passages: DataFrame) -> DataFrame:
-    """Per segment, one ``<rule name>_source`` column: the best passage's document and aptest sentence."""
-    titles = F.create_map(*(F.lit(text) for name, measure in MEASURES.items() for text in (name, measure.title)))
-    queries = topics.withColumn("query_text", F.concat_ws(" ", titles[F.col("rule_name")], "query_text"))
+    """Per segment, one ``<rule name>_source`` column: the best passage's document and aptest sentence.
+
+    Only a sentence that names the rule's measure is quoted.
+    """
+    subject = _per_rule({name: f"{name} {measure.title}" for name, measure in MEASURES.items()})
+    queries = topics.withColumn("query_text", F.concat_ws(" ", subject, "query_text"))
     hits = keyword_search.search_passages(passages, queries, k=1).drop("doc_category")
+    measure = _per_rule({name: rf"(?i)\b({words})\b" for name, words in MEASURE_WORDS.items()})
 
     def aptness(sentence: Column) -> Column:
         shared = F.size(F.array_intersect(tokens(sentence), tokens("query_text")))
-        return F.struct(shared.alias("shared"), sentence.alias("quote"))
+        return F.when(F.rlike(sentence, measure), F.struct(shared.alias("shared"), sentence.alias("quote")))
 
     quote = F.array_max(F.transform(sentences("chunk_text"), aptness))["quote"]
     source = F.struct("doc_filename", F.coalesce("doc_title", "doc_filename").alias("title"), quote.alias("quote"))

@@ -25,6 +25,8 @@ COUNTED_NOUNS = {
     "application_count": ("files", "loans", "applications", "loan applications"),
     "applicant_count": ("applicants", "borrowers"),
 }
+# The model has no field for the income multiple; a question about it gets the two figures behind it.
+INCOME_MULTIPLE = ("income multiple", "loan amount and annual income")
 FILLER_WORDS = (
     "a all and are as by chart count do each for give have how in is many me number of our per please "
     "plot show tell the there we what"
@@ -64,7 +66,7 @@ def translate(questions: DataFrame) -> DataFrame:
         questions.where(F.col("question").isNotNull())
         .groupBy("question")
         .agg(F.count("*").alias("times_asked"))
-        .withColumn("words", F.array_join(tokens("question"), " "))
+        .withColumn("words", F.regexp_replace(F.array_join(tokens("question"), " "), *INCOME_MULTIPLE))
         .withColumns(
             {
                 "ids": found(f"({_APPLICATION_ID})", "question"),

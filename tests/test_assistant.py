@@ -86,6 +86,8 @@ def test_questions_are_answered_only_when_fully_understood(spark, tmp_path):
         "Plot open files by loan type, please.",
         "Show me the total lending per job type",
         "Summarise the loan to value ratio and the credit score for APP-1.",
+        "Does the income multiple on APP-2 need a second look?",
+        "Plot open files by income multiple.",
         "What is the LTV of APP-404?",
         "Send APP-1 to review: the LTV looks wrong.",
         "Plot open files by postcode, please.",
@@ -110,4 +112,6 @@ def test_questions_are_answered_only_when_fully_understood(spark, tmp_path):
         (1, None, None, "total_loan_amount", "PAYG", "1500000.00"),
         (1, "APP-1", None, "ltv_ratio", None, "50.00"),
         (1, "APP-1", None, "credit_score", None, "640"),
+        (1, "APP-2", None, "loan_amount", None, "500000.00"),
+        (1, "APP-2", None, "annual_income", None, "120000.00"),
     }
