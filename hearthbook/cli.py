@@ -11,12 +11,12 @@ from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from hearthbook.jobs import JOBS
 from hearthbook.operators.rules import Rule
-from hearthbook.operators.semantic import Filter, RequestError
-from hearthbook.plans.inputs import SchemaError
+from hearthbook.operators.semantic import Filter
 from hearthbook.plans.maintenance import compact_store, generate_demo_data
 from hearthbook.plans.views import run_statement
 from hearthbook.session import build_session
@@ -127,5 +127,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         with temporary_steps():
             _deliver(job(build_session(), options.folder, **keywords), options)
-    except (PermissionError, RequestError, SchemaError) as refusal:
+    except (AnalysisException, PermissionError, ValueError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")

@@ -30,7 +30,7 @@ def with_applicants(loans: DataFrame, applicants: DataFrame) -> DataFrame:
 
     A broker's house account can hold much of the book, hence the skew-safe join.
     """
-    return lookup_join(with_ltv(loans), with_dti(applicants), "applicant_id")
+    return lookup_join(with_ltv(loans), with_dti(applicants), "applicant_id", lookup_repeats=True)
 
 
 def above_ltv(loans: DataFrame, applicants: DataFrame, limit: Decimal | int) -> DataFrame:

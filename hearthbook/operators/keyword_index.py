@@ -18,6 +18,12 @@ def _entries(revisions: DataFrame, wanted: DataFrame) -> DataFrame:
     return with_term_counts(spread(chosen), text).sortWithinPartitions("term")
 
 
+def _without_replaced(entries: DataFrame) -> DataFrame:
+    headers = entries.where(is_header())
+    replaced = headers.join(latest_revision_ids(headers), "revision_id", "left_anti").select("revision_id")
+    return entries.join(materialize(replaced), "revision_id", "left_anti").select(*entries.columns)
+
+
 class KeywordIndex:
     """One *header* per indexed revision, with its length, and one *posting* per term in it.
 
@@ -51,9 +57,8 @@ class KeywordIndex:
 
     def compact(self) -> None:
         """Rewrite the index without replaced revisions. No text is read again."""
-        commits = self.entries.live_commits()
-        if len(commits) > 1:
-            self.entries.replace(self._current(commits).sortWithinPartitions("term"))
+        if len(self.entries.live_commits()) > 1:
+            self.entries.rewrite(lambda entries: _without_replaced(entries).sortWithinPartitions("term"))
             self._store_statistics()
 
     def postings(self) -> DataFrame:
@@ -69,12 +74,7 @@ class KeywordIndex:
 
     def _current(self, commits: list[Commit]) -> DataFrame:
         entries = self.entries.read(commits)
-        if len(commits) <= 1:
-            return entries
-        headers = entries.where(is_header())
-        replaced = headers.join(latest_revision_ids(headers), "revision_id", "left_anti")
-        current = entries.join(materialize(replaced.select("revision_id")), "revision_id", "left_anti")
-        return current.select(*entries.columns)
+        return _without_replaced(entries) if len(commits) > 1 else entries
 
     def _measure(self, commits: list[Commit]) -> DataFrame:
         headers = self.entries.read(commits).where(is_header())

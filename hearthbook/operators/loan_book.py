@@ -1,6 +1,7 @@
 """The stored loan book and its audit trail, kept in agreement."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +37,12 @@ class LoanBook:
 
     def application_ids(self) -> DataFrame:
         """The id of every loan row."""
-        return self._stored_rows().select("application_id")
+        return self._or_opening(self.loans.read()).select("application_id")
 
     def read(self) -> DataFrame:
         """The loans with their current status."""
-        return self._with_flags(self._unsettled(self.audit.commits()))
+        unsettled = self._unsettled(self.audit.commits())
+        return self._with_flags(self.loans.read(), unsettled)
 
     def import_history(self, logs: DataFrame) -> None:
         """Take over an existing audit trail. It changes no status."""
@@ -58,31 +60,25 @@ class LoanBook:
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Apply a change feed and return the book as read back."""
-        audit_commits = self.audit.commits()
-        merged = merge_changes(self._with_flags(self._unsettled(audit_commits)), changes)
-        return self._snapshot(merged, audit_commits)
+        return self._rewrite(lambda loans: merge_changes(loans, changes))
 
     def settle(self) -> DataFrame:
         """Store the book as one snapshot with current statuses, unless it is one, and return it."""
-        audit_commits = self.audit.commits()
-        unsettled = self._unsettled(audit_commits)
-        if not unsettled and len(self.loans.live_commits()) == 1:
+        if len(self.loans.live_commits()) == 1 and not self._unsettled(self.audit.commits()):
             return self.loans.read()
-        return self._snapshot(self._with_flags(unsettled), audit_commits)
+        return self._rewrite(lambda loans: loans)
 
-    def _stored_rows(self) -> DataFrame:
-        if self._opening_loans is None or self.loans.exists():
-            return self.loans.read()
-        return self._opening_loans
+    def _or_opening(self, stored: DataFrame) -> DataFrame:
+        return stored if self._opening_loans is None or self.loans.exists() else self._opening_loans
 
-    def _with_flags(self, audit_commits: list[Commit]) -> DataFrame:
-        if not audit_commits:
-            return self._stored_rows()
-        return put_in_review(self._stored_rows(), self._own_flags(self.audit.read(audit_commits)))
+    def _with_flags(self, stored: DataFrame, audit_commits: list[Commit]) -> DataFrame:
+        loans = self._or_opening(stored)
+        return put_in_review(loans, self._own_flags(self.audit.read(audit_commits))) if audit_commits else loans
 
-    def _snapshot(self, loans: DataFrame, audit_commits: list[Commit]) -> DataFrame:
-        reflects = audit_commits[-1].number if audit_commits else 0
-        return self.loans.replace(loans, f"audit.{reflects}.{uuid.uuid4().hex[:8]}")
+    def _rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        audit_commits = self.audit.commits()
+        label = f"audit.{audit_commits[-1].number if audit_commits else 0}.{uuid.uuid4().hex[:8]}"
+        return self.loans.rewrite(lambda rows: change(self._with_flags(rows, self._unsettled(audit_commits))), label)
 
     def _unsettled(self, audit_commits: list[Commit]) -> list[Commit]:
         labels = [commit.label for commit in self.loans.commits() if commit.label.startswith("audit.")]

@@ -50,7 +50,7 @@ class UniqueCheck:
 
 
 @dataclass(frozen=True)
-class ReferenceCheck:
+class ForeignKeyCheck:
     """Fails the rows whose key, null included, has no match in the same column of ``parent``."""
 
     table: str
@@ -71,7 +71,7 @@ class ReferenceCheck:
         return unmatched.agg(F.coalesce(F.sum("count"), F.lit(0)).alias(self.name))
 
 
-Check = RowCheck | UniqueCheck | ReferenceCheck
+Check = RowCheck | UniqueCheck | ForeignKeyCheck
 
 
 def _loan_exceeds_property() -> Column:
@@ -85,7 +85,7 @@ def _score_out_of_range() -> Column:
 
 
 DUPLICATE_APPLICATION_ID = UniqueCheck(LOANS, "duplicate_application_id", "application_id")
-ORPHAN_APPLICANT = ReferenceCheck(LOANS, "orphan_applicant", "applicant_id", parent=APPLICANTS)
+ORPHAN_APPLICANT = ForeignKeyCheck(LOANS, "orphan_applicant", "applicant_id", parent=APPLICANTS)
 CHECKS: tuple[Check, ...] = (
     RowCheck(LOANS, "null_application_id", lambda: F.col("application_id").isNull()),
     DUPLICATE_APPLICATION_ID,

@@ -48,8 +48,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def _pieces_per_hot_key(rows: DataFrame, keys: list[str]) -> list[tuple]:
-    """The heaviest keys in a sample of ``rows``, each followed by the number of pieces it needs."""
+def _pieces_per_hot_key(rows: DataFrame, keys: list[str]) -> dict[tuple, int]:
+    """The heaviest keys in a sample of ``rows``, each with the number of pieces it needs."""
     counts = (
         rows.select(*keys)
         .sample(KEY_SAMPLE_FRACTION, seed=0)
@@ -60,50 +60,59 @@ def _pieces_per_hot_key(rows: DataFrame, keys: list[str]) -> list[tuple]:
         .collect()
     )
     if not counts:
-        return []
+        return {}
     total, *heaviest = counts
     partitions = _sql_settings(rows).numShufflePartitions()
     piece_size = max(total["_rows"] / (partitions * PIECES_PER_PARTITION), 2)
-    return [
-        (*(row[key] for key in keys), math.ceil(row["_rows"] / piece_size))
-        for row in heaviest
-        if row["_rows"] > piece_size
-    ]
+    return {row[: len(keys)]: math.ceil(row["_rows"] / piece_size) for row in heaviest if row["_rows"] > piece_size}
 
 
-def _hinted(rows: DataFrame, strategy: str | None) -> DataFrame:
-    return rows.hint(strategy) if strategy else rows
+def _salted(side: DataFrame, keys: list[str], cut: dict[tuple, int], copied: dict[tuple, int]) -> DataFrame:
+    """Add ``_salt``: a row of a ``cut`` key goes to one of its pieces, a row of a ``copied`` key to each.
 
+    The piece follows from the input partition, which a retried task repeats exactly and which also
+    parts identical rows.
+    """
+    schema = StructType([side.schema[key] for key in keys]).add("_pieces", "integer").add("_is_cut", "boolean")
+    hot_keys = [(*key, pieces, key in cut) for key, pieces in (cut | copied).items()]
+    marked = null_safe_join(side, F.broadcast(literal_table(side.sparkSession, hot_keys, schema)), keys, "left")
+    pieces = F.coalesce("_pieces", F.lit(1))
+    salts = F.when(F.col("_is_cut"), F.array(F.col("_origin") % pieces)).otherwise(F.sequence(F.lit(0), pieces - 1))
+    salted = marked.withColumn("_origin", F.spark_partition_id()).withColumn("_salt", F.explode(salts))
+    return salted.select(*side.columns, "_salt")
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", lookup_repeats: bool = False
+) -> DataFrame:
     """``rows.join(lookup, on, how)`` for rows whose keys, null among them, may be very uneven.
 
     A lookup within the session's broadcast limit is left for Spark to broadcast. Beyond the limit,
-    the rows of each hot key are salted into pieces and its lookup rows are copied to every piece.
-    The sample that finds hot keys decides only where rows are joined, never which. The salt is the
-    input partition, which a retried task repeats exactly and which also parts identical rows.
+    the rows of each hot key are salted into pieces and its partners are copied to every piece. With
+    ``lookup_repeats``, an inner join does the same for keys that are hot in the lookup. Hot keys are
+    found in a sample, at once; it decides only where rows are joined, never which.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be joined as {how!r}")
+    if how not in (["inner"] if lookup_repeats else ["inner", "left", "left_semi", "left_anti"]):
+        raise ValueError(f"this lookup cannot be joined as {how!r}")
     keys, settings, lookup_bytes = _key_list(on), _sql_settings(rows), _estimated_bytes(lookup)
     if rows.isStreaming or lookup_bytes <= settings.autoBroadcastJoinThreshold():
         return rows.join(lookup, keys, how)
 
-    # Hashing beats sorting but cannot spill, so it is kept for lookups that one task could hold whole.
-    strategy = "shuffle_hash" if lookup_bytes <= settings.filesMaxPartitionBytes() else None
-    if not (hot_keys := _pieces_per_hot_key(rows, keys)):
-        return rows.join(_hinted(lookup, strategy), keys, how)
-
-    schema = StructType([rows.schema[key] for key in keys]).add("_pieces", "integer")
-    pieces_per_key = F.broadcast(literal_table(rows.sparkSession, hot_keys, schema))
-    pieces = F.coalesce("_pieces", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return null_safe_join(side, pieces_per_key, keys, "left").withColumn("_salt", salt).drop("_pieces")
-
-    one_piece = salted(rows, F.spark_partition_id() % pieces)
-    every_piece = salted(lookup.dropna(subset=keys), F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return one_piece.join(_hinted(every_piece, strategy), [*keys, "_salt"], how).drop("_salt")
+    lookup = lookup.dropna(subset=keys)
+    cut_in_rows = _pieces_per_hot_key(rows, keys)
+    hot_in_lookup = _pieces_per_hot_key(lookup, keys) if lookup_repeats else {}
+    cut_in_lookup = {key: pieces for key, pieces in hot_in_lookup.items() if pieces > cut_in_rows.get(key, 0)}
+    cut_in_rows = {key: pieces for key, pieces in cut_in_rows.items() if key not in cut_in_lookup}
+    if cut_in_rows or cut_in_lookup:
+        rows = _salted(rows, keys, cut_in_rows, cut_in_lookup)
+        lookup = _salted(lookup, keys, cut_in_lookup, cut_in_rows)
+        keys = [*keys, "_salt"]
+
+    # Hashing beats sorting but cannot spill, so it needs a lookup that is small in each task and in all.
+    small_in_each_task = settings.autoBroadcastJoinThreshold() * settings.numShufflePartitions()
+    if lookup_bytes <= min(small_in_each_task, settings.filesMaxPartitionBytes()):
+        lookup = lookup.hint("shuffle_hash")
+    return rows.join(lookup, keys, how).drop("_salt")
 
 
 def rows_for_keys(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -175,9 +175,10 @@ def answer(
 
     sides = {table: prepared(table) for table in sorted(touched)}
     names = [field.name for field in groups]
+    if not wanted and len(sides) == 1:
+        return sides[min(sides)].select(*names)
     if not wanted:
-        rows = sides[min(sides)] if len(sides) == 1 else lookup_join(sides[link.many], sides[link.one], link.key)
-        return rows.select(*names)
+        return lookup_join(sides[link.many], sides[link.one], link.key, lookup_repeats=True).select(*names)
 
     def summary(table: str) -> DataFrame:
         rows = sides[table]

@@ -1,4 +1,4 @@
-"""Reference SQL for the citations of failed policy checks."""
+"""DuckDB SQL for the citations of failed policy checks."""
 
 from hearthbook.plans.compliance_sql import VERDICTS
 from hearthbook.plans.search_sql import keyword_hits

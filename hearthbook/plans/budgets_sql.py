@@ -1,4 +1,4 @@
-"""Reference SQL for the budget jobs."""
+"""DuckDB SQL for the budget jobs."""
 
 OWNED_ROWS = """(
     SELECT budget, warehouse_name, start_time, date_trunc('month', start_time)::DATE AS month_start,

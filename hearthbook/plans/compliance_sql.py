@@ -1,4 +1,4 @@
-"""Reference SQL for the compliance jobs."""
+"""DuckDB SQL for the compliance jobs."""
 
 from hearthbook.plans.shared_sql import AS_OF, OPEN, PAIRS
 

@@ -1,4 +1,4 @@
-"""Reference SQL for listing, labelling and splitting policy documents."""
+"""DuckDB SQL for listing, labelling and splitting policy documents."""
 
 from hearthbook.plans.shared_sql import CURRENT_DOCUMENTS
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs that change the loan book."""
+"""DuckDB SQL for the jobs that change the loan book."""
 
 from hearthbook.plans.shared_sql import INSERTS, LOAN_COLUMNS, LTV
 

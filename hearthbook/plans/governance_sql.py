@@ -1,4 +1,4 @@
-"""Reference SQL for what a restricted role sees."""
+"""DuckDB SQL for what a restricted role sees."""
 
 from hearthbook.plans.compliance_sql import breach_view
 from hearthbook.plans.reporting_sql import risk_report

@@ -79,7 +79,8 @@ def keyword_hits(spark: SparkSession, data_dir: str, store_dir: str | None, quer
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of an input table as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default Spark ignores a new file that is dated more than a week before the newest one.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only through a glob pattern; the braces make it one.

@@ -1,4 +1,4 @@
-"""Reference SQL for the loading jobs."""
+"""DuckDB SQL for the loading jobs."""
 
 from hearthbook.plans.shared_sql import AS_OF
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the questions to the semantic model."""
+"""DuckDB SQL for the questions to the semantic model."""
 
 from hearthbook.plans.shared_sql import DTI, LTV, OPEN, PAIRS
 

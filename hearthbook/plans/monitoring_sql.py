@@ -1,4 +1,4 @@
-"""Reference SQL for the baseline, the health checks and the alerts."""
+"""DuckDB SQL for the baseline, the health checks and the alerts."""
 
 from hearthbook.plans import telemetry_sql
 from hearthbook.plans.shared_sql import AS_OF, FAILED, METERING, REQUESTS, percentile, rounded_quotient

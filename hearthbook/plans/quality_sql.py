@@ -1,4 +1,4 @@
-"""Reference SQL for the quality jobs."""
+"""DuckDB SQL for the quality jobs."""
 
 from hearthbook.plans.shared_sql import KNOWN_STATUS, LOAN_COLUMNS, OPEN
 

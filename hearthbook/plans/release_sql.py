@@ -1,4 +1,4 @@
-"""Reference SQL for the check figures of the lending release."""
+"""DuckDB SQL for the check figures of the lending release."""
 
 from hearthbook.plans.compliance_sql import breach_view
 from hearthbook.plans.flagging_sql import in_review

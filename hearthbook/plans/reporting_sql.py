@@ -1,4 +1,4 @@
-"""Reference SQL for portfolio reporting."""
+"""DuckDB SQL for portfolio reporting."""
 
 from hearthbook.plans.shared_sql import KNOWN_STATUS, LTV, OPEN, pairs
 

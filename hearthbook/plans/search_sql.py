@@ -1,4 +1,4 @@
-"""Reference SQL for indexing and exact search."""
+"""DuckDB SQL for indexing and exact search."""
 
 from hearthbook.plans.documents_sql import DOCUMENT_CHUNK
 from hearthbook.plans.shared_sql import CURRENT_DOCUMENTS, tokens

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several reference statements share.
+"""Pieces of DuckDB SQL that several statements share.
 
 The statements spell each result out in the most direct way, with none of the library's
 pre-aggregation or stored state, so that the tests compare two independent formulations.

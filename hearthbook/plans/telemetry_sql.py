@@ -1,4 +1,4 @@
-"""Reference SQL for the views of telemetry and metering."""
+"""DuckDB SQL for the views of telemetry and metering."""
 
 from hearthbook.plans.shared_sql import (
     ALL_SPANS,

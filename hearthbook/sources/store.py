@@ -3,11 +3,12 @@
 Every write goes to a new numbered subfolder, and counts once a marker file stands in it. A table
 is its latest snapshot plus the appends after it. Nothing is overwritten, renamed or deleted, so
 this needs no more than an object store offers, and readers are never disturbed by a writer.
+Writers look for one another just before they place the marker, but they take no lock.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
@@ -103,22 +104,26 @@ class StoredTable:
         return self.read(_from_last_snapshot(list(earlier)))
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back. They may derive from it."""
-        return self._write(rows, "snapshot", label)
+        """Make ``rows`` the whole table, and return them as read back."""
+        return self._write(rows, "snapshot", label, self.commits())
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> DataFrame:
+        """Replace the table by a function of itself. Fails rather than lose a write made meanwhile."""
+        commits = self.commits()
+        return self._write(change(self.read(_from_last_snapshot(commits))), "snapshot", label, commits)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` by column name, creating the table if need be, and return them as read back."""
-        return self._write(rows, "append", label)
+        return self._write(rows, "append", label, self.commits())
 
     def compact(self) -> None:
         """Fold the live commits into one snapshot, so that readers open fewer files."""
         if len(self.live_commits()) > 1:
-            self.replace(self.read())
+            self.rewrite(lambda rows: rows)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str, before: list[Commit]) -> DataFrame:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-' only: {label!r}")
-        before = self.commits()
         if done := [commit for commit in before if label and commit.label == label]:
             return self.read(done[:1])
 
@@ -128,11 +133,15 @@ class StoredTable:
         rows.select(*declared).write.partitionBy(*self.spec.partition_by).parquet(folder)
 
         commit = Commit(number, folder, kind == "snapshot", label)
-        rivals = set(self.commits()) - set(before)
+        written, now = self.read([commit]), self.commits()
+        rivals = set(now) - set(before)
         if any(commit.is_snapshot or rival.is_snapshot for rival in rivals):
             raise ConcurrentWriteError(f"{self.folder} changed during the write; run the job again")
+        if rivals:
+            # Readers remember how far they got by number, so an overtaken append queues up again.
+            return self._write(written, kind, label, now)
         Location(self.spark, f"{folder}/{_MARKER}").touch()
-        return self.read([commit])
+        return written
 
 
 class Store:

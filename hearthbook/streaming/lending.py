@@ -108,7 +108,7 @@ def dq_monitor_stream(
     def count(batch: DataFrame, label: str) -> None:
         new = append_unseen(seen, batch.distinct(), ["change_id"], label)
         tables = read_tables(spark, data_dir, quality.LOANS, quality.APPLICANTS)
-        daily.replace(quality.update_daily_counts(daily.read(), new, seen.read_before(label), tables), label)
+        daily.rewrite(lambda counts: quality.update_daily_counts(counts, new, seen.read_before(label), tables), label)
 
     run_stream(_arriving_inserts(spark, data_dir, schedule), count, store, "quality", schedule)
     return daily.read()

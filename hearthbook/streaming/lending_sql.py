@@ -1,4 +1,4 @@
-"""Reference SQL for what the lending streams hold once they have caught up."""
+"""DuckDB SQL for what the lending streams hold once they have caught up."""
 
 from hearthbook.plans.compliance_sql import with_flags
 from hearthbook.plans.flagging_sql import SUCCESSFUL_REQUESTS, VIOLATES, VIOLATION_REASON, log_id

@@ -1,4 +1,4 @@
-"""Reference SQL for the keyword index once its stream has caught up."""
+"""DuckDB SQL for the keyword index once its stream has caught up."""
 
 from hearthbook.plans.search_sql import SEARCH_INDEX_BUILD
 

@@ -45,8 +45,8 @@ def telemetry_ingest_stream(
         broken = telemetry.typed_spans(batch, None, (), layout).where(~F.col("is_readable"))
         set_aside = store.table(catalog.SPAN_QUARANTINE).append(broken, label)
 
-        stored = stack([landed, telemetry.typed_spans(set_aside, None, ["span_name"], layout)])
-        volume.replace(stack([volume.read(), telemetry.daily_volume(stored)]).groupBy(*groups).agg(*totals), label)
+        added = telemetry.daily_volume(stack([landed, telemetry.typed_spans(set_aside, None, ["span_name"], layout)]))
+        volume.rewrite(lambda earlier: stack([earlier, added]).groupBy(*groups).agg(*totals), label)
 
     run_stream(_arriving_spans(spark, data_dir, schedule), land, store, "telemetry", schedule)
     return volume.read()

@@ -1,4 +1,4 @@
-"""Reference SQL for what the monitoring streams hold once they have caught up."""
+"""DuckDB SQL for what the monitoring streams hold once they have caught up."""
 
 from hearthbook.plans.budgets_sql import MONTHLY_STATE
 from hearthbook.plans.monitoring_sql import ERROR_FIRINGS, HEALTH_CHECK_BACKFILL, LATENCY_FIRINGS

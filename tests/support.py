@@ -50,7 +50,7 @@ def write_tables(data_dir: Path | str, **tables: Sequence[Mapping]) -> str:
     return str(data_dir)
 
 
-def reference_sql(job_name: str) -> str | None:
+def stated_sql(job_name: str) -> str | None:
     """The statement that stands beside a job, if it has one."""
     module = f"{JOBS[job_name].__module__}_sql"
     return getattr(import_module(module), job_name.upper(), None) if find_spec(module) else None

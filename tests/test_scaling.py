@@ -11,6 +11,11 @@ from tests.support import assert_same_table, final_plan, rows_of, settings, with
 ROWS = 60_000
 
 
+def most_rows_of_a_key_in_one_task(joined) -> int:
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task", "key").count()
+    return per_task.agg(F.max("count")).first()[0]
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows are copies of one row, and a third have no key."""
@@ -33,8 +38,23 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, lookup, how):
 def test_hot_and_null_keys_are_spread_over_tasks(spark, skewed, lookup):
     with without_broadcasts(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup_join(skewed, lookup.where("detail = 'first'"), "key", "left")
-        per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task", "key").count()
-        assert per_task.agg(F.max("count")).first()[0] < ROWS / 3 / 2
+        assert most_rows_of_a_key_in_one_task(joined) < ROWS / 3 / 2
+
+
+def test_keys_that_are_hot_on_either_side_are_spread(spark, skewed):
+    key = F.when(F.col("id") % 3 == 2, 1).otherwise(F.col("id"))
+    repeating = spark.range(ROWS, numPartitions=24).select(key.alias("key"), F.col("id").alias("detail"))
+    with without_broadcasts(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_join(skewed, repeating, "key", lookup_repeats=True)
+        assert_same_table(joined, skewed.join(repeating, "key"))
+        assert most_rows_of_a_key_in_one_task(joined) < ROWS / 3 / 2
+
+
+def test_a_lookup_just_beyond_the_broadcast_limit_is_hashed(spark, skewed, lookup):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200kb"}):
+        joined = lookup_join(skewed, lookup, "key", "left")
+        assert "ShuffledHashJoin" in final_plan(joined.groupBy().count())
+        assert_same_table(joined, skewed.join(lookup, "key", "left"))
 
 
 def test_a_small_lookup_is_broadcast_without_salting(skewed, lookup):

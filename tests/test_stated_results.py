@@ -6,7 +6,7 @@ from hearthbook.jobs import JOBS
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_table,
-    reference_sql,
+    stated_sql,
     run_sql,
     sample_dir,
     settings,
@@ -15,7 +15,7 @@ from tests.support import (
     write_tables,
 )
 
-JOBS_WITH_SQL = [name for name in JOBS if reference_sql(name)]
+JOBS_WITH_SQL = [name for name in JOBS if stated_sql(name)]
 
 
 def run_all(spark, data_dir, names):
@@ -25,7 +25,7 @@ def run_all(spark, data_dir, names):
 def check(name, data_dir, runs):
     result = runs[name].result()
     if name in JOBS_WITH_SQL:
-        assert_same_table(result, run_sql(reference_sql(name), data_dir))
+        assert_same_table(result, run_sql(stated_sql(name), data_dir))
 
 
 @pytest.fixture(scope="module")

@@ -36,7 +36,7 @@ def test_appends_match_columns_by_name(spark, store):
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, store):
     table = store.table(PLAIN)
     before = table.append(words(spark, (1, "a"), (2, "b")))
-    table.replace(table.read().where("id = 2"))
+    table.rewrite(lambda rows: rows.where("id = 2"))
     assert rows_of(table.read()) == [(2, "b")]
     assert len(rows_of(before)) == 2
 
@@ -69,14 +69,27 @@ def test_the_latest_row_of_a_key_wins_even_with_nulls(spark, store):
     assert set(rows_of(table.read())) == {(1, None), (2, "kept"), (None, "new")}
 
 
-def test_a_snapshot_does_not_hide_a_concurrent_append(spark, store):
-    table, rival = store.table(PLAIN), store.table(PLAIN)
-    rival.append(words(spark, (1, "a")))
-    with mock.patch.object(table, "commits", side_effect=[[], rival.commits()]), pytest.raises(ConcurrentWriteError):
-        table.replace(words(spark, (2, "b")))
+def test_a_rewrite_does_not_hide_an_append_made_after_its_read(spark, store):
+    table = store.table(PLAIN)
+
+    def change_while_a_rival_appends(rows):
+        store.table(PLAIN).append(words(spark, (1, "a")))
+        return rows
+
+    with pytest.raises(ConcurrentWriteError):
+        table.rewrite(change_while_a_rival_appends)
     assert rows_of(table.read()) == [(1, "a")]
 
 
+def test_an_overtaken_append_commits_after_its_rival(spark, store):
+    table, rival = store.table(PLAIN), store.table(PLAIN)
+    rival.append(words(spark, (1, "a")), "rival")
+    with mock.patch.object(table, "commits", side_effect=[[], rival.commits(), rival.commits()]):
+        table.append(words(spark, (2, "b")), "overtaken")
+    assert [(commit.number, commit.label) for commit in table.commits()] == [(1, "rival"), (2, "overtaken")]
+    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+
+
 def test_only_unseen_keys_are_appended(spark, store):
     table = store.table(PLAIN)
     append_unseen(table, words(spark, (1, "a"), (9, "b")), ["id"])

@@ -1,5 +1,6 @@
 """Every stream gets its rows out of order and in several files, and is stopped before every write."""
 
+import os
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -23,7 +24,7 @@ from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_table,
     deliver,
-    reference_sql,
+    stated_sql,
     restarted_until_done,
     rows_of,
     run_sql,
@@ -69,7 +70,7 @@ def runs(spark, root):
 
 @pytest.mark.parametrize("name", FEEDS)
 def test_the_result_equals_the_batch_statement(runs, root, name):
-    assert_same_table(runs[name].result(), run_sql(reference_sql(name), root / "whole"))
+    assert_same_table(runs[name].result(), run_sql(stated_sql(name), root / "whole"))
 
 
 def test_automatic_flags_reach_the_stored_book(spark, runs, root):
@@ -103,10 +104,11 @@ def test_a_scan_reports_zero_and_does_not_run_without_new_rows(spark, store, tmp
     assert scans == [(1, "LTV violation scan complete. Flagged 0 application(s).")]
 
 
-def test_late_requests_withdraw_an_alert(spark, store, tmp_path):
+def test_late_requests_in_an_old_file_withdraw_an_alert(spark, store, tmp_path):
     data_dir = write_tables(tmp_path / "data", agent_spans=[request(agent_error=True), request(), request()])
     assert alert_stream(spark, data_dir, store_dir=store.folder).count() == 2
     deliver(data_dir, "agent_spans", [request(delay=timedelta(days=90))] * 7)
+    os.utime(max(Path(data_dir, "agent_spans.parquet").iterdir()), (1, 1))
     assert alert_stream(spark, data_dir, store_dir=store.folder).isEmpty()
 
 
