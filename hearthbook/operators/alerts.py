@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.ratios import percentage
-from hearthbook.functions.times import DAY, HALF_HOUR, HOUR, period_end, time_literal, within_last
+from hearthbook.functions.times import DAY, HALF_HOUR, period_end, time_literal, within_last
 from hearthbook.operators.service_levels import tally
-from hearthbook.operators.telemetry import agent_error, tool_error
+from hearthbook.operators.telemetry import agent_error, in_last_hour, tool_error
 
 LATENCY_ALERT = "ALERT_LATENCY_DEGRADATION"
 ERROR_ALERT = "ALERT_ERROR_SPIKE"
@@ -95,7 +95,7 @@ def sliding_hour_tally(requests: DataFrame) -> DataFrame:
 
 def last_hour_failures(requests: DataFrame, as_of: datetime) -> DataFrame:
     """The ``requests`` and ``failures`` of the hour before ``as_of``, its ``window_end``."""
-    return requests.where(within_last("event_ts", HOUR, as_of)).agg(
+    return in_last_hour(requests, as_of).agg(
         time_literal(as_of).alias("window_end"),
         F.count("*").alias("requests"),
         F.count_if(agent_error() | tool_error()).alias("failures"),

@@ -13,10 +13,6 @@ BASELINE_PERIOD = timedelta(days=30)
 SPIKE_FACTOR = 2
 
 
-def of_warehouse(metering: DataFrame, warehouse: str) -> DataFrame:
-    return metering.where(F.col("warehouse_name") == warehouse)
-
-
 def cost_view(metering: DataFrame) -> DataFrame:
     """The metering rows, newest first."""
     return metering.orderBy(F.desc("usage_date"), F.desc("start_time")).select(

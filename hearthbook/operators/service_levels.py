@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.ratios import mean_half_up, percentage, quotient, whole_quotient
-from hearthbook.functions.times import HOUR, day_of, period_end, time_literal, within_last
+from hearthbook.functions.times import HOUR, day_of, period_end, time_literal
 from hearthbook.operators.costs import daily_credits
 from hearthbook.operators.scaling import side_by_side, with_running_total
-from hearthbook.operators.telemetry import agent_error, any_error, tool_error
+from hearthbook.operators.telemetry import agent_error, any_error, in_last_hour, tool_error
 
 PERCENTS = (50, 95, 99)
 # Durations are ranked in bands of 2**16 ms, about a minute.
@@ -103,8 +103,7 @@ def baseline(spans: DataFrame, cost_baseline: DataFrame, agent: str, as_of: date
 
 def last_hour(requests: DataFrame, as_of: datetime) -> DataFrame:
     """Service levels of one assistant's hour before ``as_of``, its ``window_end``: always one row."""
-    recent = requests.where(within_last("event_ts", HOUR, as_of))
-    levels = service_levels(tally(recent, "agent_name"), ["agent_name"]).drop("agent_name")
+    levels = service_levels(tally(in_last_hour(requests, as_of), "agent_name"), ["agent_name"]).drop("agent_name")
     return side_by_side([levels]).withColumn("window_end", time_literal(as_of))
 
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.times import day_of
+from hearthbook.functions.times import HOUR, day_of, time_literal, within_last
 from hearthbook.operators.json_fields import may_hold_text, with_json_fields
 from hearthbook.operators.scaling import spread
 
@@ -62,11 +62,16 @@ _NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\s*\z
 
 @dataclass(frozen=True)
 class SpanLayout:
-    """How a deployment names things: prefixes of its attribute keys, and its request span."""
+    """How a deployment names and keeps its spans.
+
+    ``landed_dir`` is the store of a running telemetry ingest. Batch jobs then read its typed table,
+    skipping days they don't need, instead of parsing the raw spans again.
+    """
 
     key_prefix: str = ""
     resource_key_prefix: str = ""
     request_span: str = REQUEST_SPAN
+    landed_dir: str | None = None
 
     def may_be_request(self) -> Column:
         """A test on raw spans that every request passes and that needs no parsing."""
@@ -126,6 +131,14 @@ def typed_requests(
     return typed_spans(raw.where(layout.may_be_request()), agent, ("span_name", *fields), layout).where("is_request")
 
 
+def in_last_hour(spans: DataFrame, as_of: datetime) -> DataFrame:
+    """The spans of the hour before ``as_of``. Of a table stored by day, only those days are opened."""
+    if "event_date" in spans.columns:
+        first_day, last_day = (time_literal(moment).cast("date") for moment in (as_of - HOUR, as_of))
+        spans = spans.where(F.col("event_date").between(first_day, last_day))
+    return spans.where(within_last("event_ts", HOUR, as_of))
+
+
 def agent_error() -> Column:
     return F.col("status_desc").eqNullSafe(ERROR)
 

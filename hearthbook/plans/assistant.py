@@ -11,8 +11,8 @@ from hearthbook.operators.applications import with_applicants
 from hearthbook.operators.documents import passages
 from hearthbook.operators.lending_model import LENDING_MODEL
 from hearthbook.operators.rules import ALL_RULES, Rule
-from hearthbook.operators.telemetry import SpanLayout, typed_requests
-from hearthbook.plans.inputs import current_library, keyword_hits, loans_and_applicants, read_table, read_tables
+from hearthbook.operators.telemetry import SpanLayout
+from hearthbook.plans.inputs import current_library, keyword_hits, loans_and_applicants, read_requests, read_tables
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Store
 
@@ -47,7 +47,7 @@ def questions_to_metrics(
 
     The stored table ``question_translations`` shows how every question was read, or that it was not.
     """
-    asked = typed_requests(read_table(spark, data_dir, "agent_spans"), agent, ["question"], layout)
+    asked = read_requests(spark, data_dir, agent, layout, ["question"])
     translated = Store(spark, store_dir).save_result("question_translations", questions.translate(asked))
     requests = materialize(questions.distinct_requests(translated))
     return questions.answer_requests(requests, read_tables(spark, data_dir, *LENDING_MODEL.table_keys))

@@ -4,12 +4,16 @@ A data folder holds each table as ``<name>.parquet``, a file or a folder of file
 a data folder too, so reports can run on what the loading and flagging jobs have written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthbook.operators.documents import current_documents
 from hearthbook.operators.keyword_index import KeywordIndex
 from hearthbook.operators.keyword_search import one_off_library, search
 from hearthbook.operators.loan_book import LoanBook
+from hearthbook.operators.telemetry import MEASURE_FIELDS, SpanLayout, typed_spans
 from hearthbook.sources import catalog
 from hearthbook.sources.files import read_file_tree
 from hearthbook.sources.filesystem import Location
@@ -58,6 +62,37 @@ def loans_and_applicants(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "loan_applications"), read_table(spark, data_dir, "applicant_profiles")
 
 
+def read_spans(
+    spark: SparkSession,
+    data_dir: str,
+    agent: str | None,
+    layout: SpanLayout,
+    fields: Sequence[str] = MEASURE_FIELDS,
+    worth_parsing: Column | None = None,
+) -> DataFrame:
+    """Typed spans of one assistant, or of all. Raw spans that fail ``worth_parsing`` may be left out."""
+    if layout.landed_dir:
+        landed = Store(spark, layout.landed_dir).table(catalog.TYPED_SPANS)
+        if not landed.exists():
+            raise ValueError(f"no spans have landed in {layout.landed_dir}")
+        return landed.read() if agent is None else landed.read().where(F.col("agent_name") == agent)
+    raw = read_table(spark, data_dir, "agent_spans")
+    return typed_spans(raw if worth_parsing is None else raw.where(worth_parsing), agent, fields, layout)
+
+
+def read_requests(
+    spark: SparkSession, data_dir: str, agent: str | None, layout: SpanLayout, fields: Sequence[str] = MEASURE_FIELDS
+) -> DataFrame:
+    """The request spans among ``read_spans``."""
+    spans = read_spans(spark, data_dir, agent, layout, ("span_name", *fields), layout.may_be_request())
+    return spans.where("is_request")
+
+
+def read_metering(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """The metering rows of one warehouse."""
+    return read_table(spark, data_dir, "warehouse_metering").where(F.col("warehouse_name") == warehouse)
+
+
 def policy_files(spark: SparkSession, data_dir: str, policy_dir: str | None) -> DataFrame:
     """The uploaded files: the real folder tree at ``policy_dir``, or else the table that stands for it."""
     return read_file_tree(spark, policy_dir) if policy_dir else read_table(spark, data_dir, "policy_files")

@@ -11,20 +11,12 @@ from hearthbook.operators import alerts, costs, service_levels, telemetry
 from hearthbook.operators.alerts import AlertLimits
 from hearthbook.operators.monitor import Monitor
 from hearthbook.operators.scaling import stack
-from hearthbook.operators.telemetry import SpanLayout
-from hearthbook.plans.inputs import check_schemas, read_table
+from hearthbook.operators.telemetry import SpanLayout, may_have_error
+from hearthbook.plans.inputs import check_schemas, read_metering, read_requests, read_spans
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Store
 
 
-def _requests(spark: SparkSession, data_dir: str, agent: str, layout: SpanLayout) -> DataFrame:
-    return telemetry.typed_requests(read_table(spark, data_dir, "agent_spans"), agent, layout=layout)
-
-
-def _metering(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
-    return costs.of_warehouse(read_table(spark, data_dir, "warehouse_metering"), warehouse)
-
-
 def baseline_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -37,9 +29,8 @@ def baseline_metrics(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Capture and store the latency, error and cost baseline that the alerts compare against."""
-    raw = read_table(spark, data_dir, "agent_spans").where(layout.may_be_request() | telemetry.may_have_error())
-    spans = telemetry.typed_spans(raw, agent, telemetry.MEASURE_FIELDS, layout)
-    cost = costs.cost_baseline(_metering(spark, data_dir, warehouse), as_of, cost_per_day)
+    spans = read_spans(spark, data_dir, agent, layout, worth_parsing=layout.may_be_request() | may_have_error())
+    cost = costs.cost_baseline(read_metering(spark, data_dir, warehouse), as_of, cost_per_day)
     return Monitor(Store(spark, store_dir)).baseline.replace(service_levels.baseline(spans, cost, agent, as_of))
 
 
@@ -53,7 +44,7 @@ def health_check(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Measure the last hour's requests, errors and latency, and add them to the health log."""
-    levels = service_levels.last_hour(_requests(spark, data_dir, agent, layout), as_of)
+    levels = service_levels.last_hour(read_requests(spark, data_dir, agent, layout), as_of)
     return Monitor(Store(spark, store_dir)).log_health(levels)
 
 
@@ -66,7 +57,7 @@ def health_check_backfill(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Rebuild the hourly health log for the whole history, hours without requests included."""
-    tallies = service_levels.hourly_tally(_requests(spark, data_dir, agent, layout))
+    tallies = service_levels.hourly_tally(read_requests(spark, data_dir, agent, layout))
     levels = materialize(service_levels.service_levels(tallies, ["window_end"]))
     return Monitor(Store(spark, store_dir)).log_health(service_levels.with_silent_hours(levels))
 
@@ -82,7 +73,7 @@ def alert_latency(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Alert when the last hour's 95th-percentile latency is more than twice the stored baseline."""
-    monitor, requests = Monitor(Store(spark, store_dir)), _requests(spark, data_dir, agent, layout)
+    monitor, requests = Monitor(Store(spark, store_dir)), read_requests(spark, data_dir, agent, layout)
     test = limits.latency_test(monitor.baseline_p95_ms(requests))
     monitor.send(alerts.evaluate(service_levels.last_hour(requests, as_of), [test]))
     return monitor.sent(alerts.LATENCY_ALERT, as_of)
@@ -99,7 +90,7 @@ def alert_error_spike(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Alert when more than a tenth of the last hour's requests failed, given at least three requests."""
-    monitor, requests = Monitor(Store(spark, store_dir)), _requests(spark, data_dir, agent, layout)
+    monitor, requests = Monitor(Store(spark, store_dir)), read_requests(spark, data_dir, agent, layout)
     monitor.send(alerts.evaluate(alerts.last_hour_failures(requests, as_of), [limits.error_test()]))
     return monitor.sent(alerts.ERROR_ALERT, as_of)
 
@@ -114,7 +105,7 @@ def alert_cost_spike(
     limits: AlertLimits = AlertLimits(),
 ) -> DataFrame:
     """Alert when the warehouse's credits of the last day are more than twice the stored baseline."""
-    monitor, metering = Monitor(Store(spark, store_dir)), _metering(spark, data_dir, warehouse)
+    monitor, metering = Monitor(Store(spark, store_dir)), read_metering(spark, data_dir, warehouse)
     test = limits.cost_test(monitor.baseline_credits(metering, as_of))
     monitor.send(alerts.evaluate(alerts.last_day_credits(metering, as_of), [test]))
     return monitor.sent(alerts.COST_ALERT, as_of)
@@ -132,8 +123,8 @@ def alert_backfill(
 ) -> DataFrame:
     """Replay the three alerts on their schedules over all history, against the baseline of ``as_of``."""
     measures = ("event_ts", "agent_name", "is_request", *telemetry.MEASURE_FIELDS)
-    requests = materialize(_requests(spark, data_dir, agent, layout).select(*measures))
-    metering = _metering(spark, data_dir, warehouse)
+    requests = materialize(read_requests(spark, data_dir, agent, layout).select(*measures))
+    metering = read_metering(spark, data_dir, warehouse)
     baseline = service_levels.baseline(requests, costs.cost_baseline(metering, as_of), agent, as_of).first()
 
     hours = service_levels.service_levels(alerts.sliding_hour_tally(requests), ["window_end"])
@@ -159,11 +150,13 @@ def ops_monitoring_run(
 
     The raw JSON is parsed once for all of them. Returns the number of rows in each output.
     """
-    check_schemas(spark, data_dir, "agent_spans", "warehouse_metering")
+    check_schemas(spark, data_dir, "warehouse_metering")
     store = Store(spark, store_dir)
-    monitor, metering = Monitor(store), _metering(spark, data_dir, warehouse)
-    typed = telemetry.typed_spans(read_table(spark, data_dir, "agent_spans"), agent, layout=layout)
-    spans = store.save_result("monitored_spans", typed.select("event_ts", "is_request", *telemetry.ALL_FIELDS))
+    monitor, metering = Monitor(store), read_metering(spark, data_dir, warehouse)
+    spans = read_spans(spark, data_dir, agent, layout, telemetry.ALL_FIELDS)
+    if not layout.landed_dir:
+        check_schemas(spark, data_dir, "agent_spans")
+        spans = store.save_result("monitored_spans", spans.select("event_ts", "is_request", *telemetry.ALL_FIELDS))
 
     outputs = {
         "agent_latency": telemetry.latency_view(spans),

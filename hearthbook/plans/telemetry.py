@@ -6,16 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.domain import AGENT, DEFAULT_AS_OF, WAREHOUSE
 from hearthbook.operators import costs, service_levels, telemetry
-from hearthbook.operators.telemetry import MEASURE_FIELDS, SpanLayout, typed_requests, typed_spans
-from hearthbook.plans.inputs import read_table
-
-
-def _raw_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "agent_spans")
-
-
-def _metering(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "warehouse_metering")
+from hearthbook.operators.telemetry import SpanLayout
+from hearthbook.plans.inputs import read_metering, read_requests, read_spans, read_table
 
 
 def telemetry_spans(
@@ -35,46 +27,44 @@ def telemetry_spans(
         "sql_status",
         "user_name",
     )
-    return typed_spans(_raw_spans(spark, data_dir), agent, fields, layout).select("event_ts", *fields)
+    return read_spans(spark, data_dir, agent, layout, fields).select("event_ts", *fields)
 
 
 def agent_latency(
     spark: SparkSession, data_dir: str, *, agent: str = AGENT, layout: SpanLayout = SpanLayout()
 ) -> DataFrame:
     """List the assistant's requests with latency, status, caller and a preview of the question."""
-    requests = typed_requests(_raw_spans(spark, data_dir), agent, telemetry.LATENCY_FIELDS, layout)
-    return telemetry.latency_view(requests)
+    return telemetry.latency_view(read_requests(spark, data_dir, agent, layout, telemetry.LATENCY_FIELDS))
 
 
 def agent_errors(
     spark: SparkSession, data_dir: str, *, agent: str = AGENT, layout: SpanLayout = SpanLayout()
 ) -> DataFrame:
     """List the assistant's spans that have a tool, SQL or agent error, with their details."""
-    suspects = _raw_spans(spark, data_dir).where(telemetry.may_have_error())
-    return telemetry.error_view(typed_spans(suspects, agent, telemetry.ERROR_FIELDS, layout))
+    spans = read_spans(spark, data_dir, agent, layout, telemetry.ERROR_FIELDS, telemetry.may_have_error())
+    return telemetry.error_view(spans)
 
 
 def agent_tool_usage(
     spark: SparkSession, data_dir: str, *, agent: str = AGENT, layout: SpanLayout = SpanLayout()
 ) -> DataFrame:
     """Count the assistant's tool calls per day and tool."""
-    calls = _raw_spans(spark, data_dir).where(telemetry.may_be_tool_call())
-    return telemetry.tool_usage_view(typed_spans(calls, agent, ["span_name"], layout))
+    spans = read_spans(spark, data_dir, agent, layout, ["span_name"], telemetry.may_be_tool_call())
+    return telemetry.tool_usage_view(spans)
 
 
 def agent_quality(
     spark: SparkSession, data_dir: str, *, agent: str = AGENT, layout: SpanLayout = SpanLayout()
 ) -> DataFrame:
     """List the questions and answers of the assistant's root requests, for people to review."""
-    requests = typed_requests(_raw_spans(spark, data_dir), agent, telemetry.REVIEW_FIELDS, layout)
-    return telemetry.review_view(requests)
+    return telemetry.review_view(read_requests(spark, data_dir, agent, layout, telemetry.REVIEW_FIELDS))
 
 
 def request_trace_summary(
     spark: SparkSession, data_dir: str, *, agent: str = AGENT, layout: SpanLayout = SpanLayout()
 ) -> DataFrame:
     """Put each request's spans together: which tools it used, how long it took and where it failed."""
-    spans = typed_spans(_raw_spans(spark, data_dir), agent, ("request_id", *MEASURE_FIELDS), layout)
+    spans = read_spans(spark, data_dir, agent, layout, ("request_id", *telemetry.MEASURE_FIELDS))
     return telemetry.request_traces(spans)
 
 
@@ -87,26 +77,25 @@ def agent_daily_scorecard(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Show per day the assistant's requests, its four error counts and the credits spent per request."""
-    spans = typed_spans(_raw_spans(spark, data_dir), agent, MEASURE_FIELDS, layout)
-    return service_levels.daily_scorecard(spans, costs.of_warehouse(_metering(spark, data_dir), warehouse))
+    spans = read_spans(spark, data_dir, agent, layout)
+    return service_levels.daily_scorecard(spans, read_metering(spark, data_dir, warehouse))
 
 
 def fleet_baseline_metrics(spark: SparkSession, data_dir: str, *, layout: SpanLayout = SpanLayout()) -> DataFrame:
     """Compute the latency and error baseline of every assistant at once."""
-    return service_levels.latency_baselines(typed_spans(_raw_spans(spark, data_dir), None, MEASURE_FIELDS, layout))
+    return service_levels.latency_baselines(read_spans(spark, data_dir, None, layout))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str, *, layout: SpanLayout = SpanLayout()) -> DataFrame:
     """Estimate the daily latency percentiles of every assistant."""
-    requests = typed_requests(_raw_spans(spark, data_dir), None, ["duration_ms"], layout)
-    return service_levels.estimated_percentiles(requests)
+    return service_levels.estimated_percentiles(read_requests(spark, data_dir, None, layout, ["duration_ms"]))
 
 
 def agent_cost(spark: SparkSession, data_dir: str, *, warehouse: str = WAREHOUSE) -> DataFrame:
     """List the metering rows of the assistant's warehouse, newest first."""
-    return costs.cost_view(costs.of_warehouse(_metering(spark, data_dir), warehouse))
+    return costs.cost_view(read_metering(spark, data_dir, warehouse))
 
 
 def daily_cost_spikes(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Find the days on which any warehouse used more than twice its usual daily credits."""
-    return costs.spike_days(_metering(spark, data_dir), as_of)
+    return costs.spike_days(read_table(spark, data_dir, "warehouse_metering"), as_of)

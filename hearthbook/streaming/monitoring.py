@@ -12,7 +12,7 @@ from hearthbook.operators.incremental import accumulate
 from hearthbook.operators.monitor import Monitor
 from hearthbook.operators.scaling import stack
 from hearthbook.operators.telemetry import SpanLayout
-from hearthbook.plans.inputs import read_table, stream_table
+from hearthbook.plans.inputs import read_requests, read_table, stream_table
 from hearthbook.sources import catalog
 from hearthbook.sources.store import Store
 from hearthbook.streaming.runner import Schedule, run_stream
@@ -90,7 +90,7 @@ def alert_stream(
     Returns the alerts that stand.
     """
     store = Store(spark, store_dir)
-    history = telemetry.typed_requests(read_table(spark, data_dir, "agent_spans"), agent, layout=layout)
+    history = read_requests(spark, data_dir, agent, layout)
     tests = [limits.latency_test(Monitor(store).baseline_p95_ms(history)), limits.error_test()]
     evaluations = store.table(catalog.ALERT_EVALUATIONS)
 

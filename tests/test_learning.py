@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from hearthbook.operators.category_model import SMOOTHING
 from hearthbook.plans import learning
 from hearthbook.plans.shared_sql import CURRENT_DOCUMENTS, PAIRS
 from hearthbook.sources import catalog
@@ -59,6 +60,34 @@ def test_categories_are_learned_and_the_saved_model_serves_later_documents(spark
     assert unknown[2] is not None and unknown[3] < 0.5
 
 
+def test_predictions_equal_naive_bayes_worked_out_locally(spark, tmp_path):
+    labelled = [("ltv", "value value deposit"), ("ltv", "Deposit, income"), ("", "income debt DEBT debt")]
+    unlabelled = ["debt value", "income " * 40, "unseen"]
+    texts = [*labelled, *((None, text) for text in unlabelled)]
+    library = [revision(number, str(number), text, category=category) for number, (category, text) in enumerate(texts)]
+    result = rows_of(learning.document_category_predict(spark, write_tables(tmp_path, policy_documents=library)))
+
+    def words(text):
+        return text.lower().replace(",", "").split()
+
+    vocabulary = {word for _, text in labelled for word in words(text)}
+
+    def joint_probability(category, text):
+        own = [words(text) for label, text in labelled if label == category]
+        seen = sum(own, [])
+        likelihoods = [
+            (seen.count(word) + SMOOTHING) / (len(seen) + SMOOTHING * len(vocabulary))
+            for word in words(text)
+            if word in vocabulary
+        ]
+        return len(own) * np.prod(likelihoods)
+
+    for (_, text), (_, _, predicted, confidence) in zip(texts, result, strict=True):
+        joint = {category: joint_probability(category, text) for category in ("ltv", "")}
+        assert predicted == max(joint, key=joint.get)
+        assert confidence == pytest.approx(joint[predicted] / sum(joint.values()), rel=1e-4)
+
+
 def test_without_labels_nothing_is_predicted(spark, tmp_path):
     data_dir = write_tables(tmp_path, policy_documents=[revision(1, "a", "text")])
     assert rows_of(learning.document_category_predict(spark, data_dir)) == [("a", None, None, None)]

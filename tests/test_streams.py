@@ -9,6 +9,7 @@ import pytest
 
 from hearthbook.jobs import JOBS
 from hearthbook.operators.loan_book import LoanBook
+from hearthbook.operators.telemetry import SpanLayout
 from hearthbook.plans.flagging_sql import FLAG_STATUS_UPDATE, SUCCESSFUL_REQUESTS, in_review
 from hearthbook.plans.inputs import stream_table
 from hearthbook.plans.monitoring import baseline_metrics
@@ -96,6 +97,14 @@ def test_every_span_lands_by_day_or_unchanged_in_the_quarantine(spark, runs, roo
     assert all("/event_date=" in file for file in typed.inputFiles())
 
 
+def test_monitoring_jobs_give_the_same_results_from_the_landed_spans(spark, runs, root):
+    layout = SpanLayout(landed_dir=root / "telemetry_ingest_stream" / "store")
+    names = ("ops_monitoring_run", "health_check", "fleet_baseline_metrics", "telemetry_spans", "agent_daily_scorecard")
+    results = side_by_side_runs(lambda name: JOBS[name](spark, root / "whole", layout=layout).toArrow(), names)
+    for name, result in results.items():
+        assert_same_table(result.result(), run_sql(stated_sql(name), root / "whole"))
+
+
 def test_a_scan_reports_zero_and_does_not_run_without_new_rows(spark, store, tmp_path):
     data_dir = write_tables(tmp_path / "data", application_changes=[change(1, loan())])
     for _ in range(2):
