@@ -17,12 +17,19 @@ from pyspark.sql import DataFrame
 from hearthbook.jobs import JOBS
 from hearthbook.operators.rules import Rule
 from hearthbook.operators.semantic import Filter
+from hearthbook.plans.desk import flag_application
 from hearthbook.plans.maintenance import compact_store, generate_demo_data
 from hearthbook.plans.views import run_statement
 from hearthbook.session import build_session
 from hearthbook.sources.scratch import temporary_steps
 
-COMMANDS = {**JOBS, "sql": run_statement, "generate_demo_data": generate_demo_data, "compact_store": compact_store}
+TOOLS = {
+    "sql": run_statement,
+    "flag_application": flag_application,
+    "generate_demo_data": generate_demo_data,
+    "compact_store": compact_store,
+}
+COMMANDS = JOBS | TOOLS
 
 
 def utc_time(text: str) -> datetime:
@@ -83,8 +90,9 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
         for field in dataclasses.fields(default):
             _add_option(command, field.name, field.type, getattr(default, field.name))
     elif annotation in _OPTION_KINDS:
-        details = {"help": "default: %(default)s", **_OPTION_KINDS[annotation]}
-        command.add_argument(f"--{name.replace('_', '-')}", default=default, **details)
+        is_required = default is inspect.Parameter.empty
+        presence = {"required": True} if is_required else {"default": default, "help": "default: %(default)s"}
+        command.add_argument(f"--{name.replace('_', '-')}", **presence | _OPTION_KINDS[annotation])
 
 
 def _value(options: argparse.Namespace, name: str, default: Any) -> Any:
@@ -113,7 +121,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
-        result.show(options.show, truncate=80)
+        result.show(options.show, truncate=120)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

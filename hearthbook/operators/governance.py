@@ -67,6 +67,11 @@ POLICIES = {
 }
 
 
+def is_privileged(role: str | None, privileged_roles: Sequence[str] = PRIVILEGED_ROLES) -> bool:
+    """Whether the role is exactly one of the privileged ones. An unknown or missing role is not."""
+    return any(role == privileged for privileged in privileged_roles)
+
+
 def govern(
     table: DataFrame,
     table_name: str,
@@ -74,13 +79,13 @@ def govern(
     privileged_roles: Sequence[str] = PRIVILEGED_ROLES,
     policies: Mapping[str, TablePolicy] = POLICIES,
 ) -> DataFrame:
-    """The table as the role sees it. An unknown or missing role is restricted."""
-    if role in set(privileged_roles) or table_name not in policies:
+    """The table as the role sees it."""
+    if is_privileged(role, privileged_roles) or table_name not in policies:
         return table
     return policies[table_name].restrict(table)
 
 
 def require_write_access(role: str | None, privileged_roles: Sequence[str] = PRIVILEGED_ROLES) -> None:
     """Refuse a restricted role. It sees only part of the book and must never write that part back."""
-    if role not in set(privileged_roles):
+    if not is_privileged(role, privileged_roles):
         raise PermissionError(f"role {role!r} may read the lending tables but not change them")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.applications import merge_changes
-from hearthbook.operators.flagging import as_audit_history, put_in_review
+from hearthbook.operators.flagging import as_audit_history, judge_requests, put_in_review, requested_flags
 from hearthbook.operators.incremental import append_unseen
 from hearthbook.operators.scaling import shared_keys
 from hearthbook.sources import catalog
+from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Commit, Store
 
 
@@ -35,10 +36,6 @@ class LoanBook:
         if not self.loans.exists():
             self.settle()
 
-    def application_ids(self) -> DataFrame:
-        """The id of every loan row."""
-        return self._or_opening(self.loans.read()).select("application_id")
-
     def read(self) -> DataFrame:
         """The loans with their current status."""
         unsettled = self._unsettled(self.audit.commits())
@@ -52,6 +49,12 @@ class LoanBook:
         """Record the flags whose ``cause``, ``request_id`` or ``change_id``, is new, and return them."""
         return append_unseen(self.audit, flags, [cause], label)
 
+    def carry_out(self, requests: DataFrame, label: str = "") -> DataFrame:
+        """Judge flag requests, record those that succeed, and return all with their outcomes."""
+        judged = materialize(judge_requests(requests, self._or_opening(self.loans.read())))
+        self.flag(requested_flags(judged), "request_id", label)
+        return judged
+
     def add(self, loans: DataFrame, label: str = "") -> None:
         """Append loans. One that reuses an id flagged here earlier joins it in review."""
         self.open()

@@ -1,4 +1,4 @@
-"""What monitoring remembers of one assistant: its baseline, its health log and its alert outbox."""
+"""The monitoring of one assistant: its views, and its stored baseline, health log and alert outbox."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.times import time_literal
-from hearthbook.operators import alerts
-from hearthbook.operators.costs import cost_baseline
+from hearthbook.operators import alerts, telemetry
+from hearthbook.operators.costs import cost_baseline, cost_view
 from hearthbook.operators.incremental import append_unseen
 from hearthbook.operators.scaling import side_by_side
 from hearthbook.operators.service_levels import as_health_checks, latency_baselines
@@ -17,6 +17,17 @@ from hearthbook.sources import catalog
 from hearthbook.sources.store import Store, TableSpec
 
 
+def monitoring_views(spans: DataFrame, metering: DataFrame) -> dict[str, DataFrame]:
+    """The five views of one assistant's typed spans and its warehouse's metering, by name."""
+    return {
+        "agent_latency": telemetry.latency_view(spans),
+        "agent_errors": telemetry.error_view(spans),
+        "agent_cost": cost_view(metering),
+        "agent_tool_usage": telemetry.tool_usage_view(spans),
+        "agent_quality": telemetry.review_view(spans),
+    }
+
+
 class Monitor:
     """The monitoring tables in a store. Give each assistant a store of its own."""
 

@@ -22,7 +22,7 @@ MEASURE_WORDS = {
     "ltv": r"ltv|lvr|loan[ -]to[ -]value",
     "dti": r"dti|debt[ -]to[ -]income",
     "credit_score": r"credit scores?|minimum score|fico",
-    "income_multiple": r"income multiple|(?:loans?|lending)(?=[^,;]*\d ?(?:times|x)\b[^,;]*\bincome)",
+    "income_multiple": r"income multiple|(?:loans?|lending)(?=[^,;]{0,120}\d ?(?:times|x)\b[^,;]{0,60}\bincome)",
 }
 EMPLOYMENT_WORDS = {domain.PAYG: r"payg|salaried", domain.SELF_EMPLOYED: r"self[ -]employed"}
 PURPOSE_WORDS = {domain.OWNER_OCCUPIER: r"owner[ -]occupie(?:d|rs?)", domain.INVESTMENT: r"investments?|investors?"}
@@ -34,6 +34,8 @@ _BOUND_WORDS = (
 _MOVEMENT_WORDS = r"(?i)\b(moves?|changes?|var(y|ies)|rises?|falls?) by\b"
 # Numbers that are cross-references or periods of time.
 _OTHER_NUMBERS = r"(?i)\b(section|clause|schedule|table) \d[\d.]*|\b\d+ (day|week|month|year)s?\b"
+# A figure belongs to a measure only if it follows closely, within the same clause.
+_FIGURE_FOLLOWS = r"[^,;\d]{0,200}+\d.*"
 _FIGURE = r"(?i)(?<![\w.,$])\d{1,4}(?:\.\d+)?(?![.,]\d)(?: ?%| per ?cent\b| ?(?:times|x)\b|\b)"
 _UNITS = {"ltv": "percent", "dti": "percent", "credit_score": "points", "income_multiple": "times"}
 
@@ -60,7 +62,7 @@ def statements(documents: DataFrame) -> DataFrame:
     """One row per figure and scope stated anywhere in the documents, with the sentence as ``quote``."""
     texts = spread(documents.select("doc_filename", "revision_id", *LABELS, "doc_content"))
     claim = F.regexp_extract(
-        F.regexp_replace("quote", _OTHER_NUMBERS, ""), rf"{_alternatives(MEASURE_WORDS)}[^,;\d]*+\d.*", 0
+        F.regexp_replace("quote", _OTHER_NUMBERS, ""), _alternatives(MEASURE_WORDS) + _FIGURE_FOLLOWS, 0
     )
     kind = F.when(F.col("claim").rlike(_MOVEMENT_WORDS), TOLERANCE).when(F.col("quote").rlike(_BOUND_WORDS), LIMIT)
     figure = F.col("figure")

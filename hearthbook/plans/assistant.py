@@ -12,7 +12,8 @@ from hearthbook.operators.documents import passages
 from hearthbook.operators.lending_model import LENDING_MODEL
 from hearthbook.operators.rules import ALL_RULES, Rule
 from hearthbook.operators.telemetry import SpanLayout
-from hearthbook.plans.inputs import current_library, keyword_hits, loans_and_applicants, read_requests, read_tables
+from hearthbook.plans.inputs import loans_and_applicants, read_requests, read_tables
+from hearthbook.plans.library import current_library, keyword_hits
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Store
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.pdf import pdf_text
 from hearthbook.operators import documents, rule_extraction
-from hearthbook.plans.inputs import current_library, policy_files
+from hearthbook.plans.library import current_library, policy_files
 from hearthbook.sources import catalog
 from hearthbook.sources.store import Store
 

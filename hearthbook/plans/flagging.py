@@ -8,7 +8,6 @@ from hearthbook.operators.applications import inserts
 from hearthbook.operators.governance import require_write_access
 from hearthbook.operators.loan_book import LoanBook
 from hearthbook.plans.inputs import read_table
-from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Store
 
 _ANSWER = ("request_id", "application_id", "outcome", "message")
@@ -18,13 +17,10 @@ def _open_book(spark: SparkSession, data_dir: str, store_dir: str | None) -> Loa
     return LoanBook(Store(spark, store_dir), read_table(spark, data_dir, "loan_applications"))
 
 
-def _judged_requests(spark: SparkSession, data_dir: str, loans: DataFrame) -> DataFrame:
-    return flagging.judge_requests(read_table(spark, data_dir, "flag_requests"), loans)
-
-
 def flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the answer to every flag request without writing anything."""
-    return _judged_requests(spark, data_dir, read_table(spark, data_dir, "loan_applications")).select(*_ANSWER)
+    requests, loans = read_table(spark, data_dir, "flag_requests"), read_table(spark, data_dir, "loan_applications")
+    return flagging.judge_requests(requests, loans).select(*_ANSWER)
 
 
 def flag_applications(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -33,8 +29,7 @@ def flag_applications(spark: SparkSession, data_dir: str, *, store_dir: str | No
     Each request acts with its caller's role. Replaying requests changes nothing.
     """
     book = _open_book(spark, data_dir, store_dir)
-    judged = materialize(_judged_requests(spark, data_dir, book.application_ids()))
-    book.flag(flagging.requested_flags(judged), "request_id")
+    judged = book.carry_out(read_table(spark, data_dir, "flag_requests"))
     book.settle()
     return judged.select(*_ANSWER)
 
@@ -42,7 +37,7 @@ def flag_applications(spark: SparkSession, data_dir: str, *, store_dir: str | No
 def flag_status_update(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Carry out the flag requests and return the stored loan table as it then stands."""
     book = _open_book(spark, data_dir, store_dir)
-    book.flag(flagging.requested_flags(_judged_requests(spark, data_dir, book.application_ids())), "request_id")
+    book.carry_out(read_table(spark, data_dir, "flag_requests"))
     return book.settle()
 
 
@@ -50,7 +45,7 @@ def flag_audit_log(spark: SparkSession, data_dir: str, *, store_dir: str | None
     """Append an audit row for each successful flag request and return the whole stored trail."""
     book = _open_book(spark, data_dir, store_dir)
     book.import_history(read_table(spark, data_dir, "exception_logs"))
-    book.flag(flagging.requested_flags(_judged_requests(spark, data_dir, book.application_ids())), "request_id")
+    book.carry_out(read_table(spark, data_dir, "flag_requests"))
     return book.audit.read().drop("change_id")
 
 

@@ -9,13 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.operators.documents import current_documents
-from hearthbook.operators.keyword_index import KeywordIndex
-from hearthbook.operators.keyword_search import one_off_library, search
 from hearthbook.operators.loan_book import LoanBook
 from hearthbook.operators.telemetry import MEASURE_FIELDS, SpanLayout, typed_spans
 from hearthbook.sources import catalog
-from hearthbook.sources.files import read_file_tree
 from hearthbook.sources.filesystem import Location
 from hearthbook.sources.literals import as_struct
 from hearthbook.sources.schemas import INPUT_SCHEMAS
@@ -34,12 +30,15 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_files(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds files for the table."""
+    return Location(spark, _path(data_dir, name)).exists()
+
+
 def _is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return (
-        name in _STORED_INPUTS
-        and not Location(spark, _path(data_dir, name)).exists()
-        and Store(spark, data_dir).table(_STORED_INPUTS[name]).exists()
-    )
+    if name not in _STORED_INPUTS or has_files(spark, data_dir, name):
+        return False
+    return Store(spark, data_dir).table(_STORED_INPUTS[name]).exists()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,25 +92,6 @@ def read_metering(spark: SparkSession, data_dir: str, warehouse: str) -> DataFra
     return read_table(spark, data_dir, "warehouse_metering").where(F.col("warehouse_name") == warehouse)
 
 
-def policy_files(spark: SparkSession, data_dir: str, policy_dir: str | None) -> DataFrame:
-    """The uploaded files: the real folder tree at ``policy_dir``, or else the table that stands for it."""
-    return read_file_tree(spark, policy_dir) if policy_dir else read_table(spark, data_dir, "policy_files")
-
-
-def current_library(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current policy documents."""
-    return current_documents(read_table(spark, data_dir, "policy_documents"))
-
-
-def keyword_hits(spark: SparkSession, data_dir: str, store_dir: str | None, queries: DataFrame, k: int) -> DataFrame:
-    """Search the library: through the store's index, brought up to date first, or else in a single pass."""
-    if store_dir is None:
-        return search(one_off_library(current_library(spark, data_dir), queries), queries, k)
-    index = KeywordIndex(Store(spark, store_dir))
-    index.refresh(read_table(spark, data_dir, "policy_documents"))
-    return search(index.corpus(), queries, k)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of an input table as they arrive, with its declared schema."""
     # By default Spark ignores a new file that is dated more than a week before the newest one.

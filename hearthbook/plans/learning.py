@@ -13,7 +13,8 @@ from hearthbook.operators.documents import PASSAGE_KEY, library_version, passage
 from hearthbook.operators.keyword_search import HITS_PER_QUERY, with_passage_text
 from hearthbook.operators.scaling import stack
 from hearthbook.operators.text_embedding import EmbeddingModel, token_buckets, with_embedding
-from hearthbook.plans.inputs import current_library, loans_and_applicants, read_table
+from hearthbook.plans.inputs import loans_and_applicants, read_table
+from hearthbook.plans.library import current_library
 from hearthbook.sources import catalog
 from hearthbook.sources.literals import literal_table
 from hearthbook.sources.scratch import materialize

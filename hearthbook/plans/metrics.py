@@ -5,8 +5,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.domain import OPEN_STATUSES
+from hearthbook.domain import ADMIN_ROLE, OPEN_STATUSES
 from hearthbook.operators import applications, reporting
+from hearthbook.operators.governance import govern
 from hearthbook.operators.lending_model import LENDING_MODEL
 from hearthbook.operators.semantic import Filter, answer
 from hearthbook.plans.inputs import loans_and_applicants, read_table, read_tables
@@ -20,9 +21,10 @@ def semantic_query(
     metrics: Sequence[str] = tuple(metric.name for metric in LENDING_MODEL.metrics),
     dimensions: Sequence[str] = ("employment_type", "loan_purpose"),
     filters: Sequence[Filter] = (Filter("status", "in", OPEN_STATUSES),),
+    role: str | None = ADMIN_ROLE,
 ) -> DataFrame:
     """Report any metrics by any dimensions; by default all eight per segment of the open book."""
-    tables = read_tables(spark, data_dir, *LENDING_MODEL.table_keys)
+    tables = {name: govern(read_table(spark, data_dir, name), name, role) for name in LENDING_MODEL.table_keys}
     return answer(LENDING_MODEL, tables, metrics, dimensions, filters)
 
 

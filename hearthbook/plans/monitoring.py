@@ -9,7 +9,7 @@ from hearthbook.domain import AGENT, DEFAULT_AS_OF, WAREHOUSE
 from hearthbook.functions.times import time_literal
 from hearthbook.operators import alerts, costs, service_levels, telemetry
 from hearthbook.operators.alerts import AlertLimits
-from hearthbook.operators.monitor import Monitor
+from hearthbook.operators.monitor import Monitor, monitoring_views
 from hearthbook.operators.scaling import stack
 from hearthbook.operators.telemetry import SpanLayout, may_have_error
 from hearthbook.plans.inputs import check_schemas, read_metering, read_requests, read_spans
@@ -158,13 +158,7 @@ def ops_monitoring_run(
         check_schemas(spark, data_dir, "agent_spans")
         spans = store.save_result("monitored_spans", spans.select("event_ts", "is_request", *telemetry.ALL_FIELDS))
 
-    outputs = {
-        "agent_latency": telemetry.latency_view(spans),
-        "agent_errors": telemetry.error_view(spans),
-        "agent_cost": costs.cost_view(metering),
-        "agent_tool_usage": telemetry.tool_usage_view(spans),
-        "agent_quality": telemetry.review_view(spans),
-    }
+    outputs = monitoring_views(spans, metering)
     for name, view in outputs.items():
         view.createOrReplaceTempView(name)
 

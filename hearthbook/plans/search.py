@@ -14,7 +14,8 @@ from hearthbook.operators.documents import LABELS, labelled_texts, passages
 from hearthbook.operators.keyword_index import KeywordIndex
 from hearthbook.operators.keyword_search import FILTERS, HITS_PER_QUERY
 from hearthbook.operators.vector_index import VectorIndex
-from hearthbook.plans.inputs import current_library, keyword_hits, policy_files, read_table
+from hearthbook.plans.inputs import read_table
+from hearthbook.plans.library import current_library, keyword_hits, policy_files
 from hearthbook.sources.store import Store
 
 _POSTING_COLUMNS = ("term", "doc_filename", "term_count", "doc_length", *LABELS)

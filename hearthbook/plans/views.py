@@ -5,12 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.domain import DEFAULT_AS_OF, PRIVILEGED_ROLES, USER_ROLE
+from hearthbook.domain import AGENT, DEFAULT_AS_OF, PRIVILEGED_ROLES, USER_ROLE, WAREHOUSE
 from hearthbook.operators.applications import with_applicants
 from hearthbook.operators.compliance import breach_view
-from hearthbook.operators.governance import govern
+from hearthbook.operators.governance import govern, is_privileged
+from hearthbook.operators.monitor import monitoring_views
 from hearthbook.operators.reporting import risk_report
-from hearthbook.plans.inputs import read_table
+from hearthbook.operators.telemetry import ALL_FIELDS, SpanLayout
+from hearthbook.plans.inputs import has_files, read_metering, read_spans, read_table
 
 
 def publish_views(
@@ -20,7 +22,10 @@ def publish_views(
     privileged_roles: Sequence[str] = PRIVILEGED_ROLES,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> None:
-    """Register the three lending tables and the reports on them in the session, all as ``role`` sees them."""
+    """Register the three lending tables and the reports on them in the session, all as ``role`` sees them.
+
+    Where there is telemetry, a privileged role gets the monitoring views too; they quote unmasked text.
+    """
     names = ("loan_applications", "applicant_profiles", "exception_logs")
     tables = {name: govern(read_table(spark, data_dir, name), name, role, privileged_roles) for name in names}
     loans, applicants, logs = tables.values()
@@ -30,6 +35,10 @@ def publish_views(
         "compliance_breaches": breach_view(loans, applicants, as_of),
         "portfolio_risk_report": risk_report(loans, applicants, logs),
     }
+    has_telemetry = all(has_files(spark, data_dir, name) for name in ("agent_spans", "warehouse_metering"))
+    if has_telemetry and is_privileged(role, privileged_roles):
+        spans = read_spans(spark, data_dir, AGENT, SpanLayout(), ALL_FIELDS)
+        views |= monitoring_views(spans, read_metering(spark, data_dir, WAREHOUSE))
     for name, view in views.items():
         view.createOrReplaceTempView(name)
 

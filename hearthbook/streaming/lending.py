@@ -128,8 +128,7 @@ def flag_request_stream(
     queue = store.table(catalog.REVIEW_QUEUE)
 
     def carry_out(batch: DataFrame, label: str) -> None:
-        judged = flagging.judge_requests(batch, book.application_ids())
-        book.flag(flagging.requested_flags(judged), "request_id", label)
+        book.carry_out(batch, label)
         queue.append(flagging.review_queue(rows_for_keys(book.audit.read(), batch, "application_id")), label)
 
     if schedule.follow or not settle:

@@ -7,7 +7,7 @@ from hearthbook.sources.store import Store
 pytest.register_assert_rewrite("tests.support")
 
 # Tests plan many tiny queries, which the quick compiler tier serves best.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-Xms3g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

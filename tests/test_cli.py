@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from hearthbook.cli import COMMANDS, build_parser, main
+from hearthbook.operators.loan_book import LoanBook
 from tests.builders import applicant, loan
 from tests.support import rows_of, write_tables
 
@@ -35,6 +36,16 @@ def test_demo_data_can_be_queried(spark, tmp_path, capsys):
     assert " 321|" in capsys.readouterr().out
 
 
+def test_one_application_can_be_flagged_by_hand(spark, store, tmp_path, capsys):
+    data_dir = write_tables(tmp_path / "data", loan_applications=[loan("APP-1050")])
+    request = ["--application-id", "APP-1050", "--reason", "LTV", "--as-of", "2025-04-01", "--role", "LENDING_ADMIN"]
+    for _ in range(2):
+        main(["flag_application", data_dir, "--store-dir", store.folder, *request])
+        assert "APP-1050 successfully flagged" in capsys.readouterr().out
+    book = LoanBook(store)
+    assert rows_of(book.read(), "status") == [("Exception Review",)] and book.audit.read().count() == 1
+
+
 def test_a_refusal_is_a_message_and_a_failing_exit(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["lending_release_run", str(tmp_path), "--role", "LENDING_USER"])

@@ -2,6 +2,7 @@ import pytest
 
 from hearthbook.operators.governance import govern
 from hearthbook.plans import compliance, governance, reporting
+from hearthbook.plans.metrics import semantic_query
 from hearthbook.plans.views import run_statement
 from tests.builders import applicant, loan
 from tests.support import assert_same_table, final_plan, rows_of, sample_dir, table
@@ -42,6 +43,12 @@ def test_sql_on_the_governed_views_cannot_probe_hidden_values(spark):
     assert "annual_income" not in final_plan(profiles).split("FileScan")[1]
 
 
+def test_metrics_for_a_restricted_role_are_computed_from_what_it_sees(spark):
+    request = {"metrics": ["mean salary"], "dimensions": ["purpose"], "filters": []}
+    answer = semantic_query(spark, sample_dir("sf0.001"), role="LENDING_USER", **request)
+    assert rows_of(answer) == [("Owner-Occupier", None)]
+
+
 def test_sql_users_get_every_table_and_the_breach_view_as_their_role_sees_them(spark):
     statement = """SELECT count(annual_income) > 0, (SELECT bool_or(dti_ratio > 40) FROM compliance_breaches)
         FROM applicant_profiles JOIN loan_applications USING (applicant_id)
@@ -49,6 +56,7 @@ def test_sql_users_get_every_table_and_the_breach_view_as_their_role_sees_them(s
     data_dir = sample_dir("sf0.01")
     assert rows_of(run_statement(spark, data_dir, statement=statement)) == [(False, None)]
     assert rows_of(run_statement(spark, data_dir, statement=statement, role="ACCOUNTADMIN")) == [(True, True)]
+    assert not spark.sql("SELECT request_id FROM agent_errors").isEmpty()
 
 
 @pytest.mark.parametrize(
