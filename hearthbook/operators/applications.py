@@ -33,6 +33,13 @@ def with_applicants(loans: DataFrame, applicants: DataFrame) -> DataFrame:
     return lookup_join(with_ltv(loans), with_dti(applicants), "applicant_id", lookup_repeats=True)
 
 
+def with_distinct_applicants(loans: DataFrame, applicants: DataFrame) -> DataFrame:
+    """``with_applicants`` for summaries: profiles with equal figures join once and are counted in ``copies``."""
+    figures = ("applicant_id", "employment_type", "annual_income", "credit_score", "monthly_debt_obligations")
+    profiles = applicants.groupBy(*figures).agg(F.count("*").alias("copies"))
+    return lookup_join(with_ltv(loans), with_dti(profiles), "applicant_id")
+
+
 def above_ltv(loans: DataFrame, applicants: DataFrame, limit: Decimal | int) -> DataFrame:
     """Applicants beside each of their loans whose rounded loan-to-value is strictly above the limit."""
     return with_applicants(loans.where(ltv_ratio() > limit), applicants).select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.labels import any_of, names_where
 from hearthbook.functions.text import sentences, tokens
 from hearthbook.operators import keyword_search
+from hearthbook.operators.applications import with_distinct_applicants
 from hearthbook.operators.compliance import SEGMENT
 from hearthbook.operators.rule_extraction import MEASURE_WORDS
 from hearthbook.operators.rules import MEASURES, Rule, breach
@@ -19,19 +20,20 @@ from hearthbook.operators.scaling import lookup_join
 _TOPIC = (*SEGMENT, "rule_name", "doc_category")
 
 
-def rule_topics(applications: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def rule_topics(loans: DataFrame, applicants: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One search query per segment and rule that applies to it, with the segment's ``failed_count``."""
     outcomes = [
         F.struct(
             rule.applies().alias("applies"),
             F.lit(rule.rule_name).alias("rule_name"),
             F.lit(rule.doc_category).alias("doc_category"),
-            F.count_if(rule.is_exceeded()).alias("failed_count"),
+            F.sum(F.when(rule.is_exceeded(), F.col("copies")).otherwise(0)).alias("failed_count"),
         )
         for rule in rules
     ]
     return (
-        applications.groupBy(*SEGMENT)
+        with_distinct_applicants(loans, applicants)
+        .groupBy(*SEGMENT)
         .agg(F.array(*outcomes).alias("outcomes"))
         .select(*SEGMENT, F.inline("outcomes"))
         .where("applies")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.labels import any_of, names_where
 from hearthbook.functions.ratios import RATIO_TYPE, exposure, quotient
 from hearthbook.functions.times import time_literal
-from hearthbook.operators.applications import is_open, with_applicants
+from hearthbook.operators.applications import is_open, with_applicants, with_distinct_applicants
 from hearthbook.operators.flagging import violates_ltv
 from hearthbook.operators.rules import ALL_RULES, RATIO_RULES, Rule, breach_conditions
 
@@ -55,12 +55,13 @@ def breach_exposure(loans: DataFrame, applicants: DataFrame, rules: Sequence[Rul
     and never multiplied by the number of flags.
     """
     conditions = breach_conditions(rules)
+    amount = F.col("loan_amount") * F.col("copies")
     per_application = (
-        with_applicants(loans.where(is_open()), applicants)
+        with_distinct_applicants(loans.where(is_open()), applicants)
         .groupBy(*SEGMENT, "application_id")
         .agg(
-            F.sum("loan_amount").alias("loan_amount"),
-            *(F.sum(F.when(holds, F.col("loan_amount"))).alias(flag) for flag, holds in conditions.items()),
+            F.sum(amount).alias("loan_amount"),
+            *(F.sum(F.when(holds, amount)).alias(flag) for flag, holds in conditions.items()),
         )
     )
 
@@ -88,7 +89,8 @@ def never_flagged(
     """Breaching applications without an audit row, and whether the automatic rule would find them."""
     conditions = breach_conditions(rules)
     return (
-        breaching_applications(loans.where(F.col("application_id").isNotNull()), applicants, rules)
+        with_distinct_applicants(loans.where(is_open() & F.col("application_id").isNotNull()), applicants)
+        .where(any_of(conditions.values()))
         .groupBy("application_id")
         .agg(
             names_where({flag: F.bool_or(holds) for flag, holds in conditions.items()}).alias("breach_flags"),

@@ -113,16 +113,12 @@ def passages(documents: DataFrame, size: int = PASSAGE_WORDS, overlap: int = PAS
         raise ValueError("the overlap must be at least zero and less than the passage size")
     stride, word_total = size - overlap, F.size("words")
     last = F.greatest(F.ceil((word_total - size) / stride), F.lit(0)).cast("int")
-    chunk = F.slice("words", F.col("chunk_no") * stride + 1, size)
+    chunks = F.transform(F.sequence(F.lit(0), last), lambda number: F.slice("words", number * stride + 1, size))
     return (
         spread(documents.select("doc_filename", "doc_content", *LABELS))
         .withColumn("words", words("doc_content"))
-        .withColumn("chunk_no", F.explode(F.when(word_total > 0, F.sequence(F.lit(0), last))))
+        .select("*", F.posexplode(F.when(word_total > 0, chunks)).alias("chunk_no", "chunk"))
         .select(
-            "doc_filename",
-            "chunk_no",
-            F.array_join(chunk, " ").alias("chunk_text"),
-            F.size(chunk).alias("word_count"),
-            *LABELS,
+            *PASSAGE_KEY, F.array_join("chunk", " ").alias("chunk_text"), F.size("chunk").alias("word_count"), *LABELS
         )
     )

@@ -59,16 +59,15 @@ def with_term_counts(texts: DataFrame, text: Column | str) -> DataFrame:
     def ends_run(count: Column) -> Column:
         return (count == 0) | ~F.get(terms, count - 1).eqNullSafe(F.get(terms, count))
 
+    def run(end: Column, place: Column) -> Column:
+        length = (end - F.get(ends, place - 1)).cast("bigint")
+        return F.struct(F.get(terms, end - 1).alias("term"), length.alias("term_count"))
+
     return (
         texts.withColumn("_terms", F.sort_array(tokens(text)))
         .withColumn("_ends", F.filter(F.sequence(F.lit(0), F.size(terms)), ends_run))
-        .select("*", F.posexplode_outer(ends).alias("_run", "_end"))
-        .select(
-            *texts.columns,
-            F.get(terms, F.col("_end") - 1).alias("term"),
-            (F.col("_end") - F.get(ends, F.col("_run") - 1)).cast("bigint").alias("term_count"),
-            F.size(terms).cast("bigint").alias("doc_length"),
-        )
+        .withColumns({"_runs": F.transform(ends, run), "doc_length": F.size(terms).cast("bigint")})
+        .select(*texts.columns, F.inline_outer("_runs"), "doc_length")
     )
 
 

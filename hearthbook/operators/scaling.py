@@ -35,10 +35,11 @@ def spread(rows: DataFrame) -> DataFrame:
     Larger inputs already split into enough tasks and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes():
+    enough = cores // 2 + 1
+    if rows.isStreaming or _estimated_bytes(rows) >= enough * _sql_settings(rows).filesMaxPartitionBytes():
         return rows
     pieces = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
-    return rows if pieces >= cores else rows.repartition(cores)
+    return rows if pieces >= enough else rows.repartition(cores)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -89,8 +90,8 @@ def lookup_join(
 
     A lookup within the session's broadcast limit is left for Spark to broadcast. Beyond the limit,
     the rows of each hot key are salted into pieces and its partners are copied to every piece. With
-    ``lookup_repeats``, an inner join does the same for keys that are hot in the lookup. Hot keys are
-    found in a sample, at once; it decides only where rows are joined, never which.
+    ``lookup_repeats``, an inner join does the same for keys that are hot in the lookup. Hot keys come
+    from a sample that is taken during this call. It decides only where rows are joined, never which.
     """
     if how not in (["inner"] if lookup_repeats else ["inner", "left", "left_semi", "left_anti"]):
         raise ValueError(f"this lookup cannot be joined as {how!r}")

@@ -22,7 +22,7 @@ def assessment_citations(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, rules: Sequence[Rule] = ALL_RULES
 ) -> DataFrame:
     """Back the failed policy checks with the best document for each rule, employment type and purpose."""
-    topics = citations.rule_topics(with_applicants(*loans_and_applicants(spark, data_dir)), rules)
+    topics = citations.rule_topics(*loans_and_applicants(spark, data_dir), rules)
     failed = materialize(topics.where(F.col("failed_count") > 0))
     return citations.cite_documents(failed, keyword_hits(spark, data_dir, store_dir, failed, k=1))
 
@@ -30,10 +30,10 @@ def assessment_citations(
 def assessment_narratives(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
     """Write a cited credit assessment for every pending application, from its figures and the policy text."""
     loans, applicants = loans_and_applicants(spark, data_dir)
-    pending = with_applicants(loans.where(F.col("status") == PENDING), applicants)
-    topics = materialize(citations.rule_topics(pending, rules))
+    pending = loans.where(F.col("status") == PENDING)
+    topics = materialize(citations.rule_topics(pending, applicants, rules))
     sources = materialize(citations.quote_passages(topics, passages(current_library(spark, data_dir))))
-    return citations.write_assessments(pending, sources, rules)
+    return citations.write_assessments(with_applicants(pending, applicants), sources, rules)
 
 
 def questions_to_metrics(

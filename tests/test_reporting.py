@@ -1,7 +1,11 @@
 from pyspark.sql import functions as F
 
+from hearthbook.operators.citations import rule_topics
+from hearthbook.operators.compliance import breach_exposure, never_flagged
 from hearthbook.operators.reporting import estimated_counts, exposure_bridge, risk_report
+from hearthbook.operators.rules import ALL_RULES
 from hearthbook.sources.demo_data import generate_applications
+from hearthbook.sources.scratch import materialize
 from tests.builders import applicant, loan, log
 from tests.odd_tables import odd_tables
 from tests.support import rows_of, table
@@ -37,6 +41,18 @@ def test_the_bridge_leads_from_the_book_to_the_report(spark):
         assert book - invalid - orphan + doubled == total == reported[purpose]
 
 
+def test_summaries_never_multiply_many_copies_on_both_sides(spark):
+    def copies_of(row):
+        return spark.range(200_000).select(*(F.lit(value).alias(name) for name, value in row.items()))
+
+    loans, applicants = materialize(copies_of(loan(amount=1, value=1))), materialize(copies_of(applicant()))
+    logs, pairs = table(spark, "exception_logs", []), 200_000**2
+    assert rows_of(risk_report(loans, applicants, logs), "total_exposure") == [(pairs,)]
+    assert rows_of(breach_exposure(loans, applicants), "breach_exposure") == [(pairs,)]
+    assert rows_of(never_flagged(loans, applicants, logs), "breach_flags") == [(["LTV_BREACH"],)]
+    assert ("ltv", pairs) in rows_of(rule_topics(loans, applicants, ALL_RULES), "rule_name", "failed_count")
+
+
 def test_estimated_counts_stay_within_five_percent(spark):
     odd_rows = [loan(None, status="only null"), loan("", status="only empty"), *odd_tables()["loan_applications"]]
     loans = generate_applications(spark, 200_000, 30_000).unionByName(table(spark, "loan_applications", odd_rows))
