@@ -9,29 +9,31 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from hearthbook.functions.labels import any_of
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 # Group 1 skips strings and punctuation; group 2 is the number that follows them.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
-def _parse_objects(text: Column, keys: list[str]) -> Column:
-    """``[object, null]`` when the text is exactly one JSON object.
+def _parse(text: Column, keys: list[str]) -> Column:
+    """``values`` and ``error``: ``[object, null]`` and no error when the text is exactly one JSON object.
 
-    Spark stops reading after the first value. Inside an array, trailing garbage is an error too.
+    Left to itself, Spark ignores whatever follows the first value and salvages fields from malformed
+    text. Inside an array the former is an error, and the corrupt-record field exposes the latter.
     """
-    schema = ArrayType(StructType([StructField(key, StringType()) for key in keys]))
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), schema, _STRICT_JSON)
+    record = StructType([StructField(key, StringType()) for key in keys])
+    schema = StructType().add("values", ArrayType(record)).add("error", StringType())
+    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit(",null]}")), schema, _STRICT_JSON)
 
 
-def _read_objects(text: Column, keys: list[str]) -> Column:
-    """``_parse_objects``, except that a lone key with a plain string is not worth starting the parser for."""
-    parsed = _parse_objects(text, keys)
+def _read(text: Column, keys: list[str]) -> Column:
+    """``_parse``, except that a lone key with a plain string is not worth starting the parser for."""
     if len(keys) > 1:
-        return parsed
+        return _parse(text, keys)
     opening = f'{{{json.dumps(keys[0])}:"'
-    value = F.substring(text, len(opening) + 1, F.length(text) - len(opening) - 2)
     is_plain = text.rlike(rf'^\Q{opening}\E[^"\\\x00-\x1f]*+"\}}\z')
-    return F.when(is_plain, F.array(F.struct(value.alias(keys[0])), F.lit(None))).otherwise(parsed)
+    record = F.struct(F.substring(text, len(opening) + 1, F.length(text) - len(opening) - 2).alias(keys[0]))
+    plain = F.struct(F.array(record, F.lit(None)).alias("values"), F.lit(None).cast("string").alias("error"))
+    return F.when(is_plain, plain).otherwise(_parse(text, keys))
 
 
 def _may_be_reformatted_number(value: Column) -> Column:
@@ -49,13 +51,13 @@ def with_json_fields(
     digits: the few rows that hold a fraction are read again with their numbers in quotes.
     """
     keys = list(fields.values())
-    parsed = F.col("_parsed")
-    record = F.get(parsed, 0)
-    with_quoted_numbers = F.get(_parse_objects(F.regexp_replace(column, _NEXT_NUMBER, '$1"$2"'), keys), 0)
+    values, error = F.col("_parsed.values"), F.col("_parsed.error")
+    record = F.get(values, 0)
+    with_quoted_numbers = F.get(_parse(F.regexp_replace(column, _NEXT_NUMBER, '$1"$2"'), keys)["values"], 0)
     has_fraction = any_of(_may_be_reformatted_number(record[key]) for key in keys)
-    exact = F.when(F.size(parsed) == 2, F.when(has_fraction, with_quoted_numbers).otherwise(record))
+    exact = F.when(error.isNull() & (F.size(values) == 2), F.when(has_fraction, with_quoted_numbers).otherwise(record))
 
-    read = rows.withColumn("_parsed", _read_objects(F.col(column), keys)).withColumn("_parsed", exact)
+    read = rows.withColumn("_parsed", _read(F.col(column), keys)).withColumn("_parsed", exact)
     # Filters can't move below a generator. Without it, each filter on a field would parse again.
     once = read.withColumn("_record", F.explode(F.array("_parsed")))
     added = {name: F.col("_record")[key] for name, key in fields.items()}

@@ -12,6 +12,7 @@ from hearthbook.functions.ratios import exposure
 from hearthbook.functions.times import day_of
 from hearthbook.operators.applications import is_open
 from hearthbook.operators.scaling import lookup_join, rows_for_keys, shared_keys, stack, with_membership
+from hearthbook.sources.scratch import materialize
 
 LOANS, APPLICANTS = "loan_applications", "applicant_profiles"
 
@@ -43,7 +44,7 @@ class UniqueCheck:
         return counts.where(F.col("count") > 1).select(self.column)
 
     def mark(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        return with_membership(rows, self.repeated_values(tables), self.name)
+        return with_membership(rows, materialize(self.repeated_values(tables)), self.name)
 
     def count(self, tables: Tables) -> DataFrame:
         return self.repeated_values(tables).agg(F.count("*").alias(self.name))
@@ -156,7 +157,7 @@ def failed_applicants(loans: DataFrame, applicants: DataFrame) -> DataFrame:
 
 def duplicate_applications(loans: DataFrame) -> DataFrame:
     """Each repeated application id with its rows, differing versions, applicants and statuses."""
-    repeated_ids = DUPLICATE_APPLICATION_ID.repeated_values({LOANS: loans})
+    repeated_ids = materialize(DUPLICATE_APPLICATION_ID.repeated_values({LOANS: loans}))
     return (
         lookup_join(loans, repeated_ids, "application_id", "left_semi")
         .groupBy(*domain.LOAN_COLUMNS)

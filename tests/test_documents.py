@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from datetime import UTC
+from html.parser import HTMLParser
 
 import pytest
 
@@ -110,6 +111,32 @@ def test_text_files_get_no_markup_handling(spark, data_dir):
     }
 
 
+class PageText(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.parts = []
+
+    def handle_data(self, data):
+        if self.cdata_elem not in ("script", "style"):
+            self.parts.append(data)
+
+
+def test_sample_texts_match_pythons_html_parser(spark):
+    def text_of(path: str, content: bytes) -> str | None:
+        try:
+            text = content.decode("utf-8-sig")
+        except UnicodeDecodeError:
+            return None
+        page = PageText()
+        page.feed(text)
+        return " ".join((" ".join(page.parts) if path.endswith(".html") else text).split())
+
+    data_dir = sample_dir("sf0.1")
+    files = rows_of(run_sql("SELECT relative_path, file_bytes FROM policy_files", data_dir))
+    expected = {path: text_of(path, content) for path, content in files if path.endswith((".txt", ".html"))}
+    assert dict(rows_of(documents.document_text_extract(spark, data_dir))) == expected
+
+
 @pytest.mark.parametrize("job", [documents.document_directory_scan, documents.policy_document_ingest])
 def test_a_real_folder_gives_what_its_table_gives(spark, data_dir, tmp_path, job):
     tree = tmp_path / "policy files é"
