@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from hearthbook.functions.labels import all_of
 from hearthbook.sources.literals import literal_table
 
+MIN_SPREAD_BYTES = 256 * 1024
 KEY_SAMPLE_FRACTION = 0.01
 MAX_SALTED_KEYS = 1000
 # A hot key is cut into pieces of a quarter of an average shuffle partition.
@@ -32,14 +33,16 @@ def _sql_settings(rows: DataFrame):
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input of few small files, ahead of costly work on each row.
 
-    Larger inputs already split into enough tasks and are not shuffled.
+    An input that is tiny, or that splits into enough tasks by itself, is not shuffled.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    enough = cores // 2 + 1
-    if rows.isStreaming or _estimated_bytes(rows) >= enough * _sql_settings(rows).filesMaxPartitionBytes():
+    enough_tasks = cores // 2 + 1
+    if not MIN_SPREAD_BYTES <= _estimated_bytes(rows) < enough_tasks * _sql_settings(rows).filesMaxPartitionBytes():
         return rows
-    pieces = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
-    return rows if pieces >= enough else rows.repartition(cores)
+    tasks = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows if tasks >= enough_tasks else rows.repartition(cores)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -14,6 +14,7 @@ from hearthbook.operators.scaling import spread
 from hearthbook.plans.inputs import read_table
 from hearthbook.sources import catalog
 from hearthbook.sources.files import read_json_lines
+from hearthbook.sources.filesystem import Location
 from hearthbook.sources.store import Store, TableSpec
 
 
@@ -28,6 +29,7 @@ def _load(store: Store, lines: DataFrame, target: TableSpec, as_of: datetime, ro
 
     A line is known by its file and id. The journal takes it once, and both later writes are labelled
     with the journal's commit, so a rerun completes a stopped load without repeating any of it.
+    The journal keeps a receipt of its own, since labels go once a table is compacted and pruned.
     """
     require_write_access(role)
     judged = conform_lines(spread(lines.select("line_id", "file_name", "payload")), declaration(target.name, as_of))
@@ -36,14 +38,14 @@ def _load(store: Store, lines: DataFrame, target: TableSpec, as_of: datetime, ro
     append_unseen(journal, judged, ["file_name", "line_id"])
 
     table, quarantine = store.table(target), store.table(catalog.INTAKE_QUARANTINE)
-    completed = {commit.label for commit in quarantine.commits()}
     for commit in journal.commits():
-        label = f"intake.{target.name}.{commit.number}"
-        if label not in completed:
+        receipt, label = Location(store.spark, f"{commit.folder}/_DELIVERED"), f"intake.{target.name}.{commit.number}"
+        if not receipt.exists():
             entries = journal.read([commit]).withColumn("target_table", F.lit(target.name))
             accepted = entries.where("accepted")
             table.append(as_audit_history(accepted) if target is catalog.EXCEPTION_LOGS else accepted, label)
             quarantine.append(entries.where(~F.col("accepted")), label)
+            receipt.touch()
     return journal.read().drop("file_name", "payload")
 
 

@@ -28,7 +28,8 @@ def generate_demo_data(
 def compact_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """Fold each table's small appends into one snapshot, and list the folders that are no longer needed.
 
-    Run it while the store's streams are stopped. Nothing is deleted; that is left to a retention job.
+    Run it when the store's jobs have finished and its streams have caught up and stopped. Nothing is
+    deleted; that is left to a retention job.
     """
     store = Store(spark, store_dir)
     book = LoanBook(store)
@@ -38,4 +39,4 @@ def compact_store(spark: SparkSession, store_dir: str) -> DataFrame:
     KeywordIndex(store).compact()
     for spec in catalog.PLAIN_APPEND_TABLES:
         store.table(spec).compact()
-    return literal_table(spark, ([folder] for folder in store.superseded_folders()), "superseded_folder string")
+    return literal_table(spark, ([folder] for folder in store.unused_folders()), "unused_folder string")

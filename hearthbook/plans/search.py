@@ -16,6 +16,7 @@ from hearthbook.operators.keyword_search import FILTERS, HITS_PER_QUERY
 from hearthbook.operators.vector_index import VectorIndex
 from hearthbook.plans.inputs import read_table
 from hearthbook.plans.library import current_library, keyword_hits, policy_files
+from hearthbook.sources import catalog
 from hearthbook.sources.store import Store
 
 _POSTING_COLUMNS = ("term", "doc_filename", "term_count", "doc_length", *LABELS)
@@ -69,10 +70,19 @@ def policy_search_filtered(
 
 
 def policy_file_search(
-    spark: SparkSession, data_dir: str, *, policy_dir: str | None = None, k: int = HITS_PER_QUERY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    policy_dir: str | None = None,
+    k: int = HITS_PER_QUERY,
 ) -> DataFrame:
-    """Search the uploaded PDFs themselves, within each question's filters: from files to citations in one job."""
-    documents = labelled_texts(policy_files(spark, data_dir, policy_dir))
+    """Search the uploaded PDFs, within each question's filters: from files to citations in one job.
+
+    If they have been ingested into the store, its texts are searched and no file is opened.
+    """
+    ingested = Store(spark, store_dir).table(catalog.INGESTED_DOCUMENTS)
+    documents = ingested.read() if ingested.exists() else labelled_texts(policy_files(spark, data_dir, policy_dir))
     questions = _filtered_questions(spark, data_dir)
     return keyword_search.search(keyword_search.one_off_library(documents, questions), questions, k)
 

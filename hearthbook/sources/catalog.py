@@ -128,7 +128,7 @@ CATEGORY_MODEL = TableSpec("category_model", "category string, term string, occu
 CATEGORY_MODEL_ACCURACY = TableSpec("category_model_accuracy", "documents bigint, accuracy double")
 DECLINE_MODEL = TableSpec("decline_model", "feature string, coefficient double")
 
-# Tables that grow by many small appends and whose rows need no job's logic to be folded together.
+# Tables that grow by many small appends and that compaction can rewrite as they are.
 PLAIN_APPEND_TABLES = (
     APPLICANT_PROFILES,
     INTAKE_QUARANTINE,

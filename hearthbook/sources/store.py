@@ -161,10 +161,9 @@ class Store:
     def checkpoint_folder(self, stream_name: str) -> str:
         return f"{self.folder}/checkpoints/{stream_name}"
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that precede their table's latest snapshot, which no new reader needs."""
-        superseded = []
-        for table_folder in Location(self.spark, f"{self.folder}/*").matches():
-            commits = _commits_in(self.spark, table_folder)
-            superseded += sorted(set(commits) - set(_from_last_snapshot(commits)))
-        return [commit.folder for commit in superseded]
+    def unused_folders(self) -> list[str]:
+        """Folders that no new reader needs: superseded writes and, unless a job is writing, abandoned ones."""
+        folders = Location(self.spark, f"{self.folder}/*/commit=*").matches()
+        tables = {folder.rpartition("/")[0] for folder in folders}
+        live = {commit.folder for table in tables for commit in _from_last_snapshot(_commits_in(self.spark, table))}
+        return sorted(set(folders) - live)

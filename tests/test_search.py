@@ -70,14 +70,16 @@ def test_a_stored_index_and_a_single_pass_with_many_terms_give_the_stated_hits(s
         assert_same_table(search.policy_search_filtered(spark, data_dir), expected)
 
 
-def test_searching_the_pdfs_equals_searching_their_ingested_texts(spark, tmp_path):
+def test_searching_the_pdfs_equals_searching_their_ingested_texts(spark, store, tmp_path):
     data_dir = sample_dir("sf0.01")
-    ingested = [revision(number, *row) for number, row in enumerate(rows_of(policy_document_ingest(spark, data_dir)))]
+    texts = policy_document_ingest(spark, data_dir, store_dir=store.folder)
+    ingested = [revision(number, *row) for number, row in enumerate(rows_of(texts))]
     questions = run_sql("SELECT * FROM search_requests", data_dir).to_pylist()
     as_library = write_tables(tmp_path, policy_documents=ingested, search_requests=questions)
     expected = run_sql(POLICY_SEARCH_FILTERED, as_library)
     assert len(expected) > 0
     assert_same_table(search.policy_file_search(spark, data_dir), expected)
+    assert_same_table(search.policy_file_search(spark, as_library, store_dir=store.folder), expected)
 
 
 def test_vector_search_in_shuffled_tiles_equals_the_broadcast_one(spark):

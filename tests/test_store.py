@@ -47,7 +47,7 @@ def test_a_failed_write_leaves_the_old_table_whole(spark, store):
     failing = spark.range(100).withColumn("word", F.when(F.col("id") == 99, F.raise_error("lost")).otherwise("x"))
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
-    assert rows_of(table.read()) == [(1, "a")]
+    assert rows_of(table.read()) == [(1, "a")] and len(store.unused_folders()) == 1
 
 
 def test_a_labelled_write_happens_once_even_after_compaction(spark, store):
@@ -58,7 +58,7 @@ def test_a_labelled_write_happens_once_even_after_compaction(spark, store):
     assert rows_of(table.append(words(spark, (3, "c")), "second")) == [(2, "b")]
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
     assert rows_of(table.read_before("second")) == [(1, "a")]
-    assert len(table.live_commits()) == 1 and len(store.superseded_folders()) == 2
+    assert len(table.live_commits()) == 1 and len(store.unused_folders()) == 2
 
 
 def test_the_latest_row_of_a_key_wins_even_with_nulls(spark, store):
