@@ -83,14 +83,15 @@ def with_wording(alerts: DataFrame) -> DataFrame:
     return alerts.withColumns({"subject": wording[0], "message": wording[1]})
 
 
-def sliding_hour_tally(requests: DataFrame) -> DataFrame:
-    """The tally of the hour before every full and half hour, named by its ``window_end``.
+def half_hour_tally(requests: DataFrame) -> DataFrame:
+    """The tally of each assistant and half hour, named by its ``slot_end``."""
+    return tally(requests, "agent_name", period_end("event_ts", HALF_HOUR).alias("slot_end"))
 
-    Half hours are tallied first and then given to their two windows, so spans are never doubled.
-    """
+
+def sliding_hours(slots: DataFrame) -> DataFrame:
+    """Half-hour tallies given to the two one-hour windows that hold them, each named by its ``window_end``."""
     slot_end = F.col("slot_end")
-    slots = tally(requests, period_end("event_ts", HALF_HOUR).alias("slot_end"))
-    return slots.withColumn("window_end", F.explode(F.array(slot_end, slot_end + HALF_HOUR))).drop("slot_end")
+    return slots.withColumn("window_end", F.explode(F.array(slot_end, slot_end + HALF_HOUR)))
 
 
 def last_hour_failures(requests: DataFrame, as_of: datetime) -> DataFrame:

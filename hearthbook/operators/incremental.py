@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators.scaling import lookup_join, rows_for_keys, shared_keys
 from hearthbook.sources.scratch import materialize
-from hearthbook.sources.store import StoredTable
+from hearthbook.sources.store import Commit, StoredTable
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
@@ -24,15 +24,22 @@ def append_unseen(table: StoredTable, rows: DataFrame, key: Sequence[str], label
     """Append the rows whose key the table has never held, and return them as read back.
 
     Keys must not be null, and ``rows`` must be free of redeliveries among themselves. The table is
-    the only memory of what was seen, so a redelivery is recognised however late it comes.
+    the only memory of what was seen, so a redelivery is recognised however late it comes. With a
+    label even an empty result is written, so that a replay gets the same one.
     """
-    if table.exists():
-        rows = materialize(rows)
-        seen = shared_keys(within_range_of(table.read(), rows, key[0]), rows, key)
-        rows = lookup_join(rows, seen, key, "left_anti")
-        if not label and (rows := materialize(rows)).isEmpty():
-            return table.read([])
-    return table.append(rows, label)
+
+    def unseen(commits: list[Commit]) -> DataFrame | None:
+        if not commits:
+            return rows
+        offered = materialize(rows)
+        seen = shared_keys(within_range_of(table.read(commits), offered, key[0]), offered, key)
+        new = lookup_join(offered, seen, key, "left_anti")
+        if label:
+            return new
+        new = materialize(new)
+        return None if new.isEmpty() else new
+
+    return table.extend(unseen, label)
 
 
 def accumulate(table: StoredTable, partials: DataFrame, group: Sequence[str], label: str) -> DataFrame:

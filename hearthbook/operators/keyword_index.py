@@ -37,22 +37,25 @@ class KeywordIndex:
         self.entries = store.table(catalog.KEYWORD_INDEX)
         self.statistics = store.table(catalog.KEYWORD_STATISTICS)
 
-    def rebuild(self, revisions: DataFrame, label: str = "") -> None:
+    def rebuild(self, revisions: DataFrame) -> None:
         """Create or replace the index from all revisions."""
-        self.entries.replace(_entries(revisions, latest_revision_ids(revisions)), label)
+        self.entries.replace(_entries(revisions, latest_revision_ids(revisions)))
         self._store_statistics()
 
     def refresh(self, revisions: DataFrame, label: str = "") -> None:
         """Index those of the revisions that are newer than what the index holds of their document."""
-        if not self.entries.exists():
-            self.rebuild(revisions, label)
-            return
-        indexed = rows_for_keys(self.entries.read().where(is_header()), revisions, "doc_filename")
-        held = latest_revision_ids(indexed).withColumnRenamed("revision_id", "held_id")
-        offered = latest_revision_ids(revisions).join(held, "doc_filename", "left")
-        newer = materialize(offered.where(F.col("held_id").isNull() | (F.col("revision_id") > F.col("held_id"))))
-        if not newer.isEmpty():
-            self.entries.append(_entries(revisions, newer), label)
+
+        def new_entries(commits: list[Commit]) -> DataFrame | None:
+            offered = latest_revision_ids(revisions)
+            if not commits:
+                return _entries(revisions, offered)
+            indexed = rows_for_keys(self.entries.read(commits).where(is_header()), revisions, "doc_filename")
+            held = latest_revision_ids(indexed).withColumnRenamed("revision_id", "held_id")
+            is_newer = F.col("held_id").isNull() | (F.col("revision_id") > F.col("held_id"))
+            newer = materialize(offered.join(held, "doc_filename", "left").where(is_newer))
+            return None if newer.isEmpty() else _entries(revisions, newer)
+
+        self.entries.extend(new_entries, label)
         self._store_statistics()
 
     def compact(self) -> None:
@@ -88,4 +91,4 @@ class KeywordIndex:
 
     @staticmethod
     def _version(commits: list[Commit]) -> str:
-        return f"index.{commits[-1].number if commits else 0}"
+        return f"index.{commits[-1].token}" if commits else "index.empty"

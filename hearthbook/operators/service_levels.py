@@ -76,12 +76,13 @@ def _whole(name: str) -> Column:
 
 
 def latency_baselines(spans: DataFrame) -> DataFrame:
-    """The latency and error baseline of each assistant over all its history.
+    """The latency and error baseline of each assistant over all its history."""
+    return baselines_of_tally(tally(spans.where(F.col("agent_name").isNotNull()), "agent_name"))
 
-    Errors are counted on all spans but divided by requests, so the rate can pass 100.
-    """
-    named = spans.where(F.col("agent_name").isNotNull())
-    return service_levels(tally(named, "agent_name"), ["agent_name"]).select(
+
+def baselines_of_tally(tallies: DataFrame) -> DataFrame:
+    """``latency_baselines`` from a tally. Errors of all spans are divided by requests, so the rate can pass 100."""
+    return service_levels(tallies, ["agent_name"]).select(
         "agent_name",
         F.col("requests").alias("total_requests"),
         *(_whole(f"p{percent}_ms").alias(f"latency_p{percent}_ms") for percent in PERCENTS),

@@ -39,7 +39,7 @@ def _load(store: Store, lines: DataFrame, target: TableSpec, as_of: datetime, ro
 
     table, quarantine = store.table(target), store.table(catalog.INTAKE_QUARANTINE)
     for commit in journal.commits():
-        receipt, label = Location(store.spark, f"{commit.folder}/_DELIVERED"), f"intake.{target.name}.{commit.number}"
+        receipt, label = Location(store.spark, f"{commit.folder}/_DELIVERED"), f"intake.{target.name}.{commit.token}"
         if not receipt.exists():
             entries = journal.read([commit]).withColumn("target_table", F.lit(target.name))
             accepted = entries.where("accepted")

@@ -10,7 +10,7 @@ from hearthbook.functions.times import time_literal
 from hearthbook.operators import alerts, costs, service_levels, telemetry
 from hearthbook.operators.alerts import AlertLimits
 from hearthbook.operators.monitor import Monitor, monitoring_views
-from hearthbook.operators.scaling import stack
+from hearthbook.operators.scaling import side_by_side, stack
 from hearthbook.operators.telemetry import SpanLayout, may_have_error
 from hearthbook.plans.inputs import check_schemas, read_metering, read_requests, read_spans
 from hearthbook.sources.scratch import materialize
@@ -122,12 +122,11 @@ def alert_backfill(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Replay the three alerts on their schedules over all history, against the baseline of ``as_of``."""
-    measures = ("event_ts", "agent_name", "is_request", *telemetry.MEASURE_FIELDS)
-    requests = materialize(read_requests(spark, data_dir, agent, layout).select(*measures))
+    slots = materialize(alerts.half_hour_tally(read_requests(spark, data_dir, agent, layout)))
     metering = read_metering(spark, data_dir, warehouse)
-    baseline = service_levels.baseline(requests, costs.cost_baseline(metering, as_of), agent, as_of).first()
+    baseline = side_by_side([service_levels.baselines_of_tally(slots), costs.cost_baseline(metering, as_of)]).first()
 
-    hours = service_levels.service_levels(alerts.sliding_hour_tally(requests), ["window_end"])
+    hours = service_levels.service_levels(alerts.sliding_hours(slots), ["window_end"])
     evaluations = [
         alerts.evaluate(hours, [limits.latency_test(baseline.latency_p95_ms), limits.error_test()]),
         alerts.evaluate(alerts.credits_at_midnights(metering), [limits.cost_test(baseline.avg_daily_credits)]),

@@ -9,6 +9,7 @@ Writers look for one another just before they place the marker, but they take no
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import takewhile
 
@@ -20,13 +21,14 @@ from hearthbook.sources.filesystem import Location
 from hearthbook.sources.literals import as_struct, empty_table
 from hearthbook.sources.scratch import scratch_folder
 
+_APPEND_ATTEMPTS = 5
 _MARKER = "_COMMITTED"
 _LABEL = r"[\w.-]*"
 _COMMIT_FOLDER = re.compile(rf"/(commit=(\d+)-(snapshot|append)-[0-9a-f]+-({_LABEL}))/{_MARKER}$")
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job wrote to the table in a way that would have hidden one of the two writes."""
+    """Another job wrote to the table first, so this write did not count."""
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,11 @@ class Commit:
     is_snapshot: bool
     label: str
 
+    @property
+    def token(self) -> str:
+        """A name for this write, fit for labels, that a table made anew will not use again."""
+        return "-".join(self.folder.rpartition("commit=")[2].split("-")[:2])
+
 
 def _commits_in(spark: SparkSession, folder: str) -> list[Commit]:
     markers = Location(spark, f"{folder}/commit=*/{_MARKER}").matches()
@@ -114,7 +121,16 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add ``rows`` by column name, creating the table if need be, and return them as read back."""
-        return self._write(rows, "append", label, self.commits())
+        return self.extend(lambda _: rows, label)
+
+    def extend(self, addition: Callable[[list[Commit]], DataFrame | None], label: str = "") -> DataFrame:
+        """``append`` for rows, if any, that depend on the live commits. A rival write makes it start over."""
+        for _ in range(_APPEND_ATTEMPTS):
+            commits = self.commits()
+            rows = addition(_from_last_snapshot(commits))
+            with suppress(ConcurrentWriteError):
+                return self.read([]) if rows is None else self._write(rows, "append", label, commits)
+        raise ConcurrentWriteError(f"{self.folder} kept changing during the write; run the job again")
 
     def compact(self) -> None:
         """Fold the live commits into one snapshot, so that readers open fewer files."""
@@ -132,16 +148,10 @@ class StoredTable:
         declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
         rows.select(*declared).write.partitionBy(*self.spec.partition_by).parquet(folder)
 
-        commit = Commit(number, folder, kind == "snapshot", label)
-        written, now = self.read([commit]), self.commits()
-        rivals = set(now) - set(before)
-        if any(commit.is_snapshot or rival.is_snapshot for rival in rivals):
+        if set(self.commits()) - set(before):
             raise ConcurrentWriteError(f"{self.folder} changed during the write; run the job again")
-        if rivals:
-            # Readers remember how far they got by number, so an overtaken append queues up again.
-            return self._write(written, kind, label, now)
         Location(self.spark, f"{folder}/{_MARKER}").touch()
-        return written
+        return self.read([Commit(number, folder, kind == "snapshot", label)])
 
 
 class Store:

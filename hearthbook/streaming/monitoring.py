@@ -95,7 +95,7 @@ def alert_stream(
     evaluations = store.table(catalog.ALERT_EVALUATIONS)
 
     def evaluate(batch: DataFrame, label: str) -> None:
-        added = alerts.sliding_hour_tally(telemetry.typed_requests(batch, agent, layout=layout))
+        added = alerts.sliding_hours(alerts.half_hour_tally(telemetry.typed_requests(batch, agent, layout=layout)))
         tallies = accumulate(store.table(catalog.SLIDING_HOUR_TALLIES), added, ["window_end"], label)
         evaluations.append(alerts.evaluate(service_levels.service_levels(tallies, ["window_end"]), tests), label)
 

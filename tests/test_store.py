@@ -81,13 +81,16 @@ def test_a_rewrite_does_not_hide_an_append_made_after_its_read(spark, store):
     assert rows_of(table.read()) == [(1, "a")]
 
 
-def test_an_overtaken_append_commits_after_its_rival(spark, store):
-    table, rival = store.table(PLAIN), store.table(PLAIN)
-    rival.append(words(spark, (1, "a")), "rival")
-    with mock.patch.object(table, "commits", side_effect=[[], rival.commits(), rival.commits()]):
-        table.append(words(spark, (2, "b")), "overtaken")
-    assert [(commit.number, commit.label) for commit in table.commits()] == [(1, "rival"), (2, "overtaken")]
-    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+def test_an_overtaken_append_is_worked_out_again(spark, store):
+    table = store.table(PLAIN)
+
+    def next_row_while_a_rival_appends(commits):
+        store.table(PLAIN).append(words(spark, (1, "rival")), "rival")
+        return words(spark, (len(commits) + 1, "overtaken"))
+
+    table.extend(next_row_while_a_rival_appends)
+    assert rows_of(table.read()) == [(1, "rival"), (2, "overtaken")]
+    assert [commit.number for commit in table.commits()] == [1, 2]
 
 
 def test_only_unseen_keys_are_appended(spark, store):
