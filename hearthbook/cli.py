@@ -39,10 +39,12 @@ def utc_time(text: str) -> datetime:
 
 
 def minutes(text: str) -> timedelta:
+    """A duration given in minutes."""
     return timedelta(minutes=float(text))
 
 
 def number(text: str) -> Decimal:
+    """An exact number."""
     try:
         return Decimal(text)
     except ArithmeticError as error:
@@ -103,6 +105,7 @@ def _value(options: argparse.Namespace, name: str, default: Any) -> Any:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="hearthbook", description="Home-lending analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in COMMANDS.items():
@@ -125,6 +128,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")

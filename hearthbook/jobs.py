@@ -20,6 +20,7 @@ from hearthbook.plans import (
     release,
     reporting,
     search,
+    single_rules,
     telemetry,
 )
 from hearthbook.streaming import lending as lending_streams
@@ -33,6 +34,7 @@ JOB_MODULES = (
     reporting,
     governance,
     quality,
+    single_rules,
     flagging,
     release,
     telemetry,

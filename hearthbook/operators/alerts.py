@@ -38,13 +38,16 @@ class AlertLimits:
     cost_factor: Decimal = Decimal(2)
 
     def latency_test(self, baseline_p95_ms: int | None) -> Column:
+        """The evaluation of a window's ``p95_ms``."""
         return _test(LATENCY_ALERT, F.col("p95_ms"), _times(self.latency_factor, baseline_p95_ms))
 
     def error_test(self) -> Column:
+        """The evaluation of a window's ``failures``; nothing is observed with too few ``requests``."""
         rate = percentage(F.col("failures"), F.col("requests"))
         return _test(ERROR_ALERT, F.when(F.col("requests") >= self.min_requests, rate), self.error_rate_pct)
 
     def cost_test(self, baseline_credits: Decimal | None) -> Column:
+        """The evaluation of a window's ``credits``."""
         return _test(COST_ALERT, F.col("credits"), _times(self.cost_factor, baseline_credits))
 
 
@@ -69,6 +72,7 @@ def evaluate(windows: DataFrame, tests: Sequence[Column]) -> DataFrame:
 
 
 def fired(evaluations: DataFrame) -> DataFrame:
+    """The evaluations that fire, as alerts."""
     return evaluations.where("fires").drop("fires")
 
 

@@ -18,10 +18,12 @@ def is_open() -> Column:
 
 
 def with_ltv(loans: DataFrame) -> DataFrame:
+    """Add ``ltv_ratio``."""
     return loans.withColumn("ltv_ratio", ltv_ratio())
 
 
 def with_dti(applicants: DataFrame) -> DataFrame:
+    """Add ``dti_ratio``."""
     return applicants.withColumn("dti_ratio", dti_ratio())
 
 

@@ -48,6 +48,7 @@ class TablePolicy:
     visible_rows: Callable[[], Column] | None = None
 
     def restrict(self, table: DataFrame) -> DataFrame:
+        """The visible rows, masked."""
         visible = table.where(self.visible_rows()) if self.visible_rows else table
         masked = {name: mask(F.col(name)).cast(table.schema[name].dataType) for name, mask in self.masks.items()}
         return visible.withColumns(masked)

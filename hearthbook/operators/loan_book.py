@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from hearthbook.operators.incremental import append_unseen
 from hearthbook.operators.scaling import shared_keys
 from hearthbook.sources import catalog
 from hearthbook.sources.scratch import materialize
-from hearthbook.sources.store import Commit, Store
+from hearthbook.sources.store import Commit, ConcurrentWriteError, Store
 
 
 class LoanBook:
@@ -32,9 +33,10 @@ class LoanBook:
         self._opening_loans = opening_loans
 
     def open(self) -> None:
-        """Store the opening loans, unless the store has loans already."""
-        if not self.loans.exists():
-            self.settle()
+        """Store the opening loans, unless the store has loans already or another job gets there first."""
+        if self._opening_loans is not None and not self.loans.exists():
+            with suppress(ConcurrentWriteError):
+                self.settle()
 
     def read(self) -> DataFrame:
         """The loans with their current status."""

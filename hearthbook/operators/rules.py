@@ -58,6 +58,7 @@ class Rule:
         return MEASURES[self.rule_name]
 
     def applies(self) -> Column:
+        """Whether an application is in the rule's scope."""
         scope = {"employment_type": self.employment_type, "loan_purpose": self.loan_purpose}
         return all_of(F.col(name) == value for name, value in scope.items() if value is not None)
 

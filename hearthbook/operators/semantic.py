@@ -117,9 +117,11 @@ class Model:
         return meanings
 
     def field(self, term: str) -> Field:
+        """The dimension or fact with this name or synonym."""
         return self._resolve(term, Field)
 
     def metric(self, term: str) -> Metric:
+        """The metric with this name or synonym."""
         return self._resolve(term, Metric)
 
     def _resolve(self, term: str, kind: type):

@@ -140,10 +140,12 @@ def in_last_hour(spans: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def agent_error() -> Column:
+    """Whether the assistant itself reported an error."""
     return F.col("status_desc").eqNullSafe(ERROR)
 
 
 def tool_error() -> Column:
+    """Whether a custom tool reported an error."""
     return F.col("tool_status").eqNullSafe(ERROR)
 
 
@@ -153,6 +155,7 @@ def any_error() -> Column:
 
 
 def is_tool_call() -> Column:
+    """Whether a span is the call of a tool."""
     return F.col("span_name").startswith(TOOL_SPAN_PREFIX)
 
 

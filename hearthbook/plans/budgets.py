@@ -25,6 +25,11 @@ def budget_attribution(spark: SparkSession, data_dir: str, *, policy: BudgetPoli
     return budgets.monthly_attribution(*_metering_and_tags(spark, data_dir), policy)
 
 
+def budget_thresholds(spark: SparkSession, data_dir: str, *, policy: BudgetPolicy = BudgetPolicy()) -> DataFrame:
+    """Show each budget's monthly spend and when it reached its two thresholds, without recording any action."""
+    return _monthly_state(spark, data_dir, policy).drop("notified_spend", "revoked_spend")
+
+
 def budget_enforcement(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, policy: BudgetPolicy = BudgetPolicy()
 ) -> DataFrame:

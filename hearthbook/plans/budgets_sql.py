@@ -8,7 +8,7 @@ OWNED_ROWS = """(
     JOIN (SELECT DISTINCT resource_name, tag_value AS budget FROM resource_tags WHERE tag_name = 'AGENT_COST_CENTER')
         ON resource_name = warehouse_name AND budget IS NOT NULL)"""
 
-MONTHLY_STATE = f"""
+BUDGET_THRESHOLDS = f"""
     SELECT budget, month_start, sum(credits)::DECIMAL(28,6) AS credits_spent,
         min(start_time) FILTER (spend >= 50) AS notified_at, min(start_time) FILTER (spend >= 100) AS revoked_at
     FROM {OWNED_ROWS} GROUP BY ALL"""
@@ -25,7 +25,7 @@ BUDGET_ENFORCEMENT = f"""
 
 BUDGET_ACCESS_STATE = f"""
     WITH months AS (
-        SELECT *, month_start::TIMESTAMP AS opens, month_start + INTERVAL 1 MONTH AS closes FROM ({MONTHLY_STATE}))
+        SELECT *, month_start::TIMESTAMP AS opens, month_start + INTERVAL 1 MONTH AS closes FROM ({BUDGET_THRESHOLDS}))
     SELECT budget, opens AS valid_from, coalesce(revoked_at, closes) AS valid_to, 'granted' AS access_state
     FROM months WHERE revoked_at IS DISTINCT FROM opens
     UNION ALL

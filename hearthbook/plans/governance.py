@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthbook.domain import DEFAULT_AS_OF, PRIVILEGED_ROLES, USER_ROLE
 from hearthbook.operators.compliance import breach_view
 from hearthbook.operators.governance import govern
 from hearthbook.operators.reporting import risk_report
-from hearthbook.plans.inputs import read_table
+from hearthbook.operators.scaling import stack
+from hearthbook.plans.inputs import LENDING_TABLES, read_table
 
 
 def _governed(
@@ -44,6 +46,22 @@ def governed_loan_applications(
     return loans
 
 
+def governed_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    role: str | None = USER_ROLE,
+    privileged_roles: Sequence[str] = PRIVILEGED_ROLES,
+) -> DataFrame:
+    """Publish the three lending tables as ``governed_<name>`` views, and count the rows the role sees in each."""
+    counts = []
+    for name in LENDING_TABLES:
+        visible, view = _governed(spark, data_dir, name, role, privileged_roles), f"governed_{name}"
+        visible.createOrReplaceTempView(view)
+        counts.append(visible.agg(F.lit(view).alias("view_name"), F.count("*").alias("visible_rows")))
+    return stack(counts)
+
+
 def governed_compliance_breaches(
     spark: SparkSession,
     data_dir: str,
@@ -65,5 +83,4 @@ def governed_risk_report(
     privileged_roles: Sequence[str] = PRIVILEGED_ROLES,
 ) -> DataFrame:
     """Run the portfolio risk report on governed tables: visible loans and banded credit scores."""
-    names = ("loan_applications", "applicant_profiles", "exception_logs")
-    return risk_report(*(_governed(spark, data_dir, name, role, privileged_roles) for name in names))
+    return risk_report(*(_governed(spark, data_dir, name, role, privileged_roles) for name in LENDING_TABLES))

@@ -15,8 +15,13 @@ GOVERNED_APPLICANT_PROFILES = """
 
 GOVERNED_LOAN_APPLICATIONS = f"SELECT * FROM loan_applications WHERE {VISIBLE}"
 
-_GOVERNED_TABLES = f"({GOVERNED_LOAN_APPLICATIONS})", f"({GOVERNED_APPLICANT_PROFILES})"
+GOVERNED_TABLES = f"""
+    SELECT 'governed_loan_applications' AS view_name, count(*) AS visible_rows FROM ({GOVERNED_LOAN_APPLICATIONS})
+    UNION ALL SELECT 'governed_applicant_profiles', count(*) FROM applicant_profiles
+    UNION ALL SELECT 'governed_exception_logs', count(*) FROM exception_logs"""
 
-GOVERNED_COMPLIANCE_BREACHES = breach_view(pairs(*_GOVERNED_TABLES))
+_AS_SEEN = f"({GOVERNED_LOAN_APPLICATIONS})", f"({GOVERNED_APPLICANT_PROFILES})"
 
-GOVERNED_RISK_REPORT = risk_report(*_GOVERNED_TABLES, "exception_logs")
+GOVERNED_COMPLIANCE_BREACHES = breach_view(pairs(*_AS_SEEN))
+
+GOVERNED_RISK_REPORT = risk_report(*_AS_SEEN, "exception_logs")

@@ -17,6 +17,8 @@ from hearthbook.sources.literals import as_struct
 from hearthbook.sources.schemas import INPUT_SCHEMAS
 from hearthbook.sources.store import Store
 
+LENDING_TABLES = ("loan_applications", "applicant_profiles", "exception_logs")
+
 _STORED_INPUTS = {
     spec.name: spec for spec in (catalog.APPLICANT_PROFILES, catalog.LOAN_APPLICATIONS, catalog.EXCEPTION_LOGS)
 }

@@ -1,4 +1,4 @@
-"""Loading exported JSON lines into the lending tables."""
+"""Loading exported JSON lines and Parquet extracts into the lending tables."""
 
 from datetime import datetime
 
@@ -10,6 +10,7 @@ from hearthbook.operators.flagging import as_audit_history
 from hearthbook.operators.governance import require_write_access
 from hearthbook.operators.incremental import append_unseen
 from hearthbook.operators.intake import conform_lines, conform_table, declaration
+from hearthbook.operators.loan_book import LoanBook
 from hearthbook.operators.scaling import spread
 from hearthbook.plans.inputs import read_table
 from hearthbook.sources import catalog
@@ -98,3 +99,27 @@ def table_conform(
 ) -> DataFrame:
     """Hold every row of an existing lending table against its declaration, as loading would. Writes nothing."""
     return conform_table(read_table(spark, data_dir, table), declaration(table, as_of))
+
+
+def table_snapshot(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, role: str | None = ADMIN_ROLE
+) -> DataFrame:
+    """Create or replace the store's applicant profiles from a full Parquet extract, and return them."""
+    require_write_access(role)
+    profiles = Store(spark, store_dir).table(catalog.APPLICANT_PROFILES)
+    return profiles.replace(read_table(spark, data_dir, "applicant_profiles"))
+
+
+def table_append(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    role: str | None = ADMIN_ROLE,
+    delivery: str = "",
+) -> DataFrame:
+    """Append a Parquet delivery of loans to the stored book, and return the book. A named one is taken once."""
+    require_write_access(role)
+    book = LoanBook(Store(spark, store_dir))
+    book.add(read_table(spark, data_dir, "loan_applications"), delivery and f"delivery.{delivery}")
+    return book.read()

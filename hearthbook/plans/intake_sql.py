@@ -85,3 +85,7 @@ LOAD_EXCEPTION_LOGS = _loaded(
     flag_reason=_text("flag_reason", 2000),
     logged_at=_unless_absent("logged_at", _LOGGED_AT, AS_OF),
 )
+
+TABLE_SNAPSHOT = "SELECT * FROM applicant_profiles"
+
+TABLE_APPEND = "SELECT * FROM loan_applications"

@@ -77,6 +77,11 @@ def dti_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return applicants.select("applicant_id", "annual_income", "monthly_debt_obligations", "dti_ratio")
 
 
+def loan_applicant_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every application with all that is known of its applicant. Loans without a profile drop out."""
+    return applications.with_applicants(*loans_and_applicants(spark, data_dir))
+
+
 def application_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every application with both ratios and the amounts they come from."""
     fields = (

@@ -53,6 +53,11 @@ LTV_RATIO = f"SELECT *, {LTV} AS ltv_ratio FROM loan_applications"
 
 DTI_RATIO = f"SELECT applicant_id, annual_income, monthly_debt_obligations, {DTI} AS dti_ratio FROM applicant_profiles"
 
+LOAN_APPLICANT_JOIN = f"""
+    SELECT applicant_id, application_id, loan_amount, property_value, loan_purpose, status, ltv_ratio, full_name,
+        annual_income, credit_score, employment_type, monthly_debt_obligations, dti_ratio
+    FROM {PAIRS}"""
+
 APPLICATION_RATIOS = f"""
     SELECT application_id, applicant_id, loan_purpose, status, employment_type, loan_amount, property_value,
         annual_income, monthly_debt_obligations, ltv_ratio, dti_ratio

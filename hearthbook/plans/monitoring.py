@@ -48,6 +48,14 @@ def health_check(
     return Monitor(Store(spark, store_dir)).log_health(levels)
 
 
+def health_check_windows(
+    spark: SparkSession, data_dir: str, *, agent: str = AGENT, layout: SpanLayout = SpanLayout()
+) -> DataFrame:
+    """Measure the health of every clock hour that had requests, without touching the health log."""
+    tallies = service_levels.hourly_tally(read_requests(spark, data_dir, agent, layout))
+    return service_levels.as_health_checks(service_levels.service_levels(tallies, ["window_end"]))
+
+
 def health_check_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -111,7 +119,7 @@ def alert_cost_spike(
     return monitor.sent(alerts.COST_ALERT, as_of)
 
 
-def alert_backfill(
+def alert_windows(
     spark: SparkSession,
     data_dir: str,
     *,
@@ -121,7 +129,7 @@ def alert_backfill(
     limits: AlertLimits = AlertLimits(),
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
-    """Replay the three alerts on their schedules over all history, against the baseline of ``as_of``."""
+    """Evaluate the three alerts for every scheduled window, firing or not, against the baseline of ``as_of``."""
     slots = materialize(alerts.half_hour_tally(read_requests(spark, data_dir, agent, layout)))
     metering = read_metering(spark, data_dir, warehouse)
     baseline = side_by_side([service_levels.baselines_of_tally(slots), costs.cost_baseline(metering, as_of)]).first()
@@ -131,7 +139,23 @@ def alert_backfill(
         alerts.evaluate(hours, [limits.latency_test(baseline.latency_p95_ms), limits.error_test()]),
         alerts.evaluate(alerts.credits_at_midnights(metering), [limits.cost_test(baseline.avg_daily_credits)]),
     ]
-    return alerts.fired(stack(evaluations))
+    return stack(evaluations)
+
+
+def alert_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    agent: str = AGENT,
+    warehouse: str = WAREHOUSE,
+    as_of: datetime = DEFAULT_AS_OF,
+    limits: AlertLimits = AlertLimits(),
+    layout: SpanLayout = SpanLayout(),
+) -> DataFrame:
+    """Replay the three alerts on their schedules over all history, to show when each would have fired."""
+    return alerts.fired(
+        alert_windows(spark, data_dir, agent=agent, warehouse=warehouse, as_of=as_of, limits=limits, layout=layout)
+    )
 
 
 def ops_monitoring_run(

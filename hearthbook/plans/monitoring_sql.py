@@ -29,48 +29,48 @@ HEALTH_CHECK_BACKFILL = f"""
     hours AS (SELECT unnest(generate_series(min(check_ts), max(check_ts), INTERVAL 1 HOUR)) AS check_ts FROM requests)
     SELECT check_ts, {_HEALTH_MEASURES} FROM hours LEFT JOIN requests USING (check_ts) GROUP BY check_ts"""
 
+HEALTH_CHECK_WINDOWS = f"SELECT * FROM ({HEALTH_CHECK_BACKFILL}) WHERE requests_last_hour > 0"
+
 _WINDOWED_REQUESTS = f"""(
     SELECT *, time_bucket(INTERVAL 30 MINUTE, event_ts) + unnest([INTERVAL 30 MINUTE, INTERVAL 1 HOUR]) AS fired_at
     FROM {REQUESTS})"""
 
-LATENCY_FIRINGS = f"""
-    SELECT * FROM (
+ALERT_WINDOWS = f"""
+    SELECT *, coalesce(observed > threshold, false) AS fires FROM (
         SELECT 'ALERT_LATENCY_DEGRADATION' AS alert_name, fired_at, {percentile(0.95)}::DOUBLE AS observed,
             (SELECT 2 * round({percentile(0.95)}) FROM {REQUESTS})::DOUBLE AS threshold
-        FROM {_WINDOWED_REQUESTS} GROUP BY fired_at)
-    WHERE observed > threshold"""
-
-ERROR_FIRINGS = f"""
-    SELECT 'ALERT_ERROR_SPIKE' AS alert_name, fired_at,
-        {rounded_quotient(f"100 * count(*) FILTER {FAILED}", "count(*)", 2, "DOUBLE")} AS observed,
-        10::DOUBLE AS threshold
-    FROM {_WINDOWED_REQUESTS} GROUP BY fired_at HAVING count(*) >= 3 AND observed > 10"""
+        FROM {_WINDOWED_REQUESTS} GROUP BY fired_at
+        UNION ALL
+        SELECT 'ALERT_ERROR_SPIKE', fired_at,
+            if(count(*) >= 3, {rounded_quotient(f"100 * count(*) FILTER {FAILED}", "count(*)", 2, "DOUBLE")}, NULL), 10
+        FROM {_WINDOWED_REQUESTS} GROUP BY fired_at
+        UNION ALL
+        SELECT 'ALERT_COST_SPIKE', (start_time::DATE + 1)::TIMESTAMP AS fired_at, sum(credits_used)::DOUBLE,
+            (2 * {_COST_BASELINE})::DOUBLE
+        FROM {METERING} GROUP BY fired_at)"""
 
-_COST_FIRINGS = f"""
-    SELECT * FROM (
-        SELECT 'ALERT_COST_SPIKE' AS alert_name, (start_time::DATE + 1)::TIMESTAMP AS fired_at,
-            sum(credits_used)::DOUBLE AS observed, (2 * {_COST_BASELINE})::DOUBLE AS threshold
-        FROM {METERING} GROUP BY fired_at)
-    WHERE observed > threshold"""
+ALERT_BACKFILL = f"SELECT * EXCLUDE (fires) FROM ({ALERT_WINDOWS}) WHERE fires"
 
 
-def _alert(firings: str, subject: str, message: str) -> str:
+def _alert(name: str, subject: str, message: str) -> str:
     return f"""
     SELECT *, '{subject}' AS subject, printf('{message}', observed::VARCHAR, threshold::VARCHAR) AS message
-    FROM ({firings}) WHERE fired_at = {AS_OF}"""
+    FROM ({ALERT_BACKFILL}) WHERE alert_name = '{name}' AND fired_at = {AS_OF}"""
 
 
 ALERT_LATENCY = _alert(
-    LATENCY_FIRINGS, "Assistant is slow", "The last hour''s p95 latency is %s ms; the limit is %s ms."
+    "ALERT_LATENCY_DEGRADATION", "Assistant is slow", "The last hour''s p95 latency is %s ms; the limit is %s ms."
 )
 
 ALERT_ERROR_SPIKE = _alert(
-    ERROR_FIRINGS, "Assistant requests are failing", "%s%% of the last hour''s requests failed; the limit is %s%%."
+    "ALERT_ERROR_SPIKE",
+    "Assistant requests are failing",
+    "%s%% of the last hour''s requests failed; the limit is %s%%.",
 )
 
-ALERT_COST_SPIKE = _alert(_COST_FIRINGS, "Assistant spending is high", "The last day used %s credits; the limit is %s.")
-
-ALERT_BACKFILL = f"{LATENCY_FIRINGS} UNION ALL {ERROR_FIRINGS} UNION ALL {_COST_FIRINGS}"
+ALERT_COST_SPIKE = _alert(
+    "ALERT_COST_SPIKE", "Assistant spending is high", "The last day used %s credits; the limit is %s."
+)
 
 OPS_MONITORING_RUN = " UNION ALL ".join(
     f"SELECT '{name}' AS output_name, count(*) AS row_count FROM ({statement})"

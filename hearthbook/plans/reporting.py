@@ -19,6 +19,11 @@ def application_exception_counts(spark: SparkSession, data_dir: str) -> DataFram
     return reporting.with_exception_count(loans, read_table(spark, data_dir, "exception_logs"))
 
 
+def segment_credit_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the mean credit score per employment type that the risk report quotes."""
+    return reporting.segment_credit_scores(read_table(spark, data_dir, "applicant_profiles"))
+
+
 def exposure_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the gap between the book's total and the risk report by the data faults that cause it."""
     return reporting.exposure_bridge(*loans_and_applicants(spark, data_dir))

@@ -33,6 +33,10 @@ APPLICATION_EXCEPTION_COUNTS = """
             AS exception_count
     FROM loan_applications AS loan"""
 
+SEGMENT_CREDIT_SCORE = """
+    SELECT employment_type, sum(credit_score)::DOUBLE / count(*) AS avg_credit_score
+    FROM applicant_profiles GROUP BY ALL"""
+
 EXPOSURE_RECONCILIATION = f"""
     SELECT loan_purpose,
         sum(loan_amount)::DECIMAL(24,2) AS book_exposure,

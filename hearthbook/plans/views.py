@@ -12,7 +12,7 @@ from hearthbook.operators.governance import govern, is_privileged
 from hearthbook.operators.monitor import monitoring_views
 from hearthbook.operators.reporting import risk_report
 from hearthbook.operators.telemetry import ALL_FIELDS, SpanLayout
-from hearthbook.plans.inputs import has_files, read_metering, read_spans, read_table
+from hearthbook.plans.inputs import LENDING_TABLES, has_files, read_metering, read_spans, read_table
 
 
 def publish_views(
@@ -26,8 +26,7 @@ def publish_views(
 
     Where there is telemetry, a privileged role gets the monitoring views too; they quote unmasked text.
     """
-    names = ("loan_applications", "applicant_profiles", "exception_logs")
-    tables = {name: govern(read_table(spark, data_dir, name), name, role, privileged_roles) for name in names}
+    tables = {name: govern(read_table(spark, data_dir, name), name, role, privileged_roles) for name in LENDING_TABLES}
     loans, applicants, logs = tables.values()
     views = {
         **tables,

@@ -1,7 +1,7 @@
 """DuckDB SQL for what the monitoring streams hold once they have caught up."""
 
-from hearthbook.plans.budgets_sql import MONTHLY_STATE
-from hearthbook.plans.monitoring_sql import ERROR_FIRINGS, HEALTH_CHECK_BACKFILL, LATENCY_FIRINGS
+from hearthbook.plans.budgets_sql import BUDGET_THRESHOLDS
+from hearthbook.plans.monitoring_sql import ALERT_BACKFILL, HEALTH_CHECK_WINDOWS
 from hearthbook.plans.shared_sql import ALL_SPANS
 
 TELEMETRY_INGEST_STREAM = f"""
@@ -12,8 +12,8 @@ TELEMETRY_INGEST_STREAM = f"""
         ) AS broken_spans
     FROM {ALL_SPANS} GROUP BY ALL"""
 
-HEALTH_CHECK_STREAM = f"SELECT * FROM ({HEALTH_CHECK_BACKFILL}) WHERE requests_last_hour > 0"
+HEALTH_CHECK_STREAM = HEALTH_CHECK_WINDOWS
 
-ALERT_STREAM = f"{LATENCY_FIRINGS} UNION ALL {ERROR_FIRINGS}"
+ALERT_STREAM = f"SELECT * FROM ({ALERT_BACKFILL}) WHERE alert_name <> 'ALERT_COST_SPIKE'"
 
-BUDGET_ENFORCEMENT_STREAM = MONTHLY_STATE
+BUDGET_ENFORCEMENT_STREAM = BUDGET_THRESHOLDS

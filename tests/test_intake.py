@@ -8,12 +8,12 @@ import pytest
 
 from hearthbook.operators.intake import conform_lines, conform_table, declaration
 from hearthbook.plans.inputs import read_table
-from hearthbook.plans.intake import load_loan_applications
+from hearthbook.plans.intake import load_loan_applications, table_append, table_snapshot
 from hearthbook.sources import catalog
 from hearthbook.sources.files import read_json_lines
 from hearthbook.sources.literals import literal_table
-from tests.builders import AS_OF, loan
-from tests.support import restarted_until_done, rows_of, settings, stopping_before_every_commit
+from tests.builders import AS_OF, applicant, loan
+from tests.support import restarted_until_done, rows_of, settings, stopping_before_every_commit, write_tables
 
 
 def conformed(spark, table, payloads):
@@ -114,6 +114,15 @@ def test_a_stopped_or_repeated_load_takes_each_line_once(spark, store, tmp_path)
     assert rows_of(quarantine, "file_name", "line_id", "payload") == [("monday.jsonl", 3, good[:30])]
 
 
+def test_extracts_replace_the_profiles_and_deliveries_add_to_the_loans(spark, store, tmp_path):
+    for name in ("first", "second", "second"):
+        data_dir = write_tables(tmp_path / name, applicant_profiles=[applicant(name)], loan_applications=[loan(name)])
+        profiles = table_snapshot(spark, data_dir, store_dir=store.folder)
+        loans = table_append(spark, data_dir, store_dir=store.folder, delivery=name)
+    assert set(rows_of(profiles, "applicant_id")) == {("second",)}
+    assert rows_of(loans, "application_id") == [("first",), ("second",)]
+
+
 def test_a_restricted_role_cannot_load(spark, store, tmp_path):
     with pytest.raises(PermissionError):
         load_loan_applications(spark, "", store_dir=store.folder, export_dir=str(tmp_path), role="LENDING_USER")

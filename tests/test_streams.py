@@ -20,7 +20,7 @@ from hearthbook.streaming.lending import auto_flag_stream
 from hearthbook.streaming.lending_sql import AUTO_FLAG_STREAM
 from hearthbook.streaming.monitoring import alert_stream
 from hearthbook.streaming.runner import Schedule, start_stream
-from tests.builders import change, loan, request
+from tests.builders import change, flag_request, loan, request
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_table,
@@ -105,6 +105,23 @@ def test_monitoring_jobs_give_the_same_results_from_the_landed_spans(spark, runs
         assert_same_table(result.result(), run_sql(stated_sql(name), root / "whole"))
 
 
+def test_both_flagging_streams_can_write_to_one_store_at_once(spark, store, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        loan_applications=[loan("asked"), loan("left alone")],
+        application_changes=[change(1, loan("detected", 950_000))],
+        flag_requests=[flag_request(1, "asked")],
+    )
+    names = ("auto_flag_stream", "flag_request_stream")
+    results = side_by_side_runs(lambda name: JOBS[name](spark, data_dir, store_dir=store.folder, settle=False), names)
+    assert [result.result().count() for result in results.values()] == [1, 1]
+    assert dict(rows_of(LoanBook(store).read(), "application_id", "status")) == {
+        "asked": "Exception Review",
+        "detected": "Exception Review",
+        "left alone": "Pending",
+    }
+
+
 def test_a_scan_reports_zero_and_does_not_run_without_new_rows(spark, store, tmp_path):
     data_dir = write_tables(tmp_path / "data", application_changes=[change(1, loan())])
     for _ in range(2):
