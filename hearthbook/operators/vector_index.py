@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.vectors import is_usable, unit_rows
 from hearthbook.operators import clustering
+from hearthbook.operators.batches import distributed_sum
 from hearthbook.operators.documents import DOCUMENT_KEY, LABELS, current_documents, library_version
 from hearthbook.operators.keyword_search import ranked
 from hearthbook.operators.scaling import stack
@@ -27,6 +28,41 @@ from hearthbook.sources.store import Store
 MAX_CELLS = 4096
 
 
+def _effective_dimensions(vectors: DataFrame, grouping: clustering.Grouping | None) -> float:
+    """In how many directions members really scatter around their centres: the participation ratio.
+
+    Embeddings often use far fewer than their length, and then vary that much more along a query.
+    """
+    if grouping is None:
+        return 1.0
+
+    def add(moments: np.ndarray, embeddings: pa.Array) -> None:
+        units = unit_rows(embeddings)
+        moments += units.T @ units
+
+    centres = grouping.centres
+    moments = distributed_sum(vectors, "embedding", (centres.shape[1],) * 2, add)
+    scatter = moments - (centres.T * grouping.sizes) @ centres
+    return max(float(np.trace(scatter) ** 2 / (scatter**2).sum()), 1.0) if scatter.any() else 1.0
+
+
+def _build(revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current documents with their ``cell``, and the cells with the ``deviation`` of their members' scores."""
+    usable = current_documents(revisions).where(is_usable())
+    vectors = materialize(usable.select("doc_filename", *LABELS, "embedding", F.size("embedding").alias("length")))
+    length, count = vectors.groupBy("length").count().orderBy(F.desc("count"), "length").first() or (0, 0)
+    common = vectors.where(F.col("length") == length)
+    grouping = clustering.find_groups(common, min(math.isqrt(count) + 1, MAX_CELLS), max_passes=1)
+    clustered = clustering.with_groups(common, grouping).withColumnRenamed("group_id", "cell")
+    others = vectors.where(F.col("length") != length).withColumn("cell", -F.col("length"))
+
+    # Unit vectors lie at a mean squared distance of one minus its squared length from their mean.
+    variance = F.aggregate("centre", F.lit(1.0), lambda rest, value: rest - value * value)
+    deviation = F.sqrt(F.greatest(variance, F.lit(0.0)) / _effective_dimensions(common, grouping))
+    cells = clustering.centres_table(revisions.sparkSession, grouping).withColumn("deviation", deviation)
+    return stack([clustered, others]), cells
+
+
 class VectorIndex:
     """The index of one state of the library. It is built on first use and reused until the library changes.
 
@@ -38,23 +74,12 @@ class VectorIndex:
         version = library_version(revisions)
         members, cells = store.table(catalog.VECTOR_INDEX), store.table(catalog.VECTOR_INDEX_CELLS)
         if cells.read_labelled(version) is None:
-            placed, grouping = self._place(revisions)
+            placed, described = _build(revisions)
             members.replace(placed.repartitionByRange("cell", "doc_filename").sortWithinPartitions("cell"), version)
-            cells.replace(clustering.centres_table(store.spark, grouping), version)
+            cells.replace(described, version)
         self.members = members.read_labelled(version)
         self._cells = cells.read_labelled(version).toArrow()
 
-    @staticmethod
-    def _place(revisions: DataFrame) -> tuple[DataFrame, clustering.Grouping | None]:
-        usable = current_documents(revisions).where(is_usable())
-        vectors = materialize(usable.select("doc_filename", *LABELS, "embedding", F.size("embedding").alias("length")))
-        length, count = vectors.groupBy("length").count().orderBy(F.desc("count"), "length").first() or (0, 0)
-        common = vectors.where(F.col("length") == length)
-        grouping = clustering.find_groups(common, min(math.isqrt(count) + 1, MAX_CELLS), max_passes=1)
-        clustered = clustering.with_groups(common, grouping).withColumnRenamed("group_id", "cell")
-        others = vectors.where(F.col("length") != length).withColumn("cell", -F.col("length"))
-        return stack([clustered, others]), grouping
-
     def search(self, queries: DataFrame, k: int, thoroughness: float = 1.0) -> DataFrame:
         """Each query's ``k`` best documents in the cells it visits. More ``thoroughness`` visits more."""
         asking = queries.where(is_usable()).select("query_id", "embedding")
@@ -74,8 +99,7 @@ class VectorIndex:
         centres = np.array(self._cells["centre"].to_pylist(), ndmin=2)
         length = centres.shape[1]
         # The best of n members lies about sqrt(2 ln n) standard deviations above their mean score.
-        deviations = np.sqrt((1 - (centres**2).sum(axis=1)).clip(0) / max(length, 1))
-        reach = thoroughness * deviations * np.sqrt(2 * np.log(sizes + 1))
+        reach = thoroughness * self._cells["deviation"].to_numpy() * np.sqrt(2 * np.log(sizes + 1))
 
         def cells_for(vector: np.ndarray, bar: float | None) -> np.ndarray:
             if len(vector) != length:

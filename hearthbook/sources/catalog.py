@@ -109,7 +109,7 @@ KEYWORD_INDEX = TableSpec(
 )
 KEYWORD_STATISTICS = TableSpec("keyword_index_statistics", "document_count bigint, total_length bigint")
 CENTRE_COLUMNS = "group_id int, size bigint, centre array<double>"
-VECTOR_INDEX_CELLS = TableSpec("vector_index_cells", CENTRE_COLUMNS)
+VECTOR_INDEX_CELLS = TableSpec("vector_index_cells", f"{CENTRE_COLUMNS}, deviation double")
 VECTOR_INDEX = TableSpec(
     "vector_index", "cell int, doc_filename string, doc_title string, doc_category string, embedding array<float>"
 )

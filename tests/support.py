@@ -35,12 +35,14 @@ def table(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
 
 
 def deliver(data_dir: Path | str, name: str, rows: Sequence[Mapping] | pa.Table) -> None:
-    """Add one more file to an input table."""
+    """Add one more file to an input table. It stays hidden from streams until it is complete."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     if not isinstance(rows, pa.Table):
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(as_struct(INPUT_SCHEMAS[name])))
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
+    file_name = f"part-{len(list(folder.iterdir())):05d}.parquet"
+    pq.write_table(rows, folder / f"_{file_name}")
+    (folder / f"_{file_name}").rename(folder / file_name)
 
 
 def write_tables(data_dir: Path | str, **tables: Sequence[Mapping]) -> str:

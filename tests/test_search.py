@@ -107,7 +107,7 @@ def test_approximate_search_on_the_sample_reuses_its_index(spark, store):
     assert len(store.table(catalog.VECTOR_INDEX).commits()) == 1
 
 
-@pytest.mark.parametrize("rank", [3, 32])
+@pytest.mark.parametrize("rank", [3, 6, 32])
 def test_approximate_search_keeps_its_recall_without_clusters(spark, store, rank):
     random = np.random.default_rng(4)
     vectors = (random.normal(size=(3100, rank)) @ np.linalg.qr(random.normal(size=(32, 32)))[0][:rank]).tolist()
