@@ -1,8 +1,11 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthbook.jobs import JOBS
+from hearthbook.operators.compliance import breach_exposure
+from hearthbook.sources.demo_data import generate_applicants, generate_applications
 from tests.support import final_plan, sample_dir, settings, without_broadcasts
 
 
@@ -33,6 +36,20 @@ def test_running_spend_scans_the_metering_once(spark):
     assert plan_of(spark, "budget_access_state").count("warehouse_metering.parquet") == 1
 
 
+def test_many_different_profiles_under_one_id_are_split_at_run_time(spark):
+    hot_id = F.when(F.pmod(F.hash("applicant_id"), F.lit(3)) == 0, "APL-0001").otherwise(F.col("applicant_id"))
+    applicants = generate_applicants(spark, 60_000).withColumn("applicant_id", hot_id)
+    as_for_large_tables = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16kb",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16kb",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with without_broadcasts(spark), settings(spark, as_for_large_tables):
+        assert "skew=true" in final_plan(breach_exposure(generate_applications(spark, 20_000, 60_000), applicants))
+
+
 @pytest.mark.parametrize(
     "name", ["policy_assessment", "semantic_query", "dq_report", "alert_backfill", "policy_search_hybrid"]
 )
