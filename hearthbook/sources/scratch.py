@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
@@ -31,18 +32,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, made: list[Location] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    if made is not None:
+        made.append(Location(spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet and read them back.
 
     The result survives the loss of executors. Unlike a checkpoint it also has a measured size, which
     join planning relies on, and later steps read only the columns they need.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(Location(spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, _made_in_scope.get())
 
 
 @contextmanager
@@ -61,6 +66,27 @@ def temporary_steps() -> Iterator[None]:
             folder.remove()
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, then remove the steps that it materialized on the way."""
+    outer_scope = _made_in_scope.get()
+    with temporary_steps():
+        return _written(build(), outer_scope)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in the block as soon as that query ends.
+
+    A chain of materialized steps then needs the disk of its largest step rather than of all of them.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several writes in a row. Their lineage stays, so lost blocks are recomputed."""
