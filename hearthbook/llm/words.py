@@ -51,6 +51,11 @@ def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return hashes
 
 
+def lower_cased(texts: list[bytes]) -> list[bytes]:
+    """The texts with the letters of all scripts in lower case; ``Words`` itself sees to A to Z."""
+    return [text if text.isascii() else text.decode(errors="replace").lower().encode() for text in texts]
+
+
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` values from each position on; zeros follow the last value."""
     combined = hashes.copy()
