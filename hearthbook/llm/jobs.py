@@ -1,11 +1,40 @@
-"""Each corpus operator applied to the whole tables of a data folder, with its production settings."""
+"""Each corpus operator applied to the whole tables of a data folder, with its production settings.
 
-from pyspark.sql import DataFrame, SparkSession
+The jobs that learn leave one fold of the documents out of their training, and mark it ``held_out``,
+so that every run also measures how well it did.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm.near_duplicates import group_near_duplicates
+from hearthbook.llm.decontamination import WindowMatch, find_contamination
+from hearthbook.llm.language_id import identify_languages, train_language_model
+from hearthbook.llm.licenses import scan_licenses
+from hearthbook.llm.main_text import extract_main_text
+from hearthbook.llm.mixing import Mixture, mix_report
+from hearthbook.llm.near_duplicates import JaccardJoin, group_near_duplicates
+from hearthbook.llm.quality_neighbours import score_quality, train_quality_model
+from hearthbook.llm.quality_rules import RiskControl, apply_quality_rules
 from hearthbook.llm.repeated_passages import find_repeated_passages
 from hearthbook.llm.tables import read_table
+from hearthbook.llm.toxicity import score_toxicity, train_toxicity_model
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """The language of every document, learned from the ``lang`` of four documents in five."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = train_language_model(docs.where(~held_out), vocabulary_path)
+    identified = identify_languages(docs.select("doc_id", "text"), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 50) -> DataFrame:
@@ -20,6 +49,59 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 50) -
     )
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the furniture around it."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Each document's group of exact and near copies, and its number of links."""
-    return group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), join)
+
+
+def source_mix(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture()) -> DataFrame:
+    """How many words of each document a mix of the sources takes."""
+    return mix_report(read_table(spark, data_dir, "documents"), mixture).drop("shards")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """The chance that each document is toxic, learned from the labels of three documents in four."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(2, 4)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _verdicts(score_toxicity(docs, model), held_out, threshold)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return scan_licenses(docs).drop("text")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str, match: WindowMatch = WindowMatch()) -> DataFrame:
+    """How much benchmark text each document holds, and a digest of the items that it comes from."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), match)
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """The chance that each document is good, by the vote of labelled ones from two documents in three."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(1, 3)
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _verdicts(score_quality(docs, model), held_out, threshold)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str, control: RiskControl = RiskControl()) -> DataFrame:
+    """Whether each document passes the base rules and the calibrated ones, with the counts behind that."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    broken = F.array_join("broken_rules", ",").alias("broken_rules")
+    return apply_quality_rules(docs, labels, control=control).select("doc_id", *counts, "base_failed", "kept", broken)
