@@ -118,6 +118,10 @@ class _BlockParser(HTMLParser):
                 self.end_block()
             self._close(tag)
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![ ... >`` as browsers do, where the base class raises on any keyword that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         inside = self._open[-1]
         if inside.tag == "title":

@@ -112,6 +112,16 @@ def _steps_to(page: Page, target: Element) -> dict[Element, int]:
     return steps
 
 
+def _core(blocks: list[TextBlock]) -> Element:
+    """The container that holds most of a path's text. One that holds a single block only stands in for a paragraph."""
+    chars = Counter()
+    for block in blocks:
+        chars[block.element.parent] += len(block.text)
+    element = max(blocks, key=lambda block: (chars[block.element.parent], len(block.text))).element
+    is_paragraph = element.tag == "div" and sum(block.element is element for block in blocks) == 1
+    return element.parent if is_paragraph else _container(element)
+
+
 def _article(page: Page, core: Element, headline: TextBlock | None) -> dict[Element, int]:
     """The elements of the article, each with the number of containers that set it apart from the core.
 
@@ -150,10 +160,7 @@ def main_blocks(page: Page) -> list[TextBlock]:
         return [headline] if headline else []
 
     best = max(fused, key=fused.get)
-    chars = Counter()
-    for block in paths[best]:
-        chars[block.element.parent] += len(block.text)
-    core = _container(max(paths[best], key=lambda block: (chars[block.element.parent], len(block.text))).element)
+    core = _core(paths[best])
     article = _article(page, core, headline)
     # A named container that repeats holds parts of one text; a bare one may hold anything.
     is_template = core.tag == "section" or bool(core.attributes.get("class"))
