@@ -1,21 +1,26 @@
 """Labels and identifiers derived from a row."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
 from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _combined(join: Callable[[Column, Column], Column], conditions: list[Column]) -> Column:
+    """A balanced tree, which stays shallow however many conditions there are."""
+    half = len(conditions) // 2
+    return join(_combined(join, conditions[:half]), _combined(join, conditions[half:])) if half else conditions[0]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false for none."""
-    return reduce(or_, conditions, F.lit(False))
+    return _combined(or_, [F.lit(False), *conditions])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true for none."""
-    return reduce(and_, conditions, F.lit(True))
+    return _combined(and_, [F.lit(True), *conditions])
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

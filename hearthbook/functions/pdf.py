@@ -5,8 +5,11 @@ scans or embedded fonts, pass a full extractor to the ingest job instead.
 """
 
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from html.entities import html5
 
 _OBJECT = re.compile(rb"(\d+)\s+\d+\s+obj\b(.*?)(?:\bendobj|(>>)\s*stream\r?\n)", re.S)
 _REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R\b")
@@ -34,19 +37,54 @@ def _objects(pdf: bytes) -> Objects:
 
 
 def _references(dictionary: bytes, key: bytes) -> list[int]:
-    values = re.findall(rb"/%s\s*(\[[^\]]*\]|\d+\s+\d+\s+R)" % key, dictionary)
+    values = re.findall(rb"/%s(?=[\s\[])\s*(\[[^\]]*\]|\d+\s+\d+\s+R)" % re.escape(key), dictionary)
     return [int(number) for value in values for number in _REFERENCE.findall(value)]
 
 
-def _page_contents(objects: Objects, root: int) -> Iterator[bytes]:
-    pending, visited = _references(objects[root][0], b"Pages"), set()
+def _expanded(objects: Objects, dictionary: bytes, *keys: bytes) -> bytes:
+    """A dictionary followed by those that it refers to under each of the keys in turn."""
+    for key in keys:
+        dictionary = b" ".join([dictionary, *(objects[number][0] for number in _references(dictionary, key))])
+    return dictionary
+
+
+def _resources(objects: Objects, number: int, inherited: bytes) -> bytes:
+    return _expanded(objects, objects[number][0], b"Resources", b"Font", b"XObject") + inherited
+
+
+def _pages(objects: Objects, root: int) -> Iterator[tuple[bytes, bytes]]:
+    """The content and the resources of each page."""
+    pending, visited = [(node, b"") for node in _references(objects[root][0], b"Pages")], set()
     while pending:
-        node = pending.pop()
+        node, inherited = pending.pop()
         if node in visited:
             raise ValueError("the page tree is not a tree")
         visited.add(node)
-        pending += reversed(_references(objects[node][0], b"Kids"))
-        yield b"\n".join(_stream(objects, part) for part in _references(objects[node][0], b"Contents"))
+        resources = _resources(objects, node, inherited)
+        pending += [(kid, resources) for kid in reversed(_references(objects[node][0], b"Kids"))]
+        yield b"\n".join(_stream(objects, part) for part in _references(objects[node][0], b"Contents")), resources
+
+
+def _glyph(name: str) -> str:
+    """The character that a glyph's name stands for, as far as HTML and Unicode know that name."""
+    if len(name) == 1 or name in ("ff", "fi", "fl", "ffi", "ffl"):
+        return name
+    if re.fullmatch("uni[0-9A-CE-F][0-9A-F]{3}", name):
+        return chr(int(name[3:], 16))
+    for unicode_name in (name, f"digit {name}", f"{name} sign"):
+        with suppress(KeyError):
+            return unicodedata.lookup(unicode_name)
+    return html5.get(f"{name.replace('dieresis', 'uml')};", "\N{REPLACEMENT CHARACTER}")
+
+
+def _encoding(font: bytes) -> dict[int, str]:
+    """The character of each byte in a font."""
+    base = bytes(range(256)).decode("mac_roman" if b"/MacRomanEncoding" in font else "cp1252", errors="replace")
+    characters = dict(enumerate(base))
+    for differences in re.findall(rb"/Differences\s*\[([^\]]*)", font):
+        for code, names in re.findall(r"(\d+)((?:\s*/[^\s/]+)+)", differences.decode("latin-1")):
+            characters.update(enumerate(map(_glyph, names.replace("/", " ").split()), int(code)))
+    return characters
 
 
 def _stream(objects: Objects, number: int) -> bytes:
@@ -71,8 +109,9 @@ def _literal_string(content: bytes, start: int) -> tuple[bytes, int]:
     raise ValueError("a string is not closed")
 
 
-def _shown_text(content: bytes) -> Iterator[bytes]:
-    operands, in_array, position = [], False, 0
+def _shown_text(objects: Objects, content: bytes, resources: bytes, encoding: dict[int, str]) -> Iterator[str]:
+    """The text of a page or a form. A form that draws itself ends in a ``RecursionError``."""
+    operands, in_array, position, name, encodings = [], False, 0, b"", {}
     while found := _TOKEN.search(content, position):
         token, position = found[0], found.end()
         if token == b"(":
@@ -83,13 +122,24 @@ def _shown_text(content: bytes) -> Iterator[bytes]:
             operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
         elif token in (b"[", b"]"):
             in_array = token == b"["
+        elif token.startswith(b"/"):
+            name = token[1:]
+        elif token == b"Tf":
+            if name not in encodings:
+                font = next((objects[number][0] for number in _references(resources, name)), b"")
+                encodings[name] = _encoding(_expanded(objects, font, b"Encoding"))
+            encoding = encodings[name]
+        elif token == b"Do":
+            drawn = _references(resources, name)[0]
+            if re.search(rb"/Subtype\s*/Form\b", objects[drawn][0]):
+                yield from _shown_text(objects, _stream(objects, drawn), _resources(objects, drawn, resources), encoding)
         elif in_array and token.startswith(b"-") and float(token) < -_WORD_GAP:
             operands.append(b" ")
         elif token[:1].isalpha() or token in _SHOW_OPERATORS:
             if token in _MOVE_OPERATORS:
-                yield b" "
+                yield " "
             if token in _SHOW_OPERATORS:
-                yield from operands
+                yield b"".join(operands).decode("latin-1").translate(encoding)
             operands = []
 
 
@@ -99,8 +149,7 @@ def pdf_text(pdf: bytes) -> str:
         raise ValueError("not a complete PDF")
     objects = _objects(pdf)
     dictionaries = b" ".join([*(dictionary for dictionary, _ in objects.values()), pdf[pdf.rindex(b"endobj") :]])
-    if re.search(rb"/(Encrypt|Type0|Differences)\b", dictionaries):
-        raise ValueError("encryption and custom font encodings are not supported")
-    pages = _page_contents(objects, _references(pdf, b"Root")[-1])
-    shown = b" ".join(b"".join(_shown_text(page)) for page in pages)
-    return shown.decode("mac_roman" if b"/MacRomanEncoding" in dictionaries else "cp1252", errors="replace")
+    if re.search(rb"/(Encrypt|Type0)\b", dictionaries):
+        raise ValueError("encryption and composite fonts are not supported")
+    pages, encoding = _pages(objects, _references(pdf, b"Root")[-1]), _encoding(b"")
+    return " ".join("".join(_shown_text(objects, content, resources, encoding)) for content, resources in pages)

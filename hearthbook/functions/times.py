@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = timedelta(minutes=1)
@@ -37,6 +37,13 @@ def period_end(time: str, length: timedelta) -> Column:
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(mins=end)
 
 
-def within_last(time: str, length: timedelta, as_of: datetime) -> Column:
-    """Whether ``time`` lies in ``[as_of - length, as_of)``, in a form that reaches the file scan."""
-    return (F.col(time) >= time_literal(as_of - length)) & (F.col(time) < time_literal(as_of))
+def recent_rows(rows: DataFrame, time: str, day: str, length: timedelta, as_of: datetime) -> DataFrame:
+    """The rows whose ``time`` lies in ``[as_of - length, as_of)``.
+
+    Parquet skips nothing for a filter on a time without a zone. If the table is laid out by a ``day``
+    column that holds the date of ``time``, only those days are read.
+    """
+    start, end = time_literal(as_of - length), time_literal(as_of)
+    if day in rows.columns:
+        rows = rows.where(F.col(day).between(start.cast("date"), end.cast("date")))
+    return rows.where((F.col(time) >= start) & (F.col(time) < end))

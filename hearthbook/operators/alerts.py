@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.ratios import percentage
-from hearthbook.functions.times import DAY, HALF_HOUR, period_end, time_literal, within_last
+from hearthbook.functions.times import DAY, HALF_HOUR, period_end, recent_rows, time_literal
 from hearthbook.operators.service_levels import tally
 from hearthbook.operators.telemetry import agent_error, in_last_hour, tool_error
 
@@ -109,7 +109,7 @@ def last_hour_failures(requests: DataFrame, as_of: datetime) -> DataFrame:
 
 def last_day_credits(metering: DataFrame, as_of: datetime) -> DataFrame:
     """The ``credits`` of the day before ``as_of``, its ``window_end``."""
-    recent = metering.where(within_last("start_time", DAY, as_of))
+    recent = recent_rows(metering, "start_time", "start_date", DAY, as_of)
     return recent.agg(time_literal(as_of).alias("window_end"), F.sum("credits_used").alias("credits"))
 
 

@@ -39,7 +39,7 @@ def with_distinct_applicants(loans: DataFrame, applicants: DataFrame) -> DataFra
     """``with_applicants`` for summaries: profiles with equal figures join once and are counted in ``copies``."""
     figures = ("applicant_id", "employment_type", "annual_income", "credit_score", "monthly_debt_obligations")
     profiles = applicants.groupBy(*figures).agg(F.count("*").alias("copies"))
-    return lookup_join(with_ltv(loans), with_dti(profiles), "applicant_id")
+    return lookup_join(with_ltv(loans), with_dti(profiles), "applicant_id", lookup_repeats=True)
 
 
 def above_ltv(loans: DataFrame, applicants: DataFrame, limit: Decimal | int) -> DataFrame:
@@ -72,12 +72,17 @@ def inserts(changes: DataFrame) -> DataFrame:
     return insert_deliveries(changes).distinct()
 
 
+def _usable(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("application_id").isNotNull() & F.col("change_type").isin("INSERT", "UPDATE", "DELETE"))
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """Each application's latest insert, update or delete."""
+    return latest_per_key(_usable(changes), "application_id", "changed_at", "change_id")
+
+
 def merge_changes(loans: DataFrame, changes: DataFrame) -> DataFrame:
     """The book after the changes: the last change to an id replaces or deletes all of its rows."""
-    usable = changes.where(
-        F.col("application_id").isNotNull() & F.col("change_type").isin("INSERT", "UPDATE", "DELETE")
-    )
-    untouched = lookup_join(loans, usable.select("application_id").distinct(), "application_id", "left_anti")
-    last_changes = latest_per_key(usable, "application_id", "changed_at", "change_id")
-    written = last_changes.where(F.col("change_type") != "DELETE")
+    untouched = lookup_join(loans, _usable(changes).select("application_id").distinct(), "application_id", "left_anti")
+    written = last_changes(changes).where(F.col("change_type") != "DELETE")
     return untouched.select(*LOAN_COLUMNS).unionByName(written.select(*LOAN_COLUMNS))

@@ -4,19 +4,16 @@ The model is a table of counts per category and term, so the vocabulary never ha
 process. A null term counts the category's documents.
 """
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.ratios import quotient
 from hearthbook.functions.text import TOKEN
 from hearthbook.operators.keyword_search import with_term_counts
 from hearthbook.operators.scaling import lookup_join, spread
-from hearthbook.sources.literals import collect_at_most
+from hearthbook.sources.scratch import materialize
 
 SMOOTHING = 0.1
-MAX_CATEGORIES = 500
 HELD_OUT_ONE_IN = 5
 # Log-probabilities are summed as integers, so equal texts score the same in any order.
 _UNITS_PER_NAT = 1_000_000
@@ -27,7 +24,7 @@ def examples(documents: DataFrame) -> DataFrame:
     held_out = F.pmod(F.xxhash64(F.lower("doc_content")), F.lit(HELD_OUT_ONE_IN)) == 0
     worded = documents.where(F.col("doc_content").rlike(TOKEN)).select("doc_filename", "doc_category", "doc_content")
     counted = with_term_counts(spread(worded).withColumn("held_out", held_out), "doc_content")
-    return counted.drop("doc_content", "doc_length").fillna(1, ["term_count"])
+    return counted.drop("doc_content").fillna(1, ["term_count"])
 
 
 def train(counted: DataFrame) -> DataFrame:
@@ -37,39 +34,32 @@ def train(counted: DataFrame) -> DataFrame:
     return per_term.agg(F.sum("term_count").alias("occurrences"))
 
 
-def predict(model: DataFrame, counted: DataFrame) -> DataFrame:
-    """Each example's most probable category and that probability. Its own label plays no part."""
+def _weights(model: DataFrame) -> DataFrame:
+    """What each term adds to a category beyond an unseen one. The empty term holds the prior and the cost of any token."""
     is_term, occurrences = F.col("term").isNotNull(), F.col("occurrences")
-    totals = model.groupBy("category").agg(
-        F.sum(F.when(~is_term, occurrences)).alias("documents"), F.sum(F.when(is_term, occurrences)).alias("tokens")
+    vocabulary = model.agg(F.count_distinct("term")).first()[0]
+    seen = model.where(is_term).select("category", "term", F.log1p(occurrences / SMOOTHING).alias("weight"), F.lit(0.0))
+    base = model.groupBy("category").agg(
+        F.lit("").alias("term"),
+        F.log(F.sum(F.when(~is_term, occurrences))).alias("weight"),
+        F.log(SMOOTHING / (F.sum(F.when(is_term, occurrences)) + SMOOTHING * vocabulary)).alias("per_token"),
     )
-    categories = sorted(collect_at_most(totals, MAX_CATEGORIES, "document categories"))
-    if not categories:
-        unknown = F.lit(None).cast("string").alias("predicted_category"), F.lit(None).cast("double").alias("confidence")
-        return counted.where(~is_term).select("doc_filename", "doc_category", *unknown)
+    return base.union(seen).withColumns({name: (F.col(name) * _UNITS_PER_NAT).cast("bigint") for name in base.columns[2:]})
 
-    vocabulary = model.agg(F.count_distinct("term")).first()[0]
-    weights, scores = [], []
-    for place, (category, documents, tokens) in enumerate(categories):
-        seen = F.sum(F.when(F.col("category") == category, occurrences).otherwise(0))
-        likelihood = F.log((seen + SMOOTHING) / (tokens + SMOOTHING * vocabulary))
-        weights.append((likelihood * _UNITS_PER_NAT).cast("bigint").alias(f"weight_{place}"))
-        evidence = F.coalesce(F.sum(F.col("term_count") * F.col(f"weight_{place}")), F.lit(0))
-        scores.append(evidence / _UNITS_PER_NAT + math.log(documents))
 
-    scored = (
-        lookup_join(counted.where(is_term), model.groupBy("term").agg(*weights), "term", "left")
-        .groupBy("doc_filename", "doc_category")
-        .agg(F.array(*scores).alias("scores"))
-        .withColumn("best", F.array_max("scores"))
+def predict(model: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each example's most probable category, of any number, and that probability. Its own label plays no part."""
+    terms = counted.repartition("doc_filename").fillna("", ["term"])
+    evidence = F.col("term_count") * F.col("weight") + F.col("doc_length") * F.col("per_token")
+    scores = (
+        lookup_join(terms, materialize(_weights(model)), "term", "left")
+        .groupBy("doc_filename", "doc_category", "category")
+        .agg((F.sum(evidence) / _UNITS_PER_NAT).alias("score"))
+        .withColumn("behind", F.max("score").over(Window.partitionBy("doc_filename")) - F.col("score"))
     )
-    names = F.lit([row.category for row in categories])
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best")))
-    return scored.select(
-        "doc_filename",
-        "doc_category",
-        F.element_at(names, F.array_position("scores", F.col("best")).cast("int")).alias("predicted_category"),
-        (1 / odds).alias("confidence"),
+    return scores.groupBy("doc_filename", "doc_category").agg(
+        F.min(F.when(F.col("behind") == 0, F.col("category"))).alias("predicted_category"),
+        F.round(1 / F.sum(F.exp(-F.col("behind"))), 12).alias("confidence"),
     )
 
 

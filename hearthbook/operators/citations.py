@@ -5,15 +5,14 @@ The library is searched once per rule, employment type and loan purpose, never p
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthbook.functions.labels import any_of, names_where
+from hearthbook.functions.labels import all_of, any_of, names_where
+from hearthbook.functions.limit_wording import ANY, MEASURE_WORDS
 from hearthbook.functions.text import sentences, tokens
-from hearthbook.operators import keyword_search
 from hearthbook.operators.applications import with_distinct_applicants
 from hearthbook.operators.compliance import SEGMENT
-from hearthbook.operators.rule_extraction import MEASURE_WORDS
 from hearthbook.operators.rules import MEASURES, Rule, breach
 from hearthbook.operators.scaling import lookup_join
 
@@ -60,14 +59,17 @@ def _per_rule(texts: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(F.col("rule_name") == name, text) for name, text in texts.items()))
 
 
-def quote_passages(topics: DataFrame, passages: DataFrame) -> DataFrame:
+def passage_queries(topics: DataFrame) -> DataFrame:
+    """The topics' queries with the name of their measure, for a search of passages."""
+    subject = _per_rule({name: f"{name} {measure.title}" for name, measure in MEASURES.items()})
+    return topics.withColumn("query_text", F.concat_ws(" ", subject, "query_text"))
+
+
+def related_passages(queries: DataFrame, best_hits: DataFrame) -> DataFrame:
     """Per segment, one ``<rule name>_source`` column: the best passage's document and aptest sentence.
 
     Only a sentence that names the rule's measure is quoted.
     """
-    subject = _per_rule({name: f"{name} {measure.title}" for name, measure in MEASURES.items()})
-    queries = topics.withColumn("query_text", F.concat_ws(" ", subject, "query_text"))
-    hits = keyword_search.search_passages(passages, queries, k=1).drop("doc_category")
     measure = _per_rule({name: rf"(?i)\b({words})\b" for name, words in MEASURE_WORDS.items()})
 
     def aptness(sentence: Column) -> Column:
@@ -77,14 +79,25 @@ def quote_passages(topics: DataFrame, passages: DataFrame) -> DataFrame:
     quote = F.array_max(F.transform(sentences("chunk_text"), aptness))["quote"]
     source = F.struct("doc_filename", F.coalesce("doc_title", "doc_filename").alias("title"), quote.alias("quote"))
     return (
-        queries.join(hits, "query_id")
+        queries.join(best_hits.drop("doc_category"), "query_id")
         .withColumn("source", source)
         .groupBy(*SEGMENT)
         .agg(*(F.max(F.when(F.col("rule_name") == name, F.col("source"))).alias(f"{name}_source") for name in MEASURES))
     )
 
 
-def _finding(rule: Rule) -> Column:
+def statements_of(rules: Sequence[Rule], limits: DataFrame) -> dict[Rule, Row | None]:
+    """For each rule, the newest of the written limits that sets its very figure for all of its scope."""
+
+    def states(rule: Rule) -> Column:
+        covers = all_of(F.col(name).isin(ANY, getattr(rule, name) or ANY) for name in SEGMENT)
+        return (F.col("rule_name") == rule.rule_name) & (F.col("limit_value") == rule.limit) & covers
+
+    statement = F.struct("revision_id", "doc_filename", F.coalesce("doc_title", "doc_filename").alias("title"), "quote")
+    return dict(zip(rules, limits.agg(*(F.max(F.when(states(rule), statement)) for rule in rules)).first()))
+
+
+def _finding(rule: Rule, statement: Row | None) -> Column:
     """One or two sentences on an application's standing under a rule; null where it does not apply."""
     source, title = F.col(f"{rule.rule_name}_source"), rule.measure.title
     broken, kept = ("is below", "meets") if rule.measure.is_minimum else ("exceeds", "is within")
@@ -96,16 +109,22 @@ def _finding(rule: Rule) -> Column:
         rule.threshold().cast("string"),
     )
     standing = F.coalesce(comparison, F.lit(f"The {title} cannot be worked out"))
-    cited = F.concat_ws(", ", F.lit(rule.doc_category), source["title"])
-    quoted = F.when(rule.is_exceeded(), F.concat(F.lit('The policy says: "'), source["quote"], F.lit('"')))
-    return F.when(rule.applies(), F.concat_ws(" ", F.concat(standing, F.lit(" ["), cited, F.lit("].")), quoted))
+    related = F.concat(F.lit("Related text in "), source["title"], F.lit(': "'), source["quote"], F.lit('"'))
+    quoted = F.lit(f'The policy says: "{statement.quote}"') if statement else related
+    cited = F.lit(f"[{rule.doc_category}, {statement.title if statement else 'standing limit'}].")
+    return F.when(rule.applies(), F.concat_ws(" ", standing, cited, F.when(rule.is_exceeded(), quoted)))
 
 
-def write_assessments(applications: DataFrame, sources: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def write_assessments(applications: DataFrame, related: DataFrame, statements: Mapping[Rule, Row | None]) -> DataFrame:
     """For each application a recommendation, the rules it fails, its citations and the text.
 
     The text is composed from the figures and quoted policy alone, so it states nothing else.
+    ``cited_documents`` set the limits that were applied; ``related_documents`` only treat their measures.
     """
+    rules = list(statements)
+
+    def distinct(documents: list[Column]) -> Column:
+        return F.array_except(F.array(*documents).cast("array<string>"), F.array(F.lit(None)))
 
     def is_tested(rule_name: str) -> Column:
         named = (rule for rule in rules if rule.rule_name == rule_name)
@@ -129,9 +148,9 @@ def write_assessments(applications: DataFrame, sources: DataFrame, rules: Sequen
         F.concat(F.lit("("), "loan_purpose", F.lit(", "), "employment_type", F.lit(").")),
     )
     closing = F.concat(F.lit("Recommendation: "), "recommendation", F.lit("."))
-    cited = F.array_except(F.array(*(F.col(f"{name}_source.doc_filename") for name in names)), F.array(F.lit(None)))
+    cited = [F.when(rule.applies(), statement.doc_filename) for rule, statement in statements.items() if statement]
     return (
-        lookup_join(applications, sources, SEGMENT, "left")
+        lookup_join(applications, related, SEGMENT, "left")
         .withColumn("failed_rules", failed)
         .withColumn("recommendation", recommendation)
         .select(
@@ -139,7 +158,8 @@ def write_assessments(applications: DataFrame, sources: DataFrame, rules: Sequen
             "applicant_id",
             "recommendation",
             "failed_rules",
-            cited.alias("cited_documents"),
-            F.concat_ws(" ", opening, *map(_finding, rules), closing).alias("narrative"),
+            distinct(cited).alias("cited_documents"),
+            distinct([F.col(f"{name}_source.doc_filename") for name in names]).alias("related_documents"),
+            F.concat_ws(" ", opening, *map(_finding, rules, statements.values()), closing).alias("narrative"),
         )
     )

@@ -17,10 +17,9 @@ from hearthbook.operators.batches import derive_columns, distributed_sum
 from hearthbook.sources.catalog import CENTRE_COLUMNS
 from hearthbook.sources.literals import literal_table
 
-SAMPLE_PER_GROUP = 64
-MAX_SAMPLE = 32_768
+# The starting sample has about this size, within the least and the most vectors per group.
+SAMPLE_SIZE, SAMPLE_PER_GROUP = 32_768, (2, 64)
 SETTLED_SHARE = 0.99
-MAX_PASSES = 100
 _SAMPLE_PASSES = 10
 _ROWS_AT_ONCE = 1024
 
@@ -47,8 +46,8 @@ def _means(sums: np.ndarray, sizes: np.ndarray, previous: np.ndarray) -> np.ndar
 
 def _starting_centres(vectors: DataFrame, groups: int) -> np.ndarray | None:
     """k-means++ (Arthur and Vassilvitskii, 2007) on one vector from each of a fixed number of hash buckets."""
-    digest = F.xxhash64("embedding")
-    buckets = vectors.groupBy(F.pmod(digest, F.lit(min(groups * SAMPLE_PER_GROUP, MAX_SAMPLE))).alias("bucket"))
+    digest, size = F.xxhash64("embedding"), groups * int(np.clip(SAMPLE_SIZE // groups, *SAMPLE_PER_GROUP))
+    buckets = vectors.groupBy(F.pmod(digest, F.lit(size)).alias("bucket"))
     drawn = buckets.agg(F.min_by("embedding", digest).alias("embedding")).toArrow().sort_by("bucket")
     if not len(drawn):
         return None
@@ -82,18 +81,17 @@ def _lloyd_pass(vectors: DataFrame, anchors: np.ndarray, earlier_anchors: np.nda
     return Grouping(anchors, _means(sums, sizes, anchors), sizes.astype(np.int64)), stayed.sum() / sizes.sum()
 
 
-def find_groups(vectors: DataFrame, groups: int, max_passes: int = MAX_PASSES) -> Grouping | None:
+def find_groups(vectors: DataFrame, groups: int, settled_share: float = SETTLED_SHARE) -> Grouping | None:
     """Up to ``groups`` groups of usable embeddings of one length; ``None`` if there are no vectors."""
     start = _starting_centres(vectors, groups)
     if start is None:
         return None
     grouping, _ = _lloyd_pass(vectors, start, start)
-    for _ in range(max_passes - 1):
-        successor, settled_share = _lloyd_pass(vectors, grouping.centres, grouping.anchors)
-        if settled_share >= SETTLED_SHARE:
-            break
+    while True:
+        successor, unmoved_share = _lloyd_pass(vectors, grouping.centres, grouping.anchors)
+        if unmoved_share >= settled_share:
+            return grouping
         grouping = successor
-    return grouping
 
 
 def with_groups(vectors: DataFrame, grouping: Grouping | None) -> DataFrame:

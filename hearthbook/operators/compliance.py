@@ -11,7 +11,16 @@ from hearthbook.functions.ratios import RATIO_TYPE, exposure, quotient
 from hearthbook.functions.times import time_literal
 from hearthbook.operators.applications import is_open, with_applicants, with_distinct_applicants
 from hearthbook.operators.flagging import violates_ltv
-from hearthbook.operators.rules import ALL_RULES, RATIO_RULES, Rule, breach_conditions
+from hearthbook.operators.rules import (
+    ALL_RULES,
+    RATIO_RULES,
+    Rule,
+    breach_conditions,
+    is_minimum,
+    observed_figure,
+    threshold_of,
+)
+from hearthbook.operators.scaling import lookup_join
 
 SEGMENT = ("employment_type", "loan_purpose")
 PASS, FAIL, UNKNOWN = "PASS", "FAIL", "UNKNOWN"
@@ -107,6 +116,19 @@ def verdict(rule: Rule) -> Column:
     return F.when(exceeded, FAIL).when(~exceeded, PASS).otherwise(UNKNOWN)
 
 
+def verdict_on(observed: Column, threshold: Column) -> Column:
+    """The outcome of a figure under the row's rule."""
+    exceeded = F.when(is_minimum(), observed < threshold).otherwise(observed > threshold)
+    return F.when(exceeded, FAIL).when(~exceeded, PASS).otherwise(UNKNOWN)
+
+
+def failure_reason() -> Column:
+    """A flag reason for a failed check; null for any other."""
+    side = F.when(F.col("observed") < F.col("threshold"), "below the minimum").otherwise("above the limit")
+    reason = F.concat_ws(" ", F.lit("Rule"), "rule_name", F.lit("failed:"), "observed", F.lit("is"), side, "threshold")
+    return F.when(F.col("verdict") == FAIL, reason)
+
+
 def assess(applications: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
     """One row per application and applicable rule, with its verdict and a proposed flag reason.
 
@@ -118,6 +140,7 @@ def assess(applications: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFr
         F.struct(
             rule.applies().alias("applies"),
             F.lit(rule.rule_name).alias("rule_name"),
+            F.lit(rule.limit).cast(RATIO_TYPE).alias("limit"),
             rule.observed().cast(RATIO_TYPE).alias("observed"),
             rule.threshold().cast(RATIO_TYPE).alias("threshold"),
             verdict(rule).alias("verdict"),
@@ -125,13 +148,20 @@ def assess(applications: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> DataFr
         )
         for rule in rules
     ]
-    side = F.when(F.col("observed") < F.col("threshold"), "below the minimum").otherwise("above the limit")
-    reason = F.concat_ws(
-        " ", F.lit("Rule"), "rule_name", F.lit("failed:"), "observed", F.lit("is"), side, "threshold"
-    )
-    return (
-        applications.select("*", F.inline(F.array(*checks)))
-        .where("applies")
-        .drop("applies")
-        .withColumn("proposed_reason", F.when(F.col("verdict") == FAIL, reason))
-    )
+    checked = applications.select("*", F.inline(F.array(*checks))).where("applies").drop("applies")
+    return checked.withColumn("proposed_reason", failure_reason())
+
+
+def assess_by_table(applications: DataFrame, rules: DataFrame) -> DataFrame:
+    """``assess`` by a table of any size that has the fields of ``Rule`` as columns, joined on the segment."""
+
+    def scope(employment_type: Column, loan_purpose: Column) -> Column:
+        return F.struct(employment_type.cast("string").alias("employment"), loan_purpose.cast("string").alias("purpose"))
+
+    employment, purpose = map(F.col, SEGMENT)
+    covering = [scope(first, second) for first in (employment, F.lit(None)) for second in (purpose, F.lit(None))]
+    scoped = rules.select(scope(employment, purpose).alias("scope"), "rule_name", "limit", "doc_category").distinct()
+    checks = lookup_join(applications.withColumn("scope", F.explode(F.array_distinct(F.array(*covering)))), scoped, "scope")
+    observed, threshold = observed_figure(), threshold_of(F.col("limit"))
+    outcome = {"observed": observed, "threshold": threshold.cast(RATIO_TYPE), "verdict": verdict_on(observed, threshold)}
+    return checks.drop("scope").withColumns(outcome).withColumn("proposed_reason", failure_reason())

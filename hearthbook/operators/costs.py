@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.ratios import mean_half_up
-from hearthbook.functions.times import day_of, within_last
+from hearthbook.functions.times import day_of, recent_rows
 
 CREDITS_TYPE = "decimal(28,6)"
 BASELINE_PERIOD = timedelta(days=30)
@@ -36,7 +36,7 @@ def cost_baseline(metering: DataFrame, as_of: datetime, per_day: bool = False) -
     By established use this is the mean per metering row, which a day's total nearly always exceeds.
     ``per_day`` makes it the mean of day totals, so that the cost alert compares like with like.
     """
-    recent = metering.where(within_last("start_time", BASELINE_PERIOD, as_of))
+    recent = recent_rows(metering, "start_time", "start_date", BASELINE_PERIOD, as_of)
     rows, credits = (daily_credits(recent), "daily_credits") if per_day else (recent, "credits_used")
     return rows.agg(_mean_credits(F.sum(credits), F.count(credits)).cast("decimal(18,6)").alias("avg_daily_credits"))
 

@@ -12,6 +12,7 @@ from hearthbook.functions.pdf import pdf_text
 from hearthbook.functions.text import html_text, single_spaced, utf8_text, words
 from hearthbook.operators.batches import derive_columns
 from hearthbook.operators.scaling import spread
+from hearthbook.sources.files import with_contents
 
 PDF_FILES = "*.pdf"
 LABELS = ("doc_title", "doc_category")
@@ -57,7 +58,7 @@ def with_labels(documents: DataFrame, rules: Sequence[tuple[str, str, str]] = LA
 def plain_texts(files: DataFrame) -> DataFrame:
     """The text of the ``.txt`` and ``.html`` files; null for one that is not UTF-8."""
     is_html, text = path_matches("*.html"), utf8_text(F.col("file_bytes"))
-    return files.where(path_matches("*.txt") | is_html).select(
+    return with_contents(files.where(path_matches("*.txt") | is_html)).select(
         F.col("relative_path").alias("doc_filename"),
         single_spaced(F.when(is_html, html_text(text)).otherwise(text)).alias("doc_content"),
     )
@@ -77,7 +78,7 @@ def extracted_texts(files: DataFrame, extractor: Extractor) -> DataFrame:
     def extract(contents: pa.Array) -> list[pa.Array]:
         return [pa.array([text_or_none(content.as_py()) for content in contents], pa.string())]
 
-    named = spread(files.select(F.col("relative_path").alias("doc_filename"), "file_bytes"))
+    named = with_contents(spread(files)).select(F.col("relative_path").alias("doc_filename"), "file_bytes")
     return derive_columns(named, "file_bytes", "doc_content string", extract)
 
 

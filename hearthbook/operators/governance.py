@@ -10,8 +10,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.domain import OWNER_OCCUPIER, PRIVILEGED_ROLES
-from hearthbook.operators.applications import is_open
+from hearthbook.domain import ADMIN_ROLE, OWNER_OCCUPIER, PRIVILEGED_ROLES
+from hearthbook.operators.applications import is_open, with_applicants
+from hearthbook.operators.scaling import rows_for_keys, stack
 
 MASKED_NAME = "***MASKED***"
 # Credit score bands: lowest score, highest score, value shown.
@@ -86,6 +87,25 @@ def govern(
     return policies[table_name].restrict(table)
 
 
+def _for_both_kinds_of_caller(as_seen_by: Callable[[str | None], DataFrame]) -> DataFrame:
+    return stack([as_seen_by(role).withColumn("privileged", F.lit(is_privileged(role))) for role in (ADMIN_ROLE, None)])
+
+
+def per_caller(table: DataFrame, table_name: str) -> DataFrame:
+    """The table as privileged callers see it and as the others do, told apart by ``privileged``."""
+    return _for_both_kinds_of_caller(lambda role: govern(table, table_name, role))
+
+
+def applications_per_caller(tables: Mapping[str, DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+    """``per_caller`` for loans beside their applicants: all of them, or those whose id is in ``wanted``."""
+
+    def as_seen_by(role: str | None) -> DataFrame:
+        loans, applicants = (govern(tables[name], name, role) for name in ("loan_applications", "applicant_profiles"))
+        return with_applicants(loans if wanted is None else rows_for_keys(loans, wanted, "application_id"), applicants)
+
+    return _for_both_kinds_of_caller(as_seen_by)
+
+
 def require_write_access(role: str | None, privileged_roles: Sequence[str] = PRIVILEGED_ROLES) -> None:
     """Refuse a restricted role. It sees only part of the book and must never write that part back."""
     if not is_privileged(role, privileged_roles):

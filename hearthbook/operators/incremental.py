@@ -13,7 +13,8 @@ from hearthbook.sources.store import Commit, StoredTable
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows whose ``column`` lies in the batch's range of it.
 
-    Ids and times grow as data arrives, so Parquet statistics let this skip most of a long history.
+    Ids and dates grow as data arrives, so Parquet statistics let this skip most of a long history. They
+    do not for a time without a zone.
     """
     bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     low, high = (F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds)

@@ -1,21 +1,47 @@
-"""The stored keyword index of the policy library."""
+"""Stored keyword indexes. Postings lie in folders by term, sorted within, so a search opens few of the files."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.operators.documents import latest_revision_ids
-from hearthbook.operators.keyword_search import Corpus, corpus_statistics, is_header, searched_text, with_term_counts
+from hearthbook.operators.documents import latest_revision_ids, library_version
+from hearthbook.operators.keyword_search import (
+    Corpus,
+    corpus_statistics,
+    is_header,
+    searched_text,
+    term_shard,
+    with_term_counts,
+)
 from hearthbook.operators.scaling import latest_per_key, rows_for_keys, spread
 from hearthbook.sources import catalog
+from hearthbook.sources.filesystem import Location
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Commit, Store
 
 
+def _in_shards(entries: DataFrame) -> DataFrame:
+    """Rebalancing gives each shard few files, and splits one that is too large for a task."""
+    return entries.withColumn("shard", term_shard()).hint("rebalance", "shard")
+
+
+def stored_corpus(store: Store, name: str, version: str, entries: DataFrame, unit: tuple[str, ...]) -> Corpus:
+    """An index of the ``entries``, which are computed only if the store lacks that ``version`` of them."""
+    table = store.table(replace(catalog.KEYWORD_INDEX.of(name), columns=_in_shards(entries).schema))
+    live = table.live_commits()
+    is_current = live and live[0].label.rpartition(".")[0] == version
+    label = live[0].label if is_current else f"{version}.{live[0].number if live else 0}"
+    stored = table.replace(_in_shards(entries), label)
+    statistics = store.table(catalog.KEYWORD_STATISTICS.of(name)).replace(corpus_statistics(stored.where(is_header())), label)
+    return Corpus(stored, *statistics.first(), unit)
+
+
 def _entries(revisions: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The index entries of the ``wanted`` revision ids, sorted so that readers can skip by term."""
+    """The index entries of the ``wanted`` revision ids."""
     chosen = revisions.drop("embedding").join(wanted.select("revision_id"), "revision_id", "left_semi")
     text = F.when(~F.col("is_removed"), searched_text())
-    return with_term_counts(spread(chosen), text).sortWithinPartitions("term")
+    return _in_shards(with_term_counts(spread(chosen), text))
 
 
 def _without_replaced(entries: DataFrame) -> DataFrame:
@@ -58,10 +84,21 @@ class KeywordIndex:
         self.entries.extend(new_entries, label)
         self._store_statistics()
 
+    def catch_up(self, library: DataFrame) -> None:
+        """``refresh`` from all revisions, unless the index has done so since either of the two last changed."""
+        version = library_version(library)
+
+        def receipt() -> Location:
+            return Location(self.entries.spark, f"{self.entries.commits()[-1].folder}/_COVERS.{version}")
+
+        if not (self.entries.exists() and receipt().exists()):
+            self.refresh(library)
+            receipt().write_text()
+
     def compact(self) -> None:
         """Rewrite the index without replaced revisions. No text is read again."""
         if len(self.entries.live_commits()) > 1:
-            self.entries.rewrite(lambda entries: _without_replaced(entries).sortWithinPartitions("term"))
+            self.entries.rewrite(lambda entries: _in_shards(_without_replaced(entries)))
             self._store_statistics()
 
     def postings(self) -> DataFrame:

@@ -22,6 +22,8 @@ HITS_PER_QUERY = 5
 FILTERS = {"category_filter": "doc_category", "title_filter": "doc_title"}
 # Up to this many search terms are pushed into the scan of the postings as a list.
 MAX_PUSHED_TERMS = 2000
+# A stored index keeps its postings in this many folders by term, and its headers in one more.
+TERM_SHARDS = 16
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,17 @@ def is_header() -> Column:
     return F.col("term").isNull()
 
 
+def term_shard() -> Column:
+    """The folder of a stored index that an entry belongs in."""
+    return F.coalesce(F.crc32("term") % TERM_SHARDS, F.lit(TERM_SHARDS)).cast("int").alias("shard")
+
+
+def passes_filters(queries: DataFrame) -> Column:
+    """Whether a document's labels pass those of the filters that the queries have."""
+    present = {wanted: label for wanted, label in FILTERS.items() if wanted in queries.columns}
+    return all_of(F.col(wanted).isNull() | (F.col(wanted) == F.col(label)) for wanted, label in present.items())
+
+
 def with_term_counts(texts: DataFrame, text: Column | str) -> DataFrame:
     """Each row once for every distinct ``term``, with its ``term_count`` and the ``doc_length``.
 
@@ -82,10 +95,11 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", *filters, F.explode(F.array_distinct(tokens("query_text"))).alias("term"))
 
 
-def _is_among(terms: DataFrame) -> Column | None:
+def _is_among(terms: DataFrame, in_shards: bool = False) -> Column | None:
     """A filter for the terms that can be pushed into a scan; ``None`` if there are too many."""
-    listed = terms.select("term").distinct().limit(MAX_PUSHED_TERMS + 1).collect()
-    return F.col("term").isin([row.term for row in listed]) if len(listed) <= MAX_PUSHED_TERMS else None
+    listed = terms.select("term", term_shard()).distinct().limit(MAX_PUSHED_TERMS + 1).collect()
+    tests = (F.col(name).isin(sorted({row[name] for row in listed})) for name in ["term", *["shard"] * in_shards])
+    return all_of(tests) if len(listed) <= MAX_PUSHED_TERMS else None
 
 
 def one_off_corpus(entries: DataFrame, queries: DataFrame, unit: tuple[str, ...] = DOCUMENT_KEY) -> Corpus:
@@ -96,22 +110,32 @@ def one_off_corpus(entries: DataFrame, queries: DataFrame, unit: tuple[str, ...]
     return Corpus(needed, size, total_length, unit, is_narrowed=is_asked_for is not None)
 
 
-def one_off_library(documents: DataFrame, queries: DataFrame) -> Corpus:
+def document_entries(documents: DataFrame, unit: tuple[str, ...] = DOCUMENT_KEY) -> DataFrame:
+    """The index entries of whole documents."""
+    return with_term_counts(spread(documents.select(*unit, "doc_content", *LABELS)), searched_text()).drop("doc_content")
+
+
+def passage_entries(passages: DataFrame) -> DataFrame:
+    """The index entries of passages. A header keeps its passage's text, to be quoted."""
+    entries = with_term_counts(passages.drop("word_count"), "chunk_text")
+    return entries.withColumn("chunk_text", F.when(is_header(), F.col("chunk_text")))
+
+
+def one_off_library(documents: DataFrame, queries: DataFrame, unit: tuple[str, ...] = DOCUMENT_KEY) -> Corpus:
     """``one_off_corpus`` of whole documents."""
-    texts = spread(documents.select("doc_filename", "doc_content", *LABELS))
-    return one_off_corpus(with_term_counts(texts, searched_text()).drop("doc_content"), queries)
+    return one_off_corpus(document_entries(documents, unit), queries, unit)
 
 
 def _postings_of(corpus: Corpus, terms: DataFrame) -> DataFrame:
     postings = corpus.entries.where(~is_header())
     if corpus.is_narrowed:
         return postings
-    is_asked_for = _is_among(terms)
+    is_asked_for = _is_among(terms, "shard" in postings.columns)
     return rows_for_keys(postings, terms, "term") if is_asked_for is None else postings.where(is_asked_for)
 
 
-def search(corpus: Corpus, queries: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` units for each query, by rounded ``score`` and then by the unit's key.
+def search(corpus: Corpus, queries: DataFrame, k: int, is_candidate: Column | None = None) -> DataFrame:
+    """The best ``k`` candidate units for each query, by rounded ``score`` and then by the unit's key.
 
     The postings of the search terms are shuffled once, by unit. Each query's scores then add up in
     place, so the shuffle neither grows with the number of queries nor piles up on a common term.
@@ -125,14 +149,10 @@ def search(corpus: Corpus, queries: DataFrame, k: int) -> DataFrame:
     mean_length = corpus.total_length / corpus.size if corpus.total_length else 1.0
     count = F.col("term_count")
     relevance = F.col("idf") * count * (K1 + 1) / (count + K1 * (1 - B + B * F.col("doc_length") / mean_length))
-    passes_filters = all_of(
-        F.col(wanted).isNull() | (F.col(wanted) == F.col(label))
-        for wanted, label in FILTERS.items()
-        if wanted in queries.columns
-    )
+    candidates = postings if is_candidate is None else postings.where(is_candidate)
     scores = (
-        lookup_join(postings.repartition(*corpus.unit), weighted_terms, "term")
-        .where(passes_filters)
+        lookup_join(candidates.repartition(*corpus.unit), weighted_terms, "term")
+        .where(passes_filters(queries))
         .groupBy("query_id", *corpus.unit, *LABELS)
         .agg(F.round(F.sum(relevance), SCORE_PLACES).alias("score"))
     )
@@ -149,11 +169,3 @@ def with_passage_text(hits: DataFrame, passages: DataFrame) -> DataFrame:
     """Hits on passages with their ``chunk_text``, which is fetched last so that no ranking carries it."""
     quoted = lookup_join(passages.select(*PASSAGE_KEY, "chunk_text"), materialize(hits), PASSAGE_KEY)
     return quoted.select("query_id", "hit_rank", *PASSAGE_KEY, "chunk_text", *LABELS, "score")
-
-
-def search_passages(passages: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``search`` over passages, with the text of each hit."""
-    entries = with_term_counts(passages.drop("word_count"), "chunk_text")
-    text_in_header = entries.withColumn("chunk_text", F.when(is_header(), F.col("chunk_text")))
-    corpus = one_off_corpus(text_in_header, queries, PASSAGE_KEY)
-    return with_passage_text(search(corpus, queries, k), corpus.entries.where(is_header()))

@@ -1,73 +1,44 @@
-"""The declared semantic model of loans and applicants, with the words that assessors use for it."""
+"""The semantic model of loans and applicants, read from a JSON file such as ``lending_model.json`` beside this one.
+
+The file lists the attributes of ``Model`` and its parts. An ``expression`` names one of the two lending
+ratios or is Spark SQL. Case, hyphens and underscores don't matter in names and synonyms.
+"""
+
+import json
+from functools import partial
+from importlib import resources
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
-from hearthbook.domain import PENDING
 from hearthbook.functions.ratios import dti_ratio, ltv_ratio
 from hearthbook.operators.semantic import Field, Filter, Metric, Model, Relationship
 
 LOANS, APPLICANTS = "loan_applications", "applicant_profiles"
+_RATIOS = {"ltv_ratio": ltv_ratio, "dti_ratio": dti_ratio}
+
 
-# Business synonyms of each field and metric. Case, hyphens and underscores don't matter.
-SYNONYMS = {
-    "applicant_id": ("applicant identifier", "applicant number"),
-    "full_name": ("name", "applicant name", "borrower name"),
-    "employment_type": ("job type", "employment status", "work type"),
-    "annual_income": ("income", "yearly income", "salary"),
-    "credit_score": ("FICO", "credit rating", "FICO score"),
-    "monthly_debt_obligations": ("monthly debt", "debt payments", "monthly obligations"),
-    "avg_credit_score": ("average FICO", "mean credit score", "average credit score"),
-    "avg_annual_income": ("average income", "mean salary"),
-    "applicant_count": ("number of applicants", "total applicants", "how many applicants"),
-    "application_id": ("application number", "loan ID", "app ID"),
-    "loan_purpose": ("purpose", "loan type", "property purpose", "purpose of loan"),
-    "status": ("application status", "loan status"),
-    "ltv_ratio": ("LTV", "loan to value", "loan to value ratio"),
-    "dti_ratio": ("DTI", "debt to income", "debt to income ratio"),
-    "loan_amount": ("loan value", "principal", "requested amount", "mortgage amount"),
-    "property_value": ("property price", "collateral value", "house value", "home value"),
-    "application_count": ("number of applications", "total applications", "how many applications"),
-    "avg_loan_amount": ("average loan", "mean loan amount", "average loan amount"),
-    "avg_ltv_ratio": ("average LTV", "mean loan to value"),
-    "total_loan_amount": ("total lending", "sum of loans"),
-    "pending_count": ("pending applications", "how many pending"),
-}
+def _field(expression: str | None = None, synonyms=(), values=None, **attributes) -> Field:
+    computed = expression and _RATIOS.get(expression, partial(F.expr, expression))
+    spellings = tuple((word, value) for value, others in (values or {}).items() for word in (value, *others))
+    return Field(synonyms=tuple(synonyms), expression=computed, values=spellings, **attributes)
 
 
-def _field(name: str, table: str | None, **options) -> Field:
-    return Field(name, table, SYNONYMS[name], **options)
+def _metric(only: list | None = None, synonyms=(), nouns=(), **attributes) -> Metric:
+    return Metric(synonyms=tuple(synonyms), nouns=tuple(nouns), only=only and Filter(*only), **attributes)
 
 
-def _metric(name: str, table: str, aggregation: str, field: str | None = None, **options) -> Metric:
-    return Metric(name, table, aggregation, field, SYNONYMS[name], **options)
+def load_model(model_file: str | None = None) -> Model:
+    """The model in a file, by default the one that comes with the library."""
+    source = Path(model_file) if model_file else resources.files(__package__) / "lending_model.json"
+    declared = json.loads(source.read_text())
+    return Model(
+        table_keys=declared["table_keys"],
+        relationship=Relationship(**declared["relationship"]),
+        dimensions=tuple(_field(**entry) for entry in declared["dimensions"]),
+        facts=tuple(_field(**entry) for entry in declared["facts"]),
+        metrics=tuple(_metric(**entry) for entry in declared["metrics"]),
+    )
 
 
-LENDING_MODEL = Model(
-    table_keys={LOANS: "application_id", APPLICANTS: "applicant_id"},
-    relationship=Relationship(many=LOANS, one=APPLICANTS, key="applicant_id"),
-    dimensions=(
-        _field("applicant_id", None),
-        _field("full_name", APPLICANTS),
-        _field("employment_type", APPLICANTS),
-        _field("application_id", LOANS),
-        _field("loan_purpose", LOANS),
-        _field("status", LOANS),
-        _field("ltv_ratio", LOANS, expression=ltv_ratio),
-        _field("dti_ratio", APPLICANTS, expression=dti_ratio, needs_partner=True),
-    ),
-    facts=(
-        _field("annual_income", APPLICANTS),
-        _field("credit_score", APPLICANTS),
-        _field("monthly_debt_obligations", APPLICANTS),
-        _field("loan_amount", LOANS),
-        _field("property_value", LOANS),
-    ),
-    metrics=(
-        _metric("avg_credit_score", APPLICANTS, "mean", "credit_score"),
-        _metric("avg_annual_income", APPLICANTS, "mean", "annual_income"),
-        _metric("applicant_count", APPLICANTS, "count"),
-        _metric("application_count", LOANS, "count"),
-        _metric("avg_loan_amount", LOANS, "mean", "loan_amount"),
-        _metric("total_loan_amount", LOANS, "sum", "loan_amount"),
-        _metric("avg_ltv_ratio", LOANS, "mean", "ltv_ratio"),
-        _metric("pending_count", LOANS, "count", only=Filter("status", "=", PENDING)),
-    ),
-)
+LENDING_MODEL = load_model()

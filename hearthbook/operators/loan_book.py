@@ -1,28 +1,35 @@
 """The stored loan book and its audit trail, kept in agreement."""
 
 import uuid
-from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.operators.applications import merge_changes
+from hearthbook.operators.applications import last_changes, merge_changes
 from hearthbook.operators.flagging import as_audit_history, judge_requests, put_in_review, requested_flags
 from hearthbook.operators.incremental import append_unseen
-from hearthbook.operators.scaling import shared_keys
+from hearthbook.operators.scaling import rows_for_keys, shared_keys
 from hearthbook.sources import catalog
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Commit, ConcurrentWriteError, Store
 
 
+def _appends_after(commits: list[Commit], number: int) -> list[Commit]:
+    return [commit for commit in commits if commit.number > number and not commit.is_snapshot]
+
+
+def _own_flags(audit_rows: DataFrame) -> DataFrame:
+    return audit_rows.where(F.col("request_id").isNotNull() | F.col("change_id").isNotNull())
+
+
 class LoanBook:
-    """Loans and audit trail in a store.
+    """Loans, their audit trail and the changes merged into them, in a store.
 
     Appending the audit row is what flags an application: ``read`` shows the new status from that
     moment, so no stop can part the two, and a flag costs one small write however large the book.
     ``settle`` later writes the statuses into the loan table itself. Each snapshot of the loans is
-    labelled with the last audit commit that it reflects.
+    labelled with the last commits of the audit trail and of the changes that it reflects.
 
     A store that has no loans yet starts from ``opening_loans``.
     """
@@ -30,6 +37,7 @@ class LoanBook:
     def __init__(self, store: Store, opening_loans: DataFrame | None = None):
         self.loans = store.table(catalog.LOAN_APPLICATIONS)
         self.audit = store.table(catalog.EXCEPTION_LOGS)
+        self.changes = store.table(catalog.MERGED_CHANGES)
         self._opening_loans = opening_loans
 
     def open(self) -> None:
@@ -40,8 +48,9 @@ class LoanBook:
 
     def read(self) -> DataFrame:
         """The loans with their current status."""
-        unsettled = self._unsettled(self.audit.commits())
-        return self._with_flags(self.loans.read(), unsettled)
+        commits = self.loans.live_commits()
+        flags_reflected, _ = self._reflected(commits)
+        return self._with_flags(commits, _appends_after(self.audit.commits(), flags_reflected))
 
     def import_history(self, logs: DataFrame) -> None:
         """Take over an existing audit trail. It changes no status."""
@@ -53,43 +62,68 @@ class LoanBook:
 
     def carry_out(self, requests: DataFrame, label: str = "") -> DataFrame:
         """Judge flag requests, record those that succeed, and return all with their outcomes."""
-        judged = materialize(judge_requests(requests, self._or_opening(self.loans.read())))
+        judged = materialize(judge_requests(requests, self._unflagged(self.loans.live_commits())))
         self.flag(requested_flags(judged), "request_id", label)
         return judged
 
     def add(self, loans: DataFrame, label: str = "") -> None:
-        """Append loans. One that reuses an id flagged here earlier joins it in review."""
+        """Append loans. One that reuses an id flagged here earlier joins it in review.
+
+        Readers see to that for unsettled flags, so the audit trail is read only if some are settled.
+        """
+
+        def in_review_if_flagged(commits: list[Commit]) -> DataFrame:
+            if not self._reflected(commits)[0]:
+                return loans
+            return put_in_review(loans, shared_keys(_own_flags(self.audit.read()), loans, "application_id"))
+
         self.open()
-        flagged_before = shared_keys(self._own_flags(self.audit.read()), loans, "application_id")
-        self.loans.append(put_in_review(loans, flagged_before), label)
+        self.loans.extend(in_review_if_flagged, label)
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        """Apply a change feed and return the book as read back."""
-        return self._rewrite(lambda loans: merge_changes(loans, changes))
+        """Apply the changes that are newer than all merged before for their id, and return the book as read back.
+
+        So a feed that is merged again undoes no flag, and a late change does not bring back a deleted loan.
+        """
+        version = F.struct("changed_at", "change_id")
+
+        def newer(commits: list[Commit]) -> DataFrame | None:
+            if not commits:
+                return last_changes(changes)
+            offered = materialize(last_changes(changes))
+            earlier = rows_for_keys(self.changes.read(commits), offered, "application_id")
+            held = earlier.groupBy("application_id").agg(F.max(version).alias("held"))
+            is_newer = F.col("held").isNull() | (version > F.col("held"))
+            new = materialize(offered.join(held, "application_id", "left").where(is_newer))
+            return None if new.isEmpty() else new
+
+        self.changes.extend(newer)
+        return self.settle()
 
     def settle(self) -> DataFrame:
-        """Store the book as one snapshot with current statuses, unless it is one, and return it."""
-        if len(self.loans.live_commits()) == 1 and not self._unsettled(self.audit.commits()):
-            return self.loans.read()
-        return self._rewrite(lambda loans: loans)
+        """Store the book as one snapshot with all recorded flags and changes, unless it is one, and return it."""
+        commits, journals = self.loans.live_commits(), (self.audit.commits(), self.changes.commits())
+        flags, changes = map(_appends_after, journals, self._reflected(commits))
+        if len(commits) == 1 and not flags and not changes:
+            return self.loans.read(commits)
 
-    def _or_opening(self, stored: DataFrame) -> DataFrame:
-        return stored if self._opening_loans is None or self.loans.exists() else self._opening_loans
+        def settled(_: DataFrame) -> DataFrame:
+            if self.loans.live_commits() != commits:
+                raise ConcurrentWriteError(f"{self.loans.folder} changed meanwhile; run the job again")
+            flagged = self._with_flags(commits, flags)
+            return merge_changes(flagged, self.changes.read(changes)) if changes else flagged
 
-    def _with_flags(self, stored: DataFrame, audit_commits: list[Commit]) -> DataFrame:
-        loans = self._or_opening(stored)
-        return put_in_review(loans, self._own_flags(self.audit.read(audit_commits))) if audit_commits else loans
+        numbers = [str(journal[-1].number if journal else 0) for journal in journals]
+        return self.loans.rewrite(settled, ".".join(["settled", *numbers, uuid.uuid4().hex[:8]]))
 
-    def _rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        audit_commits = self.audit.commits()
-        label = f"audit.{audit_commits[-1].number if audit_commits else 0}.{uuid.uuid4().hex[:8]}"
-        return self.loans.rewrite(lambda rows: change(self._with_flags(rows, self._unsettled(audit_commits))), label)
+    def _unflagged(self, commits: list[Commit]) -> DataFrame:
+        return self.loans.read(commits) if commits or self._opening_loans is None else self._opening_loans
 
-    def _unsettled(self, audit_commits: list[Commit]) -> list[Commit]:
-        labels = [commit.label for commit in self.loans.commits() if commit.label.startswith("audit.")]
-        reflected = int(labels[-1].split(".")[1]) if labels else 0
-        return [commit for commit in audit_commits if commit.number > reflected and not commit.is_snapshot]
+    def _with_flags(self, commits: list[Commit], audit_commits: list[Commit]) -> DataFrame:
+        loans = self._unflagged(commits)
+        return put_in_review(loans, _own_flags(self.audit.read(audit_commits))) if audit_commits else loans
 
     @staticmethod
-    def _own_flags(audit_rows: DataFrame) -> DataFrame:
-        return audit_rows.where(F.col("request_id").isNotNull() | F.col("change_id").isNotNull())
+    def _reflected(live_commits: list[Commit]) -> tuple[int, int]:
+        kind, *numbers = (live_commits[0].label if live_commits else "").split(".")
+        return (int(numbers[0]), int(numbers[1])) if kind == "settled" else (0, 0)

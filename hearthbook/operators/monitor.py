@@ -1,20 +1,21 @@
 """The monitoring of one assistant: its views, and its stored baseline, health log and alert outbox."""
 
-from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.domain import AGENT, WAREHOUSE
+from hearthbook.functions.labels import all_of
 from hearthbook.functions.times import time_literal
 from hearthbook.operators import alerts, telemetry
 from hearthbook.operators.costs import cost_baseline, cost_view
 from hearthbook.operators.incremental import append_unseen
-from hearthbook.operators.scaling import side_by_side
 from hearthbook.operators.service_levels import as_health_checks, latency_baselines
 from hearthbook.sources import catalog
-from hearthbook.sources.store import Store, TableSpec
+from hearthbook.sources.literals import literal_table
+from hearthbook.sources.store import Store
 
 
 def monitoring_views(spans: DataFrame, metering: DataFrame) -> dict[str, DataFrame]:
@@ -29,23 +30,28 @@ def monitoring_views(spans: DataFrame, metering: DataFrame) -> dict[str, DataFra
 
 
 class Monitor:
-    """The monitoring tables in a store. Give each assistant a store of its own."""
+    """The monitoring tables of one assistant and its warehouse. Several may share a store."""
 
-    def __init__(self, store: Store):
-        self.store = store
-        self.baseline = store.table(catalog.BASELINE)
-        self.health_log = store.table(catalog.HEALTH_LOG)
+    def __init__(self, store: Store, agent: str = AGENT, warehouse: str = WAREHOUSE):
+        self.agent, self.warehouse = agent, warehouse
+        self.baselines = store.table(catalog.BASELINE)
+        self.health_log = store.table(catalog.HEALTH_LOG.of(agent))
         self.outbox = store.table(catalog.ALERT_OUTBOX)
+        self._provisional = store.table(catalog.PROVISIONAL_BASELINES)
 
-    def baseline_p95_ms(self, requests: DataFrame) -> int | None:
-        """The stored latency baseline. A store without one captures it from ``requests`` first."""
-        return self._stored_figure(
-            catalog.PROVISIONAL_LATENCY_BASELINE, lambda: side_by_side([latency_baselines(requests)])
-        )
+    def keep_baseline(self, baseline: DataFrame) -> DataFrame:
+        """Store the assistant's baseline in place of its last one, and return it as read back."""
+        return self.baselines.append(baseline.withColumn("warehouse_name", F.lit(self.warehouse))).drop("warehouse_name")
+
+    def baseline_p95_ms(self, requests: DataFrame, as_of: datetime = datetime.max) -> Decimal | int | None:
+        """The stored latency baseline, or else one captured from ``requests``: for ``as_of``, by default for good."""
+        of_agent = self.baselines.read().where(F.col("agent_name") == self.agent)
+        return self._figure("latency_p95_ms", of_agent, self.agent, as_of, latency_baselines(requests))
 
     def baseline_credits(self, metering: DataFrame, as_of: datetime) -> Decimal | None:
-        """The stored cost baseline. A store without one captures it from ``metering`` first."""
-        return self._stored_figure(catalog.PROVISIONAL_COST_BASELINE, lambda: cost_baseline(metering, as_of))
+        """The stored cost baseline, or else one captured from ``metering`` for ``as_of``."""
+        of_warehouse = self.baselines.read().where(F.col("warehouse_name") == self.warehouse)
+        return self._figure("avg_daily_credits", of_warehouse, self.warehouse, as_of, cost_baseline(metering, as_of))
 
     def log_health(self, levels: DataFrame, label: str = "") -> DataFrame:
         """Write hourly service levels to the health log, replacing checks of the same time."""
@@ -53,16 +59,24 @@ class Monitor:
 
     def send(self, evaluations: DataFrame) -> None:
         """Put the alerts that fire in the outbox, unless they are there already."""
-        append_unseen(self.outbox, alerts.with_wording(alerts.fired(evaluations)), ["fired_at", "alert_name"])
+        raised = alerts.with_wording(alerts.fired(evaluations)).withColumn("monitored", self._monitored())
+        append_unseen(self.outbox, raised, ["monitored", "fired_at", "alert_name"])
 
     def sent(self, alert_name: str, as_of: datetime) -> DataFrame:
         """The outbox row of an alert at a time, if it fired."""
         is_wanted = (F.col("alert_name") == alert_name) & (F.col("fired_at") == time_literal(as_of))
-        return self.outbox.read().where(is_wanted)
-
-    def _stored_figure(self, spec: TableSpec, capture: Callable[[], DataFrame]):
-        provisional = self.store.table(spec)
-        table = self.baseline if self.baseline.exists() else provisional
-        if not table.exists():
-            table.replace(capture())
-        return table.read().select(*provisional.schema.names).first()[0]
+        return self.outbox.read().where(is_wanted & (F.col("monitored") == self._monitored())).drop("monitored")
+
+    def _monitored(self) -> Column:
+        return F.when(F.col("alert_name") == alerts.COST_ALERT, self.warehouse).otherwise(self.agent)
+
+    def _figure(self, measure: str, stored: DataFrame, monitored: str, as_of: datetime, captured: DataFrame):
+        """A missing figure is never stored, so an alert starts to work as soon as there is any history."""
+        key = {"measure": F.lit(measure), "monitored": F.lit(monitored), "as_of": time_literal(as_of)}
+        provisional = self._provisional.read().where(all_of(F.col(name) == value for name, value in key.items()))
+        for figures in (stored.orderBy(F.desc("baseline_captured_at")).select(measure), provisional.select("figure")):
+            if found := figures.dropna().first():
+                return found[0]
+        if found := captured.select(measure).dropna().first():
+            self._provisional.append(literal_table(stored.sparkSession, [found], "figure decimal(25,6)").withColumns(key))
+        return found[0] if found else None

@@ -1,159 +1,132 @@
-"""Logged questions matched against the semantic model's vocabulary, and answered in bulk.
+"""Assessors' questions sorted by what they ask for, and answered in bulk.
 
-Two kinds of question are understood. A *lookup* names an application and some of its figures. A
-*summary* asks for metrics, perhaps of one status and by one dimension; it is accepted only if every
-word is accounted for, since an ignored condition would give a wrong answer.
+Questions are rows of ``question_text`` and ``caller_role``. The tables that answer them hold every row
+once for privileged callers and once, governed, for the others, told apart by a column ``privileged``.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from hearthbook.domain import OPEN_STATUSES, STATUSES
+from hearthbook.domain import PRIVILEGED_ROLES
 from hearthbook.functions.text import tokens
-from hearthbook.operators.applications import with_applicants
-from hearthbook.operators.lending_model import APPLICANTS, LENDING_MODEL, LOANS
+from hearthbook.operators import keyword_search
+from hearthbook.operators.batches import derive_columns
+from hearthbook.operators.bulk_metrics import answer_summaries
+from hearthbook.operators.documents import LABELS
+from hearthbook.operators.governance import applications_per_caller, per_caller
+from hearthbook.operators.question_grammar import LISTING, LOOKUP, READING, SUMMARY, QuestionGrammar
 from hearthbook.operators.scaling import lookup_join, stack
-from hearthbook.operators.semantic import Filter, Metric, answer, spoken
-from hearthbook.sources.literals import empty_table
-
-STATUS_SCOPES = {"open": OPEN_STATUSES, **{spoken(status): (status,) for status in STATUSES}}
-# What a plain noun counts, as in "plot open files by status".
-COUNTED_NOUNS = {
-    "application_count": ("files", "loans", "applications", "loan applications"),
-    "applicant_count": ("applicants", "borrowers"),
-}
-# The model has no field for the income multiple; a question about it gets the two figures behind it.
-INCOME_MULTIPLE = ("income multiple", "loan amount and annual income")
-FILLER_WORDS = (
-    "a all and are as by chart count do each for give have how in is many me number of our per please "
-    "plot show tell the there we what"
-).split()
-
-_APPLICATION_ID = r"\bAPP-[0-9]+\b"
-_ACTION = r"^(send|flag)\b"
-_REQUEST = ("application_id", "status_scope", "dimension", "measure")
-_ANSWER_COLUMNS = """
-    example_question string, times_asked bigint, application_id string, status_scope string, dimension string,
-    measure string, dimension_value string, answer string"""
-_MEANINGS = {term: meanings[0] for term, meanings in LENDING_MODEL.vocabulary().items() if len(meanings) == 1}
-_METRICS = {term: meaning.name for term, meaning in _MEANINGS.items() if isinstance(meaning, Metric)}
-_FIELDS = {term: meaning.name for term, meaning in _MEANINGS.items() if not isinstance(meaning, Metric)}
-_NOUNS = {noun: metric for metric, nouns in COUNTED_NOUNS.items() for noun in nouns}
-
-
-def _any_term(terms: Iterable[str]) -> str:
-    """A pattern that prefers the longest of the terms, which are plain words."""
-    return rf"\b({'|'.join(sorted(terms, key=len, reverse=True))})\b"
-
-
-def _meanings(terms: Column, vocabulary: Mapping[str, str]) -> Column:
-    lookup = F.map_from_arrays(F.lit(list(vocabulary)), F.lit(list(vocabulary.values())))
-    return F.array_distinct(F.array_compact(F.transform(terms, lambda term: F.try_element_at(lookup, term))))
-
-
-def translate(questions: DataFrame) -> DataFrame:
-    """Each distinct ``question`` with ``times_asked`` and its request; no ``measures`` if not understood."""
-
-    def found(pattern: str, text: str = "words") -> Column:
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
-
-    grouping = rf"\b(?:by|per|for each) {_any_term(_FIELDS)}"
-    known = _any_term([*_METRICS, *_NOUNS, *STATUS_SCOPES, *FILLER_WORDS])
-    matched = (
-        questions.where(F.col("question").isNotNull())
-        .groupBy("question")
-        .agg(F.count("*").alias("times_asked"))
-        .withColumn("words", F.regexp_replace(F.array_join(tokens("question"), " "), *INCOME_MULTIPLE))
-        .withColumns(
-            {
-                "ids": found(f"({_APPLICATION_ID})", "question"),
-                "terms": found(_any_term([*_MEANINGS, *_NOUNS])),
-                "scopes": found(_any_term(STATUS_SCOPES)),
-                "dimensions": _meanings(found(grouping), _FIELDS),
-            }
-        )
-    )
-    is_lookup = (F.size("ids") > 0) & ~F.col("words").rlike(_ACTION)
-    is_summary = (
-        (F.size("ids") == 0)
-        & (F.size("scopes") <= 1)
-        & (F.size("dimensions") <= 1)
-        & (F.trim(F.regexp_replace("words", f"{grouping}|{known}", "")) == "")
-    )
-    terms = F.col("terms")
-    metrics = _meanings(terms, _METRICS)
-    measures = (
-        F.when(is_lookup, F.array_remove(_meanings(terms, _FIELDS), "application_id"))
-        .when(~F.col("is_summary"), F.array())
-        .when(F.size(metrics) > 0, metrics)
-        .otherwise(_meanings(terms, _NOUNS))
-    )
-    return matched.withColumn("is_summary", is_summary).select(
-        "question",
-        "times_asked",
-        F.when(is_lookup, F.col("ids")).alias("application_ids"),
-        F.when(F.col("is_summary"), F.get("scopes", 0)).alias("status_scope"),
-        F.when(F.col("is_summary"), F.get("dimensions", 0)).alias("dimension"),
-        measures.alias("measures"),
-    )
+from hearthbook.operators.semantic import Model, meets_bound
+from hearthbook.sources.literals import as_struct
+from hearthbook.sources.scratch import materialize
 
+EVALUATE, FLAG, POLICY, ROWS, METRICS, OTHER = "evaluate", "flag", "policy", "rows", "metrics", "other"
 
-def distinct_requests(translated: DataFrame) -> DataFrame:
-    """Each requested figure once, however it was worded, with an example and how often it was asked for."""
-    return (
-        translated.withColumn("measure", F.explode("measures"))
-        .withColumn("application_id", F.explode_outer("application_ids"))
-        .groupBy(*_REQUEST)
-        .agg(F.min("question").alias("example_question"), F.sum("times_asked").alias("times_asked"))
-    )
+_POLICY_QUESTION = r"^(what|which)( .+)? (polic(y|ies)|(rule|limit|threshold|requirement|maximum|minimum)s?)( |$)"
+_TEXT_KEY = ("doc_filename", "collection")
 
 
-def _answer_lookups(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each application's requests travel as one list, so a loan row meets only the figures asked of it."""
-    asked = requests.groupBy("application_id").agg(
-        F.collect_list(F.struct("measure", "example_question", "times_asked")).alias("asked")
-    )
-    applications = with_applicants(lookup_join(tables[LOANS], asked, "application_id"), tables[APPLICANTS])
-    figures = [F.when(F.col("measure") == name, F.col(name).cast("string")) for name in sorted(set(_FIELDS.values()))]
-    return (
-        applications.select("*", F.inline("asked"))
-        .select("example_question", "times_asked", "application_id", "measure", F.coalesce(*figures).alias("answer"))
-        .distinct()
+def _holds_word(words: str) -> Column:
+    return F.col("question_text").rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])({words})(?![\p{{L}}\p{{N}}])")
+
+
+def policy_question() -> Column:
+    """The tokens before any question mark, if they ask what or which about a rule; otherwise null."""
+    wording = F.array_join(tokens(F.substring_index("question_text", "?", 1)), " ")
+    return F.when(wording.rlike(_POLICY_QUESTION), wording)
+
+
+def with_subjects(questions: DataFrame) -> DataFrame:
+    """Add whether the caller is ``privileged``, and the distinct ``application_ids`` that the text names."""
+    named = F.regexp_extract_all(F.upper("question_text"), F.lit(r"\bAPP-[0-9]+"), 0)
+    privileged = F.coalesce(F.col("caller_role").isin(*PRIVILEGED_ROLES), F.lit(False))
+    return questions.withColumns({"privileged": privileged, "application_ids": F.array_distinct(named)})
+
+
+def asks_to_evaluate() -> Column:
+    """Whether a row of ``with_subjects`` asks for named applications to be evaluated."""
+    return _holds_word("evaluate|assess") & (F.size("application_ids") > 0)
+
+
+def named_applications(questions: DataFrame) -> DataFrame:
+    """Each row of ``with_subjects`` once for every ``application_id`` that it names."""
+    return questions.withColumn("application_id", F.explode("application_ids"))
+
+
+def routed(questions: DataFrame, model: Model) -> DataFrame:
+    """``with_subjects``, the model's ``READING`` of each question, and the first ``route`` that takes it."""
+    grammar, kind = QuestionGrammar(model), to_arrow_type(as_struct(READING))
+
+    def read(texts: pa.Array) -> list[pa.Array]:
+        encoded = texts.dictionary_encode()
+        return pa.array(map(grammar.read, encoded.dictionary.to_pylist()), kind).take(encoded.indices).flatten()
+
+    route = (
+        F.when(asks_to_evaluate(), EVALUATE)
+        .when(_holds_word("flag") & (F.size("application_ids") > 0), FLAG)
+        .when(policy_question().isNotNull(), POLICY)
+        .when(F.col("kind") == LISTING, ROWS)
+        .when(F.col("kind").isNotNull(), METRICS)
+        .otherwise(OTHER)
     )
+    return with_subjects(derive_columns(questions, "question_text", READING, read, keep_source=True)).withColumn("route", route)
+
+
+def _named_column(name: str, choices: list[str], kind: str) -> Column:
+    return F.coalesce(*(F.when(F.col(name) == choice, F.col(choice).cast(kind)) for choice in choices))
+
+
+def _with_fields(applications: DataFrame, model: Model) -> DataFrame:
+    return applications.withColumns({field.name: field.expression() for field in (*model.dimensions, *model.facts) if field.expression})
+
+
+def answer_listings(questions: DataFrame, model: Model, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each distinct list request, with its ``ask_count``, beside every application that meets its threshold."""
+    request = ["request", "field", "comparison", "bound", "privileged"]
+    requests = questions.where(F.col("kind") == LISTING).groupBy(request).agg(F.count("*").alias("ask_count"))
+    numbers = [field.name for field in (*model.dimensions, *model.facts) if field.band]
+    figures = [F.struct(F.lit(name).alias("field"), F.col(name).cast("decimal(18,2)").alias("observed")) for name in numbers]
+    shown = ["application_id", "applicant_id", "full_name"]
+    observed = _with_fields(applications_per_caller(tables), model).select("privileged", *shown, F.inline(F.array(*figures)))
+    matched = lookup_join(observed, materialize(requests), ["privileged", "field"]).where(meets_bound(F.col("observed")))
+    return matched.select(*request, "ask_count", *shown, "observed")
+
+
+def _answer_lookups(lookups: DataFrame, model: Model, tables: Mapping[str, DataFrame]) -> DataFrame:
+    named = materialize(named_applications(lookups).select("request", "privileged", "application_id", "measures").distinct())
+    found = lookup_join(_with_fields(applications_per_caller(tables, named), model), named, ["application_id", "privileged"])
+    answer = _named_column("measure", [field.name for field in (*model.dimensions, *model.facts)], "string")
+    figures = found.withColumn("measure", F.explode("measures"))
+    return figures.select(
+        "request", "privileged", "measure", F.array("application_id").alias("dimension_values"), answer.alias("answer")
+    ).distinct()
+
+
+def answer_metrics(questions: DataFrame, model: Model, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of ``answer_summaries`` for every distinct request, and like ones for figures of named applications."""
+    summaries, lookups = (questions.where(F.col("kind") == kind) for kind in (SUMMARY, LOOKUP))
+    seen = {name: per_caller(table, name) for name, table in tables.items()}
+    return stack([answer_summaries(model, seen, summaries), _answer_lookups(lookups, model, tables)])
+
+
+def answer_policy_questions(questions: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """Each distinct policy question with its best ``k`` categorised texts, and from each its aptest sentence."""
+    wordings = questions.select(policy_question().alias("query_id")).dropna()
+    asked = materialize(wordings.groupBy("query_id").agg(F.count("*").alias("ask_count")))
+    queries = asked.withColumn("query_text", F.col("query_id"))
+    corpus = keyword_search.one_off_library(texts, queries, _TEXT_KEY)
+    hits = keyword_search.search(corpus, queries, k, F.col("doc_category").isNotNull()).join(asked, "query_id")
 
+    def aptness(sentence: Column) -> Column:
+        shared = F.size(F.array_intersect(tokens(sentence), F.split("query_id", " ")))
+        return F.when(shared > 0, F.struct(shared.alias("shared"), sentence.alias("excerpt")))
 
-def _answer_summaries(requests: list[Row], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The answers to requests that share their status and dimension."""
-    scope, dimension = requests[0].status_scope, requests[0].dimension
-    filters = [Filter("status", "in", STATUS_SCOPES[scope])] if scope else []
-    metrics = [request.measure for request in requests]
-    summary = answer(LENDING_MODEL, tables, metrics, [dimension] if dimension else [], filters)
-
-    def answered(request: Row) -> Column:
-        stated = (F.lit(value).alias(name) for name, value in request.asDict().items())
-        return F.struct(*stated, F.col(request.measure).cast("string").alias("answer"))
-
-    group = (F.col(dimension) if dimension else F.lit(None)).cast("string").alias("dimension_value")
-    return summary.select(group, F.inline(F.array(*map(answered, requests))))
-
-
-def answer_requests(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every request with its ``answer`` as text; a summary has one row per ``dimension_value``.
-
-    All lookups share one join. Summaries share one query per status and dimension. The model, not
-    the number of questions, bounds how many distinct summaries there are to collect.
-    """
-    is_lookup = F.col("application_id").isNotNull()
-    summaries = defaultdict(list)
-    for request in requests.where(~is_lookup).collect():
-        summaries[request.status_scope, request.dimension].append(request)
-    return stack(
-        [
-            empty_table(requests.sparkSession, _ANSWER_COLUMNS),
-            _answer_lookups(requests.where(is_lookup), tables),
-            *(_answer_summaries(alike, tables) for alike in summaries.values()),
-        ]
+    excerpt = F.array_max(F.transform(F.split("doc_content", r"(?<=[.?!])\s+"), aptness))["excerpt"]
+    quoted = lookup_join(texts.select(*_TEXT_KEY, "doc_content"), materialize(hits), _TEXT_KEY, lookup_repeats=True)
+    return quoted.select(
+        F.col("query_id").alias("question"), "ask_count", "hit_rank", "doc_filename", *LABELS, "score", excerpt.alias("excerpt")
     )

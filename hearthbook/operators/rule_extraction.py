@@ -1,114 +1,116 @@
-"""Reading lending limits out of policy prose.
+"""Lending limits read out of policy prose, and applications judged by them."""
 
-A sentence yields rows when it names a measure and puts a figure on it. A *limit* bounds the measure
-("LTV must not exceed 80% for investment loans"). A *tolerance* says how far it may move before a
-file is looked at again ("where the credit score moves by more than 5%").
-"""
-
-from collections.abc import Mapping
+from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from hearthbook import domain
+from hearthbook.functions.limit_wording import ANY, MEASURE_WORDS, stated_limits
+from hearthbook.functions.ratios import EXPOSURE_TYPE
 from hearthbook.functions.text import sentences, single_spaced
+from hearthbook.operators.batches import derive_columns
+from hearthbook.operators.compliance import FAIL, PASS, SEGMENT, failure_reason, verdict_on
 from hearthbook.operators.documents import LABELS
-from hearthbook.operators.scaling import spread, top_per_group
-
-LIMIT, TOLERANCE = "limit", "tolerance"
-
-# How policy texts name each measure, employment type and loan purpose.
-MEASURE_WORDS = {
-    "ltv": r"ltv|lvr|loan[ -]to[ -]value",
-    "dti": r"dti|debt[ -]to[ -]income",
-    "credit_score": r"credit scores?|minimum score|fico",
-    "income_multiple": r"income multiple|(?:loans?|lending)(?=[^,;]{0,120}\d ?(?:times|x)\b[^,;]{0,60}\bincome)",
-}
-EMPLOYMENT_WORDS = {domain.PAYG: r"payg|salaried", domain.SELF_EMPLOYED: r"self[ -]employed"}
-PURPOSE_WORDS = {domain.OWNER_OCCUPIER: r"owner[ -]occupie(?:d|rs?)", domain.INVESTMENT: r"investments?|investors?"}
-
-_BOUND_WORDS = (
-    r"(?i)\b(exceed\w*|maximum|minimum|at (most|least)|(more|less|higher|lower) than|above|below|up to"
-    r"|cap(ped)?|limit(ed)?|ceiling|threshold)\b"
-)
-_MOVEMENT_WORDS = r"(?i)\b(moves?|changes?|var(y|ies)|rises?|falls?) by\b"
-# Numbers that are cross-references or periods of time.
-_OTHER_NUMBERS = r"(?i)\b(section|clause|schedule|table) \d[\d.]*|\b\d+ (day|week|month|year)s?\b"
-# A figure belongs to a measure only if it follows closely, within the same clause.
-_FIGURE_FOLLOWS = r"[^,;\d]{0,200}+\d.*"
-_FIGURE = r"(?i)(?<![\w.,$])\d{1,4}(?:\.\d+)?(?![.,]\d)(?: ?%| per ?cent\b| ?(?:times|x)\b|\b)"
-_UNITS = {"ltv": "percent", "dti": "percent", "credit_score": "points", "income_multiple": "times"}
-
-
-def _alternatives(vocabulary: Mapping[str, str]) -> str:
-    return rf"(?i)\b(?:{'|'.join(vocabulary.values())})\b"
-
-
-def _meaning(text: Column, vocabulary: Mapping[str, str]) -> Column:
-    """The entry of the vocabulary with which ``text`` begins."""
-    return F.coalesce(*(F.when(text.rlike(rf"(?i)^(?:{words})\b"), name) for name, words in vocabulary.items()))
-
-
-def _scopes(vocabulary: Mapping[str, str]) -> Column:
-    """Whom a figure is for: all that its sentence names or, with as many names as figures, its own."""
-    mentions = F.regexp_extract_all("quote", F.lit(_alternatives(vocabulary)), 0)
-    named = F.transform(mentions, lambda mention: _meaning(mention, vocabulary))
-    own = F.slice(named, F.col("place") + 1, 1)
-    scopes = F.when(F.size(mentions) == F.size("figures"), own).otherwise(F.array_distinct(named))
-    return F.when(F.col("kind") == LIMIT, scopes)
-
-
-def statements(documents: DataFrame) -> DataFrame:
-    """One row per figure and scope stated anywhere in the documents, with the sentence as ``quote``."""
-    texts = spread(documents.select("doc_filename", "revision_id", *LABELS, "doc_content"))
-    claim = F.regexp_extract(
-        F.regexp_replace("quote", _OTHER_NUMBERS, ""), _alternatives(MEASURE_WORDS) + _FIGURE_FOLLOWS, 0
-    )
-    kind = F.when(F.col("claim").rlike(_MOVEMENT_WORDS), TOLERANCE).when(F.col("quote").rlike(_BOUND_WORDS), LIMIT)
-    figure = F.col("figure")
-    unit = F.when(figure.rlike("(?i)%|cent"), "percent").when(figure.rlike(r"\d$"), "points").otherwise("times")
-    expected_unit = F.coalesce(
-        F.when(F.col("kind") == TOLERANCE, "percent"),
-        *(F.when(F.col("rule_name") == name, wanted) for name, wanted in _UNITS.items()),
+from hearthbook.operators.rules import MEASURES, is_minimum, observed_figure, threshold_of
+from hearthbook.operators.scaling import lookup_join, spread, top_per_group
+from hearthbook.sources.literals import as_struct
+
+NO_RULE, NOT_FOUND = "NO_RULE", "NOT_FOUND"
+LIMIT_TYPE = "decimal(10,2)"
+CITATION = ("doc_filename", *LABELS)
+
+_LIMITS = f"limits array<struct<rule_name: string, employment_type: string, loan_purpose: string, limit_value: {LIMIT_TYPE}>>"
+_KNOWN = dict(zip(SEGMENT, (domain.EMPLOYMENT_TYPES, (domain.OWNER_OCCUPIER, domain.INVESTMENT))))
+
+
+def written_limits(documents: DataFrame) -> DataFrame:
+    """One row per document and limit that it sets, with the sentence as ``quote``.
+
+    Only the sentences that hold a figure and the name of a measure leave the JVM to be read.
+    """
+    kind = to_arrow_type(as_struct(_LIMITS)[0].dataType)
+
+    def read(quotes: pa.Array) -> list[pa.Array]:
+        limits = [
+            [(*scope, value.quantize(Decimal("0.01"), ROUND_HALF_UP)) for *scope, value in stated_limits(quote)]
+            for quote in quotes.to_pylist()
+        ]
+        return [pa.array(limits, kind)]
+
+    sentence = F.col("sentence")
+    candidates = (
+        spread(documents.select("revision_id", *CITATION, "doc_content"))
+        .select("revision_id", *CITATION, F.explode(sentences("doc_content")).alias("sentence"))
+        .where(sentence.rlike(r"\d"))
+        .withColumn("quote", single_spaced(sentence))
+        .where(F.col("quote").rlike(rf"(?i){'|'.join(MEASURE_WORDS.values())}|\d ?(times|x)\b"))
     )
-    return (
-        texts.withColumn("sentence", F.explode(sentences("doc_content")))
-        .where(F.col("sentence").rlike(r"\d"))
-        .withColumn("quote", single_spaced(F.col("sentence")))
-        .withColumn("claim", F.explode(F.array_remove(F.array(claim), "")))
-        .withColumns({"rule_name": _meaning(F.col("claim"), MEASURE_WORDS), "kind": kind})
-        .withColumn("figures", F.regexp_extract_all("claim", F.lit(_FIGURE), 0))
-        .select("*", F.posexplode("figures").alias("place", "figure"))
-        .where(F.col("kind").isNotNull() & (unit == expected_unit))
-        .withColumn("employment_type", F.explode_outer(_scopes(EMPLOYMENT_WORDS)))
-        .withColumn("loan_purpose", F.explode_outer(_scopes(PURPOSE_WORDS)))
-        .select(
-            "rule_name",
-            "kind",
-            "employment_type",
-            "loan_purpose",
-            F.regexp_extract(figure, r"[\d.]+", 0).cast("decimal(18,2)").alias("limit"),
-            "revision_id",
-            "doc_filename",
-            *LABELS,
-            "quote",
-        )
+    found = derive_columns(candidates.drop("sentence"), "quote", _LIMITS, read, keep_source=True)
+    stated = found.select(F.inline("limits"), "revision_id", *CITATION, "quote")
+    return stated.groupBy(*stated.columns[:-1]).agg(F.min("quote").alias("quote"))
+
+
+def governing_limits(limits: DataFrame) -> DataFrame:
+    """For each rule and segment, the newest of the limits that cover it, and of those the strictest.
+
+    A segment has a known employment type or ``ANY`` other, and likewise a purpose, so there are at most 36 rows.
+    """
+    for name, known in _KNOWN.items():
+        covered = F.when(F.col(name) == ANY, F.lit([*known, ANY])).otherwise(F.array(name))
+        limits = limits.withColumn(name, F.explode(covered))
+    laxness = F.when(is_minimum(), -F.col("limit_value")).otherwise(F.col("limit_value"))
+    order = [F.desc("revision_id"), laxness, "doc_filename", "quote"]
+    return top_per_group(limits, ["rule_name", *SEGMENT], order, 1, "place").drop("place")
+
+
+def _with_written_limit(checks: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add ``limit_value`` and its citation to rows that have a ``rule_name`` and a segment; null without a limit."""
+    segment = F.struct(*(F.when(F.col(name).isin(*known), F.col(name)).otherwise(ANY).alias(name) for name, known in _KNOWN.items()))
+    governing = governing_limits(limits).select("rule_name", segment.alias("segment"), "limit_value", *CITATION)
+    return checks.withColumn("segment", segment).join(F.broadcast(governing), ["rule_name", "segment"], "left")
+
+
+def _written_verdict() -> Column:
+    limit = F.col("limit_value")
+    return F.when(limit.isNull(), NO_RULE).otherwise(verdict_on(observed_figure(), threshold_of(limit)))
+
+
+def evaluate(named: DataFrame, visible: DataFrame, limits: DataFrame) -> DataFrame:
+    """Judge the ``named`` applications by all four written rules, with a ``proposed_reason`` for each failure.
+
+    ``named`` has ``question_id``, ``privileged`` and ``application_id``; ``visible`` has the applications
+    as each kind of caller sees them. One that the caller cannot see gets a single row.
+    """
+    found = lookup_join(named, visible.withColumn("rules", F.lit(list(MEASURES))), ["application_id", "privileged"], "left")
+    source = F.concat_ws(", ", "doc_title", "doc_filename")
+    return _with_written_limit(found.withColumn("rule_name", F.explode_outer("rules")), limits).select(
+        "question_id",
+        "application_id",
+        "rule_name",
+        observed_figure().alias("observed"),
+        threshold_of(F.col("limit_value")).cast("decimal(24,4)").alias("threshold"),
+        F.when(F.col("rule_name").isNull(), NOT_FOUND).otherwise(_written_verdict()).alias("verdict"),
+        *CITATION,
+    ).withColumn("proposed_reason", F.concat(failure_reason(), F.lit(" set in "), source))
+
+
+def limit_drift(assessed: DataFrame, limits: DataFrame) -> DataFrame:
+    """Per segment and rule of an assessment: both limits, and the checks that the written one would turn."""
+    rejudged = _with_written_limit(assessed.drop("doc_category"), limits)
+    newly_failing = (F.col("verdict") == PASS) & (_written_verdict() == FAIL)
+    return rejudged.groupBy(
+        *SEGMENT,
+        "rule_name",
+        F.col("limit").cast(LIMIT_TYPE).alias("standing_limit"),
+        F.col("limit_value").alias("written_limit"),
+        "doc_filename",
+        "doc_category",
+    ).agg(
+        F.count("*").alias("checked_count"),
+        F.count_if(newly_failing).alias("newly_failing"),
+        F.count_if((F.col("verdict") == FAIL) & (_written_verdict() == PASS)).alias("newly_passing"),
+        F.sum(F.when(newly_failing, F.col("loan_amount")).otherwise(0)).cast(EXPOSURE_TYPE).alias("newly_failing_amount"),
     )
-
-
-def rule_table(stated: DataFrame) -> DataFrame:
-    """Each distinct rule once, with the number of documents that state it and a citation of the newest."""
-    rule = ("rule_name", "kind", "employment_type", "loan_purpose", "limit")
-    citation = F.struct("revision_id", "doc_filename", *LABELS, "quote")
-    return (
-        stated.groupBy(*rule)
-        .agg(F.count_distinct("revision_id").alias("documents"), F.max(citation).alias("citation"))
-        .select(*rule, "documents", "citation.*")
-    )
-
-
-def prevailing_limits(rules: DataFrame) -> DataFrame:
-    """Where documents disagree on a limit, the one that most of them state, then the newest."""
-    scope = ("rule_name", "employment_type", "loan_purpose")
-    order = [F.desc("documents"), F.desc("revision_id"), "limit"]
-    return top_per_group(rules.where(F.col("kind") == LIMIT), scope, order, 1, "place").drop("place")

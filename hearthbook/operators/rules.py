@@ -1,20 +1,19 @@
 """Lending limits as data, and the column expressions that test them.
 
-A rule set is a handful of rows, so it is compiled into the plan rather than joined to the book.
+Rules given as objects are compiled into the plan. A table of rules is joined to the book instead, and
+its rows are tested by their ``rule_name``.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthbook import domain
 from hearthbook.functions.labels import all_of, any_of
-from hearthbook.sources.literals import collect_at_most
-
-MAX_RULES = 200
+from hearthbook.functions.ratios import RATIO_TYPE
 
 
 @dataclass(frozen=True)
@@ -102,8 +101,21 @@ def breach_conditions(rules: Sequence[Rule]) -> dict[str, Column]:
     return {measure.breach_flag: breach(name, rules) for name, measure in MEASURES.items()}
 
 
-def rules_from_table(table: DataFrame) -> tuple[Rule, ...]:
-    """A rule set from a table that has the fields of ``Rule`` as columns."""
-    columns = ("rule_name", "limit", "doc_category", "employment_type", "loan_purpose")
-    rows = collect_at_most(table.select(*columns).distinct().orderBy(*columns), MAX_RULES, "lending rules")
-    return tuple(Rule(*row) for row in rows)
+def is_minimum() -> Column:
+    """Whether the row's rule sets a lower limit."""
+    return F.col("rule_name").isin([name for name, measure in MEASURES.items() if measure.is_minimum])
+
+
+def observed_figure() -> Column:
+    """The figure that the row's rule limits."""
+    figures = {name: F.col(measure.column).cast(RATIO_TYPE) for name, measure in MEASURES.items()}
+    return F.coalesce(*(F.when(F.col("rule_name") == name, figure) for name, figure in figures.items()))
+
+
+def threshold_of(limit: Column) -> Column:
+    """What a limit of the row's rule comes to for the row's application."""
+    threshold = limit
+    for name, measure in MEASURES.items():
+        if measure.multiple_of:
+            threshold = F.when(F.col("rule_name") == name, limit * F.col(measure.multiple_of)).otherwise(threshold)
+    return threshold

@@ -13,7 +13,6 @@ from hearthbook.sources.literals import literal_table
 
 MIN_SPREAD_BYTES = 256 * 1024
 KEY_SAMPLE_FRACTION = 0.01
-MAX_SALTED_KEYS = 1000
 # A hot key is cut into pieces of a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
 
@@ -53,37 +52,47 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _pieces_per_hot_key(rows: DataFrame, keys: list[str]) -> dict[tuple, int]:
-    """The heaviest keys in a sample of ``rows``, each with the number of pieces it needs."""
+    """Every key that fills more than one piece in a sample of ``rows``, with the number that it needs."""
+    pieces = _sql_settings(rows).numShufflePartitions() * PIECES_PER_PARTITION
     counts = (
         rows.select(*keys)
         .sample(KEY_SAMPLE_FRACTION, seed=0)
         .groupingSets([keys, []], *keys)
         .agg(F.grouping_id().alias("_is_total"), F.count("*").alias("_rows"))
         .orderBy(F.desc("_is_total"), F.desc("_rows"))
-        .limit(MAX_SALTED_KEYS + 1)
+        .limit(pieces + 1)
         .collect()
     )
     if not counts:
         return {}
     total, *heaviest = counts
-    partitions = _sql_settings(rows).numShufflePartitions()
-    piece_size = max(total["_rows"] / (partitions * PIECES_PER_PARTITION), 2)
+    piece_size = max(total["_rows"] / pieces, 2)
     return {row[: len(keys)]: math.ceil(row["_rows"] / piece_size) for row in heaviest if row["_rows"] > piece_size}
 
 
-def _salted(side: DataFrame, keys: list[str], cut: dict[tuple, int], copied: dict[tuple, int]) -> DataFrame:
-    """Add ``_salt``: a row of a ``cut`` key goes to one of its pieces, a row of a ``copied`` key to each.
+def _origin(rows: DataFrame) -> Column:
+    """A number that parts even identical rows and that a retried task repeats exactly.
 
-    The piece follows from the input partition, which a retried task repeats exactly and which also
-    parts identical rows.
+    For rows that come from a Parquet scan it is their place in the file, which lets filters through to
+    that scan. For others it is their partition, which Spark never moves a filter across.
     """
+    plan = rows._jdf.queryExecution().analyzed()
+    of_scan, visible = plan.collectLeaves().head().metadataOutput(), plan.metadataOutput()
+    is_only_scan = of_scan.size() == 1 == visible.toString().count("_metadata#") and visible.contains(of_scan.head())
+    if is_only_scan and "row_index" in of_scan.head().dataType().sql():
+        return F.hash("_metadata.file_path", "_metadata.row_index")
+    return F.spark_partition_id()
+
+
+def _salted(side: DataFrame, keys: list[str], cut: dict[tuple, int], copied: dict[tuple, int]) -> DataFrame:
+    """Add ``_salt``: a row of a ``cut`` key goes to one of its pieces, a row of a ``copied`` key to each."""
     schema = StructType([side.schema[key] for key in keys]).add("_pieces", "integer").add("_is_cut", "boolean")
     hot_keys = [(*key, pieces, key in cut) for key, pieces in (cut | copied).items()]
-    marked = null_safe_join(side, F.broadcast(literal_table(side.sparkSession, hot_keys, schema)), keys, "left")
+    placed = side.withColumn("_origin", _origin(side) if cut else F.lit(0))
+    marked = null_safe_join(placed, F.broadcast(literal_table(side.sparkSession, hot_keys, schema)), keys, "left")
     pieces = F.coalesce("_pieces", F.lit(1))
-    salts = F.when(F.col("_is_cut"), F.array(F.col("_origin") % pieces)).otherwise(F.sequence(F.lit(0), pieces - 1))
-    salted = marked.withColumn("_origin", F.spark_partition_id()).withColumn("_salt", F.explode(salts))
-    return salted.select(*side.columns, "_salt")
+    salts = F.when(F.col("_is_cut"), F.array(F.pmod("_origin", pieces))).otherwise(F.sequence(F.lit(0), pieces - 1))
+    return marked.select(*side.columns, F.explode(salts).alias("_salt"))
 
 
 def lookup_join(

@@ -48,6 +48,8 @@ class Field:
     """A stored column, or one computed by ``expression``. The shared join key has no ``table``.
 
     ``needs_partner`` marks a field that describes a pair of rows although one table supplies it.
+    Questions can filter and group by a field whose ``values`` are listed, as (word, value). They can
+    set a threshold on a number that has a ``band``, and group it in bands of that width.
     """
 
     name: str
@@ -55,11 +57,16 @@ class Field:
     synonyms: tuple[str, ...] = ()
     expression: Callable[[], Column] | None = None
     needs_partner: bool = False
+    values: tuple[tuple[str, str], ...] = ()
+    band: int | None = None
 
 
 @dataclass(frozen=True)
 class Metric:
-    """The sum or mean of a field, or the count of a table's distinct keys, over the rows in ``only``."""
+    """The sum or mean of a field, or the count of a table's distinct keys, over the rows in ``only``.
+
+    ``nouns`` are what questions call the things that it counts.
+    """
 
     name: str
     table: str
@@ -67,6 +74,7 @@ class Metric:
     field: str | None = None
     synonyms: tuple[str, ...] = ()
     only: Filter | None = None
+    nouns: tuple[str, ...] = ()
 
     def partial(self) -> Column:
         """Aggregate: the part of the metric that one key contributes."""
@@ -93,6 +101,12 @@ class Relationship:
     key: str
 
 
+def meets_bound(value: Column) -> Column:
+    """Whether a value stands to the row's ``bound`` as the row's ``comparison`` says."""
+    signs = ("<", "<=", ">", ">=")
+    return F.coalesce(*(F.when(F.col("comparison") == sign, _COMPARISONS[sign](value, F.col("bound"))) for sign in signs))
+
+
 def spoken(term: str) -> str:
     """A term in lower case with single spaces between its words."""
     return " ".join(term.lower().replace("_", " ").replace("-", " ").split())

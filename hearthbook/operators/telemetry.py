@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.times import HOUR, day_of, time_literal, within_last
+from hearthbook.functions.times import HOUR, day_of, recent_rows
 from hearthbook.operators.json_fields import may_hold_text, with_json_fields
 from hearthbook.operators.scaling import spread
 
@@ -133,10 +133,7 @@ def typed_requests(
 
 def in_last_hour(spans: DataFrame, as_of: datetime) -> DataFrame:
     """The spans of the hour before ``as_of``. Of a table stored by day, only those days are opened."""
-    if "event_date" in spans.columns:
-        first_day, last_day = (time_literal(moment).cast("date") for moment in (as_of - HOUR, as_of))
-        spans = spans.where(F.col("event_date").between(first_day, last_day))
-    return spans.where(within_last("event_ts", HOUR, as_of))
+    return recent_rows(spans, "event_ts", "event_date", HOUR, as_of)
 
 
 def agent_error() -> Column:

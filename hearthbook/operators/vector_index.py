@@ -25,7 +25,8 @@ from hearthbook.sources import catalog
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Store
 
-MAX_CELLS = 4096
+# Cells are refined on all vectors until a pass would leave this share of them where they are.
+SETTLED_SHARE = 0.95
 
 
 def _effective_dimensions(vectors: DataFrame, grouping: clustering.Grouping | None) -> float:
@@ -52,7 +53,7 @@ def _build(revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
     vectors = materialize(usable.select("doc_filename", *LABELS, "embedding", F.size("embedding").alias("length")))
     length, count = vectors.groupBy("length").count().orderBy(F.desc("count"), "length").first() or (0, 0)
     common = vectors.where(F.col("length") == length)
-    grouping = clustering.find_groups(common, min(math.isqrt(count) + 1, MAX_CELLS), max_passes=1)
+    grouping = clustering.find_groups(common, math.isqrt(count) + 1, SETTLED_SHARE)
     clustered = clustering.with_groups(common, grouping).withColumnRenamed("group_id", "cell")
     others = vectors.where(F.col("length") != length).withColumn("cell", -F.col("length"))
 

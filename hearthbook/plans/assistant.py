@@ -2,22 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.domain import AGENT, PENDING
-from hearthbook.operators import citations, questions
-from hearthbook.operators.applications import with_applicants
-from hearthbook.operators.documents import passages
-from hearthbook.operators.lending_model import LENDING_MODEL
+from hearthbook.domain import ADMIN_ROLE, AGENT, PENDING
+from hearthbook.functions.text import single_spaced
+from hearthbook.operators import citations, compliance, questions, rule_extraction
+from hearthbook.operators.applications import is_open, with_applicants
+from hearthbook.operators.governance import applications_per_caller, is_privileged
+from hearthbook.operators.incremental import append_unseen
+from hearthbook.operators.keyword_search import HITS_PER_QUERY
+from hearthbook.operators.lending_model import APPLICANTS, LOANS, load_model
+from hearthbook.operators.questions import EVALUATE, FLAG, METRICS, OTHER, POLICY, ROWS
 from hearthbook.operators.rules import ALL_RULES, Rule
+from hearthbook.operators.scaling import lookup_join, rows_for_keys, shared_keys, stack
 from hearthbook.operators.telemetry import SpanLayout
-from hearthbook.plans.inputs import loans_and_applicants, read_requests, read_tables
-from hearthbook.plans.library import current_library, keyword_hits
+from hearthbook.plans.inputs import loans_and_applicants, read_optional_table, read_requests, read_table, read_tables
+from hearthbook.plans.library import keyword_hits, passage_hits, policy_limits, policy_texts
+from hearthbook.sources import catalog
+from hearthbook.sources.literals import literal_table
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Store
 
 
+def _open_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question once; a retried one is an exact copy."""
+    return read_table(spark, data_dir, "assessor_questions").distinct()
+
+
+def _all_asks(spark: SparkSession, data_dir: str, agent: str, layout: SpanLayout, role: str | None = None) -> DataFrame:
+    """The open questions and those in the telemetry, which names no roles and so is taken to be from ``role``."""
+    logged = read_requests(spark, data_dir, agent, layout, ["question"])
+    from_log = logged.select(F.col("question").alias("question_text"), F.lit(role).cast("string").alias("caller_role"))
+    return stack([read_optional_table(spark, data_dir, "assessor_questions").distinct(), from_log])
+
+
+def _evaluations(spark: SparkSession, data_dir: str, asking: DataFrame) -> DataFrame:
+    named = materialize(questions.named_applications(asking).select("question_id", "privileged", "application_id"))
+    visible = applications_per_caller(read_tables(spark, data_dir, LOANS, APPLICANTS), named)
+    return rule_extraction.evaluate(named, materialize(visible), policy_limits(spark, data_dir))
+
+
 def assessment_citations(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, rules: Sequence[Rule] = ALL_RULES
 ) -> DataFrame:
@@ -27,13 +52,74 @@ def assessment_citations(
     return citations.cite_documents(failed, keyword_hits(spark, data_dir, store_dir, failed, k=1))
 
 
-def assessment_narratives(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
-    """Write a cited credit assessment for every pending application, from its figures and the policy text."""
+def assessment_narratives(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    rules: Sequence[Rule] = ALL_RULES,
+    application_ids: Sequence[str] = (),
+    role: str | None = ADMIN_ROLE,
+) -> DataFrame:
+    """Write a cited credit assessment for the given applications, or all pending ones, from figures and policy text.
+
+    A text is quoted as the rule only if it states the very limit that was applied; any other is marked as related.
+    """
+    loans, applicants = loans_and_applicants(spark, data_dir, role, application_ids)
+    chosen = loans if application_ids else loans.where(F.col("status") == PENDING)
+    queries = materialize(citations.passage_queries(citations.rule_topics(chosen, applicants, rules)))
+    related = materialize(citations.related_passages(queries, passage_hits(spark, data_dir, store_dir, queries, k=1)))
+    statements = citations.statements_of(rules, policy_limits(spark, data_dir))
+    return citations.write_assessments(with_applicants(chosen, applicants), related, statements)
+
+
+def evaluate_applications(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    application_ids: Sequence[str] = (),
+    role: str | None = ADMIN_ROLE,
+    reasons: bool = False,
+) -> DataFrame:
+    """Judge the applications that assessors ask about by the limits in the policy texts, as each caller sees them.
+
+    ``application_ids`` and ``role`` take the place of the questions. With ``reasons``, every failure gets
+    a flag reason that names the limit and its source. No status and no audit row is written.
+    """
+    if application_ids:
+        request = None, is_privileged(role), sorted({named.upper() for named in application_ids})
+        asking = literal_table(spark, [request], "question_id bigint, privileged boolean, application_ids array<string>")
+    else:
+        asking = questions.with_subjects(_open_questions(spark, data_dir)).where(questions.asks_to_evaluate())
+    evaluations = _evaluations(spark, data_dir, asking)
+    return evaluations if reasons else evaluations.drop("proposed_reason")
+
+
+def policy_limit_drift(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
+    """Compare the limits that the checks apply with those in the policy texts, and count the verdicts at stake."""
     loans, applicants = loans_and_applicants(spark, data_dir)
-    pending = loans.where(F.col("status") == PENDING)
-    topics = materialize(citations.rule_topics(pending, applicants, rules))
-    sources = materialize(citations.quote_passages(topics, passages(current_library(spark, data_dir))))
-    return citations.write_assessments(with_applicants(pending, applicants), sources, rules)
+    assessed = compliance.assess(with_applicants(loans.where(is_open()), applicants), rules)
+    return rule_extraction.limit_drift(assessed, policy_limits(spark, data_dir))
+
+
+def policy_question_answers(
+    spark: SparkSession, data_dir: str, *, agent: str = AGENT, k: int = HITS_PER_QUERY, layout: SpanLayout = SpanLayout()
+) -> DataFrame:
+    """Find the policy questions among all that was asked, and answer each with quoted text, title and category."""
+    return questions.answer_policy_questions(_all_asks(spark, data_dir, agent, layout), policy_texts(spark, data_dir), k)
+
+
+def questions_to_rows(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, model_file: str | None = None
+) -> DataFrame:
+    """Answer questions like "Show me applicants with LTV above 80%" with the applications, as each caller sees them.
+
+    The stored table ``list_requests`` shows how each of those questions was read.
+    """
+    model = load_model(model_file)
+    understood = questions.routed(_open_questions(spark, data_dir), model).where(F.col("route") == ROWS)
+    recorded = Store(spark, store_dir).save_result("list_requests", understood)
+    return questions.answer_listings(recorded, model, read_tables(spark, data_dir, LOANS, APPLICANTS)).drop("request")
 
 
 def questions_to_metrics(
@@ -41,14 +127,81 @@ def questions_to_metrics(
     data_dir: str,
     *,
     store_dir: str | None = None,
+    model_file: str | None = None,
+    role: str | None = ADMIN_ROLE,
     agent: str = AGENT,
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
-    """Translate the logged questions into requests to the semantic model, and answer each request once.
+    """Translate the logged and the open questions into requests to the semantic model, and answer them.
 
-    The stored table ``question_translations`` shows how every question was read, or that it was not.
+    Every distinct question comes back with its ``outcome``, and an answered one has a row for each
+    measure and group. Open questions are answered as their caller sees the book and logged ones as
+    ``role`` does. The stored table ``question_translations`` shows how each was read.
     """
-    asked = read_requests(spark, data_dir, agent, layout, ["question"])
-    translated = Store(spark, store_dir).save_result("question_translations", questions.translate(asked))
-    requests = materialize(questions.distinct_requests(translated))
-    return questions.answer_requests(requests, read_tables(spark, data_dir, *LENDING_MODEL.table_keys))
+    model = load_model(model_file)
+    asks = questions.routed(_all_asks(spark, data_dir, agent, layout, role), model)
+    translated = Store(spark, store_dir).save_result("question_translations", asks)
+    answers = materialize(questions.answer_metrics(translated, model, read_tables(spark, data_dir, LOANS, APPLICANTS)))
+
+    wording = single_spaced(F.lower("question_text")).alias("question")
+    distinct = translated.groupBy(wording, "privileged", "route", "request").agg(F.count("*").alias("ask_count"))
+    route = F.col("route")
+    outcome = (
+        F.when(F.col("measure").isNotNull(), "answered")
+        .when(route == METRICS, "no_data")
+        .when(route == OTHER, "not_understood")
+        .otherwise(F.concat(F.lit("routed_to_"), route))
+    )
+    return lookup_join(distinct, answers, ["request", "privileged"], "left").select(
+        "question", "privileged", "ask_count", outcome.alias("outcome"), "request", "measure", "dimension_values", "answer"
+    )
+
+
+def _answer_key(route: str) -> Column:
+    if route == EVALUATE:
+        return F.col("question_id").cast("string")
+    return F.col("question") if route == POLICY else F.concat("request", F.when(F.col("privileged"), "").otherwise(" (restricted)"))
+
+
+def assistant_question_run(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, model_file: str | None = None
+) -> DataFrame:
+    """Work through the assessors' questions: route each one, answer it and report what came of it.
+
+    The store gets ``question_routes``, which gives each question its route and ``answer_key``, and
+    ``<route>_answers``, which hold the rows under that key. Flags are only proposed: they wait in
+    ``proposed_flags``, once each, and no status or audit row is written.
+    """
+    store, model, route = Store(spark, store_dir), load_model(model_file), F.col("route")
+    tables = read_tables(spark, data_dir, LOANS, APPLICANTS)
+    keys = F.coalesce(*(F.when(route == name, _answer_key(name)) for name in (EVALUATE, POLICY, ROWS, METRICS)))
+    sorted_out = questions.routed(_open_questions(spark, data_dir), model).withColumn("question", questions.policy_question())
+    asked = store.save_result("question_routes", sorted_out.withColumn("answer_key", keys).drop("question"))
+
+    answers = {
+        EVALUATE: _evaluations(spark, data_dir, asked.where(route == EVALUATE)),
+        POLICY: questions.answer_policy_questions(asked.where(route == POLICY), policy_texts(spark, data_dir), HITS_PER_QUERY),
+        ROWS: questions.answer_listings(asked.where(route == ROWS), model, tables),
+        METRICS: questions.answer_metrics(asked.where(route == METRICS), model, tables),
+    }
+    stored = {name: store.save_result(f"{name}_answers", rows.withColumn("answer_key", _answer_key(name))) for name, rows in answers.items()}
+    stored[EVALUATE] = stored[EVALUATE].where(F.col("verdict") != rule_extraction.NOT_FOUND)
+    keyed = stack([rows.select(F.lit(name).alias("route"), "answer_key") for name, rows in stored.items()])
+    sizes = materialize(keyed.groupBy("route", "answer_key").count())
+
+    reason = F.nullif(F.regexp_extract("question_text", r"(?is)\breason\b:?\s*(.*)", 1), F.lit(""))
+    requested = questions.named_applications(asked.where((route == FLAG) & F.col("privileged"))).withColumn("reason", reason)
+    proposed = materialize(rows_for_keys(requested, shared_keys(tables[LOANS], requested, "application_id"), "application_id"))
+    append_unseen(store.table(catalog.PROPOSED_FLAGS), proposed, ["question_id", "application_id"])
+    waiting = proposed.select("question_id", F.lit(True).alias("is_waiting")).distinct()
+
+    answer_rows = F.coalesce("count", F.lit(0))
+    outcome = (
+        F.when(route == OTHER, "not_understood")
+        .when(route != FLAG, F.when(answer_rows > 0, "answered").otherwise("no_data"))
+        .when(~F.col("privileged"), "denied")
+        .when(F.col("is_waiting"), "awaiting_confirmation")
+        .otherwise("not_found")
+    )
+    reported = lookup_join(asked, sizes, ["route", "answer_key"], "left").join(waiting, "question_id", "left")
+    return reported.select("question_id", "route", outcome.alias("outcome"), answer_rows.alias("answer_rows"))

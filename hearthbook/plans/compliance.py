@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.domain import DEFAULT_AS_OF
+from hearthbook.domain import ADMIN_ROLE, DEFAULT_AS_OF
 from hearthbook.operators import compliance
 from hearthbook.operators.applications import with_applicants
 from hearthbook.operators.rules import ALL_RULES, RATIO_RULES, Rule
@@ -31,9 +31,25 @@ def compliance_breaches_all_rules(spark: SparkSession, data_dir: str, *, as_of:
     return compliance_breaches(spark, data_dir, as_of=as_of, rules=ALL_RULES, view="compliance_breaches_all_rules")
 
 
-def policy_assessment(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
-    """Give every application a verdict under each rule that applies, and propose flag reasons. Writes nothing."""
-    return compliance.assess(with_applicants(*loans_and_applicants(spark, data_dir)), rules).select(
+def policy_assessment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Sequence[Rule] = ALL_RULES,
+    rule_table: str | None = None,
+    application_ids: Sequence[str] = (),
+    role: str | None = ADMIN_ROLE,
+) -> DataFrame:
+    """Give all or the given applications a verdict under each rule that applies, and propose flag reasons.
+
+    ``rule_table`` is the path of a Parquet table of rules to use instead of ``rules``. Nothing is written.
+    """
+    applications = with_applicants(*loans_and_applicants(spark, data_dir, role, application_ids))
+    if rule_table:
+        assessed = compliance.assess_by_table(applications, spark.read.parquet(rule_table))
+    else:
+        assessed = compliance.assess(applications, rules)
+    return assessed.select(
         "application_id",
         "applicant_id",
         "rule_name",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.pdf import pdf_text
 from hearthbook.operators import documents, rule_extraction
-from hearthbook.plans.library import current_library, policy_files
+from hearthbook.plans.library import current_library, policy_files, policy_texts
 from hearthbook.sources import catalog
 from hearthbook.sources.store import Store
 
@@ -57,5 +57,5 @@ def document_chunk(
 
 
 def policy_rule_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the limits and tolerances on the four lending measures out of the texts, with citations."""
-    return rule_extraction.rule_table(rule_extraction.statements(current_library(spark, data_dir)))
+    """Read the lending limits per employment type and purpose out of the documents and manuals, with citations."""
+    return rule_extraction.written_limits(policy_texts(spark, data_dir))

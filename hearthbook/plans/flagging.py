@@ -26,11 +26,12 @@ def flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_applications(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Carry out the flag requests: write audit rows and statuses, and answer each caller.
 
-    Each request acts with its caller's role. Replaying requests changes nothing.
+    Each request acts with its caller's role. Replaying requests changes nothing, and a book that is
+    stored already is not written again.
     """
     book = _open_book(spark, data_dir, store_dir)
     judged = book.carry_out(read_table(spark, data_dir, "flag_requests"))
-    book.settle()
+    book.open()
     return judged.select(*_ANSWER)
 
 

@@ -1,7 +1,8 @@
 """A job's input tables.
 
 A data folder holds each table as ``<name>.parquet``, a file or a folder of files. A store serves as
-a data folder too, so reports can run on what the loading and flagging jobs have written.
+a data folder too, so reports can run on what the loading and flagging jobs have written. Spans in
+folders by ``event_date``, and metering by ``start_date``, are read only for the days that a check needs.
 """
 
 from collections.abc import Sequence
@@ -9,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.domain import ADMIN_ROLE
+from hearthbook.operators.governance import govern
 from hearthbook.operators.loan_book import LoanBook
 from hearthbook.operators.telemetry import MEASURE_FIELDS, SpanLayout, typed_spans
 from hearthbook.sources import catalog
 from hearthbook.sources.filesystem import Location
-from hearthbook.sources.literals import as_struct
+from hearthbook.sources.literals import as_struct, empty_table
 from hearthbook.sources.schemas import INPUT_SCHEMAS
 from hearthbook.sources.store import Store
 
@@ -53,14 +56,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.select(*schema.names)
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that adds to another, and is empty if the folder lacks it."""
+    return read_table(spark, data_dir, name) if has_files(spark, data_dir, name) else empty_table(spark, INPUT_SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Several input tables by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def loans_and_applicants(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two tables that most lending jobs start from."""
-    return read_table(spark, data_dir, "loan_applications"), read_table(spark, data_dir, "applicant_profiles")
+def loans_and_applicants(
+    spark: SparkSession, data_dir: str, role: str | None = ADMIN_ROLE, application_ids: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The two tables that most lending jobs start from, as ``role`` sees them; given ids, only those loans."""
+    loans, applicants = (govern(read_table(spark, data_dir, name), name, role) for name in LENDING_TABLES[:2])
+    return loans.where(F.col("application_id").isin(*application_ids)) if application_ids else loans, applicants
 
 
 def read_spans(

@@ -22,21 +22,24 @@ from hearthbook.sources.store import Store, TableSpec
 def _lines(spark: SparkSession, data_dir: str, export_dir: str | None, target: TableSpec) -> DataFrame:
     if export_dir:
         return read_json_lines(spark, export_dir)
-    return read_table(spark, data_dir, "intake_lines").where(F.col("target_table") == target.name)
+    lines = read_table(spark, data_dir, "intake_lines").where(F.col("target_table") == target.name)
+    return spread(lines.select("line_id", "file_name", "payload")).withColumn("source", F.col("file_name"))
 
 
 def _load(store: Store, lines: DataFrame, target: TableSpec, as_of: datetime, role: str | None) -> DataFrame:
     """Judge the new lines into a journal, then pass each journal entry on to the table and the quarantine.
 
-    A line is known by its file and id. The journal takes it once, and both later writes are labelled
-    with the journal's commit, so a rerun completes a stopped load without repeating any of it.
+    A line is known by its file's full name, its id and a digest of its text, so a new export under an
+    old name is new. The journal takes it once, and both later writes are labelled with the journal's
+    commit, so a rerun completes a stopped load without repeating any of it.
     The journal keeps a receipt of its own, since labels go once a table is compacted and pruned.
     """
     require_write_access(role)
-    judged = conform_lines(spread(lines.select("line_id", "file_name", "payload")), declaration(target.name, as_of))
+    digest = F.xxhash64("payload")
+    judged = conform_lines(lines.withColumn("digest", digest), declaration(target.name, as_of))
     judged = judged.withColumn("payload", F.when(~F.col("accepted"), F.col("payload")))
     journal = store.table(TableSpec(f"intake_journal_{target.name}", judged.schema))
-    append_unseen(journal, judged, ["file_name", "line_id"])
+    append_unseen(journal, judged, ["source", "line_id", "digest"])
 
     table, quarantine = store.table(target), store.table(catalog.INTAKE_QUARANTINE)
     for commit in journal.commits():
@@ -46,8 +49,8 @@ def _load(store: Store, lines: DataFrame, target: TableSpec, as_of: datetime, ro
             accepted = entries.where("accepted")
             table.append(as_audit_history(accepted) if target is catalog.EXCEPTION_LOGS else accepted, label)
             quarantine.append(entries.where(~F.col("accepted")), label)
-            receipt.touch()
-    return journal.read().drop("file_name", "payload")
+            receipt.write_text()
+    return journal.read().drop("file_name", "payload", "source", "digest")
 
 
 def load_applicant_profiles(

@@ -1,18 +1,23 @@
 """The policy library as jobs reach it."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from hearthbook.operators.documents import current_documents
-from hearthbook.operators.keyword_index import KeywordIndex
-from hearthbook.operators.keyword_search import one_off_library, search
-from hearthbook.plans.inputs import read_table
-from hearthbook.sources.files import read_file_tree
+from pyspark.sql import functions as F
+
+from hearthbook.operators import keyword_search
+from hearthbook.operators.documents import PASSAGE_KEY, current_documents, library_version, passages
+from hearthbook.operators.keyword_index import KeywordIndex, stored_corpus
+from hearthbook.operators.keyword_search import is_header, one_off_corpus, one_off_library, search
+from hearthbook.operators.rule_extraction import written_limits
+from hearthbook.operators.scaling import stack
+from hearthbook.plans.inputs import read_optional_table, read_table
+from hearthbook.sources.files import list_file_tree
+from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Store
 
 
 def policy_files(spark: SparkSession, data_dir: str, policy_dir: str | None) -> DataFrame:
     """The uploaded files: the real folder tree at ``policy_dir``, or else the table that stands for it."""
-    return read_file_tree(spark, policy_dir) if policy_dir else read_table(spark, data_dir, "policy_files")
+    return list_file_tree(spark, policy_dir) if policy_dir else read_table(spark, data_dir, "policy_files")
 
 
 def current_library(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +25,33 @@ def current_library(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_documents(read_table(spark, data_dir, "policy_documents"))
 
 
+def policy_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current documents and, if the folder has any, the current lending manuals, each with its ``collection``."""
+    manuals = current_documents(read_optional_table(spark, data_dir, "policy_manuals"))
+    collections = {"documents": current_library(spark, data_dir).drop("embedding"), "manuals": manuals}
+    return stack([texts.withColumn("collection", F.lit(name)) for name, texts in collections.items()])
+
+
+def policy_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limits that ``policy_texts`` set."""
+    return materialize(written_limits(policy_texts(spark, data_dir)))
+
+
 def keyword_hits(spark: SparkSession, data_dir: str, store_dir: str | None, queries: DataFrame, k: int) -> DataFrame:
     """Search the library: through the store's index, brought up to date first, or else in a single pass."""
     if store_dir is None:
         return search(one_off_library(current_library(spark, data_dir), queries), queries, k)
     index = KeywordIndex(Store(spark, store_dir))
-    index.refresh(read_table(spark, data_dir, "policy_documents"))
+    index.catch_up(read_table(spark, data_dir, "policy_documents"))
     return search(index.corpus(), queries, k)
+
+
+def passage_hits(spark: SparkSession, data_dir: str, store_dir: str | None, queries: DataFrame, k: int) -> DataFrame:
+    """``keyword_hits`` for passages, with the text of each hit."""
+    entries = keyword_search.passage_entries(passages(current_library(spark, data_dir)))
+    if store_dir is None:
+        corpus = one_off_corpus(entries, queries, PASSAGE_KEY)
+    else:
+        version = library_version(read_table(spark, data_dir, "policy_documents"))
+        corpus = stored_corpus(Store(spark, store_dir), "passages", version, entries, PASSAGE_KEY)
+    return keyword_search.with_passage_text(search(corpus, queries, k), corpus.entries.where(is_header()))

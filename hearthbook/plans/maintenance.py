@@ -36,7 +36,9 @@ def compact_store(spark: SparkSession, store_dir: str) -> DataFrame:
     if book.loans.exists():
         book.settle()
         book.audit.compact()
+        book.changes.compact()
     KeywordIndex(store).compact()
     for spec in catalog.PLAIN_APPEND_TABLES:
-        store.table(spec).compact()
+        for table in store.tables_like(spec):
+            table.compact()
     return literal_table(spark, ([folder] for folder in store.unused_folders()), "unused_folder string")

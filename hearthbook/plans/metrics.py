@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.domain import ADMIN_ROLE, OPEN_STATUSES
 from hearthbook.operators import applications, reporting
 from hearthbook.operators.governance import govern
-from hearthbook.operators.lending_model import LENDING_MODEL
+from hearthbook.operators.lending_model import LENDING_MODEL, load_model
 from hearthbook.operators.semantic import Filter, answer
 from hearthbook.plans.inputs import loans_and_applicants, read_table, read_tables
 from hearthbook.sources.literals import literal_table
@@ -22,10 +22,12 @@ def semantic_query(
     dimensions: Sequence[str] = ("employment_type", "loan_purpose"),
     filters: Sequence[Filter] = (Filter("status", "in", OPEN_STATUSES),),
     role: str | None = ADMIN_ROLE,
+    model_file: str | None = None,
 ) -> DataFrame:
     """Report any metrics by any dimensions; by default all eight per segment of the open book."""
-    tables = {name: govern(read_table(spark, data_dir, name), name, role) for name in LENDING_MODEL.table_keys}
-    return answer(LENDING_MODEL, tables, metrics, dimensions, filters)
+    model = load_model(model_file)
+    tables = {name: govern(read_table(spark, data_dir, name), name, role) for name in model.table_keys}
+    return answer(model, tables, metrics, dimensions, filters)
 
 
 def semantic_synonym_query(
@@ -100,15 +102,19 @@ def application_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return semantic_query(spark, data_dir, metrics=(), dimensions=fields, filters=())
 
 
-def high_ltv_applicants(spark: SparkSession, data_dir: str, *, above: Decimal = Decimal(80)) -> DataFrame:
+def high_ltv_applicants(
+    spark: SparkSession, data_dir: str, *, above: Decimal = Decimal(80), role: str | None = ADMIN_ROLE
+) -> DataFrame:
     """List applicants with their applications above 80% loan-to-value."""
-    return applications.above_ltv(*loans_and_applicants(spark, data_dir), above)
+    return applications.above_ltv(*loans_and_applicants(spark, data_dir, role), above)
 
 
-def application_lookup(spark: SparkSession, data_dir: str, *, application_ids: Sequence[str] = ()) -> DataFrame:
+def application_lookup(
+    spark: SparkSession, data_dir: str, *, application_ids: Sequence[str] = (), role: str | None = ADMIN_ROLE
+) -> DataFrame:
     """Fetch an assessor's five figures for the given applications, or for all with a flag request."""
     if application_ids:
         wanted = literal_table(spark, ([wanted_id] for wanted_id in application_ids), "application_id string")
     else:
         wanted = read_table(spark, data_dir, "flag_requests")
-    return applications.look_up(*loans_and_applicants(spark, data_dir), wanted)
+    return applications.look_up(*loans_and_applicants(spark, data_dir, role, application_ids), wanted)

@@ -1,5 +1,9 @@
-"""The assistant's baseline, health checks and alerts."""
+"""The assistant's baseline, health checks and alerts.
 
+If the telemetry stream lands its spans in a job's store, the job reads them there, typed and by day.
+"""
+
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +17,23 @@ from hearthbook.operators.monitor import Monitor, monitoring_views
 from hearthbook.operators.scaling import side_by_side, stack
 from hearthbook.operators.telemetry import SpanLayout, may_have_error
 from hearthbook.plans.inputs import check_schemas, read_metering, read_requests, read_spans
+from hearthbook.sources import catalog
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Store
 
 
+def _landed_in(store: Store, layout: SpanLayout) -> SpanLayout:
+    has_landed = not layout.landed_dir and store.table(catalog.TYPED_SPANS).exists()
+    return replace(layout, landed_dir=store.folder) if has_landed else layout
+
+
+def _monitored_requests(
+    spark: SparkSession, data_dir: str, store_dir: str | None, agent: str, layout: SpanLayout
+) -> tuple[Monitor, DataFrame]:
+    store = Store(spark, store_dir)
+    return Monitor(store, agent), read_requests(spark, data_dir, agent, _landed_in(store, layout))
+
+
 def baseline_metrics(
     spark: SparkSession,
     data_dir: str,
@@ -29,9 +46,10 @@ def baseline_metrics(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Capture and store the latency, error and cost baseline that the alerts compare against."""
-    spans = read_spans(spark, data_dir, agent, layout, worth_parsing=layout.may_be_request() | may_have_error())
+    store, may_count = Store(spark, store_dir), layout.may_be_request() | may_have_error()
+    spans = read_spans(spark, data_dir, agent, _landed_in(store, layout), worth_parsing=may_count)
     cost = costs.cost_baseline(read_metering(spark, data_dir, warehouse), as_of, cost_per_day)
-    return Monitor(Store(spark, store_dir)).baseline.replace(service_levels.baseline(spans, cost, agent, as_of))
+    return Monitor(store, agent, warehouse).keep_baseline(service_levels.baseline(spans, cost, agent, as_of))
 
 
 def health_check(
@@ -44,8 +62,8 @@ def health_check(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Measure the last hour's requests, errors and latency, and add them to the health log."""
-    levels = service_levels.last_hour(read_requests(spark, data_dir, agent, layout), as_of)
-    return Monitor(Store(spark, store_dir)).log_health(levels)
+    monitor, requests = _monitored_requests(spark, data_dir, store_dir, agent, layout)
+    return monitor.log_health(service_levels.last_hour(requests, as_of))
 
 
 def health_check_windows(
@@ -65,9 +83,9 @@ def health_check_backfill(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Rebuild the hourly health log for the whole history, hours without requests included."""
-    tallies = service_levels.hourly_tally(read_requests(spark, data_dir, agent, layout))
-    levels = materialize(service_levels.service_levels(tallies, ["window_end"]))
-    return Monitor(Store(spark, store_dir)).log_health(service_levels.with_silent_hours(levels))
+    monitor, requests = _monitored_requests(spark, data_dir, store_dir, agent, layout)
+    levels = materialize(service_levels.service_levels(service_levels.hourly_tally(requests), ["window_end"]))
+    return monitor.log_health(service_levels.with_silent_hours(levels))
 
 
 def alert_latency(
@@ -81,8 +99,8 @@ def alert_latency(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Alert when the last hour's 95th-percentile latency is more than twice the stored baseline."""
-    monitor, requests = Monitor(Store(spark, store_dir)), read_requests(spark, data_dir, agent, layout)
-    test = limits.latency_test(monitor.baseline_p95_ms(requests))
+    monitor, requests = _monitored_requests(spark, data_dir, store_dir, agent, layout)
+    test = limits.latency_test(monitor.baseline_p95_ms(requests, as_of))
     monitor.send(alerts.evaluate(service_levels.last_hour(requests, as_of), [test]))
     return monitor.sent(alerts.LATENCY_ALERT, as_of)
 
@@ -98,7 +116,7 @@ def alert_error_spike(
     layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Alert when more than a tenth of the last hour's requests failed, given at least three requests."""
-    monitor, requests = Monitor(Store(spark, store_dir)), read_requests(spark, data_dir, agent, layout)
+    monitor, requests = _monitored_requests(spark, data_dir, store_dir, agent, layout)
     monitor.send(alerts.evaluate(alerts.last_hour_failures(requests, as_of), [limits.error_test()]))
     return monitor.sent(alerts.ERROR_ALERT, as_of)
 
@@ -113,7 +131,7 @@ def alert_cost_spike(
     limits: AlertLimits = AlertLimits(),
 ) -> DataFrame:
     """Alert when the warehouse's credits of the last day are more than twice the stored baseline."""
-    monitor, metering = Monitor(Store(spark, store_dir)), read_metering(spark, data_dir, warehouse)
+    monitor, metering = Monitor(Store(spark, store_dir), warehouse=warehouse), read_metering(spark, data_dir, warehouse)
     test = limits.cost_test(monitor.baseline_credits(metering, as_of))
     monitor.send(alerts.evaluate(alerts.last_day_credits(metering, as_of), [test]))
     return monitor.sent(alerts.COST_ALERT, as_of)
@@ -175,7 +193,8 @@ def ops_monitoring_run(
     """
     check_schemas(spark, data_dir, "warehouse_metering")
     store = Store(spark, store_dir)
-    monitor, metering = Monitor(store), read_metering(spark, data_dir, warehouse)
+    layout = _landed_in(store, layout)
+    monitor, metering = Monitor(store, agent, warehouse), read_metering(spark, data_dir, warehouse)
     spans = read_spans(spark, data_dir, agent, layout, telemetry.ALL_FIELDS)
     if not layout.landed_dir:
         check_schemas(spark, data_dir, "agent_spans")
@@ -185,8 +204,8 @@ def ops_monitoring_run(
     for name, view in outputs.items():
         view.createOrReplaceTempView(name)
 
-    captured = service_levels.baseline(spans, costs.cost_baseline(metering, as_of), agent, as_of)
-    baseline = monitor.baseline.replace(captured).first()
+    captured = monitor.keep_baseline(service_levels.baseline(spans, costs.cost_baseline(metering, as_of), agent, as_of))
+    baseline = captured.first()
     hour = materialize(service_levels.last_hour(spans.where("is_request"), as_of))
     monitor.log_health(hour)
     evaluations = [
@@ -196,7 +215,7 @@ def ops_monitoring_run(
     monitor.send(stack(evaluations))
 
     outputs |= {
-        "baseline_metrics": monitor.baseline.read(),
+        "baseline_metrics": captured,
         "health_check": monitor.health_log.read().where(F.col("check_ts") == time_literal(as_of)),
         "alert_latency": monitor.sent(alerts.LATENCY_ALERT, as_of),
         "alert_error_spike": monitor.sent(alerts.ERROR_ALERT, as_of),

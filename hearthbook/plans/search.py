@@ -3,22 +3,26 @@
 Given a store, searches use its indexes, and first bring them up to date if the library has changed.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.times import time_literal
-from hearthbook.operators import keyword_search, vector_search
-from hearthbook.operators.documents import LABELS, labelled_texts, passages
-from hearthbook.operators.keyword_index import KeywordIndex
+from hearthbook.operators import keyword_search, search_quality, vector_search
+from hearthbook.operators.documents import DOCUMENT_KEY, LABELS, labelled_texts
+from hearthbook.operators.keyword_index import KeywordIndex, stored_corpus
 from hearthbook.operators.keyword_search import FILTERS, HITS_PER_QUERY
 from hearthbook.operators.vector_index import VectorIndex
 from hearthbook.plans.inputs import read_table
-from hearthbook.plans.library import current_library, keyword_hits, policy_files
+from hearthbook.plans.library import current_library, keyword_hits, passage_hits, policy_files
 from hearthbook.sources import catalog
+from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Store
 
+_log = logging.getLogger(__name__)
+
 _POSTING_COLUMNS = ("term", "doc_filename", "term_count", "doc_length", *LABELS)
 
 
@@ -79,18 +83,23 @@ def policy_file_search(
 ) -> DataFrame:
     """Search the uploaded PDFs, within each question's filters: from files to citations in one job.
 
-    If they have been ingested into the store, its texts are searched and no file is opened.
+    If they have been ingested into the store, its index of them is searched and no file is opened.
     """
-    ingested = Store(spark, store_dir).table(catalog.INGESTED_DOCUMENTS)
-    documents = ingested.read() if ingested.exists() else labelled_texts(policy_files(spark, data_dir, policy_dir))
-    questions = _filtered_questions(spark, data_dir)
-    return keyword_search.search(keyword_search.one_off_library(documents, questions), questions, k)
+    store, questions = Store(spark, store_dir), _filtered_questions(spark, data_dir)
+    ingested = store.table(catalog.INGESTED_DOCUMENTS)
+    if commits := ingested.live_commits():
+        entries = keyword_search.document_entries(ingested.read(commits))
+        corpus = stored_corpus(store, "uploads", commits[-1].token, entries, DOCUMENT_KEY)
+    else:
+        corpus = keyword_search.one_off_library(labelled_texts(policy_files(spark, data_dir, policy_dir)), questions)
+    return keyword_search.search(corpus, questions, k)
 
 
-def passage_search(spark: SparkSession, data_dir: str, *, k: int = HITS_PER_QUERY) -> DataFrame:
+def passage_search(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, k: int = HITS_PER_QUERY
+) -> DataFrame:
     """Find the five passages that best answer each question, so that an answer can quote them."""
-    library = passages(current_library(spark, data_dir))
-    return keyword_search.search_passages(library, _open_questions(spark, data_dir), k)
+    return passage_hits(spark, data_dir, store_dir, _open_questions(spark, data_dir), k)
 
 
 def policy_search_semantic(spark: SparkSession, data_dir: str, *, k: int = HITS_PER_QUERY) -> DataFrame:
@@ -119,3 +128,30 @@ def policy_search_hybrid(
     by_keywords = keyword_hits(spark, data_dir, store_dir, questions, depth)
     by_meaning = vector_search.search(current_library(spark, data_dir), questions, depth)
     return vector_search.fuse(by_keywords, by_meaning, k)
+
+
+def search_quality_report(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, judgements: str | None = None
+) -> DataFrame:
+    """Measure how well keyword, semantic and hybrid ranking find, unaided, what each asker was after.
+
+    That is read from a request's filters, or from ``judgements``, the path of a Parquet table of
+    ``query_id`` and ``doc_filename``. Each method's means are logged and stored as ``search_quality_means``.
+    """
+    library, questions = current_library(spark, data_dir), _open_questions(spark, data_dir)
+    by_keywords = materialize(keyword_hits(spark, data_dir, store_dir, questions, vector_search.FUSION_DEPTH))
+    by_meaning = materialize(vector_search.search(library, questions, vector_search.FUSION_DEPTH))
+    fused = vector_search.fuse(by_keywords, by_meaning, HITS_PER_QUERY)
+    rankings = {"keyword": by_keywords, "semantic": by_meaning, "hybrid": fused}
+    hits = search_quality.all_hits(rankings)
+    if judgements:
+        judged, relevant = search_quality.judged_by_hand(spark.read.parquet(judgements), hits)
+    else:
+        judged, relevant = search_quality.judged_by_filters(_filtered_questions(spark, data_dir), library, hits)
+
+    store = Store(spark, store_dir)
+    report = store.save_result("search_quality", search_quality.quality_report(judged, list(rankings), hits, relevant))
+    means = report.groupBy("method").agg(*(F.avg(name).alias(name) for name in search_quality.MEASURES))
+    for method in store.save_result("search_quality_means", means).collect():
+        _log.info("%s search: precision %.3f, reciprocal rank %.3f, nDCG %.3f", *method)
+    return report

@@ -55,6 +55,17 @@ def _vector_hits(condition: str, k: int) -> str:
     return _best(scores, _DOCUMENT, k)
 
 
+def _fused_hits(condition: str) -> str:
+    scores = f"""
+        SELECT query_id, {_DOCUMENT}, round(sum(1 / (60 + hit_rank)), 9) AS score,
+            max(hit_rank) FILTER (by_keywords) AS keyword_rank, max(hit_rank) FILTER (NOT by_keywords) AS vector_rank
+        FROM (
+            SELECT *, true AS by_keywords FROM ({keyword_hits("search_requests", condition, 50)})
+            UNION ALL SELECT *, false FROM ({_vector_hits(condition, 50)}))
+        GROUP BY ALL"""
+    return _best(scores, _DOCUMENT, 5)
+
+
 SEARCH_INDEX_BUILD = f"""
     SELECT term, doc_filename, term_count, doc_length, doc_title, doc_category
     FROM {_postings(TOKENISED_DOCUMENTS, _DOCUMENT)}"""
@@ -78,14 +89,23 @@ PASSAGE_SEARCH = keyword_hits(
 
 POLICY_SEARCH_SEMANTIC = _vector_hits("true", 5)
 
-POLICY_SEARCH_HYBRID = _best(
-    f"""
-    SELECT query_id, {_DOCUMENT}, round(sum(1 / (60 + hit_rank)), 9) AS score,
-        max(hit_rank) FILTER (by_keywords) AS keyword_rank, max(hit_rank) FILTER (NOT by_keywords) AS vector_rank
-    FROM (
-        SELECT *, true AS by_keywords FROM ({keyword_hits("search_requests", PASSES_FILTERS, 50)})
-        UNION ALL SELECT *, false FROM ({_vector_hits(PASSES_FILTERS, 50)}))
-    GROUP BY ALL""",
-    _DOCUMENT,
-    5,
-)
+POLICY_SEARCH_HYBRID = _fused_hits(PASSES_FILTERS)
+
+SEARCH_QUALITY_REPORT = f"""
+    WITH relevant AS (
+        SELECT query_id, doc_filename FROM search_requests JOIN {CURRENT_DOCUMENTS} ON {PASSES_FILTERS}
+        WHERE coalesce(category_filter, title_filter) IS NOT NULL),
+    judged AS (
+        SELECT query_id, unnest(['keyword', 'semantic', 'hybrid']) AS method, count(*) AS relevant_count
+        FROM relevant GROUP BY query_id),
+    hits AS (
+        SELECT *, if((query_id, doc_filename) IN (SELECT (query_id, doc_filename) FROM relevant), hit_rank, NULL) AS good
+        FROM (
+            SELECT query_id, 'keyword' AS method, hit_rank, doc_filename FROM ({POLICY_SEARCH})
+            UNION ALL SELECT query_id, 'semantic', hit_rank, doc_filename FROM ({POLICY_SEARCH_SEMANTIC})
+            UNION ALL SELECT query_id, 'hybrid', hit_rank, doc_filename FROM ({_fused_hits("true")})))
+    SELECT query_id, method, relevant_count, count(hit_rank)::INTEGER AS hit_count, count(good) / 5 AS precision_at_5,
+        coalesce(1 / min(good), 0) AS reciprocal_rank,
+        coalesce(sum(1 / log2(good + 1)), 0)
+        / list_sum([1 / log2(place + 2) FOR place IN range(least(relevant_count, 5))]) AS ndcg_at_5
+    FROM judged LEFT JOIN hits USING (query_id, method) GROUP BY query_id, method, relevant_count"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.domain import USER_ROLE
-from hearthbook.operators.applications import with_applicants
+from hearthbook.operators.applications import with_applicants, with_ltv
 from hearthbook.operators.governance import govern
 from hearthbook.operators.quality import APPLICANTS, LOANS
 from hearthbook.operators.rules import ALL_RULES, MEASURES, Rule, breach
@@ -15,27 +15,28 @@ from hearthbook.plans.inputs import loans_and_applicants, read_table
 
 def _tested(spark: SparkSession, data_dir: str, rule_name: str, rules: Sequence[Rule]) -> DataFrame:
     outcome = breach(rule_name, rules).alias(f"{rule_name}_breach")
-    applications = with_applicants(*loans_and_applicants(spark, data_dir))
+    loans, applicants = loans_and_applicants(spark, data_dir)
+    applications = with_ltv(loans) if rule_name == "ltv" else with_applicants(loans, applicants)
     return applications.select("application_id", "status", MEASURES[rule_name].column, outcome)
 
 
 def ltv_breach(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
-    """Tell for every application whether its loan-to-value is above the limit for its purpose."""
+    """Tell for every loan, with or without a profile, whether its loan-to-value is above the limit for its purpose."""
     return _tested(spark, data_dir, "ltv", rules)
 
 
 def dti_breach(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
-    """Tell for every application whether the applicant's debt-to-income is above the limit."""
+    """Tell for every loan and profile whether debt-to-income is above the limit. Orphans drop out."""
     return _tested(spark, data_dir, "dti", rules)
 
 
 def credit_score_breach(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
-    """Tell for every application whether the credit score is below the minimum for the employment type."""
+    """Tell for every loan and profile whether the credit score is below its minimum. Orphans drop out."""
     return _tested(spark, data_dir, "credit_score", rules)
 
 
 def income_multiple_breach(spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = ALL_RULES) -> DataFrame:
-    """Tell for every application whether the loan is above the allowed multiple of income."""
+    """Tell for every loan and profile whether the loan is above the allowed multiple of income. Orphans drop out."""
     return _tested(spark, data_dir, "income_multiple", rules)
 
 

@@ -3,7 +3,7 @@
 from hearthbook.plans.compliance_sql import ALL_FLAGS
 from hearthbook.plans.governance_sql import GOVERNED_APPLICANT_PROFILES, GOVERNED_LOAN_APPLICATIONS
 from hearthbook.plans.quality_sql import DQ_REPORT
-from hearthbook.plans.shared_sql import PAIRS
+from hearthbook.plans.shared_sql import LTV, PAIRS
 
 
 def _tested(figure: str, flag: str) -> str:
@@ -19,7 +19,11 @@ def _counted(metric: str) -> str:
     return f"SELECT * FROM ({DQ_REPORT}) WHERE metric = '{metric}'"
 
 
-LTV_BREACH = _tested("ltv_ratio", "LTV_BREACH")
+LTV_BREACH = f"""
+    SELECT application_id, status, {LTV} AS ltv_ratio,
+        coalesce(ltv_ratio > CASE loan_purpose WHEN 'Investment' THEN 80 WHEN 'Owner-Occupier' THEN 90 END, false)
+        AS ltv_breach
+    FROM loan_applications"""
 DTI_BREACH = _tested("dti_ratio", "DTI_BREACH")
 CREDIT_SCORE_BREACH = _tested("credit_score", "CREDIT_SCORE_BREACH")
 INCOME_MULTIPLE_BREACH = _tested("loan_amount", "INCOME_MULTIPLE_BREACH")

@@ -5,7 +5,7 @@ from hearthbook.sources.store import TableSpec
 
 _INSERT_FIELDS = f"change_id bigint, changed_at timestamp_ntz, {LOAN_FIELDS}"
 _TALLY_FIELDS = """
-    window_end timestamp_ntz, is_request boolean, duration_ms bigint, agent_error boolean,
+    window_date date, window_end timestamp_ntz, is_request boolean, duration_ms bigint, agent_error boolean,
     tool_error boolean, spans bigint"""
 _ALERT_FIELDS = "alert_name string, fired_at timestamp_ntz, observed double, threshold double"
 
@@ -18,6 +18,7 @@ EXCEPTION_LOGS = TableSpec(
     """log_id string, request_id bigint, change_id bigint, application_id string, flag_reason string,
     logged_at timestamp_ntz""",
 )
+MERGED_CHANGES = TableSpec("merged_changes", INPUT_SCHEMAS["application_changes"])
 INTAKE_QUARANTINE = TableSpec(
     "intake_quarantine",
     "target_table string, file_name string, line_id bigint, payload string, bad_fields array<string>",
@@ -28,6 +29,9 @@ REVIEW_QUEUE = TableSpec(
     last_flagged_at timestamp_ntz, last_reason string""",
     key=("application_id",),
 )
+PROPOSED_FLAGS = TableSpec(
+    "proposed_flags", "question_id bigint, asked_at timestamp_ntz, user_name string, application_id string, reason string"
+)
 SCAN_LOG = TableSpec("ltv_scan_log", "scan string, new_applications bigint, flagged_count bigint, message string")
 INCOMING_BREACHES = TableSpec(
     "incoming_breaches",
@@ -51,21 +55,26 @@ BASELINE = TableSpec(
     "baseline_metrics",
     """baseline_captured_at timestamp_ntz, agent_name string, total_requests bigint,
     latency_p50_ms bigint, latency_p95_ms bigint, latency_p99_ms bigint, latency_avg_ms bigint,
-    error_count bigint, error_rate_pct decimal(12,2), avg_daily_credits decimal(18,6)""",
+    error_count bigint, error_rate_pct decimal(12,2), avg_daily_credits decimal(18,6), warehouse_name string""",
+    key=("agent_name",),
 )
 # An alert that runs before any full baseline was captured stores the one figure it needs.
-PROVISIONAL_LATENCY_BASELINE = TableSpec("provisional_latency_baseline", "latency_p95_ms bigint")
-PROVISIONAL_COST_BASELINE = TableSpec("provisional_cost_baseline", "avg_daily_credits decimal(18,6)")
+PROVISIONAL_BASELINES = TableSpec(
+    "provisional_baselines",
+    "measure string, monitored string, as_of timestamp_ntz, figure decimal(25,6)",
+    key=("measure", "monitored", "as_of"),
+)
+# Each assistant has a health log, evaluations and tallies of its own. The outbox is shared.
 HEALTH_LOG = TableSpec(
     "health_check_log",
     """check_ts timestamp_ntz, requests_last_hour bigint, errors_last_hour bigint,
     p50_ms_last_hour bigint, p95_ms_last_hour bigint, error_rate_pct decimal(5,2)""",
     key=("check_ts",),
 )
-ALERT_OUTBOX = TableSpec("alert_outbox", f"{_ALERT_FIELDS}, subject string, message string")
+ALERT_OUTBOX = TableSpec("alert_outbox", f"{_ALERT_FIELDS}, subject string, message string, monitored string")
 ALERT_EVALUATIONS = TableSpec("alert_evaluations", f"{_ALERT_FIELDS}, fires boolean", key=("alert_name", "fired_at"))
-HOURLY_TALLIES = TableSpec("hourly_tallies", _TALLY_FIELDS)
-SLIDING_HOUR_TALLIES = TableSpec("sliding_hour_tallies", _TALLY_FIELDS)
+HOURLY_TALLIES = TableSpec("hourly_tallies", _TALLY_FIELDS, sort_by=("window_date",))
+SLIDING_HOUR_TALLIES = TableSpec("sliding_hour_tallies", _TALLY_FIELDS, sort_by=("window_date",))
 TYPED_SPANS = TableSpec(
     "typed_spans",
     """event_ts timestamp_ntz, received_at timestamp_ntz, agent_name string, span_name string,
@@ -105,7 +114,9 @@ INGESTED_DOCUMENTS = TableSpec(
 KEYWORD_INDEX = TableSpec(
     "keyword_index",
     """term string, doc_filename string, term_count bigint, doc_length bigint, doc_title string,
-    doc_category string, revision_id bigint, changed_at timestamp_ntz, is_removed boolean""",
+    doc_category string, revision_id bigint, changed_at timestamp_ntz, is_removed boolean, shard int""",
+    partition_by=("shard",),
+    sort_by=("term",),
 )
 KEYWORD_STATISTICS = TableSpec("keyword_index_statistics", "document_count bigint, total_length bigint")
 CENTRE_COLUMNS = "group_id int, size bigint, centre array<double>"
@@ -133,11 +144,14 @@ PLAIN_APPEND_TABLES = (
     APPLICANT_PROFILES,
     INTAKE_QUARANTINE,
     REVIEW_QUEUE,
+    PROPOSED_FLAGS,
     SCAN_LOG,
     INCOMING_BREACHES,
     DELIVERED_INSERTS,
     SCANNED_INSERTS,
     MONITORED_INSERTS,
+    BASELINE,
+    PROVISIONAL_BASELINES,
     HEALTH_LOG,
     ALERT_OUTBOX,
     ALERT_EVALUATIONS,

@@ -1,68 +1,141 @@
-"""Folder trees of uploaded files, read as tables."""
+"""Folder trees of uploaded files, read as tables.
 
-from urllib.parse import unquote
+Spark's own readers pass over empty files and every name that begins with a dot or an underscore. So
+executors list and read these trees through Arrow, on any file system that Arrow can open.
+"""
 
+import io
+import math
+from collections.abc import Callable, Iterable, Iterator
+from datetime import UTC
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from hearthbook.session import ship_code_with_tasks
 from hearthbook.sources.filesystem import Location
-from hearthbook.sources.literals import literal_table
+from hearthbook.sources.literals import as_struct, literal_table
 from hearthbook.sources.scratch import materialize
 
+_LISTING = "root string, relative_path string, last_modified timestamp_ntz, size_bytes bigint, is_folder boolean"
+_COMPRESSED = r"\.(gz|bz2|zst|lz4)$"
+_BATCH_BYTES, _ROW_BYTES = 8 << 20, 512
+SPLIT_BYTES = 128 << 20
+
+Visitor = Callable[[FileSystem, str, dict], Iterable[dict]]
+
+
+def _visit(entries: DataFrame, visitor: Visitor, schema: StructType | str, tasks: int = 1) -> DataFrame:
+    """The rows that ``visitor`` gives for each entry's file system, path and row, with the entry's other columns."""
+    struct = as_struct(schema).toNullable()
+    arrow_schema = to_arrow_schema(struct)
+
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        roots, rows, size = {}, [], 0
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            if entry["root"] not in roots:
+                roots[entry["root"]] = FileSystem.from_uri(entry["root"])
+            files, top = roots[entry["root"]]
+            for row in visitor(files, f"{top.rstrip('/')}/{entry['relative_path']}", entry):
+                rows.append(entry | row)
+                size += _ROW_BYTES + sum(len(value) for value in row.values() if isinstance(value, bytes))
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-def _relative_path(spark: SparkSession, root: str, uri: str) -> Column:
-    """The unescaped path below ``root`` from a column of escaped file URIs."""
-    absolute = F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", "")
-    unescaped = F.url_decode(F.replace(absolute, F.lit("+"), F.lit("%2B")))
-    return F.substr(unescaped, F.lit(len(Location(spark, root).absolute_path().rstrip("/")) + 2))
+    ship_code_with_tasks()
+    tasks = max(tasks, entries.sparkSession.sparkContext.defaultParallelism)
+    return entries.repartition(tasks).mapInArrow(visit_all, struct)
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root`` as ``relative_path``, ``last_modified``, ``size_bytes`` and ``file_bytes``.
+def _tasks_for(entries: DataFrame, size: Column | str) -> int:
+    return math.ceil((entries.agg(F.sum(size)).first()[0] or 0) / SPLIT_BYTES)
 
-    Contents are read only if a query needs them. Like any Spark source this skips names that begin
-    with a dot or an underscore. Spark lists empty files but gives them no row, so those are added
-    from its listing.
+
+def _children(files: FileSystem, path: str, folder: dict) -> Iterator[dict]:
+    for child in files.get_file_info(FileSelector(path)):
+        if child.type in (FileType.File, FileType.Directory):
+            yield {
+                "relative_path": f"{folder['relative_path']}/{child.base_name}".removeprefix("/"),
+                "last_modified": child.mtime and child.mtime.astimezone(UTC).replace(tzinfo=None),
+                "size_bytes": child.size,
+                "is_folder": not child.is_file,
+            }
+
+
+def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` as ``root``, ``relative_path``, ``last_modified`` and ``size_bytes``.
+
+    The folders of one depth are listed side by side, and no name is collected.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    modified = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), F.to_timestamp_ntz(F.lit("1970")))
-    files = scan.select(
-        F.col("_metadata.file_path").alias("uri"),
-        modified.alias("last_modified"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )
-    path = _relative_path(spark, root, "uri").alias("relative_path")
-    listed = literal_table(spark, ([uri] for uri in scan.inputFiles()), "uri string").select("uri", path)
-    unread = listed.join(files.select(path), "relative_path", "left_anti").toLocalIterator()
-    empty = [(row.uri, Location(spark, unquote(row.uri)).modified_at(), 0, b"") for row in unread]
-    everything = files.unionByName(literal_table(spark, empty, files.schema))
-    return everything.select(path, "last_modified", "size_bytes", "file_bytes")
+    location = Location(spark, root)
+    if not location.exists():
+        raise ValueError(f"there is no folder {root}")
+    listed = level = literal_table(spark, [(location.uri().rstrip("/") + "/", "", None, None, True)], _LISTING)
+    while not (folders := level.where("is_folder")).isEmpty():
+        level = materialize(_visit(folders, _children, _LISTING))
+        listed = listed.unionByName(level)
+    return listed.where(~F.col("is_folder")).drop("is_folder")
 
 
-def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all files below ``root`` as ``line_id``, ``file_name`` and ``payload``.
+def with_contents(listed: DataFrame) -> DataFrame:
+    """Add ``file_bytes`` to rows of ``list_file_tree``. A table that has them already is left as it is."""
+    if "file_bytes" in listed.columns:
+        return listed
 
-    ``line_id`` is the line's number in its file, however Spark splits the file: a first pass counts
-    the lines of each split, and the second adds the lines of the splits before.
+    def read(files: FileSystem, path: str, _: dict) -> Iterator[dict]:
+        with files.open_input_stream(path, compression=None) as stream:
+            yield {"file_bytes": stream.read()}
+
+    return _visit(listed, read, StructType([*listed.schema]).add("file_bytes", "binary"), _tasks_for(listed, "size_bytes"))
+
+
+def _lines_of(files: FileSystem, path: str, split: dict) -> Iterator[bytes]:
+    """The lines that begin from byte ``start`` up to ``stop``; without a ``stop``, all of a compressed file."""
+    start, stop = split["start"], split["stop"]
+    with io.BufferedReader(files.open_input_file(path) if stop else files.open_input_stream(path), 1 << 20) as stream:
+        position = stream.seek(start - 1) + len(stream.readline()) if start else 0
+        while position < (stop or math.inf) and (line := stream.readline()):
+            text = line.removesuffix(b"\n").removesuffix(b"\r")
+            yield text if position else text.removeprefix("\N{BYTE ORDER MARK}".encode())
+            position += len(line)
+
+
+def read_json_lines(spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The lines of all files below ``root`` as ``line_id``, ``file_name``, ``payload`` and the full ``source``.
+
+    ``line_id`` is the line's number in its file, however that is split: a first pass counts the lines
+    of each split but the last, and the second adds the lines of the splits before.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(root).select(
-        F.col("value").alias("payload"),
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split")) - F.col("lines")
+    is_whole = F.col("relative_path").rlike(_COMPRESSED)
+    last_start = F.when(is_whole, 0).otherwise(F.col("size_bytes") - 1)
     splits = (
-        lines.groupBy("uri", "split")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
-        .select(
-            "uri",
-            "split",
-            _relative_path(spark, root, "uri").alias("file_name"),
-            (lines_before - F.col("first_position") + 1).alias("shift"),
-        )
+        list_file_tree(spark, root)
+        .where(F.col("size_bytes") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(split_bytes))))
+        .withColumn("stop", F.when(~is_whole, F.col("start") + split_bytes))
     )
-    return lines.join(materialize(splits), ["uri", "split"]).select(
-        (F.col("position") + F.col("shift")).alias("line_id"), "file_name", "payload"
+
+    def count(files: FileSystem, path: str, split: dict) -> Iterator[dict]:
+        is_followed = split["stop"] and split["stop"] < split["size_bytes"]
+        yield {"lines": sum(1 for _ in _lines_of(files, path, split)) if is_followed else 0}
+
+    def numbered(files: FileSystem, path: str, split: dict) -> Iterator[dict]:
+        for number, line in enumerate(_lines_of(files, path, split), split["lines"] + 1):
+            yield {"line_id": number, "payload": line}
+
+    tasks = _tasks_for(splits, F.least("size_bytes", F.lit(split_bytes)))
+    counted = _visit(splits, count, StructType([*splits.schema]).add("lines", "long"), tasks)
+    lines_before = F.sum("lines").over(Window.partitionBy("relative_path").orderBy("start")) - F.col("lines")
+    placed = materialize(counted.withColumn("lines", lines_before))
+    return _visit(placed, numbered, "root string, relative_path string, line_id bigint, payload binary", tasks).select(
+        "line_id",
+        F.col("relative_path").alias("file_name"),
+        F.col("payload").cast("string"),
+        F.concat("root", "relative_path").alias("source"),
     )

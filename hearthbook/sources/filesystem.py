@@ -3,7 +3,7 @@
 They go through the session's Hadoop configuration, so they work wherever Spark can read.
 """
 
-from datetime import datetime, timedelta
+import os
 
 from pyspark.sql import SparkSession
 
@@ -12,28 +12,72 @@ class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._spark = spark
+        self._path = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
+
+    def _paths(self, statuses) -> list[str]:
+        """The paths of a listing, fetched in one call however long it is."""
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        return joined.split("\0") if joined else []
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The full, escaped address, with scheme and host."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme or host and not escaped."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
-    def modified_at(self) -> datetime:
-        """The modification time in UTC."""
-        millis = self._files.getFileStatus(self._path).getModificationTime()
-        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+    def names(self) -> list[str]:
+        """What this folder holds; nothing if it does not exist."""
+        paths = self._paths(self._files.listStatus(self._path)) if self.exists() else []
+        return [path.rpartition("/")[2] for path in paths]
 
     def matches(self) -> list[str]:
         """The paths that this location matches when read as a glob pattern."""
-        return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]
+        statuses = self._files.globStatus(self._path)
+        return [] if statuses is None else self._paths(statuses)
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, text: str = "") -> None:
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish(self, draft: "Location") -> bool:
+        """Make the file ``draft`` appear here, whole, unless there is a file already. Of rivals, one succeeds.
 
-    def touch(self) -> None:
-        """Create an empty file; fails if there is one already."""
-        self._files.create(self._path, False).close()
+        Off a local disk this is the exclusive rename on which Spark's stream checkpoints rely too.
+        """
+        self._files.mkdirs(self._path.getParent())
+        try:
+            if self._files.getUri().getScheme() == "file":
+                os.link(draft.absolute_path(), self.absolute_path())
+            else:
+                context = self._java("org.apache.hadoop.fs.FileContext")
+                options = self._spark.sparkContext._gateway.new_array(self._java("org.apache.hadoop.fs.Options$Rename"), 0)
+                context.getFileContext(self._files.getUri(), self._files.getConf()).rename(draft._path, self._path, options)
+        except Exception:
+            if self.exists():
+                return False
+            raise
+        return True
 
     def remove(self) -> None:
         """Delete a scratch folder that this run created."""

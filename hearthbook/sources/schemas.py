@@ -19,6 +19,12 @@ INPUT_SCHEMAS = {
     "policy_documents": """
         revision_id bigint, doc_filename string, doc_content string, doc_title string,
         doc_category string, embedding array<float>, changed_at timestamp_ntz, is_removed boolean""",
+    "policy_manuals": """
+        revision_id bigint, doc_filename string, doc_content string, doc_title string,
+        doc_category string, changed_at timestamp_ntz, is_removed boolean""",
+    "assessor_questions": """
+        question_id bigint, asked_at timestamp_ntz, user_name string, caller_role string,
+        question_text string""",
     "search_requests": """
         query_id bigint, query_text string, category_filter string, title_filter string,
         embedding array<float>""",

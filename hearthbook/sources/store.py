@@ -1,16 +1,17 @@
 """Stored tables: plain Parquet folders that a stopped job never leaves half written.
 
-Every write goes to a new numbered subfolder, and counts once a marker file stands in it. A table
-is its latest snapshot plus the appends after it. Nothing is overwritten, renamed or deleted, so
-this needs no more than an object store offers, and readers are never disturbed by a writer.
-Writers look for one another just before they place the marker, but they take no lock.
+Every write goes to a new numbered subfolder, and counts once it has claimed its number: one file per
+number, which only one writer can create. A table is its latest snapshot plus the appends after it. No
+data is overwritten, moved or deleted, so readers are never disturbed by a writer, and two listings
+tell the state of a table however long its history is.
 """
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,23 +23,36 @@ from hearthbook.sources.literals import as_struct, empty_table
 from hearthbook.sources.scratch import scratch_folder
 
 _APPEND_ATTEMPTS = 5
-_MARKER = "_COMMITTED"
+_CLAIMS = "_claims"
 _LABEL = r"[\w.-]*"
-_COMMIT_FOLDER = re.compile(rf"/(commit=(\d+)-(snapshot|append)-[0-9a-f]+-({_LABEL}))/{_MARKER}$")
+_COMMIT_FOLDER = re.compile(rf"commit=(\d+)-(snapshot|append)-[0-9a-f]+-({_LABEL})")
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job wrote to the table first, so this write did not count."""
 
 
+def owned_name(name: str, owner: str) -> str:
+    """A table or stream name for one owner, safe in paths and labels whatever the owner is called."""
+    return f"{name}.{re.sub(r'[^A-Za-z0-9_]', lambda sign: f'-{ord(sign[0]):x}-', owner)}"
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table's declaration. With a ``key``, appended rows replace earlier rows of that key."""
+    """A stored table's declaration. With a ``key``, appended rows replace earlier rows of that key.
+
+    Files are sorted by ``sort_by``, so that a filter on it skips most of them by their statistics.
+    """
 
     name: str
     columns: StructType | str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+
+    def of(self, owner: str) -> "TableSpec":
+        """A separate table of this kind for one owner, such as an assistant."""
+        return replace(self, name=owned_name(self.name, owner))
 
 
 @dataclass(frozen=True, order=True)
@@ -53,15 +67,21 @@ class Commit:
     @property
     def token(self) -> str:
         """A name for this write, fit for labels, that a table made anew will not use again."""
-        return "-".join(self.folder.rpartition("commit=")[2].split("-")[:2])
+        return "-".join(self.folder.rpartition("commit=")[2].split("-")[:3])
 
 
 def _commits_in(spark: SparkSession, folder: str) -> list[Commit]:
-    markers = Location(spark, f"{folder}/commit=*/{_MARKER}").matches()
-    parts = (_COMMIT_FOLDER.search(marker).groups() for marker in markers)
-    return sorted(
-        Commit(int(number), f"{folder}/{name}", kind == "snapshot", label) for name, number, kind, label in parts
-    )
+    """A folder is written before its claim, so listing the claims first misses no claimed folder."""
+    claimed, attempts = set(Location(spark, f"{folder}/{_CLAIMS}").names()), defaultdict(list)
+    for name in Location(spark, folder).names() if claimed else ():
+        if (parts := _COMMIT_FOLDER.fullmatch(name)) and parts[1] in claimed:
+            attempts[parts[1]].append(name)
+    commits = []
+    for number, names in attempts.items():
+        name = names[0] if len(names) == 1 else Location(spark, f"{folder}/{_CLAIMS}/{number}").read_text()
+        _, kind, label = _COMMIT_FOLDER.fullmatch(name).groups()
+        commits.append(Commit(int(number), f"{folder}/{name}", kind == "snapshot", label))
+    return sorted(commits)
 
 
 def _from_last_snapshot(commits: list[Commit]) -> list[Commit]:
@@ -144,13 +164,17 @@ class StoredTable:
             return self.read(done[:1])
 
         number = before[-1].number + 1 if before else 1
-        folder = f"{self.folder}/commit={number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
-        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*declared).write.partitionBy(*self.spec.partition_by).parquet(folder)
-
-        if set(self.commits()) - set(before):
+        name = f"commit={number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
+        folder = f"{self.folder}/{name}"
+        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if self.spec.sort_by:
+            declared = declared.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
+        declared.write.partitionBy(*self.spec.partition_by).parquet(folder)
+
+        draft = Location(self.spark, f"{folder}/_CLAIM")
+        draft.write_text(name)
+        if not Location(self.spark, f"{self.folder}/{_CLAIMS}/{number:09d}").publish(draft):
             raise ConcurrentWriteError(f"{self.folder} changed during the write; run the job again")
-        Location(self.spark, f"{folder}/{_MARKER}").touch()
         return self.read([Commit(number, folder, kind == "snapshot", label)])
 
 
@@ -164,6 +188,11 @@ class Store:
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{spec.name}", spec)
 
+    def tables_like(self, spec: TableSpec) -> list[StoredTable]:
+        """The existing tables of this kind, whoever owns them."""
+        names = Location(self.spark, self.folder).names()
+        return [self.table(replace(spec, name=name)) for name in names if name.partition(".")[0] == spec.name]
+
     def save_result(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table from a query, and return it as read back."""
         return self.table(TableSpec(name, rows.schema)).replace(rows)

@@ -1,7 +1,7 @@
 """Streams over new applications and flag requests.
 
-The two that flag end a run by writing the statuses into the stored loan table. Frequent runs on a
-large book should pass ``settle=False`` and leave that to compaction; readers see the flags anyway.
+The two that flag write the book once, and from then on only what changes; its readers see the flags
+at once. Compaction, or ``settle=True``, writes the statuses into the loan table's own files.
 """
 
 from collections.abc import Sequence
@@ -49,7 +49,7 @@ def auto_flag_stream(
     *,
     store_dir: str | None = None,
     role: str | None = ADMIN_ROLE,
-    settle: bool = True,
+    settle: bool = False,
     schedule: Schedule = Schedule(every=flagging.SCAN_INTERVAL),
 ) -> DataFrame:
     """Add new applications to the stored book and flag the pending ones above 90% loan-to-value.
@@ -119,7 +119,7 @@ def flag_request_stream(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    settle: bool = True,
+    settle: bool = False,
     schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Carry out flag requests as they arrive, and keep a review queue with one entry per application."""

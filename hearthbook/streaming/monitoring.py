@@ -14,14 +14,23 @@ from hearthbook.operators.scaling import stack
 from hearthbook.operators.telemetry import SpanLayout
 from hearthbook.plans.inputs import read_requests, read_table, stream_table
 from hearthbook.sources import catalog
-from hearthbook.sources.store import Store
+from hearthbook.sources.scratch import cached
+from hearthbook.sources.store import Store, StoredTable, owned_name
 from hearthbook.streaming.runner import Schedule, run_stream
 
+_JSON_COLUMNS = ("span_record", "record_attributes", "resource_attributes")
+
 
 def _arriving_spans(spark: SparkSession, data_dir: str, schedule: Schedule) -> DataFrame:
     return stream_table(spark, data_dir, "agent_spans", schedule.files_per_batch)
 
 
+def _updated_windows(tallies: StoredTable, added: DataFrame, label: str) -> DataFrame:
+    """Store a batch's tallies and measure the windows that it touches, from the tallies of their days alone."""
+    dated = added.withColumn("window_date", day_of("window_end"))
+    return service_levels.service_levels(accumulate(tallies, dated, ["window_date", "window_end"], label), ["window_end"])
+
+
 def telemetry_ingest_stream(
     spark: SparkSession,
     data_dir: str,
@@ -38,15 +47,13 @@ def telemetry_ingest_stream(
 
     def land(batch: DataFrame, label: str) -> None:
         typed = telemetry.typed_spans(batch, None, layout=layout).withColumn("event_date", day_of("event_ts"))
-        # Rebalancing gives each day few files, and splits a day that is too large for one task.
-        readable = typed.where("is_readable").hint("rebalance", "event_date")
-        landed = store.table(catalog.TYPED_SPANS).append(readable, label).withColumn("is_readable", F.lit(True))
-
-        broken = telemetry.typed_spans(batch, None, (), layout).where(~F.col("is_readable"))
-        set_aside = store.table(catalog.SPAN_QUARANTINE).append(broken, label)
-
-        added = telemetry.daily_volume(stack([landed, telemetry.typed_spans(set_aside, None, ["span_name"], layout)]))
-        volume.rewrite(lambda earlier: stack([earlier, added]).groupBy(*groups).agg(*totals), label)
+        is_broken = ~F.col("is_readable")
+        with cached(typed.withColumns({name: F.when(is_broken, F.col(name)) for name in _JSON_COLUMNS})) as parsed:
+            # Rebalancing gives each day few files, and splits a day that is too large for one task.
+            store.table(catalog.TYPED_SPANS).append(parsed.where(~is_broken).hint("rebalance", "event_date"), label)
+            store.table(catalog.SPAN_QUARANTINE).append(parsed.where(is_broken), label)
+            added = telemetry.daily_volume(parsed)
+            volume.rewrite(lambda earlier: stack([earlier, added]).groupBy(*groups).agg(*totals), label)
 
     run_stream(_arriving_spans(spark, data_dir, schedule), land, store, "telemetry", schedule)
     return volume.read()
@@ -63,14 +70,13 @@ def health_check_stream(
 ) -> DataFrame:
     """Keep the hourly health log up to date from the live spans."""
     store = Store(spark, store_dir)
-    monitor = Monitor(store)
+    monitor = Monitor(store, agent)
 
     def check(batch: DataFrame, label: str) -> None:
         added = service_levels.hourly_tally(telemetry.typed_requests(batch, agent, layout=layout))
-        tallies = accumulate(store.table(catalog.HOURLY_TALLIES), added, ["window_end"], label)
-        monitor.log_health(service_levels.service_levels(tallies, ["window_end"]), label)
+        monitor.log_health(_updated_windows(store.table(catalog.HOURLY_TALLIES.of(agent)), added, label), label)
 
-    run_stream(_arriving_spans(spark, data_dir, schedule), check, store, "health", schedule)
+    run_stream(_arriving_spans(spark, data_dir, schedule), check, store, owned_name("health", agent), schedule)
     return monitor.health_log.read()
 
 
@@ -87,19 +93,18 @@ def alert_stream(
     """Evaluate the latency and error alerts for every half hour of the live spans.
 
     The store keeps each window's latest evaluation, so late spans can raise or withdraw an alert.
-    Returns the alerts that stand.
+    Every batch looks the baseline up anew. Returns the alerts that stand.
     """
     store = Store(spark, store_dir)
-    history = read_requests(spark, data_dir, agent, layout)
-    tests = [limits.latency_test(Monitor(store).baseline_p95_ms(history)), limits.error_test()]
-    evaluations = store.table(catalog.ALERT_EVALUATIONS)
+    monitor, evaluations = Monitor(store, agent), store.table(catalog.ALERT_EVALUATIONS.of(agent))
 
     def evaluate(batch: DataFrame, label: str) -> None:
         added = alerts.sliding_hours(alerts.half_hour_tally(telemetry.typed_requests(batch, agent, layout=layout)))
-        tallies = accumulate(store.table(catalog.SLIDING_HOUR_TALLIES), added, ["window_end"], label)
-        evaluations.append(alerts.evaluate(service_levels.service_levels(tallies, ["window_end"]), tests), label)
+        windows = _updated_windows(store.table(catalog.SLIDING_HOUR_TALLIES.of(agent)), added, label)
+        baseline = monitor.baseline_p95_ms(read_requests(spark, data_dir, agent, layout))
+        evaluations.append(alerts.evaluate(windows, [limits.latency_test(baseline), limits.error_test()]), label)
 
-    run_stream(_arriving_spans(spark, data_dir, schedule), evaluate, store, "alerts", schedule)
+    run_stream(_arriving_spans(spark, data_dir, schedule), evaluate, store, owned_name("alerts", agent), schedule)
     return alerts.fired(evaluations.read())
 
 

@@ -14,6 +14,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -24,7 +25,9 @@ from hearthbook.sources.schemas import INPUT_SCHEMAS
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of sample tables at a scale such as ``sf0.01``."""
+    """The folder of sample tables at a scale such as ``sf0.01``. Without samples the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -135,17 +138,15 @@ _STOP = "stopped on purpose before a commit"
 @contextmanager
 def stopping_before_every_commit() -> Iterator[None]:
     """Make every write to a stored table fail once, after its files are written."""
-    attempted, touch = set(), Location.touch
+    attempted, publish = set(), Location.publish
 
-    def touch_on_second_attempt(marker: Location) -> None:
-        table_folder, commit_name = marker.absolute_path().split("/commit=")
-        write = table_folder, commit_name.split("-")[0]
-        if write not in attempted:
-            attempted.add(write)
+    def publish_on_second_attempt(claim: Location, draft: Location) -> bool:
+        if claim.absolute_path() not in attempted:
+            attempted.add(claim.absolute_path())
             raise RuntimeError(_STOP)
-        touch(marker)
+        return publish(claim, draft)
 
-    with mock.patch.object(Location, "touch", touch_on_second_attempt):
+    with mock.patch.object(Location, "publish", publish_on_second_attempt):
         yield
 
 
