@@ -104,7 +104,8 @@ class Census:
         fingerprints, rows = fingerprints[distinct], rows[distinct]
         starts, lengths = runs(fingerprints)
         seen = np.empty(len(starts), SIGHTING)
-        seen["fingerprint"], seen["documents"], seen["holder"] = fingerprints[starts], lengths, rows[starts] + (block << 32)
+        seen["fingerprint"], seen["documents"] = fingerprints[starts], lengths
+        seen["holder"] = rows[starts] + (block << 32)
         return packets(seen, seen["fingerprint"] // np.uint64((1 << self.bits) // self.parts + 1), block)
 
     @staticmethod

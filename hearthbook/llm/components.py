@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from hearthbook.operators.scaling import lookup_join
 from hearthbook.sources.scratch import materialize
 
+_ENDS = ("node", "root")
+
 
 def _oriented(edges: DataFrame, left: str, right: str) -> DataFrame:
     ends = F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
@@ -14,7 +16,7 @@ def _oriented(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has a single smaller neighbour, which has none itself."""
-    ends = F.array(*(F.struct(F.col(end).alias("node"), F.lit(end == "root").alias("is_root")) for end in edges.columns))
+    ends = F.array(*(F.struct(F.col(end).alias("node"), F.lit(end == "root").alias("is_root")) for end in _ENDS))
     roles = edges.select(F.inline(ends)).groupBy("node")
     return roles.agg((F.count_if(~F.col("is_root")) + F.max("is_root").cast("int")).alias("n")).where("n > 1").isEmpty()
 

@@ -116,7 +116,7 @@ def _prefixes(windows: DataFrame, counts: DataFrame, match: WindowMatch) -> Data
 
 
 def _sightings(docs: DataFrame, widths: list[int], wanted: _BloomFilter, match: WindowMatch) -> DataFrame:
-    """Each document's length and its possible prefix shingles, each with the words around it, ``lead`` of them ahead."""
+    """Each document's length and possible prefix shingles, each with the words around it, ``lead`` of them ahead."""
 
     def sighted(texts: list[bytes]) -> pa.StructArray:
         words = Words.split(texts, ALPHANUMERIC)
@@ -126,7 +126,8 @@ def _sightings(docs: DataFrame, widths: list[int], wanted: _BloomFilter, match:
         leads = np.minimum(positions, max(match.window_words - match.shingle_words, 0))
         ends = np.minimum(starts + match.window_words, words.first[owners + 1])
         contexts = pa.array(list(map(words.spelled, (starts - leads).tolist(), ends.tolist())), pa.list_(pa.string()))
-        found = pa.StructArray.from_arrays([hashes, positions, leads, contexts], ["shingle", "position", "lead", "context"])
+        fields = {"shingle": hashes, "position": positions, "lead": leads, "context": contexts}
+        found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         return pa.StructArray.from_arrays([words.counts, grouped(found, owners, len(texts))], ["n_words", "sightings"])
 
     found = docs.select("doc_id", *document_key(), from_text(sighted, _SIGHTINGS).alias("found"))
@@ -142,7 +143,8 @@ def _occurrences(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
     substitutions = F.size(F.array_remove(F.zip_with(there, "words", lambda found, wanted: found == wanted), True))
     verified = F.when(has_room, substitutions <= F.col("allowed"))
     span = F.struct(start.alias("start"), (start + length).alias("end")).alias("span")
-    return lookup_join(probes, prefixes, "shingle", lookup_repeats=True).where(verified).select(*DOCUMENT_KEY, "item_id", span)
+    joined = lookup_join(probes, prefixes, "shingle", lookup_repeats=True)
+    return joined.where(verified).select(*DOCUMENT_KEY, "item_id", span)
 
 
 def _covered(spans: Column) -> Column:

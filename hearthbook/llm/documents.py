@@ -66,7 +66,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any that have their names."""
     both = rows.select(F.struct("*").alias("row"), struct.alias("added"))
     added = {name.lower() for name in both.schema["added"].dataType.names}
-    return both.select(*(both["row"][name].alias(name) for name in rows.columns if name.lower() not in added), "added.*")
+    kept = [both["row"][name].alias(name) for name in rows.columns if name.lower() not in added]
+    return both.select(*kept, "added.*")
 
 
 def binary_labels(labels: DataFrame, label: str) -> DataFrame:

@@ -114,7 +114,8 @@ class _BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self._open_counts[tag]:
             inside = self._open[-1].element
-            if tag in _BLOCK_TAGS or next(entry for entry in reversed(self._open) if entry.tag == tag).element is not inside:
+            opened = next(entry for entry in reversed(self._open) if entry.tag == tag)
+            if tag in _BLOCK_TAGS or opened.element is not inside:
                 self.end_block()
             self._close(tag)
 

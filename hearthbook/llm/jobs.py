@@ -80,7 +80,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, match: WindowMatch = WindowMatch()) -> DataFrame:
     """How much benchmark text each document holds, and a digest of the items that it comes from."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), match)
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    found = find_contamination(docs, benchmark, match)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",

@@ -36,9 +36,12 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 BENCHMARK_CONTAMINATION = f"""
 WITH
 docs AS (SELECT doc_id, regexp_extract_all({_LOWER_CASE}, {_ALPHANUMERIC}) AS w FROM documents),
-items AS (SELECT item_id, regexp_extract_all({_LOWER_CASE}, {_ALPHANUMERIC}) AS w, least(len(w), 10) AS n FROM benchmark),
+items AS (
+    SELECT item_id, regexp_extract_all({_LOWER_CASE}, {_ALPHANUMERIC}) AS w, least(len(w), 10) AS n FROM benchmark
+),
 windows AS (
-    SELECT item_id, n, unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN generate_series(1, len(w) - n + 1)]) AS wording
+    SELECT item_id, n,
+           unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN generate_series(1, len(w) - n + 1)]) AS wording
     FROM items WHERE n > 0
 ),
 stretches AS (
@@ -46,7 +49,10 @@ stretches AS (
            unnest([array_to_string(w[i:i + n - 1], ' ') FOR i IN generate_series(1, len(w) - n + 1)]) AS wording
     FROM docs JOIN (SELECT DISTINCT n FROM windows) ON n <= len(w)
 ),
-hits AS (SELECT doc_id, item_id, unnest(range(first_word, first_word + n)) AS word FROM stretches JOIN windows USING (wording))
+hits AS (
+    SELECT doc_id, item_id, unnest(range(first_word, first_word + n)) AS word
+    FROM stretches JOIN windows USING (wording)
+)
 SELECT doc_id, any_value(len(w)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
        count(word) > 0 AS contaminated

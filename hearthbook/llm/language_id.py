@@ -54,7 +54,8 @@ class LanguageModel:
         for chosen, lattice in lattices(self.trie, words.data, starts, lengths):
             per_run[chosen] = np.log(lattice.likelihoods(self.probabilities))
         owners = words.owners
-        return np.column_stack([np.bincount(owners, np.bincount(sources, scores)[codes], len(texts)) for scores in per_run.T])
+        per_word = (np.bincount(sources, scores)[codes] for scores in per_run.T)
+        return np.column_stack([np.bincount(owners, scores, len(texts)) for scores in per_word])
 
     def predict(self, texts: list[bytes]) -> pa.StructArray:
         """The likeliest language of each text and its posterior probability."""
@@ -76,7 +77,9 @@ def _short_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return sources, starts, np.minimum(ends[sources] - starts, _LONGEST_WORD_BYTES)
 
 
-def _re_estimated(word_counts: DataFrame, trie: PieceTrie, probabilities: np.ndarray, background: np.ndarray) -> np.ndarray:
+def _re_estimated(
+    word_counts: DataFrame, trie: PieceTrie, probabilities: np.ndarray, background: np.ndarray
+) -> np.ndarray:
     """One step of expectation maximisation for all languages."""
 
     def add_counts(total: np.ndarray, entries: pa.StructArray) -> None:

@@ -149,7 +149,9 @@ class LicenseScanner:
         ]
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.9) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.9
+) -> DataFrame:
     """Add the ``licenses`` and ``findings`` of ``LicenseScanner`` for the whole of ``text``, without a shuffle.
 
     Case, punctuation, comment signs and line breaks do not matter. The scan reports wording, not its

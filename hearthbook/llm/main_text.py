@@ -51,7 +51,7 @@ def _container(element: Element) -> Element:
 
 
 def _without_furniture(page: Page) -> list[TextBlock]:
-    """The blocks that the page does not itself mark as something else. A mark on a wrapper of the article is ignored."""
+    """The blocks that the page does not itself mark as something else. Marks on the article's wrappers don't count."""
     chars, landmarks = Counter(), Counter()
     for block in page.blocks:
         chars[block.element] += len(block.text)
@@ -67,7 +67,8 @@ def _without_furniture(page: Page) -> list[TextBlock]:
         words = {element.tag, *(word.lower() for word in _NAME_WORD.findall(names))}
         is_suspect = words & FURNITURE_WORDS or "form" in words or "header" in words and element not in in_article
         is_wrapper = element.tag == "main" or (
-            (landmarks[element] or element.tag == "form" and element.parent.parent is None) and 2 * chars[element] > total
+            (landmarks[element] or element.tag == "form" and element.parent.parent is None)
+            and 2 * chars[element] > total
         )
         is_marked = element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES
         if element.parent in furniture or is_marked or is_suspect and not is_wrapper:
@@ -140,7 +141,8 @@ def _article(page: Page, core: Element, headline: TextBlock | None) -> dict[Elem
 def _lent_share(blocks: list[TextBlock], depth: int) -> float:
     """How much of the core's score a path inside the article receives."""
     tag = blocks[0].element.tag
-    is_prose = tag in FLOW_TAGS and (tag not in HEADINGS | {"p"} or len(blocks) > len({b.element.parent for b in blocks}))
+    has_siblings = len(blocks) > len({block.element.parent for block in blocks})
+    is_prose = tag in FLOW_TAGS and (tag not in HEADINGS | {"p"} or has_siblings)
     if depth == 0:
         return 1.0
     return (_INTO_PROSE if is_prose or _container(blocks[0].element).tag == "section" else _INTO_BOX) ** depth
@@ -155,7 +157,11 @@ def main_blocks(page: Page) -> list[TextBlock]:
     for block in blocks:
         if block is not headline:
             paths[block.element.path, min(distance[block.element], 2)].append(block)
-    fused = {key: _fused_ratio(on_path) * _AWAY_FROM_HEADLINE ** key[1] for key, on_path in paths.items() if _link_share(on_path) <= 0.5}
+    fused = {
+        key: _fused_ratio(on_path) * _AWAY_FROM_HEADLINE ** key[1]
+        for key, on_path in paths.items()
+        if _link_share(on_path) <= 0.5
+    }
     if not fused:
         return [headline] if headline else []
 

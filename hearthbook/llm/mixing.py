@@ -42,7 +42,8 @@ class Mixture:
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget) < 0 or min(self.max_epochs, self.block_words, self.blocks_per_shard) < 1:
+        sizes = self.max_epochs, self.block_words, self.blocks_per_shard
+        if not weights or min(*weights, self.budget) < 0 or min(sizes) < 1:
             raise ValueError("a mixture needs weights, none of them negative, and positive sizes")
 
 
@@ -67,15 +68,17 @@ def _targets(sized: DataFrame, mixture: Mixture) -> DataFrame:
     Sources reach their caps in the order of cap per weight. Capping all before some source leaves a
     level of words per weight for the rest, and the true level is the highest of those.
     """
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("bands"))
+    bands = F.ceil(F.sqrt(F.count("*"))).alias("bands")
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), bands)
     weight, everyone = F.col("weight"), Window.partitionBy()
     cap = F.when(weight > 0, F.col("source_size") * float(mixture.max_epochs)).otherwise(0.0)
     filling = Window.orderBy(F.try_divide(cap, weight), "source")
     capped_words = F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - cap
     open_weight = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
+    all_words = F.sum("source_size").over(everyone) * mixture.budget
     return (
         sources.withColumn("weight", _weight(mixture.weights))
-        .withColumn("level", F.try_divide(F.sum("source_size").over(everyone) * mixture.budget - capped_words, open_weight))
+        .withColumn("level", F.try_divide(all_words - capped_words, open_weight))
         .withColumn("target", F.least(cap, weight * F.max("level").over(everyone)))
         .withColumn("quota", F.ceil(F.col("target") / mixture.block_words))
         .drop("weight", "level")
@@ -91,7 +94,8 @@ def _laid_out(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     rows = lookup_join(sized, targets, "source").withColumns({"draw": draw, "band": F.pmod(draw, "bands")})
     earlier_bands = F.sum("words").over(Window.partitionBy("source").orderBy("band")) - F.col("words")
     bands = rows.groupBy("source", "band").agg(F.sum("size").alias("words")).withColumn("words", earlier_bands)
-    in_band = Window.partitionBy("source", "band").orderBy("draw", *DOCUMENT_KEY).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("source", "band").orderBy("draw", *DOCUMENT_KEY)
+    in_band = in_order.rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("words") + F.sum("size").over(in_band) - F.col("size") / 2
     placed = rows.join(bands, ["source", "band"]).withColumns({"place": F.row_number().over(in_band), "middle": middle})
     return placed.drop("words", "draw", "bands", "quota")
@@ -108,7 +112,8 @@ def _block_shards(targets: DataFrame, mixture: Mixture) -> DataFrame:
 def _plan(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]:
     """All rows without their texts, and one row for each use of one, with its ``epoch`` and ``shard``."""
     size = F.coalesce(F.regexp_count("text", F.lit(NON_BLANK)), F.lit(0)).cast("long").alias("size")
-    sized = materialize(spread(docs.select("doc_id", "text", "source")).select("doc_id", *document_key(), _source(), size))
+    texts = spread(docs.select("doc_id", "text", "source"))
+    sized = materialize(texts.select("doc_id", *document_key(), _source(), size))
     targets = materialize(_targets(sized, mixture))
     rows = materialize(_laid_out(sized, targets, mixture.seed))
 
@@ -130,7 +135,8 @@ def mix_report(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
         used = uses.groupBy(_ROW_PLACE).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         shards = F.coalesce("shards", F.array())
         taken = (F.col("size") * F.size(shards)).alias("taken")
-        return rows.join(used, _ROW_PLACE, "left").select("doc_id", "size", "source_size", "target", taken, shards.alias("shards"))
+        reported = rows.join(used, _ROW_PLACE, "left")
+        return reported.select("doc_id", "size", "source_size", "target", taken, shards.alias("shards"))
 
     return materialize_result(report)
 
@@ -139,7 +145,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The mix: each row once for every time it is taken, with its ``epoch``, ``shard`` and ``position`` in the shard.
 
     A source's words miss its target by at most half of one document, and no document is used more than
-    once more often than another of its source. The result depends on the rows and the seed, not on their order or partitions.
+    once more often than another of its source. The result depends on the rows and the seed, not on their
+    order or partitions.
 
     A null source is a source of its own. Null, empty and blank texts have size 0 and are never taken,
     and a very long one is taken whole or not at all. Repeated rows are documents in their own right;

@@ -19,7 +19,7 @@ def read_pieces(path: str | Path) -> list[bytes]:
 
 
 class PieceTrie:
-    """The vocabulary as a trie that many words can walk at once. Node 0 is the root and edge ``i`` leads to ``i + 1``."""
+    """The vocabulary as a trie that many words walk at once. Node 0 is the root and edge ``i`` leads to ``i + 1``."""
 
     def __init__(self, pieces: Sequence[bytes]):
         edges, last_nodes = {}, []
@@ -92,7 +92,9 @@ class Lattice:
         return counts
 
 
-def lattices(trie: PieceTrie, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, Lattice]]:
+def lattices(
+    trie: PieceTrie, data: bytes, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[np.ndarray, Lattice]]:
     """Lattices of bounded size that cover the given words of ``data``, each with the indices of its words."""
     by_length = np.argsort(-lengths.astype(np.int16), kind="stable")
     for first in range(0, len(by_length), WORDS_PER_LATTICE):

@@ -73,7 +73,9 @@ def binomial_tail(errors: Column, trials: Column, chance: float) -> Column:
 
 def _proposed_cutoffs(labelled: DataFrame, rules: Mapping[str, str]) -> dict[str, float]:
     """For each rule that can gain by rejecting documents, the middle of the gap where it gains the most."""
-    values = [F.struct(F.lit(name).alias("rule"), F.expr(rule).cast("double").alias("value")) for name, rule in rules.items()]
+    values = [
+        F.struct(F.lit(name).alias("rule"), F.expr(rule).cast("double").alias("value")) for name, rule in rules.items()
+    ]
     gain = F.when(F.col("label") == 1, -_WORTH_OF_A_GOOD_DOCUMENT).otherwise(1)
     cells = (
         labelled.select("label", F.inline(F.array(*values)))
@@ -97,14 +99,18 @@ def _broken_rules(rules: Mapping[str, str], cutoffs: Mapping[str, float]) -> Col
 def _certified_slacks(good: DataFrame, broken: Column, control: RiskControl) -> DataFrame:
     """The least ``slack`` of each ``stratum`` at which the holdout's good documents prove the limit."""
     trials = good.withColumn("slack", F.explode(F.lit([float(slack) for slack in sorted(set(control.slacks))])))
-    tallies = trials.groupBy("stratum", "slack").agg(F.count("*").alias("good"), F.count_if(F.size(broken) > 0).alias("lost"))
+    tallies = trials.groupBy("stratum", "slack").agg(
+        F.count("*").alias("good"), F.count_if(F.size(broken) > 0).alias("lost")
+    )
     level = (1 - control.confidence) / max(good.select("stratum").distinct().count(), 1)
     lost, limit = F.col("lost"), control.max_false_rejection
     is_proven = F.when(lost < limit * F.col("good"), binomial_tail(lost, F.col("good"), limit) <= level)
     return tallies.where(is_proven).groupBy("stratum").agg(F.min("slack").alias("slack"))
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", control: RiskControl = RiskControl()) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", control: RiskControl = RiskControl()
+) -> DataFrame:
     """Judge every document, with cutoffs set from all ``labels``, in which 1 marks a good document.
 
     Returns for every input row ``doc_id``, its ``text_signals``, ``base_failed``, the ``cutoffs`` that
@@ -124,7 +130,8 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, label: str = "qualit
         broken = _broken_rules(control.rules, cutoffs)
         slacks = materialize(_certified_slacks(labelled.where(in_holdout & (F.col("label") == 1)), broken, control))
 
-        relaxed = F.create_map(*(part for name, cutoff in cutoffs.items() for part in (F.lit(name), cutoff * F.col("slack"))))
+        entries = [(F.lit(name), cutoff * F.col("slack")) for name, cutoff in cutoffs.items()]
+        relaxed = F.create_map(*(part for entry in entries for part in entry))
         return lookup_join(signals, slacks, "stratum", "left").select(
             "doc_id",
             *SIGNALS,

@@ -214,7 +214,8 @@ class _SuffixSort:
             return settled
         headers = [unpack(packed, SUFFIX) for packed in arrived["records"]]
         tails = [unpack(packed, BYTE).tobytes() for packed in arrived["tails"]]
-        sources, shared = merge_runs([read_run(run["shared"], run["length"], tail) for run, tail in zip(headers, tails)])
+        readers = [read_run(run["shared"], run["length"], tail) for run, tail in zip(headers, tails)]
+        sources, shared = merge_runs(readers)
 
         suffixes = np.concatenate(headers)
         contexts = np.zeros((len(suffixes), self.reach), np.uint8)

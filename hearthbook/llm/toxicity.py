@@ -65,11 +65,12 @@ class ToxicityModel:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """One example of those that share a label and a MinHash; else every word of a much-copied text would seem to matter."""
+    """One example of those that share a label and a MinHash, lest every word of a much-copied text seem to matter."""
 
     def min_hashes(texts: list[bytes]) -> pa.Array:
         words = Words.split(texts, ALPHANUMERIC)
-        shingles = (sequence_hashes(hashes, _COPY_SHINGLE_WORDS) for hashes in np.split(words.hashes, words.first[1:-1]))
+        per_text = np.split(words.hashes, words.first[1:-1])
+        shingles = (sequence_hashes(hashes, _COPY_SHINGLE_WORDS) for hashes in per_text)
         return pa.array([hashes.view(np.int64).min(initial=np.iinfo(np.int64).max) for hashes in shingles])
 
     signed = sample.withColumn("min_hash", from_text(min_hashes, "long"))
@@ -148,7 +149,8 @@ def train_toxicity_model(
         def bit_rows(texts: list[bytes]) -> pa.Array:
             return pa.array([row.tobytes() for row in np.packbits(_presence(texts, terms), axis=1)], pa.binary())
 
-        examples = sample.select("doc_id", "label", from_text(bit_rows, "binary").alias("bits")).toArrow().sort_by("doc_id")
+        encoded = sample.select("doc_id", "label", from_text(bit_rows, "binary").alias("bits"))
+        examples = encoded.toArrow().sort_by("doc_id")
     bits = np.frombuffer(b"".join(examples["bits"].to_pylist()), np.uint8).reshape(len(examples), -(-len(terms) // 8))
     present = np.unpackbits(bits, axis=1, count=len(terms)).view(bool)
     return _fit(present, examples["label"].to_numpy(), terms, tested, rank)
