@@ -5,8 +5,8 @@
 2. Documents with equal sets are searched once, as one *member*.
 3. Two linked members share a shingle among the rarest few of each, their *prefixes*. A member is
    sent to the *host* of each shingle of its prefix, the first document that holds it. Shingles of
-   one passage have one host, so a member travels to very few places. A host with more members than
-   one task should hold is cut into tiles.
+   one passage have one host, so a member travels to very few places. ``crowds`` cuts each host's
+   members into tiles of bounded size, and settles the bulk of a large group of near copies outright.
 4. Within a tile, DivideSkip finds each member's partners. Links are counted and united on the spot,
    so what leaves a task is one row per member and never one per pair.
 """
@@ -25,17 +25,15 @@ from pyspark.sql import functions as F
 from hearthbook.llm.arrays import changes, grouped, offsets_of
 from hearthbook.llm.blocks import Block, Census, CorpusBlocks
 from hearthbook.llm.components import connected_components
+from hearthbook.llm.crowds import NODE, demand, find_huddles, huddle_findings, seats, tiles, visits_of
 from hearthbook.llm.divide_skip import InvertedLists
 from hearthbook.llm.documents import DOCUMENT_KEY, LAST_RANK, document_key, in_batches, keyed
 from hearthbook.llm.words import NON_BLANK, Words, sequence_hashes
 from hearthbook.operators.scaling import lookup_join
 from hearthbook.sources.scratch import materialize, materialize_result, releasing_shuffles
 
-_NODE = "struct<rank: long, digest: binary>"
-_PROFILES = "rank long, text_hash long, n_shingles long, digest binary, tokens binary, hosts array<long>"
-_FINDINGS = f"node {_NODE}, root {_NODE}, links long"
-# However few shingles a member has, it takes up this many in a tile, which bounds the members too.
-_LEAST_WEIGHT = 256
+_PROFILES = "rank long, text_hash long, n_shingles long, digest binary, tokens array<long>, hosts array<long>"
+_FINDINGS = f"node {NODE}, root {NODE}, links long"
 
 
 @dataclass(frozen=True)
@@ -98,7 +96,7 @@ def _profile(block: Block, answers: pa.Table, census: Census, join: JaccardJoin)
             "text_hash": pc.struct_field(block.rest, "text_hash"),
             "n_shingles": sizes,
             "digest": pa.array(digests, pa.binary()),
-            "tokens": pa.array([shared.tobytes() for shared in np.split(tokens, bounds[1:-1])], pa.binary()),
+            "tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), tokens.view(np.int64)),
             "hosts": grouped(hosts[in_prefix], rows[in_prefix], count),
         }
     )
@@ -123,27 +121,26 @@ def _partners(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Members with those that they link to, every link once.
 
-    With threshold a/b, sets link when they differ in at most (b - a)/(b + a) of their summed sizes.
-    Each member thus brings a ``demand``, and a pair must overlap by its two demands over 2(a + b).
+    With threshold a/b, a pair must overlap by the sum of its two ``demand``s over 2(a + b).
     """
-    members, (above, below) = len(sizes), ratio
+    members = len(sizes)
     unlisted = sizes - np.bincount(holders, minlength=members)
     tokens, holders = _differences(tokens, holders, members)
     listed = np.bincount(holders, minlength=members)
-    demands, scale = (below + above) * (listed + unlisted) - (below - above) * sizes, 2 * (below + above)
+    demands, scale = demand(listed + unlisted, sizes, ratio), 2 * sum(ratio)
     by_demand = np.argsort(demands, kind="stable")
     demands = demands[by_demand]
     lists = InvertedLists(tokens, np.argsort(by_demand)[holders], members)
     tokens_of = np.split(tokens[np.argsort(holders, kind="stable")], offsets_of(listed)[1:-1])
 
     for place, member in enumerate(by_demand[:-1].tolist()):
-        demand = demands[place]
-        first = max(demands.searchsorted(-demand, side="right"), place + 1)
-        stop = demands.searchsorted(scale * listed[member] - demand, side="right")
+        own = demands[place]
+        first = max(demands.searchsorted(-own, side="right"), place + 1)
+        stop = demands.searchsorted(scale * listed[member] - own, side="right")
         partners = np.arange(place + 1, first)
         if first < stop:
-            found, overlaps = lists.search(tokens_of[member], int(-(-(demand + demands[first]) // scale)), first, stop)
-            partners = np.append(partners, found[scale * overlaps >= demand + demands[found]])
+            found, overlaps = lists.search(tokens_of[member], int(-(-(own + demands[first]) // scale)), first, stop)
+            partners = np.append(partners, found[scale * overlaps >= own + demands[found]])
         if len(partners):
             yield member, by_demand[partners]
 
@@ -163,13 +160,16 @@ def _met_here(lists: InvertedLists, prefix: np.ndarray, is_home: np.ndarray, pen
 
 
 def _search_tile(tile: pa.Table, ratio: tuple[int, int]) -> pa.Table:
-    """For each member that has a link in the tile: the least one connected to it there, and its linked documents."""
+    """For each member that has a link in the tile: the least one connected to it there, and its linked documents.
+
+    Links within a huddle are counted already, and those within one side count in that side's own tile.
+    """
     tile = tile.take(pc.sort_indices(tile.flatten(), [("node.rank", "ascending"), ("node.digest", "ascending")]))
     members, host, is_diagonal = len(tile), tile["host"][0].as_py(), tile["low"][0] == tile["high"][0]
     copies, sides, sizes = (tile[name].to_numpy() for name in ("copies", "side", "n_shingles"))
-    shared = [np.frombuffer(packed, np.uint64) for packed in tile["tokens"].to_pylist()]
-    bounds = offsets_of([len(hashes) for hashes in shared])
-    tokens = np.unique(np.concatenate(shared), return_inverse=True)[1]
+    huddles = pc.coalesce(tile["huddle"], pa.array(-1 - np.arange(members))).to_numpy()
+    bounds = offsets_of(pc.list_value_length(tile["tokens"]).to_numpy())
+    tokens = np.unique(pc.list_flatten(tile["tokens"]).to_numpy(), return_inverse=True)[1]
     holders = np.repeat(np.arange(members), np.diff(bounds))
     lists, hosts = InvertedLists(tokens, holders, members), tile["hosts"].to_numpy()
 
@@ -179,7 +179,8 @@ def _search_tile(tile: pa.Table, ratio: tuple[int, int]) -> pa.Table:
             united = np.append(roots[partners], roots[member])
             roots[np.isin(roots, united)] = united.min()
         pending = np.zeros(members, dtype=bool)
-        pending[partners] = is_diagonal or sides[partners] != sides[member]
+        is_due = is_diagonal or sides[partners] != sides[member]
+        pending[partners] = is_due & (huddles[partners] != huddles[member])
         counted = _met_here(lists, tokens[bounds[member] :], hosts[member] == host, pending)
         links[member] += copies[counted].sum()
         links[counted] += copies[member]
@@ -187,19 +188,7 @@ def _search_tile(tile: pa.Table, ratio: tuple[int, int]) -> pa.Table:
     return findings.filter((links > 0) | (roots != np.arange(members)))
 
 
-def _tiles(candidates: DataFrame, members: DataFrame, tile_shingles: int) -> DataFrame:
-    """A row for each member in each tile (``host``, ``low``, ``high``) that it has to be in."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    visits = materialize(candidates.select("digest", weight, F.explode(F.array_distinct("hosts")).alias("host")).distinct())
-    crowds = visits.groupBy("host").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
-    sides = F.least("members", F.ceil(F.col("weight") / tile_shingles)).alias("sides")
-    seats = lookup_join(visits.drop("weight"), crowds.where("members > 1").select("host", sides), "host")
-    seated = members.join(seats, "digest").withColumn("side", F.pmod(F.xxhash64("digest"), "sides"))
-    facing = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
-    return facing.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
-
-
-def _groups(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _groups(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
     blocks = CorpusBlocks(docs.select("doc_id", "text", *document_key()), join.block_bytes)
     census = blocks.census
     answers = blocks.shared_hashes(lambda block: _shingle_sets(block, join.shingle_words))
@@ -207,12 +196,15 @@ def _groups(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
     candidates = profiles.where(F.size("hosts") > 0)
     members = candidates.groupBy("digest").agg(
-        F.struct(F.min("rank").alias("rank"), "digest").cast(_NODE).alias("node"),
+        F.struct(F.min("rank").alias("rank"), "digest").cast(NODE).alias("node"),
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in ("n_shingles", "tokens", "hosts")),
     )
-    tiles = _tiles(candidates, members, join.tile_shingles).groupBy("host", "low", "high")
-    findings = materialize(tiles.applyInArrow(lambda tile: _search_tile(tile, join.ratio), _FINDINGS))
+    visits = materialize(visits_of(candidates))
+    huddles = find_huddles(members, visits, join.ratio, join.tile_shingles, all_linked=count_links)
+    by_tile = tiles(members, seats(visits, huddles, join.tile_shingles)).groupBy("host", "low", "high")
+    searched = by_tile.applyInArrow(lambda tile: _search_tile(tile, join.ratio), _FINDINGS)
+    findings = materialize(searched.unionByName(huddle_findings(huddles)))
 
     outcomes = (
         members.select("digest", "node", "copies")
@@ -226,7 +218,7 @@ def _groups(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     sets = profiles.select(*DOCUMENT_KEY, "n_shingles", "digest")
     root = F.coalesce("root", F.struct("rank", "digest"))
-    return lookup_join(sets, materialize(outcomes), "digest", "left").select(
+    groups = lookup_join(sets, materialize(outcomes), "digest", "left").select(
         *DOCUMENT_KEY,
         F.nullif("rank", F.lit(LAST_RANK)).alias("doc_id"),
         "n_shingles",
@@ -234,25 +226,27 @@ def _groups(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (root == F.struct("rank", "digest")).alias("is_representative"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
-def _keyed_groups(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _keyed_groups(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
     with releasing_shuffles(docs.sparkSession):
-        return materialize_result(lambda: _groups(docs, join))
+        return materialize_result(lambda: _groups(docs, join, count_links))
 
 
-def group_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = True) -> DataFrame:
     """Link all similar documents and group those that links connect.
 
     Returns for every input row ``doc_id``, ``n_shingles``, ``component_id`` (the least id in its group),
-    ``n_links`` (the other rows that it links to) and ``is_representative``.
+    ``n_links`` (the other rows that it links to) and ``is_representative``. Without ``count_links`` there
+    is no ``n_links``; the groups are the same, and a very large, loose one takes less searching.
 
     Words are runs without ASCII white space, with A to Z in lower case, and shingles are compared by
     64-bit hash. A text with fewer words than a shingle is one shingle. A null or wordless text has none
     and links to nothing. Repeated rows link to each other, and a group without any id has a null
     ``component_id``. Texts of any length count whole, and an empty table gives an empty one.
     """
-    return _keyed_groups(docs, join).drop(*DOCUMENT_KEY)
+    return _keyed_groups(docs, join, count_links).drop(*DOCUMENT_KEY)
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -260,5 +254,5 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
     Of rows that agree in both id and text, any one stays.
     """
-    staying = _keyed_groups(docs, join).where("is_representative").select(*DOCUMENT_KEY)
+    staying = _keyed_groups(docs, join, count_links=False).where("is_representative").select(*DOCUMENT_KEY)
     return keyed(docs).join(staying, DOCUMENT_KEY, "left_semi").dropDuplicates(DOCUMENT_KEY).select("row.*")

@@ -2,12 +2,14 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hearthbook.llm import crowds, near_duplicates
 from hearthbook.llm.components import connected_components
 from hearthbook.llm.divide_skip import InvertedLists
 from hearthbook.llm.near_duplicates import JaccardJoin, drop_near_duplicates, group_near_duplicates
@@ -89,8 +91,30 @@ def test_families_of_copies(spark):
 
 
 def test_small_tiles_and_blocks_without_broadcasts_give_the_same(spark):
+    join = JaccardJoin(tile_shingles=8000, block_bytes=30_000)
     with without_broadcasts(spark):
-        assert_matches_brute_force(spark, families(random.Random(2)), JaccardJoin(tile_shingles=8000, block_bytes=30_000))
+        assert_matches_brute_force(spark, families(random.Random(2)), join)
+
+
+def test_the_groups_are_the_same_when_links_are_not_counted(spark):
+    rows, join = families(random.Random(7)), JaccardJoin(tile_shingles=8000)
+    groups = group_near_duplicates(documents(spark, rows), join, count_links=False)
+    assert set(rows_of(groups, "doc_id", "n_shingles", "component_id")) == {row[:3] for row in brute_force(rows, join)}
+
+
+def test_a_crowd_of_close_copies_faces_only_its_stragglers(spark):
+    rng = random.Random(8)
+    original = prose(rng, 200)
+    rows = [(doc_id, edited(rng, original, 1 if doc_id % 100 else 4)) for doc_id in range(400)]
+    faced = []
+
+    def watched_tiles(members, seated):
+        faced.extend(rows_of(seated.where("huddle IS NOT NULL"), "faces"))
+        return crowds.tiles(members, seated)
+
+    with mock.patch.object(near_duplicates, "tiles", watched_tiles):
+        assert_matches_brute_force(spark, rows, JaccardJoin(tile_shingles=8000))
+    assert len(faced) > 200 and set(faced) == {(1,)}
 
 
 def test_other_widths_and_thresholds_on_a_tiny_vocabulary(spark):
