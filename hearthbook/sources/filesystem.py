@@ -22,7 +22,7 @@ class Location:
     def _paths(self, statuses) -> list[str]:
         """The paths of a listing, fetched in one call however long it is."""
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return joined.split("\0") if joined else []
 
     def exists(self) -> bool:
@@ -71,8 +71,10 @@ class Location:
                 os.link(draft.absolute_path(), self.absolute_path())
             else:
                 context = self._java("org.apache.hadoop.fs.FileContext")
-                options = self._spark.sparkContext._gateway.new_array(self._java("org.apache.hadoop.fs.Options$Rename"), 0)
-                context.getFileContext(self._files.getUri(), self._files.getConf()).rename(draft._path, self._path, options)
+                option = self._java("org.apache.hadoop.fs.Options$Rename")
+                no_options = self._spark.sparkContext._gateway.new_array(option, 0)
+                files = context.getFileContext(self._files.getUri(), self._files.getConf())
+                files.rename(draft._path, self._path, no_options)
         except Exception:
             if self.exists():
                 return False

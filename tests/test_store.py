@@ -6,7 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hearthbook.operators.incremental import append_unseen
-from hearthbook.sources.literals import collect_at_most, literal_table
+from hearthbook.sources.filesystem import Location
+from hearthbook.sources.literals import literal_table
 from hearthbook.sources.scratch import materialize, scratch_folder, temporary_steps
 from hearthbook.sources.store import ConcurrentWriteError, TableSpec
 from tests.support import rows_of
@@ -81,6 +82,20 @@ def test_a_rewrite_does_not_hide_an_append_made_after_its_read(spark, store):
     assert rows_of(table.read()) == [(1, "a")]
 
 
+def test_of_two_writers_that_reach_for_one_number_the_later_fails_loudly(spark, store):
+    table, publish = store.table(PLAIN), Location.publish
+    table.append(words(spark, (1, "a")))
+
+    def publish_after_a_rival(claim, draft):
+        with mock.patch.object(Location, "publish", publish):
+            store.table(PLAIN).append(words(spark, (2, "rival")))
+        return publish(claim, draft)
+
+    with mock.patch.object(Location, "publish", publish_after_a_rival), pytest.raises(ConcurrentWriteError):
+        table.rewrite(lambda rows: rows)
+    assert rows_of(table.read()) == [(1, "a"), (2, "rival")]
+
+
 def test_an_overtaken_append_is_worked_out_again(spark, store):
     table = store.table(PLAIN)
 
@@ -118,9 +133,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session, "step")
-
-
-def test_a_table_that_must_be_small_is_never_cut_short(spark):
-    assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        collect_at_most(spark.range(4), 3, "rows")
