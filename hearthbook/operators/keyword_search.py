@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.labels import all_of
 from hearthbook.functions.text import tokens
 from hearthbook.operators.documents import DOCUMENT_KEY, LABELS, PASSAGE_KEY
+from hearthbook.operators.max_score import contenders
 from hearthbook.operators.scaling import lookup_join, rows_for_keys, spread, top_per_group
 from hearthbook.sources.scratch import materialize
 
@@ -24,6 +25,8 @@ FILTERS = {"category_filter": "doc_category", "title_filter": "doc_title"}
 MAX_PUSHED_TERMS = 2000
 # A stored index keeps its postings in this many folders by term, and its headers in one more.
 TERM_SHARDS = 16
+# In a corpus of fewer units than this, pruning takes longer than the scoring that it saves.
+PRUNE_FROM_UNITS = 100_000
 
 
 @dataclass(frozen=True)
@@ -112,7 +115,8 @@ def one_off_corpus(entries: DataFrame, queries: DataFrame, unit: tuple[str, ...]
 
 def document_entries(documents: DataFrame, unit: tuple[str, ...] = DOCUMENT_KEY) -> DataFrame:
     """The index entries of whole documents."""
-    return with_term_counts(spread(documents.select(*unit, "doc_content", *LABELS)), searched_text()).drop("doc_content")
+    texts = spread(documents.select(*unit, "doc_content", *LABELS))
+    return with_term_counts(texts, searched_text()).drop("doc_content")
 
 
 def passage_entries(passages: DataFrame) -> DataFrame:
@@ -137,26 +141,27 @@ def _postings_of(corpus: Corpus, terms: DataFrame) -> DataFrame:
 def search(corpus: Corpus, queries: DataFrame, k: int, is_candidate: Column | None = None) -> DataFrame:
     """The best ``k`` candidate units for each query, by rounded ``score`` and then by the unit's key.
 
-    The postings of the search terms are shuffled once, by unit. Each query's scores then add up in
-    place, so the shuffle neither grows with the number of queries nor piles up on a common term.
+    Postings are shuffled by unit. Each query's scores then add up in place, so the shuffle neither
+    grows with the number of queries nor piles up on a common term. In a large corpus only the
+    ``contenders`` are scored in full, and the lists of common terms are not shuffled at all.
     """
     terms = _query_terms(queries)
-    postings = _postings_of(corpus, terms)
-    frequency = F.count("*")
-    rarity = postings.groupBy("term").agg(F.log(1 + (corpus.size - frequency + 0.5) / (frequency + 0.5)).alias("idf"))
+    mean_length = corpus.total_length / corpus.size if corpus.total_length else 1.0
+    count, frequency = F.col("term_count"), F.count("*")
+    saturation = count * (K1 + 1) / (count + K1 * (1 - B + B * F.col("doc_length") / mean_length))
+    idf = F.log(1 + (corpus.size - frequency + 0.5) / (frequency + 0.5))
+    postings = _postings_of(corpus, terms).withColumn("saturation", saturation)
+    rarity = postings.groupBy("term").agg(idf.alias("idf"), (idf * F.max("saturation")).alias("ceiling"))
     weighted_terms = materialize(lookup_join(terms, rarity, "term"))
 
-    mean_length = corpus.total_length / corpus.size if corpus.total_length else 1.0
-    count = F.col("term_count")
-    relevance = F.col("idf") * count * (K1 + 1) / (count + K1 * (1 - B + B * F.col("doc_length") / mean_length))
-    candidates = postings if is_candidate is None else postings.where(is_candidate)
-    scores = (
-        lookup_join(candidates.repartition(*corpus.unit), weighted_terms, "term")
-        .where(passes_filters(queries))
-        .groupBy("query_id", *corpus.unit, *LABELS)
-        .agg(F.round(F.sum(relevance), SCORE_PLACES).alias("score"))
-    )
-    return ranked(scores, corpus.unit, k)
+    candidates, passes = postings if is_candidate is None else postings.where(is_candidate), passes_filters(queries)
+    if corpus.size < PRUNE_FROM_UNITS:
+        matched = lookup_join(candidates.repartition(*corpus.unit), weighted_terms, "term").where(passes)
+    else:
+        wanted = lookup_join(contenders(candidates, weighted_terms, corpus.unit, k, passes), weighted_terms, "query_id")
+        matched = candidates.join(materialize(wanted), [*corpus.unit, "term"])
+    score = F.round(F.sum(F.col("idf") * F.col("saturation")), SCORE_PLACES).alias("score")
+    return ranked(matched.groupBy("query_id", *corpus.unit, *LABELS).agg(score), corpus.unit, k)
 
 
 def ranked(scores: DataFrame, unit: tuple[str, ...], k: int) -> DataFrame:

@@ -126,6 +126,16 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned(result: DataFrame, metric: str = "numOutputRows") -> int:
+    """Run the query and add up a metric of its file scans, by default the rows that they read."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        replanned = result.select("*")
+        replanned.collect()
+    leaves = replanned._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply(metric).value() for scan in scans)
+
+
 def side_by_side_runs(run: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
     """Run several small jobs at once; each mostly waits for Spark to plan. Errors surface in ``result``."""
     with ThreadPoolExecutor(max_workers=6) as pool:

@@ -1,4 +1,5 @@
 import math
+import random
 from unittest import mock
 
 import numpy as np
@@ -7,15 +8,16 @@ import pytest
 from hearthbook.operators import keyword_search, vector_search
 from hearthbook.operators.documents import current_documents
 from hearthbook.operators.keyword_index import KeywordIndex
+from hearthbook.operators.max_score import contenders
 from hearthbook.operators.vector_index import VectorIndex
 from hearthbook.plans import search
 from hearthbook.plans.documents import policy_document_ingest
-from hearthbook.plans.search_sql import POLICY_SEARCH_FILTERED
+from hearthbook.plans.search_sql import PASSAGE_SEARCH, POLICY_SEARCH, POLICY_SEARCH_FILTERED
 from hearthbook.sources import catalog
 from hearthbook.sources.store import Store
 from tests.builders import question, revision
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_table, deliver, rows_of, run_sql, sample_dir, table, write_tables
+from tests.support import assert_same_table, deliver, rows_of, run_sql, sample_dir, scanned, table, write_tables
 
 
 def test_a_score_worked_out_by_hand(spark, store):
@@ -70,6 +72,70 @@ def test_a_stored_index_and_a_single_pass_with_many_terms_give_the_stated_hits(s
         assert_same_table(search.policy_search_filtered(spark, data_dir), expected)
 
 
+def test_pruning_changes_no_hit_and_leaves_few_pairs_to_score(spark, tmp_path):
+    draw, found = random.Random(1), []
+
+    def text(length):
+        return " ".join(f"w{int(draw.paretovariate(0.4))}" for _ in range(length))
+
+    texts = [text(draw.randint(5, 60)) for _ in range(900)]
+    library = [revision(n, f"d{n}", words, category=draw.choice("ab")) for n, words in enumerate(texts + texts[:100])]
+    asked = [question(n, text(draw.randint(1, 8)), draw.choice([None, "a", "unknown"])) for n in range(60)]
+    data_dir = write_tables(tmp_path, policy_documents=library, search_requests=asked)
+
+    def counted_contenders(*arguments):
+        found.append(contenders(*arguments))
+        return found[0]
+
+    with mock.patch.multiple(keyword_search, PRUNE_FROM_UNITS=0, contenders=counted_contenders):
+        assert_same_table(search.policy_search_filtered(spark, data_dir), run_sql(POLICY_SEARCH_FILTERED, data_dir))
+    sharing_a_term = sum(
+        row["category_filter"] in (None, document["doc_category"])
+        and not set(row["query_text"].split()).isdisjoint(document["doc_content"].split())
+        for row in asked
+        for document in library
+    )
+    assert found[0].count() < sharing_a_term / 3
+
+
+def test_a_second_search_reads_no_text_and_few_files_of_the_index(spark, store, tmp_path):
+    library = [revision(n, f"d{n}", f"limit {n} of term{n % 7}") for n in range(200)]
+    asked = [question(1, "term3")]
+    data_dir = write_tables(tmp_path / "data", policy_documents=library, search_requests=asked)
+    blanked = [row | {"doc_content": None} for row in library]
+    without_texts = write_tables(tmp_path / "blank", policy_documents=blanked, search_requests=asked)
+    for job, statement in {search.policy_search: POLICY_SEARCH, search.passage_search: PASSAGE_SEARCH}.items():
+        for folder in (data_dir, without_texts):
+            assert_same_table(job(spark, folder, store_dir=store.folder), run_sql(statement, data_dir))
+
+    corpus = KeywordIndex(store).corpus()
+    postings = keyword_search._postings_of(corpus, spark.sql("SELECT 'term3' AS term"))
+    assert scanned(postings, "numFiles") <= scanned(corpus.entries, "numFiles") / 8
+
+
+def test_fused_ranks_and_their_quality_worked_out_by_hand(spark, tmp_path):
+    library = [
+        revision(1, "words", "ltv ltv", category="other", embedding=[0.0, 1.0]),
+        revision(2, "both", "ltv rule", category="wanted", embedding=[1.0, 0.0]),
+        revision(3, "meaning", "gearing", category="wanted", embedding=[1.0, 1.0]),
+    ]
+    asked = [question(1, "ltv", embedding=[1.0, 0.0]), question(2, "ltv", "wanted", embedding=[1.0, 0.0])]
+    data_dir = write_tables(tmp_path, policy_documents=library, search_requests=asked)
+    assert rows_of(search.policy_search_hybrid(spark, data_dir).drop("doc_title", "doc_category")) == [
+        (1, 1, "both", round(1 / 62 + 1 / 61, 9), 2, 1),
+        (1, 2, "words", round(1 / 61 + 1 / 63, 9), 1, 3),
+        (1, 3, "meaning", round(1 / 62, 9), None, 2),
+        (2, 1, "both", round(2 / 61, 9), 1, 1),
+        (2, 2, "meaning", round(1 / 62, 9), None, 2),
+    ]
+    best = 1 + 1 / math.log2(3)
+    assert rows_of(search.search_quality_report(spark, data_dir)) == [
+        (2, "hybrid", 2, 3, 0.4, 1.0, pytest.approx(1.5 / best)),
+        (2, "keyword", 2, 2, 0.2, 0.5, pytest.approx((best - 1) / best)),
+        (2, "semantic", 2, 3, 0.4, 1.0, pytest.approx(1.0)),
+    ]
+
+
 def test_searching_the_pdfs_equals_searching_their_ingested_texts(spark, store, tmp_path):
     data_dir = sample_dir("sf0.01")
     texts = policy_document_ingest(spark, data_dir, store_dir=store.folder)
@@ -109,8 +175,8 @@ def test_approximate_search_on_the_sample_reuses_its_index(spark, store):
 
 @pytest.mark.parametrize("rank", [3, 6, 32])
 def test_approximate_search_keeps_its_recall_without_clusters(spark, store, rank):
-    random = np.random.default_rng(4)
-    vectors = (random.normal(size=(3100, rank)) @ np.linalg.qr(random.normal(size=(32, 32)))[0][:rank]).tolist()
+    draw = np.random.default_rng(4)
+    vectors = (draw.normal(size=(3100, rank)) @ np.linalg.qr(draw.normal(size=(32, 32)))[0][:rank]).tolist()
     embeddings = [*vectors[100:], *[vectors[100]] * 1500, [1.0, 2.0], [2.0, 1.0], None]
     revisions = table(spark, "policy_documents", [revision(n, f"d{n}", embedding=e) for n, e in enumerate(embeddings)])
     asked = [*vectors[:101], [1.0, 0.0], [1.0, 2.0, 3.0], [0.0] * 32]
