@@ -22,7 +22,12 @@ MEASURE_WORDS = {
     "income_multiple": r"income multiple",
 }
 _PERCENT, _TIMES = r" ?(?:%|per ?cent\b)", r" ?(?:times|x)\b"
-_UNITS = {"ltv": _PERCENT, "dti": _PERCENT, "credit_score": rf"(?!{_PERCENT}|{_TIMES})", "income_multiple": rf"(?!{_PERCENT})"}
+_UNITS = {
+    "ltv": _PERCENT,
+    "dti": _PERCENT,
+    "credit_score": rf"(?!{_PERCENT}|{_TIMES})",
+    "income_multiple": rf"(?!{_PERCENT})",
+}
 _SEGMENT_WORDS = (
     {domain.PAYG: r"payg|salaried", domain.SELF_EMPLOYED: r"self[ -]employed"},
     {domain.OWNER_OCCUPIER: r"owner[ -]occupie(?:d|rs?)", domain.INVESTMENT: r"investments?|investors?"},
@@ -39,7 +44,9 @@ _LOWER_BOUND = (
     rf"\b(?:{_NEVER} (?:below|under|(?:less|lower) than)|minimum\b\D*?(?: is| of|:)"
     rf"|(?:must|shall|needs?|requires?)\b\D* at least|no (?:less|lower) than|(?:below|under){_REFUSED}) "
 )
-_NOT_A_RULE = r"\b(?:former(?:ly)?|previous(?:ly)?|no longer|was|were|for (?:example|instance)|fees?|discounts?|moves? by)\b"
+_NOT_A_RULE = (
+    r"\b(?:former(?:ly)?|previous(?:ly)?|no longer|was|were|for (?:example|instance)|fees?|discounts?|moves? by)\b"
+)
 _MEASURE = "|".join(MEASURE_WORDS.values())
 _NEXT_CLAUSE = rf"(?:[,;]? (?:and|but|while)|;) (?=(?:the |an? |any )?(?:(?:maximum|minimum)\b|loan amount|{_MEASURE}))"
 _ASIDE = r", (?:as|which|when|once|including|calculated|based)\b\D*,(?= (?:must|may|shall|should|cannot|is)\b)"
@@ -52,7 +59,9 @@ Segment = tuple[str, str]
 
 def _named(text: str, otherwise: list[list[str]]) -> list[list[str]]:
     """The employment types and the purposes that a text names."""
-    named = [[value for value, words in kind.items() if re.search(rf"\b(?:{words})\b", text)] for kind in _SEGMENT_WORDS]
+    named = [
+        [value for value, words in kind.items() if re.search(rf"\b(?:{words})\b", text)] for kind in _SEGMENT_WORDS
+    ]
     return [values or default for values, default in zip(named, otherwise)]
 
 
@@ -61,7 +70,8 @@ def _except_for(segment: Segment, excepted: list[list[str]]) -> Iterator[Segment
     remaining = [segment]
     for axis, (kind, values) in enumerate(zip(_SEGMENT_WORDS, excepted)):
         if values != [ANY]:
-            parts = [(*old[:axis], value, *old[axis + 1 :]) for old in remaining for value in kind if old[axis] in (ANY, value)]
+            narrowed = [(old, value) for old in remaining for value in kind if old[axis] in (ANY, value)]
+            parts = [(*old[:axis], value, *old[axis + 1 :]) for old, value in narrowed]
             yield from (part for part in parts if part[axis] not in values)
             remaining = [part for part in parts if part[axis] in values]
 
@@ -69,7 +79,8 @@ def _except_for(segment: Segment, excepted: list[list[str]]) -> Iterator[Segment
 def _measure_of(clause: str) -> str | None:
     if re.search(rf"\d{_TIMES}.*\b(?:income|salary)\b", clause):
         return "income_multiple"
-    mentions = [(found.start(), name) for name, words in MEASURE_WORDS.items() if (found := re.search(rf"\b(?:{words})\b", clause))]
+    searches = {name: re.search(rf"\b(?:{words})\b", clause) for name, words in MEASURE_WORDS.items()}
+    mentions = [(found.start(), name) for name, found in searches.items() if found]
     return min(mentions)[1] if mentions else None
 
 
@@ -95,4 +106,5 @@ def stated_limits(sentence: str) -> Iterator[tuple[str, str, str, Decimal]]:
         rule_name = _measure_of(clause)
         bound = _LOWER_BOUND if rule_name == "credit_score" else _UPPER_BOUND
         if rule_name and re.search(bound + _NUMBER + _UNITS[rule_name], clause) and not re.search(_NOT_A_RULE, clause):
-            yield from ((rule_name, *segment, Decimal(value)) for segment, value in _limits_of(clause, rule_name, scope))
+            for segment, value in _limits_of(clause, rule_name, scope):
+                yield rule_name, *segment, Decimal(value)

@@ -132,7 +132,8 @@ def _shown_text(objects: Objects, content: bytes, resources: bytes, encoding: di
         elif token == b"Do":
             drawn = _references(resources, name)[0]
             if re.search(rb"/Subtype\s*/Form\b", objects[drawn][0]):
-                yield from _shown_text(objects, _stream(objects, drawn), _resources(objects, drawn, resources), encoding)
+                own_resources = _resources(objects, drawn, resources)
+                yield from _shown_text(objects, _stream(objects, drawn), own_resources, encoding)
         elif in_array and token.startswith(b"-") and float(token) < -_WORD_GAP:
             operands.append(b" ")
         elif token[:1].isalpha() or token in _SHOW_OPERATORS:

@@ -38,9 +38,10 @@ def _label(field: Field) -> Column:
 
 def _labels(model: Model, table: str) -> dict[str, Column]:
     """A table's groupable fields, and whether a row counts for each metric that takes only some."""
-    fields = [field for field in (*model.dimensions, *model.facts) if field.table == table and (field.values or field.band)]
+    fields = [field for field in model.fields if field.table == table and (field.values or field.band)]
     partial = [metric for metric in model.metrics if metric.table == table and metric.only]
-    return {field.name: _label(field) for field in fields} | {metric.name: metric.only.condition().cast("string") for metric in partial}
+    counts_for = {metric.name: metric.only.condition().cast("string") for metric in partial}
+    return {field.name: _label(field) for field in fields} | counts_for
 
 
 def _cents(name: str) -> Column:
@@ -62,7 +63,7 @@ def _levels(requests: DataFrame) -> dict[str, Column]:
 
 def _described(model: Model, tables: Mapping[str, DataFrame], table: str, levels: Mapping[str, Column], *kept: Column):
     """A table's labels and the extremes of its numbers, for each link key and each value of what is ``kept``."""
-    fields = [field for field in (*model.dimensions, *model.facts) if field.table == table]
+    fields = [field for field in model.fields if field.table == table]
     rows = tables[table].withColumns({field.name: field.expression() for field in fields if field.expression})
     labels = [label.alias(name) for name, label in _labels(model, table).items()]
     extremes = [
@@ -71,18 +72,21 @@ def _described(model: Model, tables: Mapping[str, DataFrame], table: str, levels
         if field.name in levels
         for extreme in (F.min, F.max)
     ]
-    return rows.groupBy("privileged", model.relationship.key, *labels, *kept).agg(F.count("*").alias("copies"), *extremes)
+    alike = rows.groupBy("privileged", model.relationship.key, *labels, *kept)
+    return alike.agg(F.count("*").alias("copies"), *extremes)
 
 
 def _histogram(
-    model: Model, tables: Mapping[str, DataFrame], metrics: Sequence[Metric], uses: Sequence[Row], levels: Mapping[str, Column], labels: Sequence[str]
+    model: Model, tables: Mapping[str, DataFrame], uses: Sequence[Row], levels: Mapping[str, Column], labels: list[str]
 ) -> DataFrame:
     """The bars of metrics that share a table and either count its ids or measure its rows."""
+    metrics = [model.metric(name) for name in sorted({use.measure for use in uses})]
     table, link = metrics[0].table, model.relationship
     key, counts_ids = F.col(model.table_keys[table]), metrics[0].aggregation == "count"
     own_levels = [level.alias(name) for name, level in levels.items() if model.field(name).table == table]
     measured = [F.col(metric.field).cast("decimal(18,2)").alias(metric.name) for metric in metrics if not counts_ids]
-    own = _described(model, tables, table, levels, (key if counts_ids else F.struct(*measured, *own_levels)).alias("values"))
+    values = key if counts_ids else F.struct(*measured, *own_levels)
+    own = _described(model, tables, table, levels, values.alias("values"))
     unit = F.struct("values") if counts_ids else F.struct(link.key, *_labels(model, table), "values", "copies")
     partners = _described(model, tables, link.one if table == link.many else link.many, levels).drop("copies")
     own = own.where(F.col("values").isNotNull()).withColumn("unit", unit)
@@ -90,12 +94,15 @@ def _histogram(
 
     extremes = sorted({use.extreme for use in uses} - {""})
     in_use = [F.when(F.getbit("labels", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(labels)]
+    furthest = [(F.max if name.startswith("max") else F.min)(name).alias(name) for name in extremes]
     cells = (
         rows.withColumn("labels", F.explode(F.lit(sorted({use.labels for use in uses}))))
         .groupBy("privileged", "unit", "labels", *in_use)
-        .agg(F.lit(0).cast("long").alias("untested"), *((F.max if name.startswith("max") else F.min)(name).alias(name) for name in extremes))
+        .agg(F.lit(0).cast("long").alias("untested"), *furthest)
     )
-    tests = [F.struct(F.lit(name).alias("extreme"), F.col(name or "untested").alias("level")) for name in ["", *extremes]]
+    tests = [
+        F.struct(F.lit(name).alias("extreme"), F.col(name or "untested").alias("level")) for name in ["", *extremes]
+    ]
 
     def bar(metric: Metric) -> Column:
         value = F.lit(0) if counts_ids else F.col("unit.values")[metric.name]
@@ -110,7 +117,8 @@ def _histogram(
 def _as_text(metrics: Sequence[Metric]) -> Column:
     total, rows = F.col("total"), F.col("rows")
     figures = {"count": F.coalesce(rows, F.lit(0)), "sum": total.cast(EXPOSURE_TYPE), "mean": quotient(total, rows)}
-    return F.coalesce(*(F.when(F.col("measure") == metric.name, figures[metric.aggregation].cast("string")) for metric in metrics))
+    answers = {metric.name: figures[metric.aggregation].cast("string") for metric in metrics}
+    return F.coalesce(*(F.when(F.col("measure") == name, answer) for name, answer in answers.items()))
 
 
 def answer_summaries(model: Model, tables: Mapping[str, DataFrame], readings: DataFrame) -> DataFrame:
@@ -142,10 +150,7 @@ def answer_summaries(model: Model, tables: Mapping[str, DataFrame], readings: Da
     if not uses_by_grain:
         return empty_table(readings.sparkSession, _ANSWERS)
 
-    histograms = [
-        _histogram(model, tables, [model.metric(name) for name in sorted({use.measure for use in uses})], uses, levels, labels)
-        for uses in uses_by_grain.values()
-    ]
+    histograms = [_histogram(model, tables, uses, levels, labels) for uses in uses_by_grain.values()]
     is_wanted = all_of(F.col(f"wanted_{name}").isNull() | (F.col(f"wanted_{name}") == F.col(name)) for name in labels)
     sums = (
         lookup_join(materialize(stack(histograms)), requests, ["privileged", "measure", "labels", "extreme"])
@@ -154,8 +159,9 @@ def answer_summaries(model: Model, tables: Mapping[str, DataFrame], readings: Da
         .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"), F.lit(True).alias("is_found"))
     )
     group = F.map_from_arrays(F.lit(labels), F.array(*labels))
+    dimension_values = F.transform("dimensions", lambda name: group[name]).alias("dimension_values")
     return (
         requests.join(sums, _REQUEST, "left")
         .where(F.col("is_found") | (F.size("dimensions") == 0))
-        .select(*_REQUEST, F.transform("dimensions", lambda name: group[name]).alias("dimension_values"), _as_text(model.metrics).alias("answer"))
+        .select(*_REQUEST, dimension_values, _as_text(model.metrics).alias("answer"))
     )

@@ -35,7 +35,7 @@ def train(counted: DataFrame) -> DataFrame:
 
 
 def _weights(model: DataFrame) -> DataFrame:
-    """What each term adds to a category beyond an unseen one. The empty term holds the prior and the cost of any token."""
+    """What each term adds to a category beyond an unseen one. The empty term holds the prior and a token's cost."""
     is_term, occurrences = F.col("term").isNotNull(), F.col("occurrences")
     vocabulary = model.agg(F.count_distinct("term")).first()[0]
     seen = model.where(is_term).select("category", "term", F.log1p(occurrences / SMOOTHING).alias("weight"), F.lit(0.0))
@@ -44,7 +44,8 @@ def _weights(model: DataFrame) -> DataFrame:
         F.log(F.sum(F.when(~is_term, occurrences))).alias("weight"),
         F.log(SMOOTHING / (F.sum(F.when(is_term, occurrences)) + SMOOTHING * vocabulary)).alias("per_token"),
     )
-    return base.union(seen).withColumns({name: (F.col(name) * _UNITS_PER_NAT).cast("bigint") for name in base.columns[2:]})
+    in_units = {name: (F.col(name) * _UNITS_PER_NAT).cast("bigint") for name in ("weight", "per_token")}
+    return base.union(seen).withColumns(in_units)
 
 
 def predict(model: DataFrame, counted: DataFrame) -> DataFrame:

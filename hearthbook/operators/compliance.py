@@ -156,12 +156,17 @@ def assess_by_table(applications: DataFrame, rules: DataFrame) -> DataFrame:
     """``assess`` by a table of any size that has the fields of ``Rule`` as columns, joined on the segment."""
 
     def scope(employment_type: Column, loan_purpose: Column) -> Column:
-        return F.struct(employment_type.cast("string").alias("employment"), loan_purpose.cast("string").alias("purpose"))
+        return F.struct(employment_type, loan_purpose).cast("struct<employment: string, purpose: string>")
 
     employment, purpose = map(F.col, SEGMENT)
     covering = [scope(first, second) for first in (employment, F.lit(None)) for second in (purpose, F.lit(None))]
     scoped = rules.select(scope(employment, purpose).alias("scope"), "rule_name", "limit", "doc_category").distinct()
-    checks = lookup_join(applications.withColumn("scope", F.explode(F.array_distinct(F.array(*covering)))), scoped, "scope")
+    in_scopes = applications.withColumn("scope", F.explode(F.array_distinct(F.array(*covering))))
+    checks = lookup_join(in_scopes, scoped, "scope")
     observed, threshold = observed_figure(), threshold_of(F.col("limit"))
-    outcome = {"observed": observed, "threshold": threshold.cast(RATIO_TYPE), "verdict": verdict_on(observed, threshold)}
+    outcome = {
+        "observed": observed,
+        "threshold": threshold.cast(RATIO_TYPE),
+        "verdict": verdict_on(observed, threshold),
+    }
     return checks.drop("scope").withColumns(outcome).withColumn("proposed_reason", failure_reason())

@@ -33,7 +33,8 @@ def stored_corpus(store: Store, name: str, version: str, entries: DataFrame, uni
     is_current = live and live[0].label.rpartition(".")[0] == version
     label = live[0].label if is_current else f"{version}.{live[0].number if live else 0}"
     stored = table.replace(_in_shards(entries), label)
-    statistics = store.table(catalog.KEYWORD_STATISTICS.of(name)).replace(corpus_statistics(stored.where(is_header())), label)
+    measured = corpus_statistics(stored.where(is_header()))
+    statistics = store.table(catalog.KEYWORD_STATISTICS.of(name)).replace(measured, label)
     return Corpus(stored, *statistics.first(), unit)
 
 

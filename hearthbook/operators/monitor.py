@@ -41,7 +41,8 @@ class Monitor:
 
     def keep_baseline(self, baseline: DataFrame) -> DataFrame:
         """Store the assistant's baseline in place of its last one, and return it as read back."""
-        return self.baselines.append(baseline.withColumn("warehouse_name", F.lit(self.warehouse))).drop("warehouse_name")
+        with_warehouse = baseline.withColumn("warehouse_name", F.lit(self.warehouse))
+        return self.baselines.append(with_warehouse).drop("warehouse_name")
 
     def baseline_p95_ms(self, requests: DataFrame, as_of: datetime = datetime.max) -> Decimal | int | None:
         """The stored latency baseline, or else one captured from ``requests``: for ``as_of``, by default for good."""
@@ -78,5 +79,6 @@ class Monitor:
             if found := figures.dropna().first():
                 return found[0]
         if found := captured.select(measure).dropna().first():
-            self._provisional.append(literal_table(stored.sparkSession, [found], "figure decimal(25,6)").withColumns(key))
+            figure = literal_table(stored.sparkSession, [found], "figure decimal(25,6)")
+            self._provisional.append(figure.withColumns(key))
         return found[0] if found else None

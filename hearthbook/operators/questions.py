@@ -18,6 +18,7 @@ from hearthbook.operators.batches import derive_columns
 from hearthbook.operators.bulk_metrics import answer_summaries
 from hearthbook.operators.documents import LABELS
 from hearthbook.operators.governance import applications_per_caller, per_caller
+from hearthbook.operators.keyword_search import HITS_PER_QUERY
 from hearthbook.operators.question_grammar import LISTING, LOOKUP, READING, SUMMARY, QuestionGrammar
 from hearthbook.operators.scaling import lookup_join, stack
 from hearthbook.operators.semantic import Model, meets_bound
@@ -73,7 +74,8 @@ def routed(questions: DataFrame, model: Model) -> DataFrame:
         .when(F.col("kind").isNotNull(), METRICS)
         .otherwise(OTHER)
     )
-    return with_subjects(derive_columns(questions, "question_text", READING, read, keep_source=True)).withColumn("route", route)
+    with_readings = derive_columns(questions, "question_text", READING, read, keep_source=True)
+    return with_subjects(with_readings).withColumn("route", route)
 
 
 def _named_column(name: str, choices: list[str], kind: str) -> Column:
@@ -81,25 +83,31 @@ def _named_column(name: str, choices: list[str], kind: str) -> Column:
 
 
 def _with_fields(applications: DataFrame, model: Model) -> DataFrame:
-    return applications.withColumns({field.name: field.expression() for field in (*model.dimensions, *model.facts) if field.expression})
+    return applications.withColumns({field.name: field.expression() for field in model.fields if field.expression})
 
 
 def answer_listings(questions: DataFrame, model: Model, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct list request, with its ``ask_count``, beside every application that meets its threshold."""
     request = ["request", "field", "comparison", "bound", "privileged"]
     requests = questions.where(F.col("kind") == LISTING).groupBy(request).agg(F.count("*").alias("ask_count"))
-    numbers = [field.name for field in (*model.dimensions, *model.facts) if field.band]
-    figures = [F.struct(F.lit(name).alias("field"), F.col(name).cast("decimal(18,2)").alias("observed")) for name in numbers]
+    numbers = [field.name for field in model.fields if field.band]
+    figures = [
+        F.struct(F.lit(name).alias("field"), F.col(name).cast("decimal(18,2)").alias("observed")) for name in numbers
+    ]
     shown = ["application_id", "applicant_id", "full_name"]
-    observed = _with_fields(applications_per_caller(tables), model).select("privileged", *shown, F.inline(F.array(*figures)))
-    matched = lookup_join(observed, materialize(requests), ["privileged", "field"]).where(meets_bound(F.col("observed")))
+    applications = _with_fields(applications_per_caller(tables), model)
+    observed = applications.select("privileged", *shown, F.inline(F.array(*figures)))
+    offered = lookup_join(observed, materialize(requests), ["privileged", "field"])
+    matched = offered.where(meets_bound(F.col("observed")))
     return matched.select(*request, "ask_count", *shown, "observed")
 
 
 def _answer_lookups(lookups: DataFrame, model: Model, tables: Mapping[str, DataFrame]) -> DataFrame:
-    named = materialize(named_applications(lookups).select("request", "privileged", "application_id", "measures").distinct())
-    found = lookup_join(_with_fields(applications_per_caller(tables, named), model), named, ["application_id", "privileged"])
-    answer = _named_column("measure", [field.name for field in (*model.dimensions, *model.facts)], "string")
+    wanted = named_applications(lookups).select("request", "privileged", "application_id", "measures")
+    named = materialize(wanted.distinct())
+    applications = _with_fields(applications_per_caller(tables, named), model)
+    found = lookup_join(applications, named, ["application_id", "privileged"])
+    answer = _named_column("measure", [field.name for field in model.fields], "string")
     figures = found.withColumn("measure", F.explode("measures"))
     return figures.select(
         "request", "privileged", "measure", F.array("application_id").alias("dimension_values"), answer.alias("answer")
@@ -113,7 +121,7 @@ def answer_metrics(questions: DataFrame, model: Model, tables: Mapping[str, Data
     return stack([answer_summaries(model, seen, summaries), _answer_lookups(lookups, model, tables)])
 
 
-def answer_policy_questions(questions: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+def answer_policy_questions(questions: DataFrame, texts: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
     """Each distinct policy question with its best ``k`` categorised texts, and from each its aptest sentence."""
     wordings = questions.select(policy_question().alias("query_id")).dropna()
     asked = materialize(wordings.groupBy("query_id").agg(F.count("*").alias("ask_count")))
@@ -127,6 +135,5 @@ def answer_policy_questions(questions: DataFrame, texts: DataFrame, k: int) -> D
 
     excerpt = F.array_max(F.transform(F.split("doc_content", r"(?<=[.?!])\s+"), aptness))["excerpt"]
     quoted = lookup_join(texts.select(*_TEXT_KEY, "doc_content"), materialize(hits), _TEXT_KEY, lookup_repeats=True)
-    return quoted.select(
-        F.col("query_id").alias("question"), "ask_count", "hit_rank", "doc_filename", *LABELS, "score", excerpt.alias("excerpt")
-    )
+    answers = quoted.withColumns({"question": F.col("query_id"), "excerpt": excerpt})
+    return answers.select("question", "ask_count", "hit_rank", "doc_filename", *LABELS, "score", "excerpt")

@@ -22,7 +22,8 @@ NO_RULE, NOT_FOUND = "NO_RULE", "NOT_FOUND"
 LIMIT_TYPE = "decimal(10,2)"
 CITATION = ("doc_filename", *LABELS)
 
-_LIMITS = f"limits array<struct<rule_name: string, employment_type: string, loan_purpose: string, limit_value: {LIMIT_TYPE}>>"
+_LIMIT_FIELDS = f"rule_name: string, employment_type: string, loan_purpose: string, limit_value: {LIMIT_TYPE}"
+_LIMITS = f"limits array<struct<{_LIMIT_FIELDS}>>"
 _KNOWN = dict(zip(SEGMENT, (domain.EMPLOYMENT_TYPES, (domain.OWNER_OCCUPIER, domain.INVESTMENT))))
 
 
@@ -68,7 +69,8 @@ def governing_limits(limits: DataFrame) -> DataFrame:
 
 def _with_written_limit(checks: DataFrame, limits: DataFrame) -> DataFrame:
     """Add ``limit_value`` and its citation to rows that have a ``rule_name`` and a segment; null without a limit."""
-    segment = F.struct(*(F.when(F.col(name).isin(*known), F.col(name)).otherwise(ANY).alias(name) for name, known in _KNOWN.items()))
+    parts = [F.when(F.col(name).isin(*known), F.col(name)).otherwise(ANY).alias(name) for name, known in _KNOWN.items()]
+    segment = F.struct(*parts)
     governing = governing_limits(limits).select("rule_name", segment.alias("segment"), "limit_value", *CITATION)
     return checks.withColumn("segment", segment).join(F.broadcast(governing), ["rule_name", "segment"], "left")
 
@@ -84,7 +86,8 @@ def evaluate(named: DataFrame, visible: DataFrame, limits: DataFrame) -> DataFra
     ``named`` has ``question_id``, ``privileged`` and ``application_id``; ``visible`` has the applications
     as each kind of caller sees them. One that the caller cannot see gets a single row.
     """
-    found = lookup_join(named, visible.withColumn("rules", F.lit(list(MEASURES))), ["application_id", "privileged"], "left")
+    with_rules = visible.withColumn("rules", F.lit(list(MEASURES)))
+    found = lookup_join(named, with_rules, ["application_id", "privileged"], "left")
     source = F.concat_ws(", ", "doc_title", "doc_filename")
     return _with_written_limit(found.withColumn("rule_name", F.explode_outer("rules")), limits).select(
         "question_id",
@@ -101,6 +104,7 @@ def limit_drift(assessed: DataFrame, limits: DataFrame) -> DataFrame:
     """Per segment and rule of an assessment: both limits, and the checks that the written one would turn."""
     rejudged = _with_written_limit(assessed.drop("doc_category"), limits)
     newly_failing = (F.col("verdict") == PASS) & (_written_verdict() == FAIL)
+    at_stake = F.when(newly_failing, F.col("loan_amount")).otherwise(0)
     return rejudged.groupBy(
         *SEGMENT,
         "rule_name",
@@ -112,5 +116,5 @@ def limit_drift(assessed: DataFrame, limits: DataFrame) -> DataFrame:
         F.count("*").alias("checked_count"),
         F.count_if(newly_failing).alias("newly_failing"),
         F.count_if((F.col("verdict") == FAIL) & (_written_verdict() == PASS)).alias("newly_passing"),
-        F.sum(F.when(newly_failing, F.col("loan_amount")).otherwise(0)).cast(EXPOSURE_TYPE).alias("newly_failing_amount"),
+        F.sum(at_stake).cast(EXPOSURE_TYPE).alias("newly_failing_amount"),
     )

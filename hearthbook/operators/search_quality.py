@@ -36,7 +36,8 @@ def judged_by_hand(judgements: DataFrame, hits: DataFrame) -> tuple[DataFrame, D
 
 def all_hits(rankings: Mapping[str, DataFrame]) -> DataFrame:
     """The hits of several rankings, each with the name of its ``method``."""
-    return stack([hits.where(F.col("hit_rank") <= HITS_PER_QUERY).withColumn("method", F.lit(name)) for name, hits in rankings.items()])
+    named = stack([hits.withColumn("method", F.lit(name)) for name, hits in rankings.items()])
+    return named.where(F.col("hit_rank") <= HITS_PER_QUERY)
 
 
 def quality_report(judged: DataFrame, methods: list[str], hits: DataFrame, relevant_hits: DataFrame) -> DataFrame:
@@ -50,5 +51,6 @@ def quality_report(judged: DataFrame, methods: list[str], hits: DataFrame, relev
     )
     best_gains = F.lit(list(accumulate(1 / math.log2(rank + 2) for rank in range(HITS_PER_QUERY))))
     best = best_gains[F.least("relevant_count", F.lit(HITS_PER_QUERY)).cast("int") - 1]
-    measured = judged.withColumn("method", F.explode(F.lit(methods))).join(found, key, "left").join(gains, key, "left").fillna(0)
+    trials = judged.withColumn("method", F.explode(F.lit(methods)))
+    measured = trials.join(found, key, "left").join(gains, key, "left").fillna(0)
     return measured.withColumn("ndcg_at_5", F.col("gain") / best).select(*key, "relevant_count", "hit_count", *MEASURES)

@@ -104,7 +104,8 @@ class Relationship:
 def meets_bound(value: Column) -> Column:
     """Whether a value stands to the row's ``bound`` as the row's ``comparison`` says."""
     signs = ("<", "<=", ">", ">=")
-    return F.coalesce(*(F.when(F.col("comparison") == sign, _COMPARISONS[sign](value, F.col("bound"))) for sign in signs))
+    outcomes = {sign: _COMPARISONS[sign](value, F.col("bound")) for sign in signs}
+    return F.coalesce(*(F.when(F.col("comparison") == sign, outcome) for sign, outcome in outcomes.items()))
 
 
 def spoken(term: str) -> str:
@@ -122,10 +123,15 @@ class Model:
     facts: tuple[Field, ...]
     metrics: tuple[Metric, ...]
 
+    @property
+    def fields(self) -> tuple[Field, ...]:
+        """The dimensions and the facts."""
+        return (*self.dimensions, *self.facts)
+
     def vocabulary(self) -> dict[str, list[Field | Metric]]:
         """Every name and synonym in its spoken form, with what it may mean."""
         meanings: dict[str, list[Field | Metric]] = {}
-        for entry in (*self.dimensions, *self.facts, *self.metrics):
+        for entry in (*self.fields, *self.metrics):
             for term in dict.fromkeys(map(spoken, (entry.name, *entry.synonyms))):
                 meanings.setdefault(term, []).append(entry)
         return meanings
@@ -180,8 +186,8 @@ def answer(
         touched = {link.many, link.one}
 
     def prepared(table: str) -> DataFrame:
-        fields = (*model.dimensions, *model.facts)
-        computed = {field.name: field.expression() for field in fields if field.table == table and field.expression}
+        fields = [field for field in model.fields if field.table == table]
+        computed = {field.name: field.expression() for field in fields if field.expression}
         conditions = (
             replace(test, field=field.name).condition()
             for test, field in zip(filters, tested)

@@ -88,7 +88,8 @@ def evaluate_applications(
     """
     if application_ids:
         request = None, is_privileged(role), sorted({named.upper() for named in application_ids})
-        asking = literal_table(spark, [request], "question_id bigint, privileged boolean, application_ids array<string>")
+        columns = "question_id bigint, privileged boolean, application_ids array<string>"
+        asking = literal_table(spark, [request], columns)
     else:
         asking = questions.with_subjects(_open_questions(spark, data_dir)).where(questions.asks_to_evaluate())
     evaluations = _evaluations(spark, data_dir, asking)
@@ -103,10 +104,16 @@ def policy_limit_drift(spark: SparkSession, data_dir: str, *, rules: Sequence[Ru
 
 
 def policy_question_answers(
-    spark: SparkSession, data_dir: str, *, agent: str = AGENT, k: int = HITS_PER_QUERY, layout: SpanLayout = SpanLayout()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    agent: str = AGENT,
+    k: int = HITS_PER_QUERY,
+    layout: SpanLayout = SpanLayout(),
 ) -> DataFrame:
     """Find the policy questions among all that was asked, and answer each with quoted text, title and category."""
-    return questions.answer_policy_questions(_all_asks(spark, data_dir, agent, layout), policy_texts(spark, data_dir), k)
+    asks = _all_asks(spark, data_dir, agent, layout)
+    return questions.answer_policy_questions(asks, policy_texts(spark, data_dir), k)
 
 
 def questions_to_rows(
@@ -152,15 +159,18 @@ def questions_to_metrics(
         .when(route == OTHER, "not_understood")
         .otherwise(F.concat(F.lit("routed_to_"), route))
     )
-    return lookup_join(distinct, answers, ["request", "privileged"], "left").select(
-        "question", "privileged", "ask_count", outcome.alias("outcome"), "request", "measure", "dimension_values", "answer"
+    reported = lookup_join(distinct, answers, ["request", "privileged"], "left").withColumn("outcome", outcome)
+    return reported.select(
+        "question", "privileged", "ask_count", "outcome", "request", "measure", "dimension_values", "answer"
     )
 
 
 def _answer_key(route: str) -> Column:
     if route == EVALUATE:
         return F.col("question_id").cast("string")
-    return F.col("question") if route == POLICY else F.concat("request", F.when(F.col("privileged"), "").otherwise(" (restricted)"))
+    if route == POLICY:
+        return F.col("question")
+    return F.concat("request", F.when(F.col("privileged"), "").otherwise(" (restricted)"))
 
 
 def assistant_question_run(
@@ -175,23 +185,29 @@ def assistant_question_run(
     store, model, route = Store(spark, store_dir), load_model(model_file), F.col("route")
     tables = read_tables(spark, data_dir, LOANS, APPLICANTS)
     keys = F.coalesce(*(F.when(route == name, _answer_key(name)) for name in (EVALUATE, POLICY, ROWS, METRICS)))
-    sorted_out = questions.routed(_open_questions(spark, data_dir), model).withColumn("question", questions.policy_question())
+    routed = questions.routed(_open_questions(spark, data_dir), model)
+    sorted_out = routed.withColumn("question", questions.policy_question())
     asked = store.save_result("question_routes", sorted_out.withColumn("answer_key", keys).drop("question"))
 
     answers = {
         EVALUATE: _evaluations(spark, data_dir, asked.where(route == EVALUATE)),
-        POLICY: questions.answer_policy_questions(asked.where(route == POLICY), policy_texts(spark, data_dir), HITS_PER_QUERY),
+        POLICY: questions.answer_policy_questions(asked.where(route == POLICY), policy_texts(spark, data_dir)),
         ROWS: questions.answer_listings(asked.where(route == ROWS), model, tables),
         METRICS: questions.answer_metrics(asked.where(route == METRICS), model, tables),
     }
-    stored = {name: store.save_result(f"{name}_answers", rows.withColumn("answer_key", _answer_key(name))) for name, rows in answers.items()}
+    stored = {
+        name: store.save_result(f"{name}_answers", rows.withColumn("answer_key", _answer_key(name)))
+        for name, rows in answers.items()
+    }
     stored[EVALUATE] = stored[EVALUATE].where(F.col("verdict") != rule_extraction.NOT_FOUND)
     keyed = stack([rows.select(F.lit(name).alias("route"), "answer_key") for name, rows in stored.items()])
     sizes = materialize(keyed.groupBy("route", "answer_key").count())
 
     reason = F.nullif(F.regexp_extract("question_text", r"(?is)\breason\b:?\s*(.*)", 1), F.lit(""))
-    requested = questions.named_applications(asked.where((route == FLAG) & F.col("privileged"))).withColumn("reason", reason)
-    proposed = materialize(rows_for_keys(requested, shared_keys(tables[LOANS], requested, "application_id"), "application_id"))
+    allowed = asked.where((route == FLAG) & F.col("privileged"))
+    requested = questions.named_applications(allowed).withColumn("reason", reason)
+    known = shared_keys(tables[LOANS], requested, "application_id")
+    proposed = materialize(rows_for_keys(requested, known, "application_id"))
     append_unseen(store.table(catalog.PROPOSED_FLAGS), proposed, ["question_id", "application_id"])
     waiting = proposed.select("question_id", F.lit(True).alias("is_waiting")).distinct()
 

@@ -58,7 +58,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table that adds to another, and is empty if the folder lacks it."""
-    return read_table(spark, data_dir, name) if has_files(spark, data_dir, name) else empty_table(spark, INPUT_SCHEMAS[name])
+    if has_files(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return empty_table(spark, INPUT_SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:

@@ -99,7 +99,8 @@ SEARCH_QUALITY_REPORT = f"""
         SELECT query_id, unnest(['keyword', 'semantic', 'hybrid']) AS method, count(*) AS relevant_count
         FROM relevant GROUP BY query_id),
     hits AS (
-        SELECT *, if((query_id, doc_filename) IN (SELECT (query_id, doc_filename) FROM relevant), hit_rank, NULL) AS good
+        SELECT *,
+            if((query_id, doc_filename) IN (SELECT (query_id, doc_filename) FROM relevant), hit_rank, NULL) AS good
         FROM (
             SELECT query_id, 'keyword' AS method, hit_rank, doc_filename FROM ({POLICY_SEARCH})
             UNION ALL SELECT query_id, 'semantic', hit_rank, doc_filename FROM ({POLICY_SEARCH_SEMANTIC})

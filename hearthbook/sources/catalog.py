@@ -30,7 +30,8 @@ REVIEW_QUEUE = TableSpec(
     key=("application_id",),
 )
 PROPOSED_FLAGS = TableSpec(
-    "proposed_flags", "question_id bigint, asked_at timestamp_ntz, user_name string, application_id string, reason string"
+    "proposed_flags",
+    "question_id bigint, asked_at timestamp_ntz, user_name string, application_id string, reason string",
 )
 SCAN_LOG = TableSpec("ltv_scan_log", "scan string, new_applications bigint, flagged_count bigint, message string")
 INCOMING_BREACHES = TableSpec(

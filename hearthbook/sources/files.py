@@ -92,7 +92,8 @@ def with_contents(listed: DataFrame) -> DataFrame:
         with files.open_input_stream(path, compression=None) as stream:
             yield {"file_bytes": stream.read()}
 
-    return _visit(listed, read, StructType([*listed.schema]).add("file_bytes", "binary"), _tasks_for(listed, "size_bytes"))
+    schema = StructType([*listed.schema]).add("file_bytes", "binary")
+    return _visit(listed, read, schema, _tasks_for(listed, "size_bytes"))
 
 
 def _lines_of(files: FileSystem, path: str, split: dict) -> Iterator[bytes]:

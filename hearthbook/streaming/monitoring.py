@@ -28,7 +28,8 @@ def _arriving_spans(spark: SparkSession, data_dir: str, schedule: Schedule) -> D
 def _updated_windows(tallies: StoredTable, added: DataFrame, label: str) -> DataFrame:
     """Store a batch's tallies and measure the windows that it touches, from the tallies of their days alone."""
     dated = added.withColumn("window_date", day_of("window_end"))
-    return service_levels.service_levels(accumulate(tallies, dated, ["window_date", "window_end"], label), ["window_end"])
+    touched = accumulate(tallies, dated, ["window_date", "window_end"], label)
+    return service_levels.service_levels(touched, ["window_end"])
 
 
 def telemetry_ingest_stream(

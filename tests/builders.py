@@ -120,6 +120,16 @@ def question(query_id, text=None, category=None, title=None, embedding=None):
     }
 
 
+def ask(question_id, text, role="LENDING_ADMIN"):
+    return {
+        "question_id": question_id,
+        "asked_at": EARLIER,
+        "user_name": "ASSESSOR_1",
+        "caller_role": role,
+        "question_text": text,
+    }
+
+
 def policy_file(path, content=b""):
     return {"relative_path": path, "last_modified": datetime(2025, 1, 20, 8, 30), "file_bytes": content}
 

@@ -11,6 +11,18 @@ from tests import builders as make
 from tests.builders import AS_OF
 
 _WORDS = "ltv limit limits dti thresholds credit score rules PAYG Investment Café CAFÉ ЗАЙМ 貸款 80 self-employed".split()
+_LIMITS = ("The LTV must not exceed 85%.", "THE MINIMUM CREDIT SCORE IS 620 FOR\nPAYG BORROWERS.", "No limit.", None)
+_QUESTIONS = (
+    "Show me applicants with LTV ratio above 80%",
+    "LIST  BORROWERS WITH FICO OF AT LEAST 625.",
+    "list applications with salary under $130,000",
+    "How many pending loan applications are there by job type?",
+    "Which rule covers LTV limits?",
+    "Evaluate APP-0, app-0 and APP-99999",
+    "Flag application APP-0 for exception review",
+    "",
+    None,
+)
 _CATEGORIES = ("LTV Limits", "DTI Thresholds", "Credit Score Rules", None)
 # Clocks in New York skip the hour that follows this time.
 _CLOCK_CHANGE = datetime(2025, 3, 9, 2)
@@ -141,4 +153,8 @@ def odd_tables() -> dict[str, list[dict]]:
             [make.tag("LENDING_WH", "lending"), make.tag("WH-1", None), make.tag("WH-2", "other", "agent_cost_center")]
             + [make.tag(key("WH", 12), key("budget", 6)) for _ in range(14)]
         ),
+        "policy_manuals": [make.revision(1000 + n, key("manual", 9), pick(*_LIMITS)) for n in range(20)],
+        "assessor_questions": with_copies(
+            [make.ask(n, pick(*_QUESTIONS), pick("ACCOUNTADMIN", "accountadmin", None)) for n in range(80)]
+        ),
     }

@@ -1,14 +1,10 @@
-"""The policy sentences and assessors' questions here are made up for the tests."""
+"""The policy sentences here are made up for the tests."""
 
-from decimal import Decimal
-
-from hearthbook.operators.rule_extraction import prevailing_limits
-from hearthbook.operators.rules import ALL_RULES, rules_from_table
-from hearthbook.plans.assistant import assessment_narratives, questions_to_metrics
+from hearthbook.plans.assistant import assessment_narratives, evaluate_applications, policy_limit_drift
 from hearthbook.plans.compliance_sql import with_flags
 from hearthbook.plans.documents import policy_rule_extraction
 from hearthbook.plans.shared_sql import PAIRS
-from tests.builders import applicant, loan, revision, span
+from tests.builders import applicant, loan, revision
 from tests.support import rows_of, run_sql, sample_dir, write_tables
 
 LTV_TEXT = (
@@ -40,12 +36,18 @@ LIBRARY = [
 
 
 def test_the_standing_rules_can_be_read_back_from_policy_prose(spark, tmp_path):
-    extracted = policy_rule_extraction(spark, write_tables(tmp_path, policy_documents=LIBRARY))
-    assert set(rules_from_table(prevailing_limits(extracted))) == set(ALL_RULES)
-    assert rows_of(extracted.where("doc_filename = 'other.pdf'"), "rule_name", "kind", "limit", "quote") == [
-        ("dti", "tolerance", Decimal("7.5"), "Where the DTI threshold moves by more than 7.5%, tell the office.")
+    data_dir = write_tables(tmp_path, policy_documents=LIBRARY[:3], policy_manuals=LIBRARY[3:])
+    columns = "doc_filename", "rule_name", "employment_type", "loan_purpose", "limit_value"
+    assert rows_of(policy_rule_extraction(spark, data_dir), *columns) == [
+        ("dti.pdf", "dti", "Any", "Any", 40),
+        ("dti.pdf", "income_multiple", "Any", "Any", 6),
+        ("ltv-draft.pdf", "ltv", "Any", "Investment", 85),
+        ("ltv-summary.pdf", "ltv", "Any", "Investment", 80),
+        ("ltv.pdf", "ltv", "Any", "Investment", 80),
+        ("ltv.pdf", "ltv", "Any", "Owner-Occupier", 90),
+        ("score.pdf", "credit_score", "PAYG", "Any", 620),
+        ("score.pdf", "credit_score", "Self-Employed", "Any", 680),
     ]
-    assert rows_of(extracted.where("loan_purpose = 'Investment'"), "limit", "documents") == [(80, 2), (85, 1)]
 
 
 def test_a_narrative_states_the_figures_and_quotes_the_broken_policy(spark, tmp_path):
@@ -65,7 +67,7 @@ def test_a_narrative_states_the_figures_and_quotes_the_broken_policy(spark, tmp_
     assert high.failed_rules == ["ltv"] and high.cited_documents == ["ltv.pdf", "dti.pdf"]
     assert "ratio of 95.00 exceeds the limit of 90 [LTV Limits, Valuation Guide]." in high.narrative
     assert 'The policy says: "Section 4.2: the LTV must not exceed 80%' in high.narrative
-    assert "The credit score of 700 meets the minimum of 620 [Credit Score Rules]." in high.narrative
+    assert "The credit score of 700 meets the minimum of 620 [Credit Score Rules, standing limit]." in high.narrative
     assert "cannot be worked out" in written[None].narrative and "policy says" not in written["fine"].narrative
 
 
@@ -78,40 +80,46 @@ def test_narratives_agree_with_the_compliance_view_on_the_sample(spark):
     assert rows_of(written) == rows_of(run_sql(pending, data_dir))
 
 
-def test_questions_are_answered_only_when_fully_understood(spark, tmp_path):
-    asked = [
-        "How many pending loan applications are there?",
-        "how many PENDING loan applications are there",
-        "What is the average credit score?",
-        "Plot open files by loan type, please.",
-        "Show me the total lending per job type",
-        "Summarise the loan to value ratio and the credit score for APP-1.",
-        "Does the income multiple on APP-2 need a second look?",
-        "Plot open files by income multiple.",
-        "What is the LTV of APP-404?",
-        "Send APP-1 to review: the LTV looks wrong.",
-        "Plot open files by postcode, please.",
-        "How many applications are not pending?",
-        "How many investment loans are there?",
-        "",
-        None,
+def test_a_text_that_does_not_state_the_limit_is_only_called_related(spark, tmp_path):
+    library = [revision(1, "gearing.pdf", "Where the rent moves by 14%, review the LTV.", "Gearing", "LTV Limits")]
+    data_dir = write_tables(
+        tmp_path, loan_applications=[loan(amount=950_000)], applicant_profiles=[applicant()], policy_documents=library
+    )
+    [written] = assessment_narratives(spark, data_dir).collect()
+    assert "limit of 90 [LTV Limits, standing limit]. Related text in Gearing" in written.narrative
+    assert (written.cited_documents, written.related_documents) == ([], ["gearing.pdf"])
+
+
+def test_given_applications_are_judged_by_the_newest_and_then_the_strictest_written_limit(spark, tmp_path):
+    manuals = [
+        revision(1, "old.pdf", "The LTV must not exceed 60%."),
+        revision(2, "new.pdf", "The LTV must not exceed 88%. The maximum LTV for PAYG borrowers is 84%.", "Manual"),
+        revision(3, "income.pdf", "The loan amount must not exceed 7.25 times annual income."),
     ]
     data_dir = write_tables(
-        tmp_path,
-        agent_spans=[span({"agent.messages": text}) for text in asked],
-        applicant_profiles=[applicant(score=640), applicant("APL-2", score=700)],
-        loan_applications=[loan("APP-1"), loan("APP-2", purpose="Investment"), loan("APP-3", status="Declined")],
+        tmp_path, loan_applications=[loan(amount=850_000)], applicant_profiles=[applicant()], policy_manuals=manuals
     )
-    answers = questions_to_metrics(spark, data_dir)
-    columns = "times_asked", "application_id", "status_scope", "measure", "dimension_value", "answer"
-    assert set(rows_of(answers, *columns)) == {
-        (2, None, "pending", "pending_count", None, "2"),
-        (1, None, None, "avg_credit_score", None, "670.0"),
-        (1, None, "open", "application_count", "Investment", "1"),
-        (1, None, "open", "application_count", "Owner-Occupier", "1"),
-        (1, None, None, "total_loan_amount", "PAYG", "1500000.00"),
-        (1, "APP-1", None, "ltv_ratio", None, "50.00"),
-        (1, "APP-1", None, "credit_score", None, "640"),
-        (1, "APP-2", None, "loan_amount", None, "500000.00"),
-        (1, "APP-2", None, "annual_income", None, "120000.00"),
-    }
+    judged = evaluate_applications(spark, data_dir, application_ids=["app-1", "APP-2"], reasons=True).toArrow()
+    assert rows_of(judged, "application_id", "rule_name", "observed", "threshold", "verdict", "doc_filename") == [
+        ("APP-1", "credit_score", 700, None, "NO_RULE", None),
+        ("APP-1", "dti", 10, None, "NO_RULE", None),
+        ("APP-1", "income_multiple", 850_000, 870_000, "PASS", "income.pdf"),
+        ("APP-1", "ltv", 85, 84, "FAIL", "new.pdf"),
+        ("APP-2", None, None, None, "NOT_FOUND", None),
+    ]
+    reasons = judged["proposed_reason"].drop_null().to_pylist()
+    assert reasons == ["Rule ltv failed: 85.00 is above the limit 84.0000 set in Manual, new.pdf"]
+
+
+def test_drift_counts_the_verdicts_that_the_written_limits_would_turn(spark, tmp_path):
+    manual = revision(1, "manual.pdf", "The LTV must not exceed 85% and the credit score must be at least 600.")
+    loans = [loan("A", 880_000), loan("B", 850_000), loan("C", 950_000), loan("D", 880_000, status="Declined")]
+    data_dir = write_tables(
+        tmp_path, loan_applications=loans, applicant_profiles=[applicant(score=610)], policy_manuals=[manual]
+    )
+    assert rows_of(policy_limit_drift(spark, data_dir).drop("employment_type", "loan_purpose", "doc_category")) == [
+        ("credit_score", 620, 600, "manual.pdf", 3, 0, 3, 0),
+        ("dti", 40, None, None, 3, 0, 0, 0),
+        ("income_multiple", 6, None, None, 3, 0, 0, 0),
+        ("ltv", 90, 85, "manual.pdf", 3, 1, 0, 880_000),
+    ]

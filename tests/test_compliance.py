@@ -3,13 +3,14 @@ from decimal import Decimal
 import pytest
 
 from hearthbook.operators.applications import with_applicants
-from hearthbook.operators.compliance import assess, breach_view
+from hearthbook.operators.compliance import assess, assess_by_table, breach_view
 from hearthbook.operators.flagging import ltv_violations
-from hearthbook.operators.rules import ALL_RULES, RATIO_RULES, Rule, rules_from_table
-from hearthbook.plans.compliance import compliance_breaches
+from hearthbook.operators.rules import ALL_RULES, RATIO_RULES, Rule
+from hearthbook.plans.compliance import compliance_breaches, policy_assessment
+from hearthbook.plans.single_rules import ltv_breach
 from hearthbook.sources.literals import literal_table
 from tests.builders import AS_OF, applicant, loan
-from tests.support import rows_of, sample_dir, table
+from tests.support import rows_of, sample_dir, table, write_tables
 
 
 def flags(spark, loans, applicants=(applicant(),), rules=RATIO_RULES):
@@ -70,9 +71,40 @@ def test_an_assessment_has_one_verdict_per_applicable_rule(spark):
     ]
 
 
-def test_rules_can_come_from_a_table(spark):
+def test_a_table_of_hundreds_of_rules_is_applied_by_segment(spark):
     columns = "rule_name string, limit decimal(18,2), doc_category string, employment_type string, loan_purpose string"
-    rules = rules_from_table(literal_table(spark, [("ltv", Decimal("49.99"), "LTV Limits", "PAYG", None)], columns))
+    rules = [("ltv", Decimal(step) / 4, "LTV Limits", "PAYG", None) for step in range(300)]
+    rules += [("dti", Decimal(5), "", None, "Investment"), ("income_multiple", Decimal(4), "", None, None)]
+    tables = table(spark, "loan_applications", [loan()]), table(spark, "applicant_profiles", [applicant()])
+    assessed = assess_by_table(with_applicants(*tables), literal_table(spark, rules, columns))
+    assert rows_of(assessed.groupBy("rule_name", "verdict").count()) == [
+        ("income_multiple", "FAIL", 1),
+        ("ltv", "FAIL", 200),
+        ("ltv", "PASS", 100),
+    ]
+
+
+def test_named_applications_are_assessed_as_the_role_sees_them(spark, tmp_path):
+    loans = [loan("home"), loan("hidden", purpose="Investment"), loan("other")]
+    data_dir = write_tables(tmp_path, loan_applications=loans, applicant_profiles=[applicant(score=600)])
+    assessed = policy_assessment(spark, data_dir, application_ids=["home", "hidden"], role="LENDING_USER")
+    assert rows_of(assessed, "application_id", "rule_name", "observed", "verdict") == [
+        ("home", "credit_score", 625, "PASS"),
+        ("home", "dti", None, "UNKNOWN"),
+        ("home", "income_multiple", 500_000, "UNKNOWN"),
+        ("home", "ltv", 50, "PASS"),
+    ]
+
+
+def test_the_ltv_check_has_one_row_per_loan_however_many_profiles_it_has(spark, tmp_path):
+    loans = [loan("orphan", 950_000, owner="unknown"), loan("twice known")]
+    data_dir = write_tables(tmp_path, loan_applications=loans, applicant_profiles=[applicant()] * 2)
+    tested = rows_of(ltv_breach(spark, data_dir), "application_id", "ltv_breach")
+    assert tested == [("orphan", True), ("twice known", False)]
+
+
+def test_other_rules_can_be_given(spark):
+    rules = [Rule("ltv", Decimal("49.99"), "LTV Limits", "PAYG")]
     assert flags(spark, [loan("half"), loan("less", 499_900)], rules=rules) == {"half": ["LTV_BREACH"]}
     with pytest.raises(ValueError, match="unknown rule"):
         Rule("age", 18, "Other")

@@ -21,6 +21,8 @@ FILES = [
     policy_file("cut_debt_to_income.pdf", READABLE[:-8]),
     policy_file("deep/empty é.pdf"),
     policy_file("blank.pdf", pdf([b""])),
+    policy_file("_draft.pdf", READABLE),
+    policy_file(".old/_archive/c.pdf", READABLE),
     policy_file("loud.PDF", READABLE),
     policy_file("old.pdf.bak", READABLE),
     policy_file("note.txt", b"\xef\xbb\xbf <b>caf\xc3\xa9</b>\r\n\t&amp; "),
@@ -69,9 +71,19 @@ def test_a_pdf_that_cannot_be_read_faithfully_is_refused(content):
         pdf_text(content)
 
 
+def test_text_in_form_objects_and_in_fonts_with_differences_is_read():
+    page = pdf([b"BT /F1 9 Tf (caf\x01 \x02le) Tj ET /X1 Do"], font=b"/Encoding << /Differences [1 /eacute /fi] >>")
+    resources = b"/Resources << /Font << /F1 3 0 R >> /XObject << /X1 5 0 R >> >> /Parent"
+    form = b"5 0 obj\n<< /Subtype /Form >>\nstream\nBT (stamped) Tj ET\nendstream\nendobj\ntrailer"
+    whole = page.replace(b"/Parent", resources).replace(b"trailer", form)
+    assert pdf_text(whole).split() == ["café", "file", "stamped"]
+
+
 def test_ingest_keeps_unreadable_files_and_labels_all(spark, data_dir):
     ingested = documents.policy_document_ingest(spark, data_dir)
     assert rows_of(ingested, "doc_filename", "doc_content", "doc_category") == [
+        (".old/_archive/c.pdf", "Page one two", None),
+        ("_draft.pdf", "Page one two", None),
         ("blank.pdf", "", None),
         ("copy.pdf", "Page one two", None),
         ("cut_debt_to_income.pdf", None, "DTI Thresholds"),

@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from hearthbook.operators.loan_book import LoanBook
 from hearthbook.plans import flagging
 from hearthbook.plans.maintenance import compact_store
 from hearthbook.plans.metrics import status_distribution
-from tests.builders import change, flag_request, loan, log
+from tests.builders import EARLIER, change, flag_request, loan, log
 from tests.support import (
     assert_same_table,
     restarted_until_done,
@@ -93,6 +94,25 @@ def test_a_later_update_overrides_a_flag_for_good(spark, store, flagged_book):
     assert_same_table(flagged_book.merge(feed), merged)
 
 
+def test_merging_a_feed_again_keeps_flags_and_late_changes_lose(spark, store):
+    book = LoanBook(store, table(spark, "loan_applications", [loan("A", status="Declined"), loan("B")]))
+    feed = [change(5, loan("A"), "UPDATE"), change(6, loan("B"), "DELETE")]
+    book.merge(table(spark, "application_changes", feed))
+    book.carry_out(table(spark, "flag_requests", [flag_request(1, "A")]))
+    late = [change(7, loan("A", status="Approved"), "UPDATE", EARLIER), change(4, loan("B"), "UPDATE")]
+    assert statuses(book.merge(table(spark, "application_changes", feed + late))) == [("A", "Exception Review")]
+
+
+def test_the_scan_history_counts_each_insert_in_the_scan_after_it(spark, tmp_path):
+    high = change(1, loan(None, 900_050), at=datetime(2025, 3, 3, 9, 4, 59))
+    changes = [high, high, change(2, loan()), change(3, loan(amount=990_000), "UPDATE")]
+    changes.append(change(4, loan(amount=990_000, status="Approved"), at=datetime(2025, 3, 3, 9, 5)))
+    assert sorted(rows_of(flagging.ltv_scan_summary(spark, write_tables(tmp_path, application_changes=changes)))) == [
+        (datetime(2025, 3, 3, 9, 5), 2, 1, "LTV violation scan complete. Flagged 1 application(s)."),
+        (datetime(2025, 3, 3, 9, 10), 1, 0, "LTV violation scan complete. Flagged 0 application(s)."),
+    ]
+
+
 def test_a_new_row_under_a_flagged_id_joins_it_in_review(spark, flagged_book):
     flagged_book.settle()
     flagged_book.add(table(spark, "loan_applications", [loan("A", 1), loan("C", 1)]))

@@ -13,7 +13,7 @@ from hearthbook.sources import catalog
 from hearthbook.sources.files import read_json_lines
 from hearthbook.sources.literals import literal_table
 from tests.builders import AS_OF, applicant, loan
-from tests.support import restarted_until_done, rows_of, settings, stopping_before_every_commit, write_tables
+from tests.support import restarted_until_done, rows_of, stopping_before_every_commit, write_tables
 
 
 def conformed(spark, table, payloads):
@@ -86,11 +86,10 @@ def test_a_typed_table_is_conformed_by_the_same_rules(spark):
 
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     (tmp_path / "a b+é").mkdir()
-    names = ["a b+é/one.jsonl", "two.jsonl"]
+    names = ["a b+é/one.jsonl", "_two.jsonl", ".three"]
     for name in names:
         (tmp_path / name).write_text("".join(f"line {number}\n" for number in range(1, 301)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
-        lines = set(rows_of(read_json_lines(spark, str(tmp_path))))
+    lines = set(rows_of(read_json_lines(spark, str(tmp_path), split_bytes=500).drop("source")))
     assert lines == {(number, name, f"line {number}") for name in names for number in range(1, 301)}
 
 
@@ -114,6 +113,15 @@ def test_a_stopped_or_repeated_load_takes_each_line_once(spark, store, tmp_path)
     assert rows_of(quarantine, "file_name", "line_id", "payload") == [("monday.jsonl", 3, good[:30])]
 
 
+def test_exports_of_the_same_name_are_loaded_in_full(spark, store, tmp_path):
+    for folder, ids in [("one", ["A1", "A2"]), ("two", ["A1", "B2", "B3"]), ("one", ["A1", "C2"])]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "loans.jsonl").write_text("\n".join(json.dumps(loan(name), default=str) for name in ids))
+        load_loan_applications(spark, "", store_dir=store.folder, export_dir=str(tmp_path / folder))
+    stored = rows_of(read_table(spark, store.folder, "loan_applications"), "application_id")
+    assert stored == [(name,) for name in ("A1", "A1", "A2", "B2", "B3", "C2")]
+
+
 def test_extracts_replace_the_profiles_and_deliveries_add_to_the_loans(spark, store, tmp_path):
     for name in ("first", "second", "second"):
         data_dir = write_tables(tmp_path / name, applicant_profiles=[applicant(name)], loan_applications=[loan(name)])

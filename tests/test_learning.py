@@ -88,6 +88,12 @@ def test_predictions_equal_naive_bayes_worked_out_locally(spark, tmp_path):
         assert confidence == pytest.approx(joint[predicted] / sum(joint.values()), rel=1e-4)
 
 
+def test_hundreds_of_categories_are_told_apart(spark, tmp_path):
+    library = [revision(n, str(n), f"policy topic{n} topic{n}", category=f"category {n}") for n in range(600)]
+    predicted = learning.document_category_predict(spark, write_tables(tmp_path, policy_documents=library))
+    assert predicted.where("predicted_category = doc_category").count() == len(library)
+
+
 def test_without_labels_nothing_is_predicted(spark, tmp_path):
     data_dir = write_tables(tmp_path, policy_documents=[revision(1, "a", "text")])
     assert rows_of(learning.document_category_predict(spark, data_dir)) == [("a", None, None, None)]

@@ -7,13 +7,16 @@ from fractions import Fraction
 
 import pytest
 
+from hearthbook.functions.times import day_of
 from hearthbook.operators import alerts
 from hearthbook.operators.monitor import Monitor
-from hearthbook.operators.service_levels import service_levels, tally
+from hearthbook.operators.service_levels import last_hour, service_levels, tally
 from hearthbook.operators.telemetry import SpanLayout, typed_requests, typed_spans
 from hearthbook.plans import monitoring, telemetry
-from tests.builders import AS_OF, metering, request, span
-from tests.support import assert_same_table, rows_of, table, write_tables
+from hearthbook.plans.inputs import read_metering, read_requests
+from hearthbook.streaming.monitoring import telemetry_ingest_stream
+from tests.builders import AS_OF, EARLIER, metering, request, span
+from tests.support import assert_same_table, rows_of, scanned, table, write_tables
 
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 
@@ -136,3 +139,41 @@ def test_the_monitoring_run_publishes_views_and_can_be_repeated(spark, store, tm
     assert_same_table(second, first)
     assert spark.table("agent_errors").count() == 3
     assert rows_of(Monitor(store).outbox.read(), "alert_name") == [(alerts.ERROR_ALERT,)]
+
+
+def test_alerts_fire_on_a_store_that_was_first_used_without_history(spark, store, tmp_path):
+    empty = write_tables(tmp_path / "empty")
+    history = write_tables(
+        tmp_path / "history",
+        agent_spans=[request(100, at=EARLIER)] * 40 + [request(900)],
+        warehouse_metering=[metering(1, AS_OF - HOUR)] * 3,
+    )
+    for alert, fired in {monitoring.alert_latency: (900, 200), monitoring.alert_cost_spike: (3, 2)}.items():
+        assert alert(spark, empty, store_dir=store.folder).isEmpty()
+        assert rows_of(alert(spark, history, store_dir=store.folder), "observed", "threshold") == [fired]
+    assert monitoring.alert_latency(spark, history, store_dir=store.folder, agent="NOBODY").isEmpty()
+
+
+def test_checks_of_the_last_hour_or_day_read_no_older_days(spark, store, tmp_path):
+    times = [AS_OF - HOUR - DAY * age for age in range(20)] * 3
+    data_dir = write_tables(tmp_path / "data", agent_spans=[request(at=time) for time in times])
+    telemetry_ingest_stream(spark, data_dir, store_dir=store.folder)
+    requests = read_requests(spark, data_dir, "LENDING_AGENT", SpanLayout(landed_dir=store.folder))
+    assert scanned(last_hour(requests, AS_OF)) == 3
+    assert monitoring.health_check(spark, "no raw spans", store_dir=store.folder).first().requests_last_hour == 3
+
+    used = table(spark, "warehouse_metering", [metering(1, time) for time in times])
+    by_day = used.withColumn("start_date", day_of("start_time")).write.partitionBy("start_date")
+    by_day.parquet(f"{tmp_path}/warehouse_metering.parquet")
+    assert scanned(alerts.last_day_credits(read_metering(spark, str(tmp_path), "LENDING_WH"), AS_OF)) == 3
+
+
+def test_the_backfill_lists_every_window_that_fires(spark, tmp_path):
+    spans = [request(100, at=EARLIER)] * 60 + [request(900, tool_error=True), request(900), request(None)]
+    used = [metering(1, AS_OF - DAY * 5), metering(4, AS_OF - DAY * 2), metering(4, AS_OF - DAY * 2)]
+    data_dir = write_tables(tmp_path, agent_spans=spans, warehouse_metering=used)
+    assert set(rows_of(monitoring.alert_backfill(spark, data_dir))) == {
+        *((alerts.LATENCY_ALERT, end, 900, 200) for end in (AS_OF, AS_OF + HOUR / 2)),
+        *((alerts.ERROR_ALERT, end, 33.33, 10) for end in (AS_OF, AS_OF + HOUR / 2)),
+        (alerts.COST_ALERT, AS_OF - DAY, 8, 6),
+    }

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.operators.quality import APPLICANTS, LOANS, RowCheck, checks_named, violation_counts
-from hearthbook.plans.quality import dq_failed_loans, dq_report
+from hearthbook.plans.quality import dq_duplicate_applications, dq_failed_loans, dq_report
 from hearthbook.sources.schemas import LOAN_FIELDS
 from hearthbook.sources.store import TableSpec
 from tests.builders import applicant, loan
@@ -59,3 +59,11 @@ def test_quarantine_and_clean_table_together_are_the_input(spark, data_dir, stor
     clean = store.table(TableSpec("clean_loans", LOAN_FIELDS)).read()
     assert rows_of(clean, "application_id") == [("clean",), ("no value",)]
     assert_same_table(clean.unionByName(failed.drop("failed_checks")), table(spark, LOANS, LOAN_ROWS))
+
+
+def test_plain_copies_are_told_from_conflicting_records(spark, tmp_path):
+    loans = [loan("copied"), loan(None), loan("torn")] * 2 + [loan("torn", status="Approved", owner="APL-2"), loan()]
+    assert rows_of(dq_duplicate_applications(spark, write_tables(tmp_path, loan_applications=loans))) == [
+        ("copied", 2, 1, 1, ["Pending"]),
+        ("torn", 3, 2, 2, ["Approved", "Pending"]),
+    ]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.jobs import JOBS
-from hearthbook.operators.compliance import breach_exposure
+from hearthbook.operators.applications import with_distinct_applicants
 from hearthbook.sources.demo_data import generate_applicants, generate_applications
 from tests.support import final_plan, sample_dir, settings, without_broadcasts
 
@@ -36,18 +36,21 @@ def test_running_spend_scans_the_metering_once(spark):
     assert plan_of(spark, "budget_access_state").count("warehouse_metering.parquet") == 1
 
 
-def test_many_different_profiles_under_one_id_are_split_at_run_time(spark):
+def test_many_different_profiles_under_one_id_are_salted(spark):
     hot_id = F.when(F.pmod(F.hash("applicant_id"), F.lit(3)) == 0, "APL-0001").otherwise(F.col("applicant_id"))
     applicants = generate_applicants(spark, 60_000).withColumn("applicant_id", hot_id)
-    as_for_large_tables = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16kb",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16kb",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with without_broadcasts(spark), settings(spark, as_for_large_tables):
-        assert "skew=true" in final_plan(breach_exposure(generate_applications(spark, 20_000, 60_000), applicants))
+    loans = generate_applications(spark, 1, 1)
+    with without_broadcasts(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = with_distinct_applicants(loans, applicants).groupBy(F.spark_partition_id()).count()
+        most, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    assert total > 15_000 and most < 0.7 * total
+
+
+def test_a_lookup_through_the_salted_view_reaches_the_scan(spark):
+    with without_broadcasts(spark), settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        [wanted] = JOBS["compliance_breaches"](spark, sample_dir("sf0.01")).agg(F.min("application_id")).first()
+        plan = final_plan(spark.sql("SELECT * FROM compliance_breaches WHERE application_id = ?", [wanted]))
+    assert "_salt" in plan and f"EqualTo(application_id,{wanted})" in plan
 
 
 @pytest.mark.parametrize(

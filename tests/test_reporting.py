@@ -4,11 +4,12 @@ from hearthbook.operators.citations import rule_topics
 from hearthbook.operators.compliance import breach_exposure, never_flagged
 from hearthbook.operators.reporting import estimated_counts, exposure_bridge, risk_report
 from hearthbook.operators.rules import ALL_RULES
+from hearthbook.plans.reporting import applicant_exposure
 from hearthbook.sources.demo_data import generate_applications
 from hearthbook.sources.scratch import materialize
 from tests.builders import applicant, loan, log
 from tests.odd_tables import odd_tables
-from tests.support import rows_of, table
+from tests.support import rows_of, table, write_tables
 
 
 def test_the_risk_report_mixes_its_grains_as_documented(spark):
@@ -62,3 +63,15 @@ def test_estimated_counts_stay_within_five_percent(spark):
     for estimate, truth in zip(rows_of(estimated_counts(loans)), rows_of(exact), strict=True):
         assert estimate[:4] == truth[:4]
         assert all(abs(guess - count) <= 0.05 * count for guess, count in zip(estimate[4:], truth[4:]))
+
+
+def test_the_income_multiple_is_tested_on_an_applicants_open_total(spark, tmp_path):
+    loans = [loan("A", 400_000), loan("B", 320_001, status="Approved"), loan("C", status="Declined")]
+    loans += [loan("D", 360_000, owner="APL-2")] * 2
+    applicants = [applicant(), applicant("APL-2"), applicant("APL-3", income=-1)]
+    data_dir = write_tables(tmp_path, loan_applications=loans, applicant_profiles=applicants)
+    assert rows_of(applicant_exposure(spark, data_dir)) == [
+        ("APL-1", 120_000, 2, 720_001, 36.0, True),
+        ("APL-2", 120_000, 1, 720_000, 36.0, False),
+        ("APL-3", -1, 0, 0, None, False),
+    ]

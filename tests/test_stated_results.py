@@ -6,11 +6,11 @@ from hearthbook.jobs import JOBS
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_table,
-    stated_sql,
     run_sql,
     sample_dir,
     settings,
     side_by_side_runs,
+    stated_sql,
     without_broadcasts,
     write_tables,
 )

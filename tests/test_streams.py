@@ -11,8 +11,7 @@ from hearthbook.jobs import JOBS
 from hearthbook.operators.loan_book import LoanBook
 from hearthbook.operators.telemetry import SpanLayout
 from hearthbook.plans.flagging_sql import FLAG_STATUS_UPDATE, SUCCESSFUL_REQUESTS, in_review
-from hearthbook.plans.inputs import stream_table
-from hearthbook.plans.monitoring import baseline_metrics
+from hearthbook.plans.inputs import read_table, stream_table
 from hearthbook.plans.shared_sql import INSERTS, LOAN_COLUMNS
 from hearthbook.sources import catalog
 from hearthbook.sources.store import Store
@@ -20,16 +19,16 @@ from hearthbook.streaming.lending import auto_flag_stream
 from hearthbook.streaming.lending_sql import AUTO_FLAG_STREAM
 from hearthbook.streaming.monitoring import alert_stream
 from hearthbook.streaming.runner import Schedule, start_stream
-from tests.builders import change, flag_request, loan, request
+from tests.builders import EARLIER, change, flag_request, loan, request
 from tests.odd_tables import odd_tables
 from tests.support import (
     assert_same_table,
     deliver,
-    stated_sql,
     restarted_until_done,
     rows_of,
     run_sql,
     side_by_side_runs,
+    stated_sql,
     stopping_before_every_commit,
     write_tables,
 )
@@ -56,7 +55,7 @@ def root(tmp_path_factory) -> Path:
 @pytest.fixture(scope="module")
 def runs(spark, root):
     tables = odd_tables()
-    baseline_metrics(spark, write_tables(root / "whole", **tables), store_dir=root / "alert_stream" / "store")
+    write_tables(root / "whole", **tables)
 
     def run(name: str):
         feed, rows = FEEDS[name], tables[FEEDS[name]]
@@ -77,14 +76,17 @@ def test_the_result_equals_the_batch_statement(runs, root, name):
 def test_automatic_flags_reach_the_stored_book(spark, runs, root):
     store = Store(spark, root / "auto_flag_stream" / "store")
     book = f"(SELECT * FROM loan_applications UNION ALL SELECT {LOAN_COLUMNS} FROM {INSERTS})"
-    assert_same_table(LoanBook(store).loans.read(), run_sql(in_review(book, f"({AUTO_FLAG_STREAM})"), root / "whole"))
+    expected = run_sql(in_review(book, f"({AUTO_FLAG_STREAM})"), root / "whole")
+    assert_same_table(read_table(spark, store.folder, "loan_applications"), expected)
+    assert_same_table(LoanBook(store).settle(), expected)
     scans = rows_of(store.table(catalog.SCAN_LOG).read(), "flagged_count")
     assert len(scans) == 2 and sum(count for (count,) in scans) == len(runs["auto_flag_stream"].result())
 
 
 def test_requested_flags_reach_the_stored_book_and_audit_trail(spark, runs, root):
     book = LoanBook(Store(spark, root / "flag_request_stream" / "store"))
-    assert_same_table(book.loans.read(), run_sql(FLAG_STATUS_UPDATE, root / "whole"))
+    for loans in (book.read(), book.settle()):
+        assert_same_table(loans, run_sql(FLAG_STATUS_UPDATE, root / "whole"))
     succeeded = run_sql(f"SELECT request_id FROM {SUCCESSFUL_REQUESTS}", root / "whole")
     assert_same_table(book.audit.read().select("request_id"), succeeded)
 
@@ -113,7 +115,7 @@ def test_both_flagging_streams_can_write_to_one_store_at_once(spark, store, tmp_
         flag_requests=[flag_request(1, "asked")],
     )
     names = ("auto_flag_stream", "flag_request_stream")
-    results = side_by_side_runs(lambda name: JOBS[name](spark, data_dir, store_dir=store.folder, settle=False), names)
+    results = side_by_side_runs(lambda name: JOBS[name](spark, data_dir, store_dir=store.folder), names)
     assert [result.result().count() for result in results.values()] == [1, 1]
     assert dict(rows_of(LoanBook(store).read(), "application_id", "status")) == {
         "asked": "Exception Review",
@@ -130,6 +132,23 @@ def test_a_scan_reports_zero_and_does_not_run_without_new_rows(spark, store, tmp
     assert scans == [(1, "LTV violation scan complete. Flagged 0 application(s).")]
 
 
+def test_the_book_is_written_once_and_later_scans_write_only_what_is_new(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "data", loan_applications=[loan(f"old {number}") for number in range(100)])
+    for first in (0, 10):
+        deliver(data_dir, "application_changes", [change(n, loan(str(n), 950_000)) for n in range(first, first + 10)])
+        auto_flag_stream(spark, data_dir, store_dir=store.folder)
+    book = LoanBook(store)
+    assert [book.loans.read([commit]).count() for commit in book.loans.commits()] == [100, 10, 10]
+    assert book.read().where("status = 'Exception Review'").count() == 20
+
+
+def test_an_alert_stream_that_began_without_history_finds_its_baseline_later(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "data", agent_spans=[request(None)])
+    assert alert_stream(spark, data_dir, store_dir=store.folder).isEmpty()
+    deliver(data_dir, "agent_spans", [request(100, at=EARLIER)] * 40 + [request(900)])
+    assert rows_of(alert_stream(spark, data_dir, store_dir=store.folder), "observed", "threshold") == [(900, 200)] * 2
+
+
 def test_late_requests_in_an_old_file_withdraw_an_alert(spark, store, tmp_path):
     data_dir = write_tables(tmp_path / "data", agent_spans=[request(agent_error=True), request(), request()])
     assert alert_stream(spark, data_dir, store_dir=store.folder).count() == 2
