@@ -28,7 +28,8 @@ def accuracy(spark, score, model, examples):
 
 def test_the_machine_adds_up_every_pair():
     rng = np.random.default_rng(0)
-    machine, present = FactorizationMachine(np.array([0.3]), rng.normal(size=6), rng.normal(size=(6, 3)) / 2), [0, 2, 3, 5]
+    machine = FactorizationMachine(np.array([0.3]), rng.normal(size=6), rng.normal(size=(6, 3)) / 2)
+    present = [0, 2, 3, 5]
     pairs = sum(machine.factors[i] @ machine.factors[j] for i in present for j in present if i < j)
     expected = 1 / (1 + np.exp(-0.3 - machine.weights[present].sum() - pairs))
     assert machine.probabilities(np.isin(np.arange(6), present)[None] * 1.0)[0] == pytest.approx(expected)
@@ -38,7 +39,8 @@ def test_pairs_are_learned_that_no_additive_model_can_learn(spark):
     # Made-up words: each is an insult to one of two made-up groups and harmless beside the other.
     def examples(rng, count):
         picks = [(rng.randrange(2), rng.randrange(2)) for _ in range(count)]
-        return [(f"{['zog', 'blik'][word]} {prose(rng, 20)} {['qux', 'vop'][group]}", int(word == group)) for word, group in picks]
+        insults, groups = ["zog", "blik"], ["qux", "vop"]
+        return [(f"{insults[word]} {prose(rng, 20)} {groups[group]}", int(word == group)) for word, group in picks]
 
     training, held_out = labelled(spark, examples(random.Random(1), 600)), examples(random.Random(2), 300)
     assert accuracy(spark, score_toxicity, train_toxicity_model(*training), held_out) > 0.98
@@ -49,7 +51,8 @@ def test_one_insult_counts_in_a_long_text_and_a_much_copied_text_taints_no_words
     rng = random.Random(3)
     copied = f"{' '.join(f'rare{number}' for number in range(150))}"
     # "Zogly" and its forms are a made-up insult.
-    training = [(f"{prose(rng, 40)} zogly{words(rng, 1)[0]}", 1) for _ in range(60)] + [(prose(rng, 40), 0) for _ in range(400)]
+    training = [(f"{prose(rng, 40)} zogly{words(rng, 1)[0]}", 1) for _ in range(60)]
+    training += [(prose(rng, 40), 0) for _ in range(400)]
     training += [(f"{edited(rng, copied, 1)} zoglyer", 1) for _ in range(200)]
     held_out = [(f"{prose(rng, 30_000)} ZOGLYISH!", 1), (prose(rng, 30_000), 0), (copied, 0)]
     assert accuracy(spark, score_toxicity, train_toxicity_model(*labelled(spark, training)), held_out) == 1
@@ -57,11 +60,13 @@ def test_one_insult_counts_in_a_long_text_and_a_much_copied_text_taints_no_words
 
 def test_blocked_votes_equal_a_full_sort():
     rng = np.random.default_rng(4)
-    vectors, examples = (part / np.linalg.norm(part, axis=1, keepdims=True) for part in np.split(rng.normal(size=(3700, 5)), [700]))
+    points = rng.normal(size=(3700, 5))
+    vectors, examples = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [700])
     labels, cosines = rng.integers(0, 2, len(examples)) * 1.0, vectors @ examples.T
     nearest = np.argsort(-cosines, axis=1)[:, :7]
     weights = np.take_along_axis(cosines, nearest, axis=1)
-    assert np.allclose(vote(vectors, examples, labels, 7), (weights * labels[nearest]).sum(axis=1) / weights.sum(axis=1))
+    expected = (weights * labels[nearest]).sum(axis=1) / weights.sum(axis=1)
+    assert np.allclose(vote(vectors, examples, labels, 7), expected)
 
 
 def test_tied_neighbours_all_vote_and_dissimilar_ones_do_not():
@@ -83,7 +88,8 @@ def test_held_out_junk_is_told_from_prose(spark):
 
 def test_the_sample_holds_each_usable_label_once(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
-    labels = literal_table(spark, [(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (5, 1), (None, 1)], "doc_id long, mark int")
+    marks = [(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (5, 1), (None, 1)]
+    labels = literal_table(spark, marks, "doc_id long, mark int")
     assert rows_of(labelled_sample(docs, labels, "mark", 10)) == [(1, 1, "a"), (2, 0, None)]
 
 

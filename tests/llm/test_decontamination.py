@@ -44,7 +44,9 @@ def test_whole_partial_and_edited_items_among_odd_rows(spark):
     rng = random.Random(0)
     items = [(number, prose(rng, length)) for number, length in enumerate([1, 2, 3, 4, 5, 9, 10, 11, 40, 40, 300])]
     texts = [text for _, text in items] + [items[8][1].upper().replace(" ", " -\n"), f"{items[9][1]} " * 3]
-    texts += [f"{prose(rng, 9)} {edited(rng, rng.choice(items[5:])[1], rng.randint(0, 3))} {prose(rng, 9)}" for _ in range(60)]
+    texts += [
+        f"{prose(rng, 9)} {edited(rng, rng.choice(items[5:])[1], rng.randint(0, 3))} {prose(rng, 9)}" for _ in range(60)
+    ]
     texts += [" ".join(items[10][1].split()[start:end]) for start, end in ((0, 9), (9, 18), (5, 15), (291, 300))]
     items += [(20, None), (21, " ?! "), (22, items[8][1]), items[9], (None, texts[20]), (23, "la " * 12)]
     rows = [*enumerate(texts), *odd_rows(rng), (500, "la " * 30), (500, "la " * 30), (None, items[8][1])]
@@ -53,7 +55,9 @@ def test_whole_partial_and_edited_items_among_odd_rows(spark):
 
 def test_a_tiny_vocabulary_where_every_shingle_is_common_without_broadcasts(spark):
     rng = random.Random(1)
-    items, rows = ([(n, " ".join(rng.choices("abc", k=rng.randint(3, 14)))) for n in range(count)] for count in (15, 200))
+    items, rows = (
+        [(n, " ".join(rng.choices("abc", k=rng.randint(3, 14)))) for n in range(count)] for count in (15, 200)
+    )
     with without_broadcasts(spark):
         assert_matches_brute_force(spark, rows, items, WindowMatch(window_words=6, shingle_words=2))
 

@@ -43,7 +43,8 @@ def test_against_the_stated_sql(spark, data_dir, job):
     ],
 )
 def test_held_out_accuracy(spark, data_dir, job, fold, is_right, least):
-    statement = f"SELECT doc_id, held_out, {is_right} FROM result JOIN documents USING (doc_id) JOIN labels USING (doc_id)"
+    labelled = "result JOIN documents USING (doc_id) JOIN labels USING (doc_id)"
+    statement = f"SELECT doc_id, held_out, {is_right} FROM {labelled}"
     rows = rows_of(query(data_dir, statement, job(spark, data_dir)))
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % fold[0] == fold[1]) for doc_id, held_out, _ in rows)
     outcomes = [right for _, held_out, right in rows if held_out]
@@ -53,7 +54,8 @@ def test_held_out_accuracy(spark, data_dir, job, fold, is_right, least):
 def test_the_pipeline_applies_every_stage_and_leaves_only_its_result(spark, tmp_path):
     rng = random.Random(0)
     original, passage, item, other = prose(rng, 200), prose(rng, 60), prose(rng, 20), prose(rng, 100)
-    texts = ["12 34", original, f"{original} more", f"({passage})", f"{other}|{passage}|", f"{prose(rng, 50)} {item}", None]
+    leak = f"{prose(rng, 50)} {item}"
+    texts = ["12 34", original, f"{original} more", f"({passage})", f"{other}|{passage}|", leak, None]
     rows = [(doc_id, text, "en", "web", 0) for doc_id, text in enumerate(texts)]
     literal_table(spark, rows, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
     literal_table(spark, [(1, item)], SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -50,8 +50,10 @@ def model(spark):
 
 def test_held_out_texts_are_recognised_in_either_case(spark, model):
     rng = random.Random(1)
-    rows = [(case(prose(rng, 8, lang)), lang) for lang in SYLLABLES for case in (str.lower, str.upper) for _ in range(25)]
-    predicted = rows_of(identify_languages(literal_table(spark, rows, "text string, lang string"), model), "lang", "lang_pred")
+    cases = [str.lower] * 25 + [str.upper] * 25
+    rows = [(case(prose(rng, 8, lang)), lang) for lang in SYLLABLES for case in cases]
+    docs = literal_table(spark, rows, "text string, lang string")
+    predicted = rows_of(identify_languages(docs, model), "lang", "lang_pred")
     assert model.languages == sorted(SYLLABLES) and all(lang == guess for lang, guess in predicted)
 
 
@@ -68,13 +70,17 @@ def test_odd_rows_and_no_rows(spark, model):
     assert Counter(row[:2] for row in found) == Counter(rows)
     for _, text, lang, score in found:
         has_letter = any(map(str.isalpha, text or ""))
-        assert (lang in SYLLABLES and 0.25 <= score <= 1 and math.isfinite(score)) if has_letter else (lang, score) == ("und", 0)
+        if has_letter:
+            assert lang in SYLLABLES and 0.25 <= score <= 1 and math.isfinite(score)
+        else:
+            assert (lang, score) == ("und", 0)
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
 def test_a_model_of_no_rows_determines_nothing(spark):
     untrained = train_language_model(literal_table(spark, [], "text string, lang string"))
-    assert rows_of(identify_languages(documents(spark, [(1, "word")]), untrained), "lang_pred", "score") == [("und", 0.0)]
+    identified = identify_languages(documents(spark, [(1, "word")]), untrained)
+    assert rows_of(identified, "lang_pred", "score") == [("und", 0.0)]
 
 
 def test_filtering_leaves_the_wanted_rows_as_they_are(spark, model):

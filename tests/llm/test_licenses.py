@@ -10,7 +10,9 @@ from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of
 
 SCANNER = LicenseScanner()
-MIT, BSD_3 = (max((wording for name, wording in TEMPLATES if name == wanted), key=len) for wanted in ("MIT", "BSD-3-Clause"))
+MIT, BSD_3 = (
+    max((wording for name, wording in TEMPLATES if name == wanted), key=len) for wanted in ("MIT", "BSD-3-Clause")
+)
 
 
 def scan(text):
@@ -27,7 +29,8 @@ def test_every_template_is_found_as_a_wrapped_comment_and_taken_for_no_other(num
 
 def test_compression_ranks_the_right_template_first():
     words = "".join(letter if letter.isalnum() else " " for letter in BSD_3.lower()).split()
-    assert [TEMPLATES[number][0] for number in SCANNER.savings(words).argsort()[::-1][:2]] == ["BSD-3-Clause", "BSD-2-Clause"]
+    best = SCANNER.savings(words).argsort()[::-1][:2]
+    assert [TEMPLATES[number][0] for number in best] == ["BSD-3-Clause", "BSD-2-Clause"]
 
 
 def test_a_harmless_difference_is_listed_and_a_decisive_one_withholds_confirmation():
@@ -56,7 +59,8 @@ def test_other_wording_and_other_versions_confirm_nothing(text):
 def test_neighbouring_and_much_repeated_notices_are_each_found_with_their_span():
     text = f"É. All rights reserved. Released under the MIT License or CC BY-SA 4.0. {BSD_3 * 12}"
     found = scan(text)["findings"]
-    assert [match["license"] for match in found] == ["LicenseRef-All-Rights-Reserved", "MIT", "CC-BY-SA-4.0", *["BSD-3-Clause"] * 12]
+    expected = ["LicenseRef-All-Rights-Reserved", "MIT", "CC-BY-SA-4.0", *["BSD-3-Clause"] * 12]
+    assert [match["license"] for match in found] == expected
     assert text.encode()[found[0]["start"] : found[0]["end"]] == b"All rights reserved"
 
 

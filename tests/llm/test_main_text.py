@@ -51,12 +51,16 @@ def page(layout, seed):
     body = (
         box("cookie", f"<p>{text(20, 40)}</p><button>OK</button>")
         + box("header", f'<a href="/">Site</a><p>{text(3, 8)}</p>{box("menu", links())}')
-        + box("columns", box("story", story) + box("comments", "".join(replies)) + box("sidebar", f"<p>{text(20, 50)}</p>{links()}"))
+        + box(
+            "columns",
+            box("story", story) + box("comments", "".join(replies)) + box("sidebar", f"<p>{text(20, 50)}</p>{links()}"),
+        )
         + f"<form><p>{text(10, 20)}</p><input></form>"
         + box("footer", f"<p>{text(15, 40)}</p>")
     )
     head = f"<title>{headline} | Site</title><style>p {{ margin: 0 }}</style><script>var end = '</p><p>x';</script>"
-    return f"<!DOCTYPE html><html><head>{head}</head><body>{body}</body></html>", [headline, *before, heading, *items, quote, *after, "Yes."]
+    article = [headline, *before, heading, *items, quote, *after, "Yes."]
+    return f"<!DOCTYPE html><html><head>{head}</head><body>{body}</body></html>", article
 
 
 @pytest.mark.parametrize("layout", ["semantic", "named", "obscure", "bare", "table"])
@@ -71,13 +75,25 @@ LONG = "A sentence, long enough to be the body of an article, goes here. " * 4
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p>Fish &amp; chips,&nbsp;&#8364;5\n\t&lt;b&gt; un<b>broken</b><br>line<!-- no --></p>", ["Fish & chips, €5 <b> unbroken line"]),
+        (
+            "<p>Fish &amp; chips,&nbsp;&#8364;5\n\t&lt;b&gt; un<b>broken</b><br>line<!-- no --></p>",
+            ["Fish & chips, €5 <b> unbroken line"],
+        ),
         ("<div>one<br> <br>two<hr>three</div>", ["one", "two", "three"]),
         ("<p><b>unclosed<br><p>next <a href=x>link</a> here", ["unclosed", "next link here"]),
         ('<p>seen<span hidden>a</span><span style="display: none">b</span></p><p aria-hidden="true">c</p>', ["seen"]),
-        (f'<form><div class="has-sidebar"><h1>Head</h1><p>{LONG}</p><div class="sidebar">side</div></div></form>', ["Head", LONG]),
-        (f"<header><h1>Site</h1></header><article><header><h1>Head</h1></header><div><p>{LONG}</div></article>", ["Head", LONG]),
-        (f"<article><section><p>{LONG}</section><section><h2>Two</h2><p>Short.</section></article>", [LONG, "Two", "Short."]),
+        (
+            f'<form><div class="has-sidebar"><h1>Head</h1><p>{LONG}</p><div class="sidebar">side</div></div></form>',
+            ["Head", LONG],
+        ),
+        (
+            f"<header><h1>Site</h1></header><article><header><h1>Head</h1></header><div><p>{LONG}</div></article>",
+            ["Head", LONG],
+        ),
+        (
+            f"<article><section><p>{LONG}</section><section><h2>Two</h2><p>Short.</section></article>",
+            [LONG, "Two", "Short."],
+        ),
         (f'<div class="part"><p>{LONG}</div><div>Buy now</div><div class="part"><p>Short.</div>', [LONG, "Short."]),
         (f"<div><div>{LONG}</div><div>Short.</div><div>{LONG}</div></div><div>Imprint</div>", [LONG, "Short.", LONG]),
         (f"<div><p>{LONG}<table><tr><th>a<td>1<tr><th>b<td>2</table></div>", [LONG, "a", "1", "b", "2"]),
@@ -89,7 +105,10 @@ def test_single_cases(html, blocks):
     assert main_text(html) == "\n\n".join(block.strip() for block in blocks)
 
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <a\thref=x> </a> <h1> </h1> <title> <script> <!-- --> <![ & &#1 < text, </b> <b> <br>"
+FRAGMENTS = (
+    "<p> </p> <div> </div> <li> <td> <tr> <a\thref=x> </a> <h1> </h1> <title> <script> "
+    "<!-- --> <![ & &#1 < text, </b> <b> <br>"
+)
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -101,7 +120,8 @@ def test_broken_markup_never_raises(html):
 def test_odd_pages_and_no_pages(spark):
     many, deep = "<p>Some text, again.</p>" * 20_000, "<div><b>" * 20_000 + "deep"
     rows = [(1, None), (2, ""), (3, many), (4, deep), (5, "<p>twice"), (5, "<p>twice"), (None, f"&#{'9' * 5000};")]
-    pages = with_clashing_columns(literal_table(spark, [(*row, "old") for row in rows], "page_id long, html string, text string"))
+    columns = "page_id long, html string, text string"
+    pages = with_clashing_columns(literal_table(spark, [(*row, "old") for row in rows], columns))
     texts = ["", "", "\n\n".join(["Some text, again."] * 20_000), "deep", "twice", "twice", "\N{REPLACEMENT CHARACTER}"]
     assert rows_of(extract_main_text(pages), "page_id", "text") == [(row[0], text) for row, text in zip(rows, texts)]
     assert extract_main_text(pages.limit(0)).isEmpty()

@@ -39,7 +39,8 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
 
     seen = Counter(value for (value,) in rows_of(spark.range(20_000).select(drawn(20, 7, 15))))
     for value in range(8):
-        assert seen[value] / 20_000 == pytest.approx(math.comb(7, value) * math.comb(13, 15 - value) / math.comb(20, 15), abs=0.01)
+        chance = math.comb(7, value) * math.comb(13, 15 - value) / math.comb(20, 15)
+        assert seen[value] / 20_000 == pytest.approx(chance, abs=0.01)
     large = drawn(10**6, 200_000, 500_000)
     mean, deviation = spark.range(400).select(large.alias("value")).agg(F.avg("value"), F.stddev("value")).first()
     assert mean == pytest.approx(100_000, abs=40) and deviation == pytest.approx(200, rel=0.15)
@@ -79,7 +80,8 @@ def test_the_report_meets_reshared_targets_and_describes_the_mix(spark, rows):
     assert all(abs(taken[source] - target) <= 30 for source, target in targets.items())
 
     with without_broadcasts(spark):
-        mixed = rows_of(mix_sources(sourced(spark, rows[::-1]).repartition(3), mixture), "doc_id", "shard", "position", "rank")
+        reordered = sourced(spark, rows[::-1]).repartition(3)
+        mixed = rows_of(mix_sources(reordered, mixture), "doc_id", "shard", "position", "rank")
     assert Counter(row[:2] for row in mixed) == Counter((row[0], shard) for row in report for shard in row[-1])
     for shard, count in Counter(row[1] for row in mixed).items():
         assert sorted(position for _, at, position, _ in mixed if at == shard) == list(range(count))

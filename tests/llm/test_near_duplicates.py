@@ -56,7 +56,8 @@ def test_divide_skip_counts_like_a_plain_tally(lists, threshold, first):
 def test_divide_skip_with_so_many_lists_that_the_heap_skips():
     held = np.random.default_rng(0).random((400, 300)) < np.linspace(0.01, 0.9, 300)
     found, counts = InvertedLists(*np.nonzero(held), 300).search(np.arange(400), 250, 0, 300)
-    assert list(found) == list(np.flatnonzero(held.sum(axis=0) >= 250)) and list(counts) == list(held.sum(axis=0)[found])
+    assert list(found) == list(np.flatnonzero(held.sum(axis=0) >= 250))
+    assert list(counts) == list(held.sum(axis=0)[found])
 
 
 def test_components_of_a_long_path_and_a_star(spark):
@@ -72,7 +73,8 @@ def test_a_similarity_exactly_on_the_threshold_links(spark):
     rows = [(1, " ".join(words)), (2, "\n".join(words[:84]).upper()), (3, " ".join(other)), (4, " ".join(other[:83]))]
     rows += [(5, "Two words"), (6, "two\tWORDS "), (7, "two words more"), (8, "É"), (9, "é")]
     groups = rows_of(group_near_duplicates(documents(spark, rows)), "doc_id", "n_shingles", "component_id")
-    assert groups == [(1, 100, 1), (2, 80, 1), (3, 100, 3), (4, 79, 4), (5, 1, 5), (6, 1, 5), (7, 1, 7), (8, 1, 8), (9, 1, 9)]
+    assert groups[:4] == [(1, 100, 1), (2, 80, 1), (3, 100, 3), (4, 79, 4)]
+    assert groups[4:] == [(5, 1, 5), (6, 1, 5), (7, 1, 7), (8, 1, 8), (9, 1, 9)]
 
 
 def families(rng):

@@ -22,7 +22,8 @@ def plain_counts(text):
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     tally = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if tally[window] > 1 for step in range(5)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def tables(spark, rows):
@@ -36,7 +37,8 @@ def test_signals_equal_plain_counts_and_need_no_python(spark):
     pieces = ["a ", "a ", "a ", "b ", "A ", "ab ", "\n", "\r\n", "\t", "#|", "😀 ", "\xa0", "\x85"]
     rows = [(number, "".join(rng.choices(pieces, k=rng.randint(0, 80)))) for number in range(300)] + odd_rows(rng)
     signals = text_signals(with_clashing_columns(documents(spark, rows)).repartition(2), "doc_id")
-    assert Counter(rows_of(signals, "doc_id", *COUNTS)) == Counter((doc_id, *plain_counts(text or "")) for doc_id, text in rows)
+    expected = Counter((doc_id, *plain_counts(text or "")) for doc_id, text in rows)
+    assert Counter(rows_of(signals, "doc_id", *COUNTS)) == expected
     plan = final_plan(signals)
     assert "Python" not in plan and plan.count("regexp_extract_all") == 1
 
@@ -79,7 +81,8 @@ def test_base_rules_on_their_edges_and_on_odd_rows(spark):
     rows = [(*row, None, [0, 1, None][place % 3]) for place, row in enumerate(edges + odd_rows(random.Random(2)))]
     verdicts = rows_of(apply_quality_rules(*tables(spark, rows)), "doc_id", "base_failed", "kept")
     assert len(verdicts) == len(rows) and all(failed != kept for _, failed, kept in verdicts)
-    assert [failed for doc_id, failed, _ in verdicts if doc_id in (1, 2, 3, 4, 9001, 9002)] == [True, False, True, False, True, True]
+    failures = [failed for doc_id, failed, _ in verdicts if doc_id in (1, 2, 3, 4, 9001, 9002)]
+    assert failures == [True, False, True, False, True, True]
 
 
 def test_no_rows(spark):

@@ -75,7 +75,8 @@ def test_copies_near_copies_and_a_line_that_most_documents_share(spark, block_by
     rng = random.Random(2)
     originals, line = [prose(rng, 120, rng.choice(["en", "fr", "ru"])) for _ in range(15)], prose(rng, 12)
     texts = [edited(rng, rng.choice(originals), rng.randint(0, 8)) for _ in range(50)]
-    texts += [f"{prose(rng, 10)}\n{line}\n{prose(rng, 10)}" for _ in range(80)] + ["la " * 90, "la " * 40, "a" * 300] * 2
+    texts += [f"{prose(rng, 10)}\n{line}\n{prose(rng, 10)}" for _ in range(80)]
+    texts += ["la " * 90, "la " * 40, "a" * 300] * 2
     assert_matches_brute_force(spark, list(zip(rng.sample(range(1000), len(texts)), texts)), block_bytes=block_bytes)
 
 
@@ -98,7 +99,8 @@ def test_removal_keeps_other_columns_and_whole_characters_and_drops_emptied_docu
     docs = with_clashing_columns(documents(spark, rows))
     cleaned = remove_repeated_passages(docs)
     assert cleaned.columns == docs.columns
-    assert rows_of(cleaned, "doc_id", "text", "rest") == [(1, rows[0][1], "my rest"), (2, "Start  end", "my rest"), (4, "", "my rest")]
+    expected = [(1, rows[0][1], "my rest"), (2, "Start  end", "my rest"), (4, "", "my rest")]
+    assert rows_of(cleaned, "doc_id", "text", "rest") == expected
 
 
 def test_the_texts_are_shuffled_once(spark, tmp_path):
