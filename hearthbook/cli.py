@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -104,11 +104,11 @@ def _value(options: argparse.Namespace, name: str, default: Any) -> Any:
     return dataclasses.replace(default, **{name: _value(options, name, getattr(default, name)) for name in names})
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="hearthbook", description="Home-lending analytics on Spark.")
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS, program: str = "hearthbook") -> argparse.ArgumentParser:
+    """A parser with one command for each job."""
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -127,14 +127,16 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=120)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS, program: str = "hearthbook"
+) -> None:
     """Run one command."""
-    parser = build_parser()
+    parser = build_parser(jobs, program)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job = COMMANDS[options.job]
+    job = jobs[options.job]
     keywords = {keyword.name: _value(options, keyword.name, keyword.default) for keyword in _keyword_parameters(job)}
     try:
         with temporary_steps():
