@@ -26,11 +26,17 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, present: np.ndarray, labels: np.ndarray, rank: int) -> "FactorizationMachine":
-        """Minimise the penalised log loss with full-batch Adam from a fixed start. No examples give 0 everywhere."""
+        """Minimise the penalised log loss with full-batch Adam from a fixed start. No examples give 0 everywhere.
+
+        A weight's prior is centred on the evidence of its feature alone. Features that mostly occur
+        together would otherwise share one weight, and none of them would count for much by itself.
+        """
         features, labels = present.astype(np.float32), labels.astype(np.float32)
         base_odds = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)) if len(labels) else -np.inf
+        marked, base_rate = labels @ features, (labels.sum() + 0.5) / (len(labels) + 1)
+        evidence = np.log((marked / base_rate + 1) / ((features.sum(axis=0) - marked) / (1 - base_rate) + 1))
         start = np.random.default_rng(0).normal(0, 0.01, (features.shape[1], rank))
-        parameters = [np.array(value, np.float32) for value in ([base_odds], np.zeros(features.shape[1]), start)]
+        parameters = [np.array(value, np.float32) for value in ([base_odds], evidence, start)]
         machine = cls(*parameters)
         momenta, scales = ([np.zeros_like(value) for value in parameters] for _ in range(2))
         for step in range(1, _STEPS + 1):
@@ -39,7 +45,7 @@ class FactorizationMachine:
             paired = features.T @ (errors[:, None] * (features @ machine.factors))
             gradients = (
                 errors.sum(keepdims=True),
-                per_feature + _WEIGHT_PENALTY * machine.weights,
+                per_feature + _WEIGHT_PENALTY * (machine.weights - evidence),
                 paired + (_FACTOR_PENALTY - per_feature[:, None]) * machine.factors,
             )
             rate = _STEP_SIZE * (1 - step / _STEPS) * (1 - _SCALE_DECAY**step) ** 0.5 / (1 - _MOMENTUM_DECAY**step)

@@ -35,6 +35,12 @@ def test_the_machine_adds_up_every_pair():
     assert machine.probabilities(np.isin(np.arange(6), present)[None] * 1.0)[0] == pytest.approx(expected)
 
 
+def test_a_feature_that_was_only_seen_with_others_counts_by_itself():
+    labels = np.arange(1000) < 100
+    machine = FactorizationMachine.fit(np.repeat(np.arange(1000)[:, None] < 95, 10, axis=1), labels, rank=4)
+    assert machine.probabilities(np.eye(10)).min() > 0.3 > machine.probabilities(np.zeros((1, 10)))[0]
+
+
 def test_pairs_are_learned_that_no_additive_model_can_learn(spark):
     # Made-up words: each is an insult to one of two made-up groups and harmless beside the other.
     def examples(rng, count):
