@@ -29,7 +29,7 @@ def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFram
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def languages(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+def languages(spark: SparkSession, data_dir: str, *, vocabulary_path: str | None = None) -> DataFrame:
     """The language of every document, learned from the ``lang`` of four documents in five."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
     model = train_language_model(docs.where(~held_out), vocabulary_path)
@@ -37,7 +37,7 @@ def languages(spark: SparkSession, data_dir: str, vocabulary_path: str | None =
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 50) -> DataFrame:
+def repeated_passages(spark: SparkSession, data_dir: str, *, min_bytes: int = 50) -> DataFrame:
     """How much of each document an earlier one already holds, and a digest of what is left."""
     found = find_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes)
     return found.select(
@@ -55,17 +55,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+def near_duplicates(spark: SparkSession, data_dir: str, *, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Each document's group of exact and near copies, and its number of links."""
     return group_near_duplicates(read_table(spark, data_dir, "documents"), join)
 
 
-def source_mix(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture()) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str, *, mixture: Mixture = Mixture()) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
     return mix_report(read_table(spark, data_dir, "documents"), mixture).drop("shards")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
     """The chance that each document is toxic, learned from the labels of three documents in four."""
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(2, 4)
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
@@ -78,7 +78,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(docs).drop("text")
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str, match: WindowMatch = WindowMatch()) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str, *, match: WindowMatch = WindowMatch()) -> DataFrame:
     """How much benchmark text each document holds, and a digest of the items that it comes from."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     found = find_contamination(docs, benchmark, match)
@@ -93,16 +93,33 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, match: WindowMat
     )
 
 
-def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:
     """The chance that each document is good, by the vote of labelled ones from two documents in three."""
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(1, 3)
     model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _verdicts(score_quality(docs, model), held_out, threshold)
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, control: RiskControl = RiskControl()) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, *, control: RiskControl = RiskControl()) -> DataFrame:
     """Whether each document passes the base rules and the calibrated ones, with the counts behind that."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     broken = F.array_join("broken_rules", ",").alias("broken_rules")
     return apply_quality_rules(docs, labels, control=control).select("doc_id", *counts, "base_failed", "kept", broken)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        languages,
+        near_duplicates,
+        repeated_passages,
+        benchmark_contamination,
+        toxicity_scores,
+        quality_scores,
+        quality_verdicts,
+        license_findings,
+        source_mix,
+    )
+}

@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
+from hearthbook.cli import main
 from hearthbook.llm import jobs, jobs_sql
 from hearthbook.llm.tables import SCHEMAS
 from hearthbook.sources.filesystem import Location
@@ -51,6 +52,13 @@ def test_held_out_accuracy(spark, data_dir, job, fold, is_right, least):
     assert sum(outcomes) >= least * len(outcomes)
 
 
+def test_a_job_takes_its_options_from_the_command_line(spark, tmp_path):
+    rows = [(1, "one two three", "en", "web", 0), (2, "two three four", "en", "web", 0)]
+    literal_table(spark, rows, SCHEMAS["documents"]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["repeated_passages", str(tmp_path), "--min-bytes", "9", "--save", f"{tmp_path}/found"], jobs.JOBS)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/found"), "doc_id", "n_removed") == [(1, 0), (2, 9)]
+
+
 def test_the_pipeline_applies_every_stage_and_leaves_only_its_result(spark, tmp_path):
     rng = random.Random(0)
     original, passage, item, other = prose(rng, 200), prose(rng, 60), prose(rng, 20), prose(rng, 100)
