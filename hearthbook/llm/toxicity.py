@@ -13,19 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import grouped
 from hearthbook.llm.documents import from_text, labelled_sample, with_fields
 from hearthbook.llm.factorization import FactorizationMachine
 from hearthbook.llm.words import ALPHANUMERIC, Words, lower_cased, sequence_hashes, span_hashes
-from hearthbook.operators.scaling import spread, top_per_group
+from hearthbook.operators.scaling import spread
 from hearthbook.sources.scratch import materialize, temporary_steps
 
 # The first bytes of longer words are terms too, so that rare forms of one stem pool their evidence.
 _STEM_BYTES = (5, 7)
-_COPY_SHINGLE_WORDS = 5
+_COPY_SHINGLE_WORDS, _SKETCH_HASHES = 5, 4
 # Pairs are tested among the admitted terms and this many of the most frequent others.
 _PAIRED_TERMS = 512
 _ADMISSIONS = 3
@@ -65,16 +65,23 @@ class ToxicityModel:
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """One example of those that share a label and a MinHash, lest every word of a much-copied text seem to matter."""
+    """One example of each group of near copies, lest every word of a much-copied text seem to matter.
 
-    def min_hashes(texts: list[bytes]) -> pa.Array:
+    An example goes if any of its few least shingle hashes is also one of an earlier example with its label.
+    """
+
+    def sketch(word_hashes: np.ndarray) -> np.ndarray:
+        whole = max(len(word_hashes) - _COPY_SHINGLE_WORDS + 1, 1)
+        return np.unique(sequence_hashes(word_hashes, _COPY_SHINGLE_WORDS)[:whole].view(np.int64))[:_SKETCH_HASHES]
+
+    def sketches(texts: list[bytes]) -> pa.Array:
         words = Words.split(texts, ALPHANUMERIC)
-        per_text = np.split(words.hashes, words.first[1:-1])
-        shingles = (sequence_hashes(hashes, _COPY_SHINGLE_WORDS) for hashes in per_text)
-        return pa.array([hashes.view(np.int64).min(initial=np.iinfo(np.int64).max) for hashes in shingles])
+        return pa.array(map(sketch, np.split(words.hashes, words.first[1:-1])), pa.list_(pa.int64()))
 
-    signed = sample.withColumn("min_hash", from_text(min_hashes, "long"))
-    return top_per_group(signed, ["min_hash", "label"], ["doc_id"], 1, "place").select(*sample.columns)
+    sketched = sample.select("doc_id", "label", from_text(sketches, "array<long>").alias("sketch"))
+    first = F.min("doc_id").over(Window.partitionBy("shingle", "label"))
+    copies = sketched.withColumn("shingle", F.explode("sketch")).withColumn("first", first).where("doc_id > first")
+    return sample.join(materialize(copies.select("doc_id")), "doc_id", "left_anti")
 
 
 def _candidate_terms(sample: DataFrame, max_terms: int) -> tuple[pd.Index, int]:
@@ -143,7 +150,7 @@ def train_toxicity_model(
     candidate is collected, however long the texts are.
     """
     with temporary_steps():
-        sample = spread(materialize(_without_copies(labelled_sample(docs, labels, label, max_examples))))
+        sample = _without_copies(spread(materialize(labelled_sample(docs, labels, label, max_examples))))
         terms, tested = _candidate_terms(sample, max_terms)
 
         def bit_rows(texts: list[bytes]) -> pa.Array:
