@@ -49,14 +49,22 @@ def _weights(model: DataFrame) -> DataFrame:
 
 
 def predict(model: DataFrame, counted: DataFrame) -> DataFrame:
-    """Each example's most probable category, of any number, and that probability. Its own label plays no part."""
-    terms = counted.repartition("doc_filename").fillna("", ["term"])
-    evidence = F.col("term_count") * F.col("weight") + F.col("doc_length") * F.col("per_token")
+    """Each example's most probable category, of any number, and that probability.
+
+    Its own label plays no part, nor do the terms that the model has never seen.
+    """
+    terms, document = counted.repartition("doc_filename").fillna("", ["term"]), Window.partitionBy("doc_filename")
+    unseen = F.sum(F.when(F.col("category").isNull(), F.col("tokens")).otherwise(0)).over(document)
     scores = (
         lookup_join(terms, materialize(_weights(model)), "term", "left")
-        .groupBy("doc_filename", "doc_category", "category")
-        .agg((F.sum(evidence) / _UNITS_PER_NAT).alias("score"))
-        .withColumn("behind", F.max("score").over(Window.partitionBy("doc_filename")) - F.col("score"))
+        .groupBy("doc_filename", "doc_category", "doc_length", "category")
+        .agg(
+            F.sum(F.col("term_count") * F.col("weight")).alias("evidence"),
+            F.sum("term_count").alias("tokens"),
+            F.sum("per_token").alias("per_token"),
+        )
+        .withColumn("score", (F.col("evidence") + (F.col("doc_length") - unseen) * F.col("per_token")) / _UNITS_PER_NAT)
+        .withColumn("behind", F.max("score").over(document) - F.col("score"))
     )
     return scores.groupBy("doc_filename", "doc_category").agg(
         F.min(F.when(F.col("behind") == 0, F.col("category"))).alias("predicted_category"),
