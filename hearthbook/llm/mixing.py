@@ -98,7 +98,26 @@ def _laid_out(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     in_band = in_order.rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("words") + F.sum("size").over(in_band) - F.col("size") / 2
     placed = rows.join(bands, ["source", "band"]).withColumns({"place": F.row_number().over(in_band), "middle": middle})
-    return placed.drop("words", "draw", "bands", "quota")
+    return placed.drop("words", "draw", "bands")
+
+
+def _with_epochs(rows: DataFrame) -> DataFrame:
+    """The rows that have words, with the number of ``epochs`` that take each.
+
+    An epoch takes a document whose middle comes before the target. That can miss by half of a long one,
+    so a source's last epoch then adds or gives up the one document, if any, that brings it nearest.
+    """
+    target, size, epochs = F.col("target"), F.col("size"), F.col("epochs")
+    counted = rows.where(size > 0).withColumn("epochs", F.ceil(F.try_divide(target - F.col("middle"), "source_size")))
+    misses = materialize(counted.groupBy("source").agg((F.max(target) - F.sum(size * epochs)).alias("miss")))
+
+    change = F.signum(target - epochs * F.col("source_size"))
+    left = F.abs(F.col("miss") - change * size)
+    helpful = lookup_join(counted, misses, "source").where(left < F.abs("miss"))
+    nearest = materialize(helpful.groupBy("source").agg(F.min(F.struct(left, "band", "place")).alias("nearest")))
+    is_nearest = (F.col("nearest.band") == F.col("band")) & (F.col("nearest.place") == F.col("place"))
+    corrected = (epochs + F.when(is_nearest, change).otherwise(0)).cast("int")
+    return lookup_join(counted, nearest, "source", "left").withColumn("epochs", corrected)
 
 
 def _block_shards(targets: DataFrame, mixture: Mixture) -> DataFrame:
@@ -118,8 +137,9 @@ def _plan(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]:
     rows = materialize(_laid_out(sized, targets, mixture.seed))
 
     offset = F.col("epoch") * F.col("source_size") + F.col("middle")
-    epochs = rows.where("size > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mixture.max_epochs - 1))))
-    uses = epochs.where(offset < F.col("target")).withColumn("block", F.floor(offset / mixture.block_words))
+    block = F.least(F.floor(offset / mixture.block_words), F.col("quota") - 1)
+    epochs = _with_epochs(rows).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(mixture.max_epochs - 1))))
+    uses = epochs.where("epoch < epochs").withColumn("block", block)
     return rows, uses.join(_block_shards(targets, mixture), ["source", "block"])
 
 
@@ -144,9 +164,9 @@ def mix_report(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The mix: each row once for every time it is taken, with its ``epoch``, ``shard`` and ``position`` in the shard.
 
-    A source's words miss its target by at most half of one document, and no document is used more than
-    once more often than another of its source. The result depends on the rows and the seed, not on their
-    order or partitions.
+    A source's words miss its target by at most half of one document, and by far less where lengths vary.
+    No document is used more than once more often than another of its source. The result depends on the
+    rows and the seed, not on their order or partitions.
 
     A null source is a source of its own. Null, empty and blank texts have size 0 and are never taken,
     and a very long one is taken whole or not at all. Repeated rows are documents in their own right;

@@ -88,6 +88,17 @@ def test_the_report_meets_reshared_targets_and_describes_the_mix(spark, rows):
     assert {row[3] for row in mixed} == {"my rank"}
 
 
+@pytest.mark.parametrize("budget", [0.5, 2.5])
+def test_a_long_document_at_the_target_is_made_up_for(spark, budget):
+    sizes = range(10, 410, 10)
+    rows = [(1000 * source + size, "word " * size, f"s{source}") for source in range(20) for size in sizes]
+    report, taken = mix_report(sourced(spark, rows), Mixture([1], budget)), Counter()
+    for doc_id, size, words in rows_of(report, "doc_id", "size", "taken"):
+        assert words / size in (budget - 0.5, budget + 0.5)
+        taken[doc_id // 1000] += words
+    assert max(abs(words - budget * sum(sizes)) for words in taken.values()) <= max(sizes) / 8
+
+
 def test_named_weights_leave_out_the_other_sources(spark, rows):
     report = mix_report(sourced(spark, rows), Mixture({"B": 3, None: 1}, budget=0.1))
     total = sum(size_of(text) for _, text, _ in rows)
