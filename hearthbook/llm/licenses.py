@@ -2,7 +2,7 @@
 
 A block of text that follows a template compresses far better when the template is given to zstandard
 as a raw dictionary. The bytes saved rank the templates, whatever was inserted, dropped or rewrapped.
-Since one word can make another license, the best few are then compared with the block word by word.
+Since one word can make another license, they are then compared with the block word by word, in that order.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,7 +31,6 @@ _RESULT = (
 _CUE_WORDS = 3
 # Cues this close belong to one block, which is a candidate once they amount to this share of a template.
 _CUE_GAP_WORDS, _LEAST_CUE_SHARE = 16, 0.4
-_WINNERS = 4
 # zstandard stores a very short block as it is, and a dictionary would then seem to save nothing.
 _PADDING = bytes(64)
 
@@ -96,10 +95,13 @@ class LicenseScanner:
         return _Match(self._names[template], start, end, saved_bytes, matcher.ratio(), differences, not is_altered)
 
     def _best_match(self, block: tuple[str, ...]) -> _Match | None:
-        """Of the templates that save the most, the one that explains the most words with the fewest differences."""
+        """The template that explains the most words with the fewest differences; of equals, the one that saves most.
+
+        The whole ranking counts: long templates that merely resemble a block save more than a short one that is in it.
+        """
         savings = self.savings(block)
-        winners = np.argsort(-savings, kind="stable")[:_WINNERS]
-        matches = filter(None, (self._compared(block, template, int(savings[template])) for template in winners))
+        ranking = np.argsort(-savings, kind="stable")
+        matches = filter(None, (self._compared(block, template, int(savings[template])) for template in ranking))
         return max(matches, key=lambda match: (match.end - match.start) * match.similarity**2, default=None)
 
     @cached_property

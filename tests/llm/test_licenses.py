@@ -33,6 +33,23 @@ def test_compression_ranks_the_right_template_first():
     assert [TEMPLATES[number][0] for number in best] == ["BSD-3-Clause", "BSD-2-Clause"]
 
 
+@pytest.mark.parametrize(
+    ("before", "expected"),
+    [
+        ("", ["GPL-2.0"]),
+        ("SPDX-License-Identifier: GPL-2.0", ["GPL-2.0", "GPL-2.0"]),
+        ("All rights reserved.", ["LicenseRef-All-Rights-Reserved", "GPL-2.0"]),
+    ],
+)
+def test_a_short_notice_is_found_although_many_long_templates_save_more(before, expected):
+    found = scan(
+        f"{before}\nThis program is free software; you can redistribute it and/or modify it under the terms of the "
+        "GNU General Public License version 2 as published by the Free Software Foundation."
+    )
+    assert [match["license"] for match in found["findings"]] == expected
+    assert found["licenses"] == sorted(set(expected))
+
+
 def test_a_harmless_difference_is_listed_and_a_decisive_one_withholds_confirmation():
     # Both notices are altered on purpose; the company is made up.
     named = scan(BSD_3.replace("the copyright holder", "Example Ltd"))
