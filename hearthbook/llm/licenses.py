@@ -8,6 +8,7 @@ Since one word can make another license, they are then compared with the block w
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cached_property, lru_cache
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +29,9 @@ _RESULT = (
     "licenses array<string>, findings array<struct<license: string, start: long, end: long, saved_bytes: long, "
     "similarity: double, differences: array<string>, confirmed: boolean>>"
 )
-_CUE_WORDS = 3
-# Cues this close belong to one block, which is a candidate once they amount to this share of a template.
-_CUE_GAP_WORDS, _LEAST_CUE_SHARE = 16, 0.4
+# A notice begins and ends with two words in a row of its template. Cues are longer where that loses no notice.
+_ANCHOR_WORDS, _CUE_WORDS = 2, 3
+_ROUNDING = 1e-9
 # zstandard stores a very short block as it is, and a dictionary would then seem to save nothing.
 _PADDING = bytes(64)
 
@@ -45,22 +46,44 @@ class _Match(NamedTuple):
     confirmed: bool
 
 
+def _least_cues(length: int, width: int, min_similarity: float) -> int:
+    """How many phrases of ``width`` words any notice must share with its template of ``length`` words.
+
+    The similarity limits the unmatched words on both sides, and each of them breaks at most one run of matched ones.
+    """
+    matched = np.arange(1, length + 1)
+    unmatched = np.floor(2 * matched * (1 / min_similarity - 1) + _ROUNDING)
+    return int((matched - (width - 1) * (unmatched + 1))[unmatched >= length - matched].min())
+
+
 class LicenseScanner:
     """Finds the (license, wording) ``templates``, each of three words or more, in batches of texts.
 
     A finding shares ``min_similarity`` of its words with its template. It is *confirmed* unless the
-    differences touch one of the ``DECISIVE_WORDS`` or a number of the template.
+    differences touch one of the ``DECISIVE_WORDS`` or a number of the template. Its ``saved_bytes`` are
+    those of the notice alone, without the words around it.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.9):
         words = Words.split([wording.encode() for _, wording in templates], ALPHANUMERIC)
         if not templates or words.counts.min() < _CUE_WORDS:
             raise ValueError(f"there must be templates, each of at least {_CUE_WORDS} words")
+        if not 0 < min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
         self._names, self._min_similarity = [name for name, _ in templates], min_similarity
         self._wordings = [words.spelled(first, stop) for first, stop in zip(words.first, words.first[1:])]
-        self._reach = 2 * int(words.counts.max())
-        cues, at = words.shingles(_CUE_WORDS)
-        self._cue_shares = pd.Series(1 / (words.counts[words.owner_of(at)] - _CUE_WORDS + 1)).groupby(cues).max()
+        self._places = [
+            {word: sum(1 << place for place, other in enumerate(wording) if other == word) for word in set(wording)}
+            for wording in self._wordings
+        ]
+        self._longest = (words.counts * (2 / min_similarity - 1) + _ROUNDING).astype(np.int64)
+        self._reach = int(max(2 * words.counts.max(), self._longest.max()))
+        are_sure = all(_least_cues(length, _CUE_WORDS, min_similarity) > 0 for length in words.counts)
+        self._cue_words = _CUE_WORDS if are_sure else _ANCHOR_WORDS
+        needed = np.array([max(_least_cues(length, self._cue_words, min_similarity), 1) for length in words.counts])
+        cues, at = words.shingles(self._cue_words)
+        owners = words.owner_of(at)
+        self._cues = pd.DataFrame({"share": 1 / needed[owners], "longest": self._longest[owners]}).groupby(cues).max()
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -79,19 +102,51 @@ class LicenseScanner:
         sizes = np.array([len(compressor.compress(spelled)) for compressor in self._compressors])
         return sizes[0] - sizes[1:]
 
-    def _compared(self, block: tuple[str, ...], template: int, saved_bytes: int) -> _Match | None:
-        wording = self._wordings[template]
-        matcher = SequenceMatcher(None, wording, block, autojunk=False)
-        anchors = [run for run in matcher.get_matching_blocks() if run.size > 1]
-        if not anchors:
-            return None
-        start, end = anchors[0].b, anchors[-1].b + anchors[-1].size
-        matcher.set_seq2(found := block[start:end])
-        if matcher.ratio() < self._min_similarity:
+    def _possible_spans(self, block: tuple[str, ...], template: int) -> Iterator[tuple[int, int, int]]:
+        """The spans between two anchors that may be similar enough, each after the most words that it can match.
+
+        That is their longest common subsequence with the template, kept in one bit per word (Hyyrö, 2004).
+        """
+        wording, places, longest = self._wordings[template], self._places[template], int(self._longest[template])
+        known = sum(word in places for word in block)
+        if 2 * known / (len(wording) + known) < self._min_similarity:
+            return
+        anchors, all_places = set(pairwise(wording)), (1 << len(wording)) - 1
+        is_anchor = [pair in anchors for pair in pairwise(block)]
+        for start in compress(range(len(block)), is_anchor):
+            unused = all_places
+            for length, word in enumerate(block[start : start + longest], 1):
+                used = unused & places.get(word, 0)
+                unused = ((unused + used) | (unused - used)) & all_places
+                common = len(wording) - unused.bit_count()
+                if length - common > longest - len(wording):
+                    break
+                is_anchored = length >= _ANCHOR_WORDS and is_anchor[start + length - _ANCHOR_WORDS]
+                if is_anchored and 2 * common / (len(wording) + length) >= self._min_similarity:
+                    yield common, start, start + length
+
+    def _best_span(self, block: tuple[str, ...], template: int) -> tuple[int, int] | None:
+        """Of the spans that are similar enough, a shortest one that matches the most words, whatever is around it."""
+        best, most = None, 0
+        spans = sorted(self._possible_spans(block, template), key=lambda span: (-span[0], span[2] - span[1]))
+        for common, start, end in spans:
+            if common <= most:
+                break
+            matcher = SequenceMatcher(None, self._wordings[template], block[start:end], autojunk=False)
+            matched = sum(run.size for run in matcher.get_matching_blocks())
+            if matched > most and matcher.ratio() >= self._min_similarity:
+                best, most = (start, end), matched
+        return best
+
+    def _compared(self, block: tuple[str, ...], template: int) -> _Match | None:
+        if not (span := self._best_span(block, template)):
             return None
+        wording, (start, end) = self._wordings[template], span
+        matcher = SequenceMatcher(None, wording, found := block[start:end], autojunk=False)
         edits = [(wording[a:b], found[c:d]) for kind, a, b, c, d in matcher.get_opcodes() if kind != "equal"]
         is_altered = any(DECISIVE_WORDS & {*old, *new} or any(map(str.isdigit, old)) for old, new in edits)
         differences = [f"{' '.join(old)} -> {' '.join(new)}".strip() for old, new in edits]
+        saved_bytes = int(self.savings(found)[template])
         return _Match(self._names[template], start, end, saved_bytes, matcher.ratio(), differences, not is_altered)
 
     def _best_match(self, block: tuple[str, ...]) -> _Match | None:
@@ -99,9 +154,8 @@ class LicenseScanner:
 
         The whole ranking counts: long templates that merely resemble a block save more than a short one that is in it.
         """
-        savings = self.savings(block)
-        ranking = np.argsort(-savings, kind="stable")
-        matches = filter(None, (self._compared(block, template, int(savings[template])) for template in ranking))
+        ranking = np.argsort(-self.savings(block), kind="stable")
+        matches = filter(None, (self._compared(block, template) for template in ranking))
         return max(matches, key=lambda match: (match.end - match.start) * match.similarity**2, default=None)
 
     @cached_property
@@ -114,7 +168,7 @@ class LicenseScanner:
         pending = [(start, end)]
         while pending:
             start, end = pending.pop()
-            if end - start < _CUE_WORDS:
+            if end - start < _ANCHOR_WORDS:
                 continue
             stop = min(end, start + 2 * self._reach)
             match = self._remembered_match(tuple(words.spelled(start, stop)))
@@ -127,16 +181,20 @@ class LicenseScanner:
                 yield match._replace(start=start + match.start, end=start + match.end)
 
     def _candidate_blocks(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The text and the word span of each cluster of phrases that templates have too."""
-        phrases, at = words.shingles(_CUE_WORDS)
-        cues = self._cue_shares.index.get_indexer(phrases)
-        at, shares = at[cues >= 0], self._cue_shares.to_numpy()[cues[cues >= 0]]
-        owners = words.owner_of(at)
-        spaced = at + owners * (_CUE_GAP_WORDS + 1)
-        starts, ends = merge_spans(spaced, spaced + _CUE_WORDS, _CUE_GAP_WORDS)
-        firsts = np.searchsorted(spaced, starts)
-        enough = np.add.reduceat(shares, firsts) >= _LEAST_CUE_SHARE
-        return zip(*(column[enough].tolist() for column in (owners[firsts], at[firsts], at[firsts] + ends - starts)))
+        """The text and the word span of each cluster of cues, the phrases that templates have too.
+
+        A cue brings along all the words that a notice around it could reach within its text. A cluster
+        is passed over only if it has fewer cues than any notice of their templates must have.
+        """
+        phrases, at = words.shingles(self._cue_words)
+        known = self._cues.index.get_indexer(phrases)
+        at, cues = at[known >= 0], self._cues.iloc[known[known >= 0]]
+        owners, longest = words.owner_of(at), cues["longest"].to_numpy()
+        earliest = np.maximum(at + self._cue_words - longest, words.first[owners])
+        starts, ends = merge_spans(earliest, np.minimum(at + longest, words.first[owners + 1]), -1)
+        firsts = np.searchsorted(at, starts)
+        enough = np.add.reduceat(cues["share"].to_numpy(), firsts) >= 1 - _ROUNDING
+        return zip(*(column[enough].tolist() for column in (owners[firsts], starts, ends)))
 
     def scan(self, texts: list[bytes]) -> list[dict]:
         """For each text its confirmed ``licenses`` and all ``findings``, whose spans are UTF-8 offsets."""

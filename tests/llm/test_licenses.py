@@ -1,6 +1,7 @@
 import random
 import textwrap
 from collections import Counter
+from difflib import SequenceMatcher
 
 import pytest
 
@@ -50,6 +51,38 @@ def test_a_short_notice_is_found_although_many_long_templates_save_more(before,
     assert found["licenses"] == sorted(set(expected))
 
 
+@pytest.mark.parametrize("around", ["", "It was filed under the old rules, in 2.0 or 4.0 copies."])
+@pytest.mark.parametrize(
+    ("notice", "name", "similarity"),
+    [
+        ("Licensed under the Apache License 2.0", "Apache-2.0", 12 / 13),
+        ("licensed under a Creative Commons Attribution License 4.0", "CC-BY-4.0", 10 / 11),
+        ("Once under the Apache License, Version 1.1, and now under the Apache License 2.0", "Apache-2.0", 12 / 13),
+    ],
+)
+def test_a_reworded_notice_is_found_beyond_its_last_exact_phrase(around, notice, name, similarity):
+    found = scan(f"{around} {notice}. {around}")
+    assert found["licenses"] == [name]
+    assert [match["similarity"] for match in found["findings"]] == [pytest.approx(similarity)]
+
+
+@pytest.mark.parametrize("min_similarity", [0.6, 0.8, 0.9])
+def test_no_notice_that_is_similar_enough_is_passed_over(min_similarity):
+    # Made-up templates, with words added, dropped and replaced on purpose.
+    rng = random.Random(0)
+    for length in (4, 5, 7, 12, 40):
+        wording = [f"word{place}" for place in range(length)]
+        scanner = LicenseScanner([("Made-Up", " ".join(wording))], min_similarity)
+        for _ in range(60):
+            notice = list(wording)
+            for _ in range(rng.randint(1, 1 + length // 4)):
+                at = rng.randint(2, len(notice) - 2)
+                notice[at : min(at + rng.randint(0, 1), len(notice) - 2)] = ["other"] * rng.randint(0, 1)
+            found = scanner.scan([f"{prose(rng, 30)} {' '.join(notice)} {prose(rng, 30)}".encode()])[0]
+            if SequenceMatcher(None, wording, notice).ratio() >= min_similarity:
+                assert found["licenses"] == ["Made-Up"], notice
+
+
 def test_a_harmless_difference_is_listed_and_a_decisive_one_withholds_confirmation():
     # Both notices are altered on purpose; the company is made up.
     named = scan(BSD_3.replace("the copyright holder", "Example Ltd"))
