@@ -5,14 +5,17 @@ vectors. An insult beside the name of a group can thus score high while each is
 
 Terms count by presence, so one slur is not diluted by a long text. For the same reason a term gets
 parameters only once the labels show, beyond chance, that it matters by itself or in a pair; thousands
-of tiny accidental weights would otherwise add up in long texts.
+of tiny accidental weights would otherwise add up in long texts. That test is open to every term and
+every pair of the training texts, however rare.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +29,8 @@ from hearthbook.sources.scratch import materialize, temporary_steps
 # The first bytes of longer words are terms too, so that rare forms of one stem pool their evidence.
 _STEM_BYTES = (5, 7)
 _COPY_SHINGLE_WORDS, _SKETCH_HASHES = 5, 4
-# Pairs are tested among the admitted terms and this many of the most frequent others.
-_PAIRED_TERMS = 512
-_ADMISSIONS = 3
+# Pairs are counted between two tiles of this many terms at a time.
+_TILE_TERMS = 512
 
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -84,83 +86,149 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(materialize(copies.select("doc_id")), "doc_id", "left_anti")
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> tuple[pd.Index, int]:
-    """The most frequent terms, then those most tied to the label; and how many terms occur twice or more."""
+def _postings(sample: DataFrame) -> DataFrame:
+    """Each ``term`` with the ``doc_ids`` of its texts. A single text is no evidence, for a term or its pairs."""
     hashed = from_text(lambda texts: grouped(*_terms(texts), len(texts)), "array<long>")
-    listed = sample.select("label", hashed.alias("terms"))
-    terms = listed.select("label", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
-    counts = materialize(terms.agg(F.count("*").alias("texts"), F.sum("label").alias("toxic")).where("texts > 1"))
-    excess = F.col("toxic") - F.col("texts") * (sample.agg(F.avg("label")).first()[0] or 0.0)
-    chosen = [
-        row["term"]
-        for merit in (F.col("texts"), excess**2 / F.col("texts"))
-        for row in counts.orderBy(merit.desc(), "term").limit(max_terms // 2).collect()
-    ]
-    return pd.Index(chosen, dtype=np.int64).unique(), counts.count()
-
-
-def _is_surprising(texts: np.ndarray, toxic: np.ndarray, expected: np.ndarray, tests: int) -> np.ndarray:
+    listed = sample.select("doc_id", hashed.alias("terms"))
+    terms = listed.select("doc_id", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+    return materialize(terms.agg(F.collect_list("doc_id").alias("doc_ids")).where(F.size("doc_ids") > 1))
+
+
+def _occurrences(lists: pa.ListArray, doc_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every id in the ``lists``, the list that it is in and its place among ``doc_ids``."""
+    owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    return owners, pc.index_in(lists.flatten(), doc_ids).to_numpy()
+
+
+def _is_surprising(texts: np.ndarray, toxic: np.ndarray, expected: np.ndarray, tests: np.ndarray | int) -> np.ndarray:
     """Whether the Chernoff bound on so many toxic texts, or so few, is below one in the number of tests."""
     evidence = sum(
         seen * np.log((seen + 1e-9) / (np.maximum(due, 0) + 1e-3))
         for seen, due in ((toxic, expected), (texts - toxic, texts - expected))
     )
-    return (texts > 1) & (evidence > np.log(max(tests, 2)))
-
-
-def _in_surprising_pairs(present: np.ndarray, labels: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The columns that, with some other, mark texts whose labels the model so far does not expect."""
-    features = present.astype(np.float32)
-    texts, toxic, due = (
-        (features.T @ (features * weights[:, None].astype(np.float32))).astype(np.float64)
-        for weights in (np.ones(len(labels)), labels, expected)
-    )
-    return _is_surprising(texts, toxic, due, texts.size).any(axis=0)
-
-
-def _fit(present: np.ndarray, labels: np.ndarray, terms: pd.Index, tested: int, rank: int) -> ToxicityModel:
-    """Admit the terms that the model fails to explain, first alone and then also in pairs, and fit again."""
-    admitted = np.zeros(len(terms), dtype=bool)
-    machine = FactorizationMachine.fit(present[:, admitted], labels, rank)
-    for admission in range(_ADMISSIONS):
-        expected = machine.probabilities(present[:, admitted].astype(np.float32))
-        due = np.einsum("ij,i->j", present, expected)
-        wanted = _is_surprising(present.sum(axis=0), present[labels == 1].sum(axis=0), due, tested)
-        if admission:
-            paired = admitted | (np.arange(len(terms)) < _PAIRED_TERMS)
-            wanted[paired] |= _in_surprising_pairs(present[:, paired], labels, expected)
-            if not (wanted & ~admitted).any():
-                break
-        admitted |= wanted
-        machine = FactorizationMachine.fit(present[:, admitted], labels, rank)
-    return ToxicityModel(terms[admitted], machine)
+    return (texts > 1) & (evidence > np.log(np.maximum(tests, 2)))
+
+
+def _in_surprising_pairs(
+    bits: np.ndarray, start: int, labels: np.ndarray, expected: np.ndarray, rivals: np.ndarray
+) -> np.ndarray:
+    """The rows of ``bits`` in pairs that mark unexpected labels, between the tile at ``start`` and all from it on."""
+
+    def tile(first: int) -> np.ndarray:
+        return np.unpackbits(bits[first : first + _TILE_TERMS], axis=1, count=len(labels)).astype(np.float32)
+
+    own, wanted = slice(start, start + _TILE_TERMS), np.zeros(len(bits), dtype=bool)
+    weighted = [tile(start) * weights.astype(np.float32) for weights in (np.ones(len(labels)), labels, expected)]
+    for first in range(start, len(bits), _TILE_TERMS):
+        other, present = slice(first, first + _TILE_TERMS), tile(first).T
+        texts, toxic, due = ((rows @ present).astype(np.float64) for rows in weighted)
+        surprising = _is_surprising(texts, toxic, due, np.outer(rivals[own], rivals[other]) / 2)
+        surprising = np.triu(surprising, start - first + 1)
+        wanted[own] |= surprising.any(axis=1)
+        wanted[other] |= surprising.any(axis=0)
+    return np.flatnonzero(wanted)
+
+
+class _TermSearch:
+    """Searches all terms of a sample, and all their pairs, for those whose labels are not the ``expected`` ones."""
+
+    def __init__(self, sample: DataFrame):
+        examples = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
+        self._doc_ids, self.labels = examples["doc_id"].combine_chunks(), examples["label"].to_numpy()
+        self._postings = _postings(sample)
+        terms_by_texts = np.zeros(len(examples) + 1)
+        for texts, terms in self._postings.groupBy(F.size("doc_ids")).count().collect():
+            terms_by_texts[texts] = terms
+        self._vocabulary = int(terms_by_texts.sum())
+        # A pair counts as one among the pairs of terms at least as frequent, so that the multitude of rare pairs
+        # does not drown out the common ones. The harmonic factor keeps the chances of all pairs below one in sum.
+        as_frequent = np.maximum(terms_by_texts[::-1].cumsum()[::-1], 1)
+        self._rivals_by_texts = as_frequent * (1 + np.log(max(self._vocabulary, 1)))
+
+    def _bit_rows(self, postings: DataFrame) -> tuple[pd.Index, np.ndarray]:
+        """The terms in order, and for each of them one packed bit per example."""
+        doc_ids, width = self._doc_ids, -(-len(self.labels) // 8)
+
+        def packed(lists: pa.Array) -> pa.Array:
+            owners, places = _occurrences(lists, doc_ids)
+            rows = np.zeros((len(lists), width), np.uint8)
+            np.bitwise_or.at(rows, (owners, places // 8), (128 >> places % 8).astype(np.uint8))
+            return pa.array([row.tobytes() for row in rows], pa.binary())
+
+        found = postings.select("term", F.arrow_udf(packed, "binary")("doc_ids").alias("bits")).toArrow()
+        terms, bits = found.sort_by("term").columns
+        return pd.Index(terms.to_numpy()), np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(len(bits), width)
+
+    def presence(self, terms: pd.Index) -> np.ndarray:
+        """Whether each example holds each of the sorted ``terms``."""
+        _, bits = self._bit_rows(self._postings.where(F.col("term").isin(terms.tolist())))
+        return np.unpackbits(bits, axis=1, count=len(self.labels)).view(bool).T
+
+    def alone(self, expected: np.ndarray) -> pd.Index:
+        """The terms that are surprising by themselves."""
+        doc_ids, labels, tests = self._doc_ids, self.labels, self._vocabulary
+
+        def is_wanted(lists: pa.Array) -> pa.Array:
+            owners, places = _occurrences(lists, doc_ids)
+            sums = (np.bincount(owners, weights, len(lists)) for weights in (None, labels[places], expected[places]))
+            return pa.array(_is_surprising(*sums, tests))
+
+        wanted = self._postings.where(F.arrow_udf(is_wanted, "boolean")("doc_ids"))
+        return pd.Index(wanted.select("term").toArrow()["term"].to_numpy())
+
+    def in_pairs(self, expected: np.ndarray) -> pd.Index:
+        """The terms that are surprising together with some other.
+
+        By the log sum inequality, the evidence of any texts is at most the log loss of the toxic ones or of
+        the clean ones among them. A term with too little of both is thus known to be in no surprising pair.
+        """
+        doc_ids, labels, rivals_by_texts = self._doc_ids, self.labels, self._rivals_by_texts
+        losses = -np.log(np.maximum(np.where(labels, expected, 1 - expected), np.finfo(float).tiny))
+        least_evidence = np.log(rivals_by_texts * rivals_by_texts.min() / 2)
+
+        def is_possible(lists: pa.Array) -> pa.Array:
+            owners, places = _occurrences(lists, doc_ids)
+            by_label = np.bincount(2 * owners + labels[places], losses[places], 2 * len(lists)).reshape(-1, 2)
+            return pa.array(by_label.max(axis=1) > least_evidence[lists.value_lengths().to_numpy()])
+
+        terms, bits = self._bit_rows(self._postings.where(F.arrow_udf(is_possible, "boolean")("doc_ids")))
+        rivals = rivals_by_texts[np.bitwise_count(bits).sum(axis=1)]
+
+        def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in batch["id"].to_pylist():
+                    yield pa.record_batch({"place": _in_surprising_pairs(bits, start, labels, expected, rivals)})
+
+        tiles = self._postings.sparkSession.range(0, len(terms), _TILE_TERMS, len(terms) // _TILE_TERMS + 1)
+        return terms[np.unique(tiles.mapInArrow(paired, "place long").toArrow()["place"].to_numpy())]
+
+
+def _fit(search: _TermSearch, rank: int) -> ToxicityModel:
+    """Admit the terms that the model fails to explain, alone or else in pairs, and fit again until none is left."""
+    terms, present = pd.Index([], dtype=np.int64), np.zeros((len(search.labels), 0), dtype=bool)
+    while True:
+        machine = FactorizationMachine.fit(present, search.labels, rank)
+        expected = machine.probabilities(present.astype(np.float32))
+        wanted = search.alone(expected).difference(terms)
+        if wanted.empty:
+            wanted = search.in_pairs(expected).difference(terms)
+        if wanted.empty:
+            return ToxicityModel(terms, machine)
+        terms = terms.union(wanted).sort_values()
+        present = search.presence(terms)
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    max_examples: int = 10_000,
-    max_terms: int = 2048,
-    rank: int = 8,
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 10_000, *, rank: int = 8
 ) -> ToxicityModel:
     """Fit on a ``labelled_sample`` of at most ``max_examples`` documents; ``rank`` 0 leaves out the pairs.
 
-    Spark counts the sample's terms and picks ``max_terms`` candidates. Only one bit per example and
-    candidate is collected, however long the texts are.
+    Spark tests all of the sample's terms and pairs. Only one bit per example is collected, however
+    long the texts are, for each term that is admitted or that could be in a surprising pair.
     """
     with temporary_steps():
         sample = _without_copies(spread(materialize(labelled_sample(docs, labels, label, max_examples))))
-        terms, tested = _candidate_terms(sample, max_terms)
-
-        def bit_rows(texts: list[bytes]) -> pa.Array:
-            return pa.array([row.tobytes() for row in np.packbits(_presence(texts, terms), axis=1)], pa.binary())
-
-        encoded = sample.select("doc_id", "label", from_text(bit_rows, "binary").alias("bits"))
-        examples = encoded.toArrow().sort_by("doc_id")
-    bits = np.frombuffer(b"".join(examples["bits"].to_pylist()), np.uint8).reshape(len(examples), -(-len(terms) // 8))
-    present = np.unpackbits(bits, axis=1, count=len(terms)).view(bool)
-    return _fit(present, examples["label"].to_numpy(), terms, tested, rank)
+        return _fit(_TermSearch(sample), rank)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from hearthbook.llm import toxicity
 from hearthbook.llm.documents import labelled_sample
 from hearthbook.llm.factorization import FactorizationMachine
 from hearthbook.llm.quality_neighbours import score_quality, train_quality_model, vote
@@ -53,6 +54,42 @@ def test_pairs_are_learned_that_no_additive_model_can_learn(spark):
     assert accuracy(spark, score_toxicity, train_toxicity_model(*training, rank=0), held_out) < 0.8
 
 
+def test_a_pair_of_rare_words_is_learned_in_a_large_vocabulary(spark):
+    # Made-up words and labels. "zog" and "qux" are each in 1.5% of the texts, rarer than 3,000 other words, and one
+    # text in seven is toxic with either as without. Yet together they are always toxic, and apart never.
+    rng, vocabulary = random.Random(8), [f"w{number}" for number in range(3000)]
+
+    def examples(*kinds):
+        return [
+            (" ".join([*rng.sample(vocabulary, 80), added]), label)
+            for added, label, count in kinds
+            for _ in range(count)
+        ]
+
+    training = examples(("zog qux", 1, 18), ("zog", 0, 108), ("qux", 0, 108), ("", 1, 1182), ("", 0, 6984))
+    held_out = examples(("zog qux", 1, 20), ("zog", 0, 20), ("qux", 0, 20), ("", 0, 20))
+    assert accuracy(spark, score_toxicity, train_toxicity_model(*labelled(spark, training)), held_out) == 1
+
+
+def test_the_pruned_search_for_pairs_equals_testing_them_all(spark):
+    rng, names = np.random.default_rng(9), np.array([f"w{number}" for number in range(1500)])
+    present = rng.random((2000, len(names))) < np.geomspace(0.15, 0.008, len(names))
+    labels = (rng.random(len(present)) < 0.1) * 1
+    for pair in range(20):
+        rows = slice(20 * pair, 20 * pair + 4 + pair // 2)
+        present[rows, rng.choice(len(names), 2)], labels[rows] = True, 1
+    texts = [(doc_id, int(labels[doc_id]), " ".join(names[row])) for doc_id, row in enumerate(present)]
+    search = toxicity._TermSearch(literal_table(spark, texts, "doc_id long, label int, text string"))
+
+    features, counts = present * 1.0, present.sum(axis=0)
+    together, toxic = features.T @ features, (features.T * labels) @ features
+    rivals = (counts >= counts[:, None]).sum(axis=1) * (1 + np.log(len(names)))
+    surprising = toxicity._is_surprising(together, toxic, together * 0.1, np.outer(rivals, rivals) / 2)
+    np.fill_diagonal(surprising, False)
+    expected, _ = toxicity._terms([" ".join(names[surprising.any(axis=0)]).encode()])
+    assert len(expected) > 10 and search.in_pairs(np.full(len(labels), 0.1)).tolist() == sorted(expected)
+
+
 def test_one_insult_counts_in_a_long_text_and_a_much_copied_text_taints_no_words(spark):
     rng = random.Random(3)
     copied = f"{' '.join(f'rare{number}' for number in range(150))}"
