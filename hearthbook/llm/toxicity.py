@@ -16,19 +16,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import grouped
 from hearthbook.llm.documents import from_text, labelled_sample, with_fields
 from hearthbook.llm.factorization import FactorizationMachine
-from hearthbook.llm.words import ALPHANUMERIC, Words, lower_cased, sequence_hashes, span_hashes
+from hearthbook.llm.near_duplicates import drop_near_duplicates
+from hearthbook.llm.words import ALPHANUMERIC, Words, lower_cased, span_hashes
 from hearthbook.operators.scaling import spread
 from hearthbook.sources.scratch import materialize, temporary_steps
 
 # The first bytes of longer words are terms too, so that rare forms of one stem pool their evidence.
 _STEM_BYTES = (5, 7)
-_COPY_SHINGLE_WORDS, _SKETCH_HASHES = 5, 4
 # Pairs are counted between two tiles of this many terms at a time.
 _TILE_TERMS = 512
 
@@ -69,21 +69,10 @@ class ToxicityModel:
 def _without_copies(sample: DataFrame) -> DataFrame:
     """One example of each group of near copies, lest every word of a much-copied text seem to matter.
 
-    An example goes if any of its few least shingle hashes is also one of an earlier example with its label.
+    Copies have the same label and a Jaccard similarity of 0.8 or more. Sharing a passage is not enough.
     """
-
-    def sketch(word_hashes: np.ndarray) -> np.ndarray:
-        whole = max(len(word_hashes) - _COPY_SHINGLE_WORDS + 1, 1)
-        return np.unique(sequence_hashes(word_hashes, _COPY_SHINGLE_WORDS)[:whole].view(np.int64))[:_SKETCH_HASHES]
-
-    def sketches(texts: list[bytes]) -> pa.Array:
-        words = Words.split(texts, ALPHANUMERIC)
-        return pa.array(map(sketch, np.split(words.hashes, words.first[1:-1])), pa.list_(pa.int64()))
-
-    sketched = sample.select("doc_id", "label", from_text(sketches, "array<long>").alias("sketch"))
-    first = F.min("doc_id").over(Window.partitionBy("shingle", "label"))
-    copies = sketched.withColumn("shingle", F.explode("sketch")).withColumn("first", first).where("doc_id > first")
-    return sample.join(materialize(copies.select("doc_id")), "doc_id", "left_anti")
+    clean, toxic = (drop_near_duplicates(sample.where(F.col("label") == label)) for label in (0, 1))
+    return materialize(clean.unionByName(toxic))
 
 
 def _postings(sample: DataFrame) -> DataFrame:
@@ -227,7 +216,7 @@ def train_toxicity_model(
     long the texts are, for each term that is admitted or that could be in a surprising pair.
     """
     with temporary_steps():
-        sample = _without_copies(spread(materialize(labelled_sample(docs, labels, label, max_examples))))
+        sample = spread(_without_copies(materialize(labelled_sample(docs, labels, label, max_examples))))
         return _fit(_TermSearch(sample), rank)
 
 

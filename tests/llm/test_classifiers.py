@@ -101,6 +101,15 @@ def test_one_insult_counts_in_a_long_text_and_a_much_copied_text_taints_no_words
     assert accuracy(spark, score_toxicity, train_toxicity_model(*labelled(spark, training)), held_out) == 1
 
 
+def test_only_near_copies_with_the_same_label_leave_the_training_sample(spark):
+    rng = random.Random(10)
+    passage, copied = prose(rng, 40), prose(rng, 200)
+    distinct = [(doc_id, 1, f"{passage} {prose(rng, 40)}") for doc_id in range(30)]
+    copies = [(30, 1, copied), (31, 1, copied), (32, 1, f"{copied} again"), (33, 0, copied)]
+    sample = literal_table(spark, distinct + copies, "doc_id long, label int, text string")
+    assert sorted(row["doc_id"] for row in toxicity._without_copies(sample).collect()) == [*range(31), 33]
+
+
 def test_blocked_votes_equal_a_full_sort():
     rng = np.random.default_rng(4)
     points = rng.normal(size=(3700, 5))
