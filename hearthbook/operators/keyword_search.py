@@ -58,9 +58,13 @@ def term_shard() -> Column:
     return F.coalesce(F.crc32("term") % TERM_SHARDS, F.lit(TERM_SHARDS)).cast("int").alias("shard")
 
 
+def _filters_of(queries: DataFrame) -> dict[str, str]:
+    return {wanted: label for wanted, label in FILTERS.items() if wanted in queries.columns}
+
+
 def passes_filters(queries: DataFrame) -> Column:
     """Whether a document's labels pass those of the filters that the queries have."""
-    present = {wanted: label for wanted, label in FILTERS.items() if wanted in queries.columns}
+    present = _filters_of(queries)
     return all_of(F.col(wanted).isNull() | (F.col(wanted) == F.col(label)) for wanted, label in present.items())
 
 
@@ -143,7 +147,7 @@ def search(corpus: Corpus, queries: DataFrame, k: int, is_candidate: Column | No
 
     Postings are shuffled by unit. Each query's scores then add up in place, so the shuffle neither
     grows with the number of queries nor piles up on a common term. In a large corpus only the
-    ``contenders`` are scored in full, and the lists of common terms are not shuffled at all.
+    ``contenders`` are scored in full, in tiles whose size does not depend on the corpus.
     """
     terms = _query_terms(queries)
     mean_length = corpus.total_length / corpus.size if corpus.total_length else 1.0
@@ -154,12 +158,11 @@ def search(corpus: Corpus, queries: DataFrame, k: int, is_candidate: Column | No
     rarity = postings.groupBy("term").agg(idf.alias("idf"), (idf * F.max("saturation")).alias("ceiling"))
     weighted_terms = materialize(lookup_join(terms, rarity, "term"))
 
-    candidates, passes = postings if is_candidate is None else postings.where(is_candidate), passes_filters(queries)
-    if corpus.size < PRUNE_FROM_UNITS:
-        matched = lookup_join(candidates.repartition(*corpus.unit), weighted_terms, "term").where(passes)
-    else:
-        wanted = lookup_join(contenders(candidates, weighted_terms, corpus.unit, k, passes), weighted_terms, "query_id")
-        matched = candidates.join(materialize(wanted), [*corpus.unit, "term"])
+    candidates = postings if is_candidate is None else postings.where(is_candidate)
+    if corpus.size >= PRUNE_FROM_UNITS:
+        scores = contenders(candidates, weighted_terms, corpus.unit, k, _filters_of(queries), SCORE_PLACES)
+        return ranked(scores, corpus.unit, k)
+    matched = lookup_join(candidates.repartition(*corpus.unit), weighted_terms, "term").where(passes_filters(queries))
     score = F.round(F.sum(F.col("idf") * F.col("saturation")), SCORE_PLACES).alias("score")
     return ranked(matched.groupBy("query_id", *corpus.unit, *LABELS).agg(score), corpus.unit, k)
 

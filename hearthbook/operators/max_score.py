@@ -2,42 +2,129 @@
 
 A common term has the longest list and adds the least. Once ``k`` units are known to reach some score,
 a query's weakest terms cannot lift a unit that far by themselves, so their lists need not be scored.
+
+Postings and queries meet in shuffled tiles of bounded size, and a tile emits ``k`` rows per query at
+most. So pairs of query and unit are never stored or sent, even where the bounds rule out few of them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from hearthbook.operators.scaling import lookup_join, rows_for_keys, stack, top_per_group
-from hearthbook.sources.scratch import materialize
+from hearthbook.operators.documents import LABELS
+from hearthbook.session import ship_code_with_tasks
 
-# Scores this close may round to a tie, which the unit's key decides.
-_TIE_MARGIN = 1e-5
+TILE_POSTINGS = 200_000
+TILE_TERMS = 50_000
+_LISTS_KEPT = 1024
 
 
-def contenders(postings: DataFrame, terms: DataFrame, unit: tuple[str, ...], k: int, passes: Column) -> DataFrame:
-    """Each ``query_id`` with every unit that may be among its best ``k``.
+def _max_score(lists: Sequence[tuple], unit_count: int, k: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    """The units that may come within ``margin`` of the best ``k``, in order, and their full scores.
 
-    A score sums ``idf`` times ``saturation`` over a query's ``terms`` and those ``postings`` for which
-    ``passes`` holds. No term adds more than its ``ceiling``.
+    ``lists`` has each term's ceiling, idf, ordered units and their saturations, the strongest term first.
     """
+    scores, left = np.zeros(unit_count), None
+    slack = sum(ceiling for ceiling, *_ in lists)
+    for ceiling, idf, units, saturations in lists:
+        slack -= ceiling
+        if left is None:
+            scores[units] += idf * saturations
+            if len(units) >= k and (bar := np.partition(scores[units], -k)[-k] - margin) > slack:
+                left = np.flatnonzero(scores + slack >= bar)
+        elif len(units):
+            places = np.searchsorted(units, left).clip(max=len(units) - 1)
+            scores[left] += np.where(units[places] == left, idf * saturations[places], 0.0)
+    left = np.flatnonzero(scores) if left is None else left
+    return left, scores[left]
+
+
+def _numbered_units(postings: pa.Table, unit: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
+    """One posting of each unit, in the order of their keys, and every posting's place among those."""
+    numbers = np.zeros(len(postings), np.int64)
+    for name in unit:
+        keys = postings[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        ranks = pc.rank(keys.dictionary).take(keys.indices).to_numpy().astype(np.int64) - 1
+        _, firsts, numbers = np.unique(numbers * len(keys.dictionary) + ranks, return_index=True, return_inverse=True)
+    return postings.take(firsts), numbers
+
+
+def _best_in_tile(
+    postings: pa.Table, terms: pa.Table, unit: Sequence[str], k: int, filters: Mapping[str, str], places: int
+) -> pa.Table:
+    units, numbers = _numbered_units(postings, unit)
+    words = postings["term"].combine_chunks().dictionary_encode()
+    codes, saturations = words.indices.to_numpy(), postings["saturation"].to_numpy()
+    by_term = np.split(np.lexsort((numbers, codes)), np.cumsum(np.bincount(codes)))
+    rows_of_term = dict(zip(words.dictionary.to_pylist(), by_term))
+
+    @lru_cache(_LISTS_KEPT)
+    def posting_list(term: str, *wanted: str | None) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows_of_term[term]
+        for label, value in zip(filters.values(), wanted):
+            if value is not None:
+                rows = rows[pc.equal(units[label], value).fill_null(False).to_numpy()[numbers[rows]]]
+        return numbers[rows], saturations[rows]
+
+    queries = defaultdict(list)
+    present = terms.filter(pc.is_in(terms["term"], words.dictionary))
+    for row in present.sort_by([("ceiling", "descending"), ("term", "ascending")]).to_pylist():
+        queries[row["query_id"]].append(row)
+
+    askers, hits, hit_scores = [], [], []
+    for query_id, own in queries.items():
+        lists = [(row["ceiling"], row["idf"], *posting_list(row["term"], *map(row.get, filters))) for row in own]
+        # Scores this close may round to a tie, which the unit's key decides.
+        left, scores = _max_score(lists, len(units), k, margin=10.0 ** (1 - places))
+        rounded = np.floor(scores * 10**places + 0.5) / 10**places
+        best = np.argsort(-rounded, kind="stable")[:k]
+        askers += [query_id] * len(best)
+        hits += left[best].tolist()
+        hit_scores += rounded[best].tolist()
+    found = units.select([*unit, *LABELS]).take(pa.array(hits, pa.int64()))
+    asked = found.add_column(0, "query_id", pa.array(askers, terms["query_id"].type))
+    return asked.append_column("score", pa.array(hit_scores, pa.float64()))
+
+
+def contenders(
+    postings: DataFrame, terms: DataFrame, unit: tuple[str, ...], k: int, filters: Mapping[str, str], places: int
+) -> DataFrame:
+    """Each ``query_id`` with every unit that may be among its best ``k``, its labels and its ``score``.
+
+    A score sums ``idf`` times ``saturation`` over a query's ``terms`` and is rounded to ``places``. No
+    term adds more than its ``ceiling``. ``filters`` maps columns of the terms to the labels of the
+    ``postings`` that must equal them, unless they are null.
+    """
+    postings = postings.select(*unit, *LABELS, "term", "saturation")
+    schema = StructType([terms.schema["query_id"], *postings.schema.fields[:-2]]).add("score", "double").toNullable()
+    no_hits = to_arrow_schema(schema).empty_table()
+    rows, columns = math.ceil(postings.count() / TILE_POSTINGS) or 1, math.ceil(terms.count() / TILE_TERMS) or 1
+    ship_code_with_tasks()
+
+    def one_of(count: int, *key: str) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(count)).cast("int")
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def tiled(side: DataFrame, row: Column, column: Column):
+        placed = side.withColumn("row", row).withColumn("column", column)
+        return placed.repartition(rows * columns, "row", "column").groupBy("row", "column")
+
+    def search_tile(tile_postings: pa.Table, tile_terms: pa.Table) -> pa.Table:
+        if min(len(tile_postings), len(tile_terms), k) < 1:
+            return no_hits
+        return _best_in_tile(tile_postings, tile_terms, unit, k, filters, places).cast(no_hits.schema)
 
-    def partial_scores(some_postings: DataFrame, some_terms: DataFrame) -> DataFrame:
-        matched = lookup_join(some_postings.repartition(*unit), some_terms, "term").where(passes)
-        return matched.groupBy("query_id", *unit).agg(F.sum(F.col("idf") * F.col("saturation")).alias("score"))
-
-    def bars(scores: DataFrame) -> DataFrame:
-        best = top_per_group(scores, "query_id", [F.desc("score")], k, "place")
-        return best.where(F.col("place") == k).select("query_id", (F.col("score") - _TIE_MARGIN).alias("bar"))
-
-    champions = top_per_group(postings, ["term", "doc_category"], [F.desc("saturation"), *unit], k, "place")
-    with_weaker_terms = F.sum("ceiling").over(Window.partitionBy("query_id").orderBy("ceiling", "term"))
-    is_essential = F.col("bar").isNull() | (with_weaker_terms >= F.col("bar"))
-    barred = terms.join(bars(partial_scores(champions, terms)), "query_id", "left")
-    sorted_out = materialize(barred.withColumn("is_essential", is_essential))
-
-    essential = sorted_out.where("is_essential")
-    scores = partial_scores(rows_for_keys(postings, essential, "term"), essential)
-    known = stack([sorted_out.where("NOT is_essential"), bars(scores)]).groupBy("query_id")
-    hurdles = materialize(known.agg(F.max("bar").alias("bar"), F.sum("ceiling").alias("slack")))
-    judged = lookup_join(scores, hurdles, "query_id", "left").fillna(0.0, ["bar", "slack"])
-    return judged.where("score + slack >= bar").select("query_id", *unit)
+    posting_tiles = tiled(postings, one_of(rows, *unit), each_of(columns))
+    term_tiles = tiled(terms, each_of(rows), one_of(columns, "query_id"))
+    return posting_tiles.cogroup(term_tiles).applyInArrow(search_tile, schema)
