@@ -45,3 +45,9 @@ def test_a_filtered_search_among_ties_stores_no_pairs(spark, tmp_path, tied_libr
     name = "policy_search_filtered"
     with storing_no_pairs(tmp_path / "scratch"):
         assert_same_table(JOBS[name](spark, tied_library), run_sql(stated_sql(name), tied_library))
+
+
+def test_a_hybrid_search_among_ties_stores_no_pairs(spark, tmp_path, tied_library):
+    name = "policy_search_hybrid"
+    with storing_no_pairs(tmp_path / "scratch"):
+        assert_same_table(JOBS[name](spark, tied_library), run_sql(stated_sql(name), tied_library))
