@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from hearthbook.functions.labels import all_of
 from hearthbook.functions.ratios import EXPOSURE_TYPE, quotient
 from hearthbook.operators.question_grammar import PAIRED
-from hearthbook.operators.scaling import lookup_join, stack
+from hearthbook.operators.scaling import lookup_join, stack, with_membership
 from hearthbook.operators.semantic import Field, Metric, Model, meets_bound
 from hearthbook.sources.literals import empty_table
-from hearthbook.sources.scratch import materialize
+from hearthbook.sources.scratch import materialize, releasing_shuffles
 
 _REQUEST = ["request", "privileged", "measure"]
 _ANSWERS = "request string, privileged boolean, measure string, dimension_values array<string>, answer string"
 # Numbers beyond this many bands share the last one.
 _BANDS = 20
+# Up to this many distinct bounds are compared one by one. For more, numbers are rounded to a common step.
+_LISTED_BOUNDS = 64
+_SIGNS = {"min": -1, "max": 1}
+_TOTAL = "decimal(28,2)"
 
 
 def _label(field: Field) -> Column:
@@ -51,8 +55,14 @@ def _cents(name: str) -> Column:
 def _levels(requests: DataFrame) -> dict[str, Column]:
     """Each tested field in cents, made as coarse as it can be without changing its side of any bound."""
     bound = F.col("bound")
+    bounds = requests.where(bound.isNotNull()).select("field", "bound").distinct()
+    listed = bounds.limit(_LISTED_BOUNDS + 1).collect()
+    if len(listed) <= _LISTED_BOUNDS:
+        fields = sorted({row.field for row in listed})
+        return {name: _nearest_level(name, sorted(row.bound for row in listed if row.field == name)) for name in fields}
+
     roundness = F.coalesce(*(F.when(bound % 10**zeros == 0, 10**zeros) for zeros in range(9, -1, -1)))
-    extents = requests.where(bound.isNotNull()).groupBy("field").agg(F.min(roundness), F.min(bound), F.max(bound))
+    extents = bounds.groupBy("field").agg(F.min(roundness), F.min(bound), F.max(bound))
     levels = {}
     for name, step, lowest, highest in extents.collect():
         cents, excess = _cents(name), F.pmod(_cents(name), F.lit(step))
@@ -61,57 +71,145 @@ def _levels(requests: DataFrame) -> dict[str, Column]:
     return levels
 
 
-def _described(model: Model, tables: Mapping[str, DataFrame], table: str, levels: Mapping[str, Column], *kept: Column):
-    """A table's labels and the extremes of its numbers, for each link key and each value of what is ``kept``."""
-    fields = [field for field in model.fields if field.table == table]
-    rows = tables[table].withColumns({field.name: field.expression() for field in fields if field.expression})
-    labels = [label.alias(name) for name, label in _labels(model, table).items()]
-    extremes = [
-        extreme(levels[field.name]).alias(f"{extreme.__name__}_{field.name}")
-        for field in fields
-        if field.name in levels
-        for extreme in (F.min, F.max)
-    ]
-    alike = rows.groupBy("privileged", model.relationship.key, *labels, *kept)
-    return alike.agg(F.count("*").alias("copies"), *extremes)
+def _nearest_level(name: str, bounds: Sequence[int]) -> Column:
+    """One level for each of the ascending bounds, and one for each gap beside them."""
+    cents = _cents(name)
+    reached = [F.when(cents >= bound, F.least(cents, F.lit(bound + 1))) for bound in reversed(bounds)]
+    return F.coalesce(*reached, F.when(cents.isNotNull(), bounds[0] - 1))
+
+
+def _described(model: Model, table: str, levels: Mapping[str, Column], names: Sequence[str]) -> dict[str, Column]:
+    """Those of the named labels and extremes that a table has. A lowest number is the highest of the negated ones."""
+    own = {name: level for name, level in levels.items() if model.field(name).table == table}
+    extremes = {f"{side}_{name}": level * sign for name, level in own.items() for side, sign in _SIGNS.items()}
+    return {name: column.alias(name) for name, column in (_labels(model, table) | extremes).items() if name in names}
+
+
+def _with_fields(model: Model, tables: Mapping[str, DataFrame], table: str) -> DataFrame:
+    computed = [field for field in model.fields if field.table == table and field.expression]
+    return tables[table].withColumns({field.name: field.expression() for field in computed})
+
+
+def _in_cells(rows: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
+    """For each kind of caller and ``key`` its ``cells``: the distinct labels of its rows, with their extremes."""
+    described = [name for name in rows.columns if name not in ("privileged", key)]
+    extremes = [F.max(name).alias(name) for name in described if name not in labels]
+    cells = rows.groupBy("privileged", key, *(name for name in described if name in labels)).agg(F.lit(0), *extremes)
+    return cells.groupBy("privileged", key).agg(F.sort_array(F.collect_list(F.struct(*described))).alias("cells"))
+
+
+def _sums(metrics: Sequence[Metric]) -> list[Column]:
+    counts = [f"rows_{metric.name}" for metric in metrics]
+    totals = [f"total_{metric.name}" for metric in metrics if metric.aggregation != "count"]
+    return [F.sum(name).alias(name) for name in counts] + [F.sum(name).cast(_TOTAL).alias(name) for name in totals]
+
+
+def _units(
+    model: Model,
+    tables: Mapping[str, DataFrame],
+    metrics: Sequence[Metric],
+    levels: Mapping[str, Column],
+    labels: Sequence[str],
+    extremes: Sequence[str],
+) -> DataFrame:
+    """The rows and ids of the metrics' table as their ``cells``, with the sums of all that have those cells.
+
+    An id that occurs once is counted along with its row. Only the rows of a repeated id are brought together.
+    """
+    table, link, names = metrics[0].table, model.relationship, [*labels, *extremes]
+    other, key = link.one if table == link.many else link.many, model.table_keys[table]
+    own, theirs = (_described(model, side, levels, names) for side in (table, other))
+    paired = F.lit("true").alias(PAIRED)
+    partners = _with_fields(model, tables, other).select("privileged", link.key, paired, *theirs.values())
+
+    rows, id_counts = _with_fields(model, tables, table), []
+    is_repeated, weights = F.col("is_repeated"), []
+    for metric in metrics:
+        if metric.aggregation == "count":
+            id_counts.append(f"rows_{metric.name}")
+            counts = F.col(key).isNotNull() & ~is_repeated
+        else:
+            value = F.col(metric.field).cast("decimal(18,2)")
+            weights.append(value.alias(f"total_{metric.name}"))
+            counts = value.isNotNull()
+        weights.append(F.when(counts, 1).alias(f"rows_{metric.name}"))
+    if id_counts:
+        repeated = rows.dropna(subset=key).groupBy("privileged", key).count().where("count > 1").drop("count")
+        rows = with_membership(rows, materialize(repeated), "is_repeated")
+    else:
+        rows = rows.withColumn("is_repeated", F.lit(False))
+
+    repeated_id = F.when(is_repeated, F.col(key)).alias("repeated_id")
+    narrow = rows.select("privileged", link.key, repeated_id, *own.values(), *weights)
+    joined = lookup_join(narrow, _in_cells(partners, link.key, labels), ["privileged", link.key], "left")
+    alike = materialize(joined.groupBy("privileged", "repeated_id", *own, "cells").agg(*_sums(metrics)))
+
+    def with_own(partner: Column) -> Column:
+        return F.struct(*((F.col(name) if name in own else partner[name]).alias(name) for name in names))
+
+    no_partner = F.array(F.get("cells", 0))
+    units = alike.withColumn("cells", F.transform(F.coalesce("cells", no_partner), with_own)).drop(*own)
+    of_repeated = units.dropna(subset="repeated_id").select("privileged", "repeated_id", F.inline_outer("cells"))
+    ids = _in_cells(of_repeated, "repeated_id", labels).select("*", *(F.lit(1).alias(name) for name in id_counts))
+    return stack([units, ids]) if id_counts else units
 
 
 def _histogram(
     model: Model, tables: Mapping[str, DataFrame], uses: Sequence[Row], levels: Mapping[str, Column], labels: list[str]
 ) -> DataFrame:
-    """The bars of metrics that share a table and either count its ids or measure its rows."""
+    """The bars of metrics that share a table.
+
+    Units that no test of one extreme can tell apart are summed first. The combinations of labels are
+    then worked out within each remaining row, so that only bars are shuffled for them.
+    """
     metrics = [model.metric(name) for name in sorted({use.measure for use in uses})]
-    table, link = metrics[0].table, model.relationship
-    key, counts_ids = F.col(model.table_keys[table]), metrics[0].aggregation == "count"
-    own_levels = [level.alias(name) for name, level in levels.items() if model.field(name).table == table]
-    measured = [F.col(metric.field).cast("decimal(18,2)").alias(metric.name) for metric in metrics if not counts_ids]
-    values = key if counts_ids else F.struct(*measured, *own_levels)
-    own = _described(model, tables, table, levels, values.alias("values"))
-    unit = F.struct("values") if counts_ids else F.struct(link.key, *_labels(model, table), "values", "copies")
-    partners = _described(model, tables, link.one if table == link.many else link.many, levels).drop("copies")
-    own = own.where(F.col("values").isNotNull()).withColumn("unit", unit)
-    rows = lookup_join(own, partners.withColumn(PAIRED, F.lit("true")), ["privileged", link.key], "left")
-
-    extremes = sorted({use.extreme for use in uses} - {""})
-    in_use = [F.when(F.getbit("labels", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(labels)]
-    furthest = [(F.max if name.startswith("max") else F.min)(name).alias(name) for name in extremes]
-    cells = (
-        rows.withColumn("labels", F.explode(F.lit(sorted({use.labels for use in uses}))))
-        .groupBy("privileged", "unit", "labels", *in_use)
-        .agg(F.lit(0).cast("long").alias("untested"), *furthest)
-    )
-    tests = [
-        F.struct(F.lit(name).alias("extreme"), F.col(name or "untested").alias("level")) for name in ["", *extremes]
-    ]
+    used = {PAIRED} | {name for use in uses for bit, name in enumerate(labels) if use.labels >> bit & 1}
+    bits = {name: bit for bit, name in enumerate(labels) if name in used}
+    extremes = sorted({use.extreme for use in uses})
+    units = _units(model, tables, metrics, levels, list(bits), [name for name in extremes if name])
+
+    def tested(cell: Column) -> Column:
+        level = F.coalesce(*(F.when(F.col("extreme") == name, cell[name] if name else 0) for name in extremes))
+        return F.struct(*(cell[name].alias(name) for name in bits), level.cast("long").alias("level"))
+
+    def grouped(cell: Column) -> Column:
+        in_use = (F.when(F.getbit("labels", F.lit(bit)) == 1, cell[name]).alias(name) for name, bit in bits.items())
+        return F.struct(F.struct(*in_use).alias("group"), cell["level"].alias("level"))
+
+    def ends_group(cell: Column, place: Column) -> Column:
+        return ~cell["group"].eqNullSafe(F.get("cells", place + 1)["group"])
 
     def bar(metric: Metric) -> Column:
-        value = F.lit(0) if counts_ids else F.col("unit.values")[metric.name]
-        copies = F.lit(1) if counts_ids else F.when(value.isNotNull(), F.col("unit.copies"))
-        total = F.sum(value * copies).cast("decimal(28,2)")
-        return F.struct(F.lit(metric.name).alias("measure"), total.alias("total"), F.sum(copies).alias("rows"))
+        counts_ids, rows = metric.aggregation == "count", F.col(f"rows_{metric.name}")
+        total = F.lit(0).cast(_TOTAL) if counts_ids else F.col(f"total_{metric.name}")
+        figures = F.struct(F.lit(metric.name).alias("measure"), total.alias("total"), rows.alias("rows"))
+        return F.when(rows.isNotNull(), figures) if counts_ids else figures
 
-    bars = cells.select("*", F.inline(F.array(*tests))).groupBy("privileged", "labels", *labels, "extreme", "level")
-    return bars.agg(F.array(*map(bar, metrics)).alias("bars")).select("*", F.inline("bars")).drop("bars")
+    combinations = (
+        F.when(F.col("extreme") == name, F.lit(sorted({use.labels for use in uses if use.extreme == name})))
+        for name in extremes
+    )
+    sign = F.when(F.col("extreme").startswith("min"), _SIGNS["min"]).otherwise(_SIGNS["max"])
+    return (
+        units.withColumn("extreme", F.explode(F.lit(extremes)))
+        .withColumn("cells", F.transform("cells", tested))
+        .groupBy("privileged", "extreme", "cells")
+        .agg(*_sums(metrics))
+        .withColumn("labels", F.explode(F.coalesce(*combinations)))
+        .withColumn("cells", F.sort_array(F.transform("cells", grouped)))
+        .select("*", F.inline_outer(F.filter("cells", ends_group)))
+        .groupBy("privileged", "labels", "extreme", "level", *(F.col("group")[name].alias(name) for name in bits))
+        .agg(*_sums(metrics))
+        .select(
+            "privileged",
+            "labels",
+            *(name if name in bits else F.lit(None).cast("string").alias(name) for name in labels),
+            "extreme",
+            (F.col("level") * sign).alias("level"),
+            F.inline(F.array(*map(bar, metrics))),
+        )
+        .dropna(subset="measure")
+    )
 
 
 def _as_text(metrics: Sequence[Metric]) -> Column:
@@ -143,17 +241,18 @@ def answer_summaries(model: Model, tables: Mapping[str, DataFrame], readings: Da
             *(value.alias(f"wanted_{name}") for name, value in wanted.items()),
         )
     )
-    uses_by_grain, levels = defaultdict(list), _levels(requests)
+    uses_by_table, levels = defaultdict(list), _levels(requests)
     for use in requests.select("measure", "labels", "extreme").distinct().collect():
-        metric = model.metric(use.measure)
-        uses_by_grain[metric.table, metric.aggregation == "count"].append(use)
-    if not uses_by_grain:
+        uses_by_table[model.metric(use.measure).table].append(use)
+    if not uses_by_table:
         return empty_table(readings.sparkSession, _ANSWERS)
 
-    histograms = [_histogram(model, tables, uses, levels, labels) for uses in uses_by_grain.values()]
+    with releasing_shuffles(readings.sparkSession):
+        histograms = [materialize(_histogram(model, tables, uses, levels, labels)) for uses in uses_by_table.values()]
     is_wanted = all_of(F.col(f"wanted_{name}").isNull() | (F.col(f"wanted_{name}") == F.col(name)) for name in labels)
+    # Both sides compress so well that their size on disk would pass them as small enough to broadcast.
     sums = (
-        lookup_join(materialize(stack(histograms)), requests, ["privileged", "measure", "labels", "extreme"])
+        lookup_join(stack(histograms), requests.hint("merge"), ["privileged", "measure", "labels", "extreme"])
         .where(is_wanted & (F.col("bound").isNull() | meets_bound(F.col("level"))))
         .groupBy(*_REQUEST, *(F.when(grouped[name], F.col(name)).alias(name) for name in labels))
         .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"), F.lit(True).alias("is_found"))

@@ -159,7 +159,9 @@ def questions_to_metrics(
         .when(route == OTHER, "not_understood")
         .otherwise(F.concat(F.lit("routed_to_"), route))
     )
-    reported = lookup_join(distinct, answers, ["request", "privileged"], "left").withColumn("outcome", outcome)
+    # Answers repeat their request's text, so they are far larger in memory than on disk and must not be broadcast.
+    requested = lookup_join(distinct.dropna(subset="request"), answers.hint("merge"), ["request", "privileged"], "left")
+    reported = stack([requested, distinct.where(F.col("request").isNull())]).withColumn("outcome", outcome)
     return reported.select(
         "question", "privileged", "ask_count", "outcome", "request", "measure", "dimension_values", "answer"
     )
