@@ -1,5 +1,7 @@
 """Assessors' questions with answers worked out by hand. All questions and policy texts are made up for the tests."""
 
+from unittest import mock
+
 import pytest
 
 from hearthbook.operators import questions
@@ -9,10 +11,11 @@ from hearthbook.operators.question_grammar import QuestionGrammar
 from hearthbook.operators.semantic import Filter, answer
 from hearthbook.plans import assistant
 from hearthbook.sources import catalog
+from hearthbook.sources.scratch import SHUFFLE_CLEANUP_SETTING
 from hearthbook.sources.store import Store, TableSpec
 from tests.builders import applicant, ask, loan, revision, span
 from tests.odd_tables import odd_tables
-from tests.support import rows_of, table, write_tables
+from tests.support import rows_of, settings, table, write_tables
 
 BOOK = {
     "applicant_profiles": [
@@ -188,3 +191,17 @@ def test_answers_in_bulk_equal_single_requests_on_awkward_tables(spark):
         own = [row for row in in_bulk if (row.request, row.privileged) == (reading["request"], role == ADMIN)]
         expected = {group: pytest.approx(float(figure)) for group, figure in singly}
         assert expected and {row.dimension_values[0]: float(row.answer) for row in own} == expected
+
+
+def test_each_route_frees_its_shuffle_files_before_the_next(spark, tmp_path):
+    data_dir = write_tables(tmp_path, assessor_questions=[ask(1, "How many loan applications are there?")], **BOOK)
+    save_result, frees = Store.save_result, {}
+
+    def noting_cleanup(store, name, rows):
+        frees[name] = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        return save_result(store, name, rows)
+
+    with settings(spark, {SHUFFLE_CLEANUP_SETTING: "false"}), mock.patch.object(Store, "save_result", noting_cleanup):
+        assert rows_of(assistant.assistant_question_run(spark, data_dir)) == [(1, "metrics", "answered", 1)]
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+    assert [frees[f"{route}_answers"] for route in ("evaluate", "policy", "rows", "metrics")] == ["true"] * 4
