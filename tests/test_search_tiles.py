@@ -51,3 +51,10 @@ def test_a_hybrid_search_among_ties_stores_no_pairs(spark, tmp_path, tied_librar
     name = "policy_search_hybrid"
     with storing_no_pairs(tmp_path / "scratch"):
         assert_same_table(JOBS[name](spark, tied_library), run_sql(stated_sql(name), tied_library))
+
+
+def test_policy_answers_among_ties_store_no_pairs(spark, tmp_path, tied_library):
+    unpruned = JOBS["policy_question_answers"](spark, tied_library).toArrow()
+    assert len(unpruned) == 30 * 5
+    with storing_no_pairs(tmp_path / "scratch"):
+        assert_same_table(JOBS["policy_question_answers"](spark, tied_library), unpruned)
