@@ -71,19 +71,20 @@ def lending_release_run(
         return store.save_result("governed_loan_applications", visible).count()
 
     def auto_flag() -> int:
-        flags = lending.auto_flag_stream(spark, data_dir, store_dir=store.folder, role=role)
+        # Settled once, the book need not be joined to the audit trail again by every later stage.
+        flags = lending.auto_flag_stream(spark, data_dir, store_dir=store.folder, role=role, settle=True)
         book.import_history(read_table(spark, data_dir, "exception_logs"))
         return flags.count()
 
     def compliance() -> int:
-        return store.save_result("compliance_breaches", breach_view(book.read(), applicants, as_of)).count()
+        return store.save_result("compliance_breaches", breach_view(book.loans.read(), applicants, as_of)).count()
 
     def risk() -> int:
-        report = risk_report(book.read(), applicants, book.audit.read())
+        report = risk_report(book.loans.read(), applicants, book.audit.read())
         return _total(store.save_result("portfolio_risk_report", report), "total_exceptions")
 
     def quality() -> int:
-        report = violation_counts({LOANS: book.read(), APPLICANTS: applicants})
+        report = violation_counts({LOANS: book.loans.read(), APPLICANTS: applicants})
         return _total(store.save_result("dq_report", report), "violations")
 
     stages = {

@@ -50,3 +50,14 @@ def test_nothing_is_written_when_an_input_has_the_wrong_schema(spark, store, tmp
     with pytest.raises(SchemaError, match="exception_logs.log_id is bigint.*logged_at is missing"):
         release.lending_release_run(spark, str(tmp_path / "data"), store_dir=store.folder)
     assert not Path(store.folder).exists()
+
+
+def test_later_stages_read_the_flagged_book_without_joining_the_audit_trail(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **TABLES)
+    stages = {name: mock.Mock(wraps=getattr(release, name)) for name in ("breach_view", "risk_report")}
+    with mock.patch.multiple(release, **stages):
+        release.lending_release_run(spark, data_dir, store_dir=store.folder)
+    for stage in stages.values():
+        book = stage.call_args.args[0]
+        assert not any("/exception_logs/" in file for file in book.inputFiles())
+        assert rows_of(book.where("status = 'Exception Review'"), "application_id") == [("reused",), ("reused",)]
