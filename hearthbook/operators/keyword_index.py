@@ -1,8 +1,10 @@
 """Stored keyword indexes. Postings lie in folders by term, sorted within, so a search opens few of the files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.operators.documents import latest_revision_ids, library_version
@@ -20,19 +22,35 @@ from hearthbook.sources.filesystem import Location
 from hearthbook.sources.scratch import materialize
 from hearthbook.sources.store import Commit, Store
 
+# Compressed entries that one task sorts. They take about ten times as much memory.
+SORTED_BYTES = 16 * 1024 * 1024
+_PARTITION_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def _in_shards(entries: DataFrame) -> DataFrame:
     """Rebalancing gives each shard few files, and splits one that is too large for a task."""
     return entries.withColumn("shard", term_shard()).hint("rebalance", "shard")
 
 
+@contextmanager
+def _in_small_sorts(spark: SparkSession) -> Iterator[None]:
+    """Have the shards that the session writes in the block split into pieces of ``SORTED_BYTES``."""
+    before = spark.conf.get(_PARTITION_SIZE_SETTING)
+    spark.conf.set(_PARTITION_SIZE_SETTING, SORTED_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITION_SIZE_SETTING, before)
+
+
 def stored_corpus(store: Store, name: str, version: str, entries: DataFrame, unit: tuple[str, ...]) -> Corpus:
     """An index of the ``entries``, which are computed only if the store lacks that ``version`` of them."""
     table = store.table(replace(catalog.KEYWORD_INDEX.of(name), columns=_in_shards(entries).schema))
     live = table.live_commits()
     is_current = live and live[0].label.rpartition(".")[0] == version
     label = live[0].label if is_current else f"{version}.{live[0].number if live else 0}"
-    stored = table.replace(_in_shards(entries), label)
+    with _in_small_sorts(entries.sparkSession):
+        stored = table.replace(_in_shards(entries), label)
     measured = corpus_statistics(stored.where(is_header()))
     statistics = store.table(catalog.KEYWORD_STATISTICS.of(name)).replace(measured, label)
     return Corpus(stored, *statistics.first(), unit)
@@ -66,7 +84,8 @@ class KeywordIndex:
 
     def rebuild(self, revisions: DataFrame) -> None:
         """Create or replace the index from all revisions."""
-        self.entries.replace(_entries(revisions, latest_revision_ids(revisions)))
+        with _in_small_sorts(revisions.sparkSession):
+            self.entries.replace(_entries(revisions, latest_revision_ids(revisions)))
         self._store_statistics()
 
     def refresh(self, revisions: DataFrame, label: str = "") -> None:
@@ -99,7 +118,8 @@ class KeywordIndex:
     def compact(self) -> None:
         """Rewrite the index without replaced revisions. No text is read again."""
         if len(self.entries.live_commits()) > 1:
-            self.entries.rewrite(lambda entries: _in_shards(_without_replaced(entries)))
+            with _in_small_sorts(self.entries.spark):
+                self.entries.rewrite(lambda entries: _in_shards(_without_replaced(entries)))
             self._store_statistics()
 
     def postings(self) -> DataFrame:
