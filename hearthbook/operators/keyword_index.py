@@ -101,7 +101,9 @@ class KeywordIndex:
             newer = materialize(offered.join(held, "doc_filename", "left").where(is_newer))
             return None if newer.isEmpty() else _entries(revisions, newer)
 
-        self.entries.extend(new_entries, label)
+        # A stream's batch belongs to a session of its own, and that one runs the write.
+        with _in_small_sorts(revisions.sparkSession):
+            self.entries.extend(new_entries, label)
         self._store_statistics()
 
     def catch_up(self, library: DataFrame) -> None:

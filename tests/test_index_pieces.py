@@ -25,3 +25,7 @@ def files_per_shard(spark, store, folder, name) -> list[int]:
 
 def test_a_build_sorts_large_shards_in_pieces(spark, store, tmp_path):
     assert min(files_per_shard(spark, store, tmp_path / "data", "search_index_build")) > 1
+
+
+def test_a_stream_sorts_large_shards_in_pieces(spark, store, tmp_path):
+    assert min(files_per_shard(spark, store, tmp_path / "data", "search_index_stream")) > 1
