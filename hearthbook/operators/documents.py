@@ -102,9 +102,10 @@ def current_documents(revisions: DataFrame) -> DataFrame:
     """Each document's latest revision, unless that removes it.
 
     The winners are found without reading any text and fetched by their unique id, so a document
-    with very many revisions loads no task more than another.
+    with very many revisions loads no task more than another. There is one winner per document,
+    so they are shuffled: a broadcast would gather them all on one machine.
     """
-    winners = latest_revision_ids(revisions).select("revision_id")
+    winners = latest_revision_ids(revisions).select("revision_id").hint("shuffle_hash")
     return revisions.where(~F.col("is_removed")).join(winners, "revision_id", "left_semi")
 
 

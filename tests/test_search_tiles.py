@@ -12,7 +12,7 @@ from hearthbook.operators import keyword_search, max_score
 from hearthbook.sources import scratch
 from tests.builders import ask, question, revision
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_table, run_sql, stated_sql, write_tables
+from tests.support import assert_same_table, final_plan, run_sql, stated_sql, write_tables
 
 COPIES, WORDS = 150, "the limit of the loan"
 
@@ -53,6 +53,11 @@ def test_a_hybrid_search_among_ties_stores_no_pairs(spark, tmp_path, tied_librar
         assert_same_table(JOBS[name](spark, tied_library), run_sql(stated_sql(name), tied_library))
 
 
+def test_a_hybrid_search_broadcasts_nothing_of_the_library(spark, tied_library):
+    with mock.patch.object(keyword_search, "PRUNE_FROM_UNITS", 0):
+        assert "BroadcastExchange" not in final_plan(JOBS["policy_search_hybrid"](spark, tied_library))
+
+
 def test_policy_answers_among_ties_store_no_pairs(spark, tmp_path, tied_library):
     unpruned = JOBS["policy_question_answers"](spark, tied_library).toArrow()
     assert len(unpruned) == 30 * 5
