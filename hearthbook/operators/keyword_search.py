@@ -25,15 +25,17 @@ FILTERS = {"category_filter": "doc_category", "title_filter": "doc_title"}
 MAX_PUSHED_TERMS = 2000
 # A stored index keeps its postings in this many folders by term, and its headers in one more.
 TERM_SHARDS = 16
-# In a corpus of fewer units than this, pruning takes longer than the scoring that it saves.
+# With fewer units and fewer matches of a query's term and a posting, pruning takes longer than it saves.
 PRUNE_FROM_UNITS = 100_000
+PRUNE_FROM_MATCHES = 5_000_000
 
 
 @dataclass(frozen=True)
 class Corpus:
     """Index entries of some ``unit`` of text, with the number of units and of tokens in all of them.
 
-    A narrowed corpus holds the postings of one set of queries only.
+    A narrowed corpus holds the postings of one set of queries only. In one that is read by unit,
+    the entries of a unit follow each other within one partition.
     """
 
     entries: DataFrame
@@ -41,6 +43,7 @@ class Corpus:
     total_length: int
     unit: tuple[str, ...] = DOCUMENT_KEY
     is_narrowed: bool = False
+    is_by_unit: bool = False
 
 
 def searched_text() -> Column:
@@ -68,12 +71,8 @@ def passes_filters(queries: DataFrame) -> Column:
     return all_of(F.col(wanted).isNull() | (F.col(wanted) == F.col(label)) for wanted, label in present.items())
 
 
-def with_term_counts(texts: DataFrame, text: Column | str) -> DataFrame:
-    """Each row once for every distinct ``term``, with its ``term_count`` and the ``doc_length``.
-
-    Every text, even one without tokens, also gets a header row with a null term. Terms are counted
-    as runs in the row's sorted tokens, which needs no shuffle.
-    """
+def _with_runs(texts: DataFrame, text: Column | str) -> DataFrame:
+    """Add ``_runs``, an array of the text's header and its counted terms, and the ``doc_length``."""
     terms, ends = F.col("_terms"), F.col("_ends")
 
     def ends_run(count: Column) -> Column:
@@ -87,10 +86,23 @@ def with_term_counts(texts: DataFrame, text: Column | str) -> DataFrame:
         texts.withColumn("_terms", F.sort_array(tokens(text)))
         .withColumn("_ends", F.filter(F.sequence(F.lit(0), F.size(terms)), ends_run))
         .withColumns({"_runs": F.transform(ends, run), "doc_length": F.size(terms).cast("bigint")})
-        .select(*texts.columns, F.inline_outer("_runs"), "doc_length")
+        .select(*texts.columns, "_runs", "doc_length")
     )
 
 
+def _row_per_run(units: DataFrame) -> DataFrame:
+    return units.select(*(F.inline_outer(name) if name == "_runs" else name for name in units.columns))
+
+
+def with_term_counts(texts: DataFrame, text: Column | str) -> DataFrame:
+    """Each row once for every distinct ``term``, with its ``term_count`` and the ``doc_length``.
+
+    Every text, even one without tokens, also gets a header row with a null term. Terms are counted
+    as runs in the row's sorted tokens, which needs no shuffle.
+    """
+    return _row_per_run(_with_runs(texts, text))
+
+
 def corpus_statistics(units: DataFrame) -> DataFrame:
     """One row: the number of units and the sum of their ``doc_length``."""
     total_length = F.coalesce(F.sum("doc_length"), F.lit(0))
@@ -102,11 +114,17 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", *filters, F.explode(F.array_distinct(tokens("query_text"))).alias("term"))
 
 
+def _listed(terms: DataFrame) -> dict[str, list] | None:
+    """The distinct values of ``term`` and of their ``shard``; ``None`` if there are too many."""
+    rows = terms.select("term", term_shard()).distinct().limit(MAX_PUSHED_TERMS + 1).collect()
+    listed = {name: sorted({row[name] for row in rows}) for name in ("term", "shard")}
+    return listed if len(rows) <= MAX_PUSHED_TERMS else None
+
+
 def _is_among(terms: DataFrame, in_shards: bool = False) -> Column | None:
     """A filter for the terms that can be pushed into a scan; ``None`` if there are too many."""
-    listed = terms.select("term", term_shard()).distinct().limit(MAX_PUSHED_TERMS + 1).collect()
-    tests = (F.col(name).isin(sorted({row[name] for row in listed})) for name in ["term", *["shard"] * in_shards])
-    return all_of(tests) if len(listed) <= MAX_PUSHED_TERMS else None
+    listed, names = _listed(terms), ["term", *["shard"] * in_shards]
+    return all_of(F.col(name).isin(listed[name]) for name in names) if listed else None
 
 
 def one_off_corpus(entries: DataFrame, queries: DataFrame, unit: tuple[str, ...] = DOCUMENT_KEY) -> Corpus:
@@ -117,10 +135,14 @@ def one_off_corpus(entries: DataFrame, queries: DataFrame, unit: tuple[str, ...]
     return Corpus(needed, size, total_length, unit, is_narrowed=is_asked_for is not None)
 
 
+def _document_runs(documents: DataFrame, unit: tuple[str, ...]) -> DataFrame:
+    texts = spread(documents.select(*unit, "doc_content", *LABELS))
+    return _with_runs(texts, searched_text()).drop("doc_content")
+
+
 def document_entries(documents: DataFrame, unit: tuple[str, ...] = DOCUMENT_KEY) -> DataFrame:
     """The index entries of whole documents."""
-    texts = spread(documents.select(*unit, "doc_content", *LABELS))
-    return with_term_counts(texts, searched_text()).drop("doc_content")
+    return _row_per_run(_document_runs(documents, unit))
 
 
 def passage_entries(passages: DataFrame) -> DataFrame:
@@ -130,8 +152,14 @@ def passage_entries(passages: DataFrame) -> DataFrame:
 
 
 def one_off_library(documents: DataFrame, queries: DataFrame, unit: tuple[str, ...] = DOCUMENT_KEY) -> Corpus:
-    """``one_off_corpus`` of whole documents."""
-    return one_off_corpus(document_entries(documents, unit), queries, unit)
+    """Like ``one_off_corpus``, of whole documents. Each is kept as one row, so its entries are read together."""
+    units, listed = _document_runs(documents, unit), _listed(_query_terms(queries))
+    if listed:
+        asked_for = F.filter("_runs", lambda run: run["term"].isNull() | run["term"].isin(listed["term"]))
+        units = units.withColumn("_runs", asked_for)
+    needed = materialize(units)
+    size, total_length = corpus_statistics(needed).first()
+    return Corpus(_row_per_run(needed), size, total_length, unit, is_narrowed=listed is not None, is_by_unit=True)
 
 
 def _postings_of(corpus: Corpus, terms: DataFrame) -> DataFrame:
@@ -145,9 +173,9 @@ def _postings_of(corpus: Corpus, terms: DataFrame) -> DataFrame:
 def search(corpus: Corpus, queries: DataFrame, k: int, is_candidate: Column | None = None) -> DataFrame:
     """The best ``k`` candidate units for each query, by rounded ``score`` and then by the unit's key.
 
-    Postings are shuffled by unit. Each query's scores then add up in place, so the shuffle neither
-    grows with the number of queries nor piles up on a common term. In a large corpus only the
-    ``contenders`` are scored in full, in tiles whose size does not depend on the corpus.
+    Postings are brought together by unit. Each query's scores then add up in place, so no shuffle
+    piles up on a common term. In a large corpus, or for many queries, only the ``contenders`` are
+    scored in full, in tiles whose size depends on neither.
     """
     terms = _query_terms(queries)
     mean_length = corpus.total_length / corpus.size if corpus.total_length else 1.0
@@ -155,12 +183,16 @@ def search(corpus: Corpus, queries: DataFrame, k: int, is_candidate: Column | No
     saturation = count * (K1 + 1) / (count + K1 * (1 - B + B * F.col("doc_length") / mean_length))
     idf = F.log(1 + (corpus.size - frequency + 0.5) / (frequency + 0.5))
     postings = _postings_of(corpus, terms).withColumn("saturation", saturation)
-    rarity = postings.groupBy("term").agg(idf.alias("idf"), (idf * F.max("saturation")).alias("ceiling"))
-    weighted_terms = materialize(lookup_join(terms, rarity, "term"))
+    ceiling = (idf * F.max("saturation")).alias("ceiling")
+    rarity = postings.groupBy("term").agg(idf.alias("idf"), ceiling, frequency.alias("matches"))
+    counted_terms = materialize(lookup_join(terms, rarity, "term"))
+    weighted_terms = counted_terms.drop("matches")
 
     candidates = postings if is_candidate is None else postings.where(is_candidate)
-    if corpus.size >= PRUNE_FROM_UNITS:
-        scores = contenders(candidates, weighted_terms, corpus.unit, k, _filters_of(queries), SCORE_PLACES)
+    if corpus.size >= PRUNE_FROM_UNITS or (counted_terms.agg(F.sum("matches")).first()[0] or 0) >= PRUNE_FROM_MATCHES:
+        # Unless the corpus is narrowed, a join may have picked its postings and changed their order.
+        by_unit = corpus.is_by_unit and corpus.is_narrowed
+        scores = contenders(candidates, weighted_terms, corpus.unit, k, _filters_of(queries), SCORE_PLACES, by_unit)
         return ranked(scores, corpus.unit, k)
     matched = lookup_join(candidates.repartition(*corpus.unit), weighted_terms, "term").where(passes_filters(queries))
     score = F.round(F.sum(F.col("idf") * F.col("saturation")), SCORE_PLACES).alias("score")

@@ -3,13 +3,13 @@
 A common term has the longest list and adds the least. Once ``k`` units are known to reach some score,
 a query's weakest terms cannot lift a unit that far by themselves, so their lists need not be scored.
 
-Postings and queries meet in shuffled tiles of bounded size, and a tile emits ``k`` rows per query at
+Postings and queries meet in tiles of bounded size, and a tile emits ``k`` rows per query at
 most. So pairs of query and unit are never stored or sent, even where the bounds rule out few of them.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +25,7 @@ from hearthbook.session import ship_code_with_tasks
 
 TILE_POSTINGS = 200_000
 TILE_TERMS = 50_000
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 _LISTS_KEPT = 1024
 
 
@@ -95,21 +96,62 @@ def _best_in_tile(
     return asked.append_column("score", pa.array(hit_scores, pa.float64()))
 
 
+def _whole_units(batches: Iterator[pa.RecordBatch], unit: Sequence[str], tile_postings: int) -> Iterator[pa.Table]:
+    """Cut postings that come unit by unit into tiles. A full tile ends with its last unit."""
+    held, count = [], 0
+    for batch in filter(len, batches):
+        if count >= tile_postings:
+            _, numbers = _numbered_units(pa.Table.from_batches([held[-1][-1:], batch]), unit)
+            if len(others := np.flatnonzero(numbers[1:] != numbers[0])):
+                yield pa.Table.from_batches([*held, batch.slice(0, others[0])])
+                held, count, batch = [], 0, batch.slice(others[0])
+        held.append(batch)
+        count += len(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def contenders(
-    postings: DataFrame, terms: DataFrame, unit: tuple[str, ...], k: int, filters: Mapping[str, str], places: int
+    postings: DataFrame,
+    terms: DataFrame,
+    unit: tuple[str, ...],
+    k: int,
+    filters: Mapping[str, str],
+    places: int,
+    by_unit: bool = False,
 ) -> DataFrame:
     """Each ``query_id`` with every unit that may be among its best ``k``, its labels and its ``score``.
 
     A score sums ``idf`` times ``saturation`` over a query's ``terms`` and is rounded to ``places``. No
     term adds more than its ``ceiling``. ``filters`` maps columns of the terms to the labels of the
     ``postings`` that must equal them, unless they are null.
+
+    ``by_unit`` promises that a unit's postings follow each other within one partition. They then stay
+    where they are if the terms are few enough to broadcast. Otherwise both sides are shuffled into tiles.
     """
     postings = postings.select(*unit, *LABELS, "term", "saturation")
     schema = StructType([terms.schema["query_id"], *postings.schema.fields[:-2]]).add("score", "double").toNullable()
     no_hits = to_arrow_schema(schema).empty_table()
-    rows, columns = math.ceil(postings.count() / TILE_POSTINGS) or 1, math.ceil(terms.count() / TILE_TERMS) or 1
+    term_count, term_bytes = terms.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     ship_code_with_tasks()
 
+    def search_tile(tile_postings: pa.Table, tile_terms: pa.Table) -> pa.Table:
+        if min(len(tile_postings), len(tile_terms), k) < 1:
+            return no_hits
+        return _best_in_tile(tile_postings, tile_terms, unit, k, filters, places).cast(no_hits.schema)
+
+    if by_unit and term_count <= TILE_TERMS and (term_bytes or 0) <= MAX_BROADCAST_BYTES:
+        shared_terms = terms.sparkSession.sparkContext.broadcast(terms.toArrow())
+
+        def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile in _whole_units(batches, unit, TILE_POSTINGS):
+                yield from search_tile(tile, shared_terms.value).to_batches()
+
+        # A unit that the input repeats may be found in several tiles.
+        return postings.mapInArrow(search_partition, schema).distinct()
+
+    rows, columns = math.ceil(postings.count() / TILE_POSTINGS) or 1, math.ceil(term_count / TILE_TERMS) or 1
+
     def one_of(count: int, *key: str) -> Column:
         return F.pmod(F.xxhash64(*key), F.lit(count)).cast("int")
 
@@ -120,11 +162,6 @@ def contenders(
         placed = side.withColumn("row", row).withColumn("column", column)
         return placed.repartition(rows * columns, "row", "column").groupBy("row", "column")
 
-    def search_tile(tile_postings: pa.Table, tile_terms: pa.Table) -> pa.Table:
-        if min(len(tile_postings), len(tile_terms), k) < 1:
-            return no_hits
-        return _best_in_tile(tile_postings, tile_terms, unit, k, filters, places).cast(no_hits.schema)
-
     posting_tiles = tiled(postings, one_of(rows, *unit), each_of(columns))
     term_tiles = tiled(terms, each_of(rows), one_of(columns, "query_id"))
     return posting_tiles.cogroup(term_tiles).applyInArrow(search_tile, schema)

@@ -28,7 +28,7 @@ from hearthbook.sources.scratch import materialize
 EVALUATE, FLAG, POLICY, ROWS, METRICS, OTHER = "evaluate", "flag", "policy", "rows", "metrics", "other"
 
 _POLICY_QUESTION = r"^(what|which)( .+)? (polic(y|ies)|(rule|limit|threshold|requirement|maximum|minimum)s?)( |$)"
-_TEXT_KEY = ("doc_filename", "collection")
+_TEXT_KEY = ("doc_filename", "collection", "revision_id")
 
 
 def _holds_word(words: str) -> Column:
@@ -121,8 +121,13 @@ def answer_metrics(questions: DataFrame, model: Model, tables: Mapping[str, Data
     return stack([answer_summaries(model, seen, summaries), _answer_lookups(lookups, model, tables)])
 
 
-def answer_policy_questions(questions: DataFrame, texts: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
-    """Each distinct policy question with its best ``k`` categorised texts, and from each its aptest sentence."""
+def answer_policy_questions(
+    questions: DataFrame, texts: DataFrame, k: int = HITS_PER_QUERY, revisions: DataFrame | None = None
+) -> DataFrame:
+    """Each distinct policy question with its best ``k`` categorised texts, and from each its aptest sentence.
+
+    Given the ``revisions`` that the texts were picked from, hits are quoted from those, which spares picking again.
+    """
     wordings = questions.select(policy_question().alias("query_id")).dropna()
     asked = materialize(wordings.groupBy("query_id").agg(F.count("*").alias("ask_count")))
     queries = asked.withColumn("query_text", F.col("query_id"))
@@ -134,6 +139,7 @@ def answer_policy_questions(questions: DataFrame, texts: DataFrame, k: int = HIT
         return F.when(shared > 0, F.struct(shared.alias("shared"), sentence.alias("excerpt")))
 
     excerpt = F.array_max(F.transform(F.split("doc_content", r"(?<=[.?!])\s+"), aptness))["excerpt"]
-    quoted = lookup_join(texts.select(*_TEXT_KEY, "doc_content"), materialize(hits), _TEXT_KEY, lookup_repeats=True)
+    contents = (texts if revisions is None else revisions).select(*_TEXT_KEY, "doc_content")
+    quoted = lookup_join(contents, materialize(hits), _TEXT_KEY, lookup_repeats=True)
     answers = quoted.withColumns({"question": F.col("query_id"), "excerpt": excerpt})
     return answers.select("question", "ask_count", "hit_rank", "doc_filename", *LABELS, "score", "excerpt")

@@ -18,7 +18,7 @@ from hearthbook.operators.rules import ALL_RULES, Rule
 from hearthbook.operators.scaling import lookup_join, rows_for_keys, shared_keys, stack
 from hearthbook.operators.telemetry import SpanLayout
 from hearthbook.plans.inputs import loans_and_applicants, read_optional_table, read_requests, read_table, read_tables
-from hearthbook.plans.library import keyword_hits, passage_hits, policy_limits, policy_texts
+from hearthbook.plans.library import keyword_hits, passage_hits, policy_limits, policy_revisions, policy_texts
 from hearthbook.sources import catalog
 from hearthbook.sources.literals import literal_table
 from hearthbook.sources.scratch import materialize, releasing_shuffles
@@ -113,7 +113,7 @@ def policy_question_answers(
 ) -> DataFrame:
     """Find the policy questions among all that was asked, and answer each with quoted text, title and category."""
     asks = _all_asks(spark, data_dir, agent, layout)
-    return questions.answer_policy_questions(asks, policy_texts(spark, data_dir), k)
+    return questions.answer_policy_questions(asks, policy_texts(spark, data_dir), k, policy_revisions(spark, data_dir))
 
 
 def questions_to_rows(
@@ -191,10 +191,11 @@ def assistant_question_run(
     sorted_out = routed.withColumn("question", questions.policy_question())
     asked = store.save_result("question_routes", sorted_out.withColumn("answer_key", keys).drop("question"))
 
+    texts, revisions = policy_texts(spark, data_dir), policy_revisions(spark, data_dir)
     with releasing_shuffles(spark):
         answers = {
             EVALUATE: _evaluations(spark, data_dir, asked.where(route == EVALUATE)),
-            POLICY: questions.answer_policy_questions(asked.where(route == POLICY), policy_texts(spark, data_dir)),
+            POLICY: questions.answer_policy_questions(asked.where(route == POLICY), texts, revisions=revisions),
             ROWS: questions.answer_listings(asked.where(route == ROWS), model, tables),
             METRICS: questions.answer_metrics(asked.where(route == METRICS), model, tables),
         }

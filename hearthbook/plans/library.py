@@ -25,11 +25,21 @@ def current_library(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_documents(read_table(spark, data_dir, "policy_documents"))
 
 
+def _in_collections(documents: DataFrame, manuals: DataFrame) -> DataFrame:
+    collections = {"documents": documents.drop("embedding"), "manuals": manuals}
+    return stack([texts.withColumn("collection", F.lit(name)) for name, texts in collections.items()])
+
+
 def policy_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current documents and, if the folder has any, the current lending manuals, each with its ``collection``."""
     manuals = current_documents(read_optional_table(spark, data_dir, "policy_manuals"))
-    collections = {"documents": current_library(spark, data_dir).drop("embedding"), "manuals": manuals}
-    return stack([texts.withColumn("collection", F.lit(name)) for name, texts in collections.items()])
+    return _in_collections(current_library(spark, data_dir), manuals)
+
+
+def policy_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``policy_texts`` together with all earlier texts. Reading them takes no join."""
+    manuals = read_optional_table(spark, data_dir, "policy_manuals")
+    return _in_collections(read_table(spark, data_dir, "policy_documents"), manuals).where(~F.col("is_removed"))
 
 
 def policy_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +13,7 @@ from hearthbook.operators import keyword_search, max_score
 from hearthbook.sources import scratch
 from tests.builders import ask, question, revision
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_table, final_plan, run_sql, stated_sql, write_tables
+from tests.support import assert_same_table, final_plan, rows_of, run_sql, settings, stated_sql, write_tables
 
 COPIES, WORDS = 150, "the limit of the loan"
 
@@ -63,3 +64,53 @@ def test_policy_answers_among_ties_store_no_pairs(spark, tmp_path, tied_library)
     assert len(unpruned) == 30 * 5
     with storing_no_pairs(tmp_path / "scratch"):
         assert_same_table(JOBS["policy_question_answers"](spark, tied_library), unpruned)
+
+
+def plans_of_policy_answers(spark, data_dir: str) -> str:
+    plans, write = [], scratch._written
+
+    def recorded(rows, made):
+        plans.append(final_plan(rows))
+        return write(rows, made)
+
+    with mock.patch.object(scratch, "_written", recorded):
+        plans.append(final_plan(JOBS["policy_question_answers"](spark, data_dir)))
+    return "".join(plans)
+
+
+def test_policy_answers_pick_each_collection_once_and_shuffle_no_postings(spark, tmp_path):
+    texts, asks = [revision(n, f"d{n}", WORDS, category="a") for n in range(10)], [ask(1, "Which limit?")]
+    data_dir = write_tables(tmp_path, policy_documents=texts, policy_manuals=texts, assessor_questions=asks)
+    with mock.patch.object(keyword_search, "PRUNE_FROM_UNITS", 0):
+        plans = plans_of_policy_answers(spark, data_dir)
+    assert plans.count("LeftSemi") == 2
+    assert "MapInArrow" in plans and "REPARTITION" not in plans
+
+
+def test_many_questions_to_a_small_library_are_searched_in_tiles(spark, tmp_path):
+    library = [revision(n, f"d{n}", f"What is {WORDS}?", category="a") for n in range(1000)]
+    asks = [ask(n, f"What is the limit of loan {n}?") for n in range(1000)]
+    plans = plans_of_policy_answers(spark, write_tables(tmp_path, policy_documents=library, assessor_questions=asks))
+    assert "MapInArrow" in plans and "REPARTITION" not in plans
+
+
+@pytest.mark.parametrize("batch_size", [1, 2, 3])
+def test_a_full_tile_ends_with_its_last_unit(batch_size):
+    postings = pa.table({"name": ["b"] * 7 + [None] * 5 + ["a"] * 4 + ["c"]})
+    tiles = max_score._whole_units(iter(postings.to_batches(batch_size)), ["name"], 2)
+    assert [tile["name"].to_pylist() for tile in tiles] == [["b"] * 7, [None] * 5, ["a"] * 4, ["c"]]
+
+
+def test_tiles_cut_in_place_give_the_stated_hits(spark, tmp_path):
+    data_dir, name = write_tables(tmp_path, **odd_tables()), "policy_search_hybrid"
+    with mock.patch.object(keyword_search, "PRUNE_FROM_UNITS", 0), mock.patch.object(max_score, "TILE_POSTINGS", 10):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+            assert_same_table(JOBS[name](spark, data_dir), run_sql(stated_sql(name), data_dir))
+
+
+def test_policy_answers_quote_the_current_revision_of_their_own_collection(spark, tmp_path):
+    library = [revision(1, "d", "Old limit.", category="a"), revision(2, "d", "New limit.", category="a")]
+    manuals, asks = [revision(2, "d", "Manual limit.", category="a")], [ask(1, "Which limit?")]
+    data_dir = write_tables(tmp_path, policy_documents=library, policy_manuals=manuals, assessor_questions=asks)
+    answers = JOBS["policy_question_answers"](spark, data_dir)
+    assert rows_of(answers, "hit_rank", "excerpt") == [(1, "New limit."), (2, "Manual limit.")]
