portfolio_risk_report: sum amounts before shuffling by application

Symptom: The report shuffled five times the bytes of its input tables.
Evidence: On 0.027 GB of input the loans passed three shuffles of 44, 43 and 42 MB. The last two carried three decimal sums per application, which only the segment totals need.
Fix: Sum amounts and ratios per segment where loans meet profiles, and shuffle on only ids and weights for the distinct count and the exceptions. The status travels as one flag. The exceptions join keeps the session's partition count, so the slimmer rows do not make larger sorts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 438 -> 460 s, shuffle 1.40 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 311 -> 235 MB; at 6 GB of input CPU 1655 -> 1371 s, shuffle 8.45 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 755 -> 906 MB; with hot keys, at 1 GB of input CPU 452 -> 401 s, shuffle 1.41 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 311 -> 235 MB.

@@ -1,13 +1,13 @@
 """Portfolio reports. Each side of a join is reduced to one row per key first wherever it can be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.domain import DECLINED, STATUSES
 from hearthbook.functions.ratios import EXPOSURE_TYPE, exposure, mean, quotient
 from hearthbook.operators.applications import is_open, with_ltv
 from hearthbook.operators.compliance import SEGMENT
-from hearthbook.operators.scaling import lookup_join
+from hearthbook.operators.scaling import lookup_join, uncoalesced_join
 
 # 2**14 registers give a standard error of 0.8% in a sketch of 16 kB.
 SKETCH_BITS = 14
@@ -33,29 +33,38 @@ def risk_report(loans: DataFrame, applicants: DataFrame, logs: DataFrame) -> Dat
 
     A loan counts once for every profile row of its applicant. Those rows are counted beforehand
     and used as a weight, so repeated profiles never multiply the joined rows.
+
+    Amounts and ratios are summed per segment where the loans meet their profiles. Only ids and
+    weights are shuffled on from there, to be counted once each and to meet their exceptions.
     """
     profiles = applicants.groupBy("applicant_id", "employment_type").agg(F.count("*").alias("weight"))
-    weight = F.col("weight")
-    amount = F.col("loan_amount") * weight
-    per_application = (
-        lookup_join(with_ltv(loans.where(F.col("status").isin(*STATUSES))), profiles, "applicant_id")
-        .groupBy(*SEGMENT, "application_id")
+    status, weight, ltv = F.col("status"), F.col("weight"), F.col("ltv_ratio")
+    reported = with_ltv(loans.where(status.isin(*STATUSES))).withColumn("is_declined", status == DECLINED)
+
+    def subtotal(value: Column) -> Column:
+        return F.sum(F.when(F.grouping("application_id") == 1, value))
+
+    # A subtotal has no id and an application has no amounts, so each counts only towards its own figures.
+    subtotals_and_applications = (
+        lookup_join(reported, profiles, "applicant_id")
+        .groupingSets(
+            [[*SEGMENT, "is_declined"], [*SEGMENT, "application_id"]], *SEGMENT, "is_declined", "application_id"
+        )
         .agg(
             F.sum(weight).alias("weight"),
-            exposure(amount).alias("amount"),
-            exposure(F.when(F.col("status") == DECLINED, amount)).alias("declined_amount"),
-            F.sum(F.col("ltv_ratio") * weight).alias("ltv_total"),
-            F.sum(F.when(F.col("ltv_ratio").isNotNull(), weight)).alias("ltv_weight"),
+            subtotal(F.col("loan_amount") * weight).alias("amount"),
+            subtotal(ltv * weight).alias("ltv_total"),
+            subtotal(F.when(ltv.isNotNull(), weight)).alias("ltv_weight"),
         )
     )
     per_segment = (
-        per_application.join(exception_counts(logs), "application_id", "left")
+        uncoalesced_join(subtotals_and_applications, exception_counts(logs), "application_id", "left")
         .groupBy(*SEGMENT)
         .agg(
             F.count("application_id").alias("total_applications"),
             exposure("amount").alias("total_exposure"),
             quotient(F.sum("ltv_total"), F.sum("ltv_weight")).alias("avg_ltv_ratio"),
-            exposure("declined_amount").alias("declined_exposure"),
+            exposure(F.when(F.col("is_declined"), F.col("amount"))).alias("declined_exposure"),
             F.sum(F.col("exception_count") * weight).alias("total_exceptions"),
         )
     )

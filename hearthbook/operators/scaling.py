@@ -128,6 +128,17 @@ def lookup_join(
     return rows.join(lookup, keys, how).drop("_salt")
 
 
+def uncoalesced_join(rows: DataFrame, lookup: DataFrame, on: str, how: str) -> DataFrame:
+    """``rows.join(lookup, on, how)`` in all of the session's shuffle partitions, unless the lookup is broadcast.
+
+    Spark coalesces partitions by their compressed size, so rows that compress well would make larger sorts.
+    """
+    settings = _sql_settings(rows)
+    if _estimated_bytes(lookup) > settings.autoBroadcastJoinThreshold():
+        rows = rows.repartition(settings.numShufflePartitions(), on)
+    return rows.join(lookup, on, how)
+
+
 def rows_for_keys(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``batch``.
 

@@ -136,6 +136,20 @@ def scanned(result: DataFrame, metric: str = "numOutputRows") -> int:
     return sum(scan.metrics().apply(metric).value() for scan in scans)
 
 
+def shuffled(result: DataFrame, key: str, metric: str = "shuffleRecordsWritten") -> int:
+    """Run the query and add up a metric of its shuffles by ``key``, by default the rows that they write."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        replanned = result.select("*")
+        replanned.collect()
+
+    def total(node) -> int:
+        is_wanted = node.nodeName() == "Exchange" and key in node.outputPartitioning().toString()
+        children = map(node.children().apply, range(node.children().size()))
+        return (node.metrics().apply(metric).value() if is_wanted else 0) + sum(map(total, children))
+
+    return total(replanned._jdf.queryExecution().executedPlan())
+
+
 def side_by_side_runs(run: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
     """Run several small jobs at once; each mostly waits for Spark to plan. Errors surface in ``result``."""
     with ThreadPoolExecutor(max_workers=6) as pool:

@@ -5,11 +5,11 @@ from hearthbook.operators.compliance import breach_exposure, never_flagged
 from hearthbook.operators.reporting import estimated_counts, exposure_bridge, risk_report
 from hearthbook.operators.rules import ALL_RULES
 from hearthbook.plans.reporting import applicant_exposure
-from hearthbook.sources.demo_data import generate_applications
+from hearthbook.sources.demo_data import generate_applicants, generate_applications
 from hearthbook.sources.scratch import materialize
 from tests.builders import applicant, loan, log
 from tests.odd_tables import odd_tables
-from tests.support import rows_of, table, write_tables
+from tests.support import rows_of, shuffled, table, without_broadcasts, write_tables
 
 
 def test_the_risk_report_mixes_its_grains_as_documented(spark):
@@ -32,6 +32,43 @@ def test_the_risk_report_mixes_its_grains_as_documented(spark):
     ]
 
 
+def test_the_risk_report_keeps_nulls_and_counts_a_repeated_id_once_per_segment(spark):
+    applicants = [applicant("two jobs", employment=kind) for kind in ("PAYG", "Casual")]
+    applicants += [applicant(), applicant("no job", employment=None), applicant(None)]
+    loans = [
+        loan("A", 100, 200),
+        loan("A", 300, 300, status="Declined", owner="two jobs"),
+        loan(None, 400, 0),
+        loan("", 10, 100, purpose=None),
+        {**loan(None, owner="no job"), "loan_amount": None},
+        loan("no owner", owner=None),
+        loan("no status", status=None),
+    ]
+    others = (
+        table(spark, "applicant_profiles", applicants),
+        table(spark, "exception_logs", [log("1", "A"), log("2", "A"), log("3", None), log("4", "")]),
+    )
+    assert [tuple(row) for row in risk_report(table(spark, "loan_applications", loans), *others).collect()] == [
+        ("Casual", "Owner-Occupier", 1, 300, 100.0, 300, 100.0, 700.0, 2),
+        ("PAYG", "Owner-Occupier", 1, 800, 75.0, 300, 37.5, 700.0, 4),
+        ("PAYG", None, 1, 10, 10.0, 0, 0.0, 700.0, 1),
+        (None, "Owner-Occupier", 0, 0, None, 0, None, None, None),
+    ]
+    assert risk_report(table(spark, "loan_applications", []), *others).isEmpty()
+
+
+def test_the_risk_report_shuffles_no_amounts_by_application(spark):
+    varied = generate_applications(spark, 40_000, 10_000).coalesce(1)
+    alike = varied.withColumns({name: F.lit(loan()[name]) for name in ("loan_amount", "property_value")})
+    applicants, logs = generate_applicants(spark, 10_000), table(spark, "exception_logs", [log("1", "A")])
+    with without_broadcasts(spark):
+        varied_bytes, alike_bytes = (
+            shuffled(risk_report(materialize(loans), applicants, logs), "application_id", "shuffleBytesWritten")
+            for loans in (varied, alike)
+        )
+    assert 0 < varied_bytes < 1.05 * alike_bytes
+
+
 def test_the_bridge_leads_from_the_book_to_the_report(spark):
     tables = odd_tables()
     loans, applicants, logs = (

@@ -4,7 +4,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from hearthbook.operators.scaling import lookup_join, side_by_side, top_per_group, with_running_total
+from hearthbook.operators.scaling import lookup_join, side_by_side, top_per_group, uncoalesced_join, with_running_total
 from hearthbook.sources.literals import literal_table
 from tests.support import assert_same_table, final_plan, rows_of, settings, without_broadcasts
 
@@ -67,6 +67,14 @@ def test_joins_that_would_repeat_lookup_rows_are_refused(skewed, lookup):
         lookup_join(skewed, lookup, "key", "full")
 
 
+def test_an_uncoalesced_join_keeps_its_partitions_unless_it_needs_no_shuffle(spark, skewed, lookup):
+    assert "hashpartitioning" not in final_plan(uncoalesced_join(skewed, lookup, "key", "left"))
+    with without_broadcasts(spark), settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+        joined = uncoalesced_join(skewed, lookup, "key", "left")
+        assert joined.rdd.getNumPartitions() == 13
+        assert_same_table(joined, skewed.join(lookup, "key", "left"))
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark):
     top = top_per_group(spark.range(1000).withColumn("group", F.col("id") % 2), "group", [F.desc("id")], 2, "rank")
     assert rows_of(top, "id", "rank") == [(996, 2), (997, 2), (998, 1), (999, 1)]
