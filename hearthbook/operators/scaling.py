@@ -44,11 +44,31 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if tasks >= enough_tasks else rows.repartition(cores)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equal keys where null equals null, keeping the left side's key columns."""
-    twins = {key: f"_other_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", sorted_by: str | None = None
+) -> DataFrame:
+    """Join on equal keys where null equals null, keeping the left side's key columns.
+
+    Spark shuffles such a join by stand-ins for the keys, so a window over the keys has to shuffle again.
+    With ``sorted_by``, a column of ``left``, the sides meet in a window instead, and a later window over
+    the keys in that order shares its shuffle and sort. ``right`` must then have one row per key at most.
+    """
+    if sorted_by is None:
+        twins = {key: f"_other_{key}" for key in keys}
+        same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
+        return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+    if how != "inner":
+        raise ValueError(f"a sorted join cannot be {how!r}")
+
+    partners = right.select(*keys, F.struct(*right.drop(*keys).columns).alias("_partner"))
+    # A partner's ``sorted_by`` is null, so it is in the frame of every row of its key.
+    of_key = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(sorted_by))
+    return (
+        stack([left, partners])
+        .withColumn("_found", F.first("_partner", ignorenulls=True).over(of_key))
+        .where(F.col("_partner").isNull() & F.col("_found").isNotNull())
+        .select(*left.columns, "_found.*")
+    )
 
 
 def _pieces_per_hot_key(rows: DataFrame, keys: list[str]) -> dict[tuple, int]:
@@ -197,7 +217,7 @@ def with_running_total(
     )
     within_band = Window.partitionBy(*group, "_band").orderBy(order)
     return (
-        null_safe_join(banded, offsets, [*group, "_band"])
+        null_safe_join(banded, offsets, [*group, "_band"], sorted_by=order)
         .withColumn("running_total", F.col("_before") + F.sum("_amount").over(within_band))
         .drop("_band", "_amount", "_before")
     )

@@ -4,9 +4,16 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from hearthbook.operators.scaling import lookup_join, side_by_side, top_per_group, uncoalesced_join, with_running_total
+from hearthbook.operators.scaling import (
+    lookup_join,
+    null_safe_join,
+    side_by_side,
+    top_per_group,
+    uncoalesced_join,
+    with_running_total,
+)
 from hearthbook.sources.literals import literal_table
-from tests.support import assert_same_table, final_plan, rows_of, settings, without_broadcasts
+from tests.support import assert_same_table, final_plan, rows_of, settings, shuffled, without_broadcasts
 
 ROWS = 60_000
 
@@ -94,6 +101,42 @@ def test_a_banded_running_total_equals_a_sequential_one(spark):
     }
 
 
+def test_running_totals_keep_nulls_and_repeated_rows(spark):
+    expected = [
+        ("a", None, 1, 12, 1),
+        ("a", 1, 2, 12, 5),
+        ("a", 1, 2, 12, 5),
+        ("a", 11, None, 12, None),
+        ("a", 12, 7, 12, 12),
+        ("no amounts", 1, None, None, None),
+        (None, None, 3, 3, 3),
+    ]
+    for rows in (expected, []):
+        table = literal_table(spark, [row[:3] for row in rows], "group string, place int, amount int")
+        totals = with_running_total(table, ["group"], "place", F.floor(F.col("place") / 10), F.col("amount"))
+        schema = "group string, place int, amount int, group_total bigint, running_total bigint"
+        assert_same_table(totals, literal_table(spark, rows, schema))
+
+
+def test_running_totals_shuffle_each_row_once_and_broadcast_nothing(spark, skewed):
+    rows = skewed.select((F.col("key") % 7).alias("group"), F.col("key").alias("place"))
+
+    def totals():
+        return with_running_total(rows, ["group"], "place", F.floor(F.col("place") / 10_000), F.lit(1))
+
+    assert "Broadcast" not in final_plan(totals())
+    with without_broadcasts(spark):
+        assert ROWS <= shuffled(totals(), "_band") < 1.1 * ROWS
+
+
+def test_a_sorted_null_safe_join_equals_a_plain_one(spark):
+    left = literal_table(spark, [(1, 5), (1, 5), (1, None), (None, 2), (2, 3)], "key int, place int")
+    right = literal_table(spark, [(1, None), (None, "no key"), (3, "unused")], "key int, detail string")
+    assert_same_table(null_safe_join(left, right, ["key"], sorted_by="place"), null_safe_join(left, right, ["key"]))
+    with pytest.raises(ValueError, match="left"):
+        null_safe_join(left, right, ["key"], "left", sorted_by="place")
+
+
 def test_summaries_without_keys_always_give_one_row(spark):
     empty = spark.range(0).select(F.col("id").alias("a"))
     assert rows_of(side_by_side([empty, spark.range(7, 8)])) == [(None, 7)]
