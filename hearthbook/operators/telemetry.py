@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.times import HOUR, day_of, recent_rows
 from hearthbook.operators.json_fields import may_hold_text, with_json_fields
-from hearthbook.operators.scaling import spread
+from hearthbook.operators.scaling import spread, stack
 
 # Span names, values and attribute keys as the assistants emit them.
 REQUEST_SPAN = "AgentV2RequestResponseInfo"
@@ -216,11 +216,18 @@ def request_traces(spans: DataFrame) -> DataFrame:
     )
 
 
-def daily_volume(spans: DataFrame) -> DataFrame:
-    """Spans, requests, late spans and broken spans per day and assistant."""
-    return spans.groupBy(day_of("event_ts").alias("event_date"), "agent_name").agg(
-        F.count("*").alias("spans"),
-        F.count_if("is_request").alias("requests"),
-        F.count_if(F.col("received_at") > F.col("event_ts") + LATE_AFTER).alias("late_spans"),
-        F.count_if(~F.col("is_readable")).alias("broken_spans"),
+def daily_volume(spans: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Spans, requests, late spans and broken spans per day and assistant, added to any ``earlier`` volumes."""
+    counts = {
+        "spans": F.lit(True),
+        "requests": F.col("is_request"),
+        "late_spans": F.col("received_at") > F.col("event_ts") + LATE_AFTER,
+        "broken_spans": ~F.col("is_readable"),
+    }
+    per_span = spans.select(
+        day_of("event_ts").alias("event_date"),
+        "agent_name",
+        *(F.when(condition, 1).otherwise(0).alias(name) for name, condition in counts.items()),
     )
+    totals = [F.sum(name).alias(name) for name in counts]
+    return stack([*earlier, per_span]).groupBy("event_date", "agent_name").agg(*totals)

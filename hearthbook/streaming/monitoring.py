@@ -10,7 +10,6 @@ from hearthbook.operators.alerts import AlertLimits
 from hearthbook.operators.budgets import BudgetPolicy
 from hearthbook.operators.incremental import accumulate
 from hearthbook.operators.monitor import Monitor
-from hearthbook.operators.scaling import stack
 from hearthbook.operators.telemetry import SpanLayout
 from hearthbook.plans.inputs import read_requests, read_table, stream_table
 from hearthbook.sources import catalog
@@ -43,8 +42,6 @@ def telemetry_ingest_stream(
     """Land raw spans as a typed table by day, set broken ones aside, and report volume and lateness."""
     store = Store(spark, store_dir)
     volume = store.table(catalog.SPAN_VOLUME)
-    groups = ("event_date", "agent_name")
-    totals = [F.sum(name).alias(name) for name in volume.schema.names if name not in groups]
 
     def land(batch: DataFrame, label: str) -> None:
         typed = telemetry.typed_spans(batch, None, layout=layout).withColumn("event_date", day_of("event_ts"))
@@ -53,8 +50,7 @@ def telemetry_ingest_stream(
             # Rebalancing gives each day few files, and splits a day that is too large for one task.
             store.table(catalog.TYPED_SPANS).append(parsed.where(~is_broken).hint("rebalance", "event_date"), label)
             store.table(catalog.SPAN_QUARANTINE).append(parsed.where(is_broken), label)
-            added = telemetry.daily_volume(parsed)
-            volume.rewrite(lambda earlier: stack([earlier, added]).groupBy(*groups).agg(*totals), label)
+            volume.rewrite(lambda earlier: telemetry.daily_volume(parsed, earlier), label)
 
     run_stream(_arriving_spans(spark, data_dir, schedule), land, store, "telemetry", schedule)
     return volume.read()
