@@ -132,24 +132,30 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(rows, "snapshot", label, self.commits())
+        return self.read([self._write(rows, "snapshot", label, self.commits())])
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> DataFrame:
         """Replace the table by a function of itself. Fails rather than lose a write made meanwhile."""
         commits = self.commits()
-        return self._write(change(self.read(_from_last_snapshot(commits))), "snapshot", label, commits)
+        return self.read([self._write(change(self.read(_from_last_snapshot(commits))), "snapshot", label, commits)])
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows`` by column name, creating the table if need be, and return them as read back."""
-        return self.extend(lambda _: rows, label)
+    def append(self, rows: DataFrame, label: str = "", *, read_back: bool = True) -> DataFrame | None:
+        """Add ``rows`` by column name, creating the table if need be, and return them as read back.
 
-    def extend(self, addition: Callable[[list[Commit]], DataFrame | None], label: str = "") -> DataFrame:
+        Reading back lists every partition folder written. Without ``read_back`` nothing is listed or returned.
+        """
+        return self.extend(lambda _: rows, label, read_back=read_back)
+
+    def extend(
+        self, addition: Callable[[list[Commit]], DataFrame | None], label: str = "", *, read_back: bool = True
+    ) -> DataFrame | None:
         """``append`` for rows, if any, that depend on the live commits. A rival write makes it start over."""
         for _ in range(_APPEND_ATTEMPTS):
             commits = self.commits()
             rows = addition(_from_last_snapshot(commits))
             with suppress(ConcurrentWriteError):
-                return self.read([]) if rows is None else self._write(rows, "append", label, commits)
+                written = [] if rows is None else [self._write(rows, "append", label, commits)]
+                return self.read(written) if read_back else None
         raise ConcurrentWriteError(f"{self.folder} kept changing during the write; run the job again")
 
     def compact(self) -> None:
@@ -157,11 +163,11 @@ class StoredTable:
         if len(self.live_commits()) > 1:
             self.rewrite(lambda rows: rows)
 
-    def _write(self, rows: DataFrame, kind: str, label: str, before: list[Commit]) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str, before: list[Commit]) -> Commit:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-' only: {label!r}")
         if done := [commit for commit in before if label and commit.label == label]:
-            return self.read(done[:1])
+            return done[0]
 
         number = before[-1].number + 1 if before else 1
         name = f"commit={number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
@@ -175,7 +181,7 @@ class StoredTable:
         draft.write_text(name)
         if not Location(self.spark, f"{self.folder}/{_CLAIMS}/{number:09d}").publish(draft):
             raise ConcurrentWriteError(f"{self.folder} changed during the write; run the job again")
-        return self.read([Commit(number, folder, kind == "snapshot", label)])
+        return Commit(number, folder, kind == "snapshot", label)
 
 
 class Store:

@@ -48,8 +48,9 @@ def telemetry_ingest_stream(
         is_broken = ~F.col("is_readable")
         with cached(typed.withColumns({name: F.when(is_broken, F.col(name)) for name in _JSON_COLUMNS})) as parsed:
             # Rebalancing gives each day few files, and splits a day that is too large for one task.
-            store.table(catalog.TYPED_SPANS).append(parsed.where(~is_broken).hint("rebalance", "event_date"), label)
-            store.table(catalog.SPAN_QUARANTINE).append(parsed.where(is_broken), label)
+            by_day = parsed.where(~is_broken).hint("rebalance", "event_date")
+            store.table(catalog.TYPED_SPANS).append(by_day, label, read_back=False)
+            store.table(catalog.SPAN_QUARANTINE).append(parsed.where(is_broken), label, read_back=False)
             volume.rewrite(lambda earlier: telemetry.daily_volume(parsed, earlier), label)
 
     run_stream(_arriving_spans(spark, data_dir, schedule), land, store, "telemetry", schedule)

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from unittest import mock
 
+from hearthbook.sources import catalog
 from hearthbook.sources.store import StoredTable
 from hearthbook.streaming.monitoring import telemetry_ingest_stream
 from hearthbook.streaming.runner import Schedule
@@ -38,3 +39,11 @@ def test_a_batch_is_added_to_the_stored_volume_in_one_shuffle(spark, store, tmp_
     with mock.patch.object(StoredTable, "rewrite", rewrite_and_keep_plan):
         telemetry_ingest_stream(spark, data_dir, store_dir=store.folder, schedule=Schedule(files_per_batch=1))
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
+
+
+def test_landed_spans_are_not_opened_again(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "data", agent_spans=[request(), {**request(), "record_attributes": None}])
+    with mock.patch.object(StoredTable, "read", autospec=True, side_effect=StoredTable.read) as read:
+        telemetry_ingest_stream(spark, data_dir, store_dir=store.folder)
+    assert {call.args[0].spec.name for call in read.call_args_list} == {catalog.SPAN_VOLUME.name}
+    assert [store.table(spec).read().count() for spec in (catalog.TYPED_SPANS, catalog.SPAN_QUARANTINE)] == [1, 1]
